@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from dataclasses import asdict
 from datetime import date
-from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -54,7 +53,7 @@ class PredictionRun:
 
 def score_and_publish(warehouse: Warehouse, features: DataFrame, day: date) -> DataFrame:
     """Score ready-made features with the newest valid model, publish the scores and return them."""
-    files = warehouse.prediction_run(day, _runs_started(warehouse, day) + 1)
+    files = warehouse.prediction_run(day, warehouse.prediction_runs_started(day) + 1)
     model = _pin_model(warehouse, files)
     files.start({"day": day.isoformat()})
     stages.scale_clients(files, features, model.scaler)
@@ -79,13 +78,9 @@ def _scores(files: RunFolder) -> DataFrame:
     return scored.select("client_id", F.lit(pinned["unique_hash"]).alias("unique_hash"), "prediction")
 
 
-def _runs_started(warehouse: Warehouse, day: date) -> int:
-    return next(done for done in count() if not warehouse.prediction_run(day, done + 1).folder.names())
-
-
 def _unfinished_or_new(warehouse: Warehouse, day: date, arguments: dict) -> RunFolder:
-    started = _runs_started(warehouse, day)
+    started = warehouse.prediction_runs_started(day)
     last = warehouse.prediction_run(day, started)
-    if last.load("arguments") == arguments and last.finished_by(_LAST_STAGE) is None:
+    if started and last.load("arguments") in (None, arguments) and last.finished_by(_LAST_STAGE) is None:
         return last
     return warehouse.prediction_run(day, started + 1)

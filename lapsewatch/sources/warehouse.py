@@ -89,6 +89,11 @@ class Warehouse:
         """The folder of a day's first prediction run, or of a later one."""
         return RunFolder(self.folder / "prediction_runs", f"{day}_{number}", PREDICTION)
 
+    def prediction_runs_started(self, day: date) -> int:
+        """The number of the day's last prediction run, or 0 if there has been none."""
+        runs = (name.rpartition("_") for name in (self.folder / "prediction_runs").names())
+        return max((int(number) for run_day, _, number in runs if run_day == str(day)), default=0)
+
     def tables(self) -> list[Table]:
         single = [table for table in vars(self).values() if isinstance(table, Table)]
         return [*single, *self.raw.values(), *self.features.values()]

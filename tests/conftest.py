@@ -1,7 +1,9 @@
 import os
+from pathlib import Path
 
 import pytest
 
+import lapsewatch
 from lapsewatch.session import build_session
 from lapsewatch.sources.warehouse import Warehouse
 from tests.awkward import write_awkward_tables
@@ -13,6 +15,7 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
+        "spark.executorEnv.PYTHONPATH": str(Path(lapsewatch.__file__).parents[1]),
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         # Keeps even tiny shuffles in several partitions, so that results are put together across tasks.
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "2k",
@@ -32,6 +35,12 @@ def awkward_dir(tmp_path_factory):
     return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
 
 
+@pytest.fixture(params=["data_dir", "awkward_dir"])
+def any_dir(request):
+    """The sample tables, then the awkward ones."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
