@@ -30,16 +30,17 @@ def latest_capture(captures: DataFrame, columns: Sequence[str]) -> DataFrame:
     return captures.groupBy("client_id").agg(_from_newest(columns)).select("client_id", "newest.*")
 
 
-def consolidate(captures: DataFrame) -> DataFrame:
+def consolidate(captures: DataFrame, *also_newest: str) -> DataFrame:
     """One row per client: totals summed over its captures, overlapping or not, and the newest one's flags.
 
     Training captures also give the newest recency and ``mean_recency``, the mean over the captures.
+    ``also_newest`` names further columns to take from the newest capture.
     """
     sums = [F.sum(name).alias(name) for name in TOTALS]
     if RECENCY in captures.columns:
-        aggregates = [*sums, _from_newest([*FLAGS, RECENCY]), F.avg(RECENCY).alias("mean_recency")]
+        aggregates = [*sums, _from_newest([*FLAGS, RECENCY, *also_newest]), F.avg(RECENCY).alias("mean_recency")]
     else:
-        aggregates = [*sums, _from_newest(FLAGS)]
+        aggregates = [*sums, _from_newest([*FLAGS, *also_newest])]
     return captures.groupBy("client_id").agg(*aggregates).select("*", "newest.*").drop("newest")
 
 

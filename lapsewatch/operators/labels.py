@@ -22,6 +22,9 @@ from lapsewatch.windows import TRAINING, Capture
 
 SESSION_GAP = "avg_days_between_sessions"
 
+# The threshold is the clients' mean recency, or else their mean gap between visit days.
+BY_RECENCY, BY_SESSION_GAP = THRESHOLD_METHODS = ("recency", "session_gap")
+
 
 def mean_days(days: str) -> Column:
     """The aggregate behind every threshold: the mean of the non-null ``days``.
@@ -64,9 +67,14 @@ def label_groups(clients: DataFrame, key: Sequence[str]) -> tuple[DataFrame, Gro
     return labelled, thresholds
 
 
-def label_captures(training_captures: DataFrame) -> tuple[DataFrame, float | None]:
-    """Consolidated clients, labelled by their newest recency against the mean of their mean recencies."""
-    return label_by_mean(captures.consolidate(training_captures), "mean_recency")
+def label_captures(training_captures: DataFrame, method: str = BY_RECENCY) -> tuple[DataFrame, float | None]:
+    """Consolidated clients labelled by their newest recency, and the threshold that ``method`` gives."""
+    if method == BY_RECENCY:
+        return label_by_mean(captures.consolidate(training_captures), "mean_recency")
+    if method == BY_SESSION_GAP:
+        clients = with_session_gap(captures.consolidate(training_captures, "session_dates"))
+        return label_by_mean(clients.drop("session_dates"), SESSION_GAP)
+    raise SetupError(f"the threshold method must be one of {THRESHOLD_METHODS}, not {method!r}")
 
 
 def label_sessions(log: DataFrame, capture: Capture) -> DataFrame:
@@ -83,7 +91,7 @@ def label_many_captures(log: DataFrame, runs: Sequence[Capture]) -> DataFrame:
     if len({(run.site, run.training_days, run.prediction_days) for run in runs}) != 1:
         raise SetupError("give at least one capture, all with the same site and window lengths")
     totals = sessions.totals_by_window(log, runs[0].site, [run.window(TRAINING) for run in runs])
-    clients = totals.where(sessions.is_returning()).withColumns(
+    clients = totals.withColumns(
         {
             CAPTURE_DAY: F.date_add("window_end", runs[0].prediction_days + 1),
             RECENCY: sessions.days_since_last_session(F.col("window_end")).cast("double"),

@@ -1,4 +1,4 @@
-"""Answers to tables of requests for one client's score or one day's statistics.
+"""Answers to tables of requests for one client's score, one day's statistics or the models' metrics.
 
 Requests pile up on a few clients and days, so they are never shuffled by client or by day alone.
 """
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from lapsewatch.columns import RISK_BUCKETS
 from lapsewatch.functions.dates import HOUR, MILLISECOND, dashed_day, truncate_time, utc_day
 from lapsewatch.functions.requests import (
+    MODEL_STATISTICS_ROUTE,
     ONE_SCORE_ROUTE,
     SCORES_ROUTE,
     STATISTICS_ROUTE,
@@ -16,6 +17,7 @@ from lapsewatch.functions.requests import (
     is_unauthorized,
 )
 from lapsewatch.operators.joins import GroupValues, salted_join
+from lapsewatch.operators.registry import model_statistics
 from lapsewatch.windows import PREDICTION_HOUR
 
 # What the access log holds in place of a score when the client has none.
@@ -97,3 +99,17 @@ def answer_statistics(requests: DataFrame, statistics: DataFrame) -> DataFrame:
     return answered.selectExpr(
         "request_id", "coalesce(refusal, status, 'empty') AS status", "prediction_date", *RISK_BUCKETS
     )
+
+
+def answer_model_statistics(requests: DataFrame, registry: DataFrame) -> DataFrame:
+    """Answer the requests for the newest valid runs with their days, accuracies and losses, newest first."""
+    run = F.struct("row_position", "day_as_str", "accuracy", "loss")
+    listed = model_statistics(registry).agg(F.sort_array(F.collect_list(run))).scalar()
+    asked = requests.where(F.col("route") == MODEL_STATISTICS_ROUTE).select("request_id", "authorized").distinct()
+    return asked.withColumn("runs", F.when(F.col("authorized"), listed)).selectExpr(
+        "request_id",
+        "IF(authorized, 'ok', 'unauthorized') AS status",
+        "runs.day_as_str AS days",
+        "runs.accuracy AS accuracies",
+        "runs.loss AS losses",
+    )

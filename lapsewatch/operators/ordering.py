@@ -34,13 +34,14 @@ def with_running_totals(
 
     ``totals`` maps new column names to the columns to sum. ``order`` is ascending and must not tie.
     """
-    sliced = checkpoint(_slice(rows, [*groups, *order]))
-    sums = sliced.groupBy(*groups, "_slice").agg(*(F.sum(amount).alias(n) for n, amount in totals.items()))
-    earlier = (_total_of_earlier_slices(name, groups).alias(name) for name in totals)
-    offsets = GroupValues.of(sums.select(*groups, "_slice", *earlier), [*groups, "_slice"])
-    so_far = Window.partitionBy(*groups, "_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    running = ((F.col(name) + F.sum(amount).over(so_far)).alias(name) for name, amount in totals.items())
-    return offsets.attach(sliced).select(*rows.columns, *running)
+    part = [*groups, "_slice"]
+    so_far = Window.partitionBy(part).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    within_slice = {name: F.sum(amount).over(so_far) for name, amount in totals.items()}
+    sliced = checkpoint(_slice(rows, [*groups, *order]).withColumns(within_slice))
+    sums = sliced.groupBy(part).agg(*(F.sum(amount).alias(name) for name, amount in totals.items()))
+    earlier = (_total_of_earlier_slices(name, groups).alias(f"_before_{name}") for name in totals)
+    offsets = GroupValues.of(sums.select(*part, *earlier), part)
+    return offsets.attach(sliced).selectExpr(*rows.columns, *(f"_before_{n} + {n} AS {n}" for n in totals))
 
 
 def _slice(rows: DataFrame, order: Sequence[str]) -> DataFrame:

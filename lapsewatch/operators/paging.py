@@ -25,11 +25,11 @@ from lapsewatch.operators.ordering import with_position, with_running_totals
 PAGE_SIZE = 100
 
 
-def one_page(history: DataFrame, day: date, after: str | None = None, size: int = PAGE_SIZE) -> DataFrame:
-    """The scores of ``day`` that follow the client ``after``, or its first ones."""
+def one_page(history: DataFrame, day: date, cursor: str | None = None, size: int = PAGE_SIZE) -> DataFrame:
+    """The scores of ``day`` that follow ``cursor``, or its first ones. A malformed cursor is a ValueError."""
     scores = history.where(F.col("prediction_date") == day)
-    if after is not None:
-        scores = scores.where(F.col("client_id") > after)
+    if cursor is not None:
+        scores = scores.where(F.col("client_id").cast("binary") > F.lit(bytes.fromhex(cursor)))
     return scores.select("client_id", "prediction").orderBy("client_id").limit(size)
 
 

@@ -62,9 +62,14 @@ def _map_counts(rows: DataFrame, formula: Callable[[str, int], str]) -> DataFram
     return rows.withColumns({name: F.expr(formula(name, at)) for at, name in enumerate(COUNTS)})
 
 
+def take_logs(rows: DataFrame) -> DataFrame:
+    """ln(1 + x) of the counts, from which Box-Cox goes on, and of the duration. Needs no parameters."""
+    return rows.withColumns({name: F.expr(f"log1p({name})") for name in (*COUNTS, "session_duration")})
+
+
 def boxcox_transform(rows: DataFrame) -> DataFrame:
     """Box-Cox of count + 1, which is 0 exactly for a zero count."""
-    return _map_counts(rows, lambda x, at: power_transform(f"log1p({x})", f"lambdas[{at}]"))
+    return _map_counts(rows, lambda log_x, at: power_transform(log_x, f"lambdas[{at}]"))
 
 
 def impute_zeros(rows: DataFrame) -> DataFrame:
@@ -82,23 +87,24 @@ def standardize(rows: DataFrame) -> DataFrame:
     return _map_counts(rows, lambda x, at: f"IF(deviations[{at}] = 0, 0, ({x} - means[{at}]) / deviations[{at}])")
 
 
-def log_duration(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("session_duration", F.log1p("session_duration"))
-
+Step = Callable[[DataFrame], DataFrame]
+STEPS = (take_logs, boxcox_transform, impute_zeros, l2_normalize, standardize)
 
-STEPS = (boxcox_transform, impute_zeros, l2_normalize, standardize, log_duration)
 
-
-def scale(rows: DataFrame, through: Callable[[DataFrame], DataFrame] = STEPS[-1]) -> DataFrame:
-    """Scale :func:`usable_rows` that carry their scaler's parameters, up to a step, and drop the parameters."""
-    for step in STEPS[: STEPS.index(through) + 1]:
+def scale(rows: DataFrame, start: Step = STEPS[0], through: Step = STEPS[-1]) -> DataFrame:
+    """Apply the steps to :func:`usable_rows` that carry their scaler's parameters, and drop the parameters."""
+    for step in STEPS[STEPS.index(start) : STEPS.index(through) + 1]:
         rows = step(rows)
     return rows.drop(*SCALER_PARAMETERS)
 
 
-def fit_scaler(rows: DataFrame) -> Scaler:
-    """Fit one scaler on :func:`usable_rows`."""
-    return _complete(rows, fit_powers(rows))
+def fit_scaler(rows: DataFrame, impute: bool = True) -> Scaler:
+    """Fit one scaler on :func:`usable_rows`.
+
+    Imputing treats a zero count as unknown, so no bounces can rank above one. ``impute=False`` keeps zeros.
+    """
+    powers = fit_powers(rows)
+    return _complete(rows, powers if impute else powers.withColumn("fill_value", F.lit(0.0)))
 
 
 def fit_scalers(rows: DataFrame, key: Sequence[str]) -> GroupValues:

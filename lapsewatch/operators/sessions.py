@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapsewatch.columns import EXTRACT_MEASURES, FEATURES, RECENCY, TOTALS
@@ -116,7 +116,9 @@ def sessions_by_site(counted: DataFrame) -> DataFrame:
     return counted.withColumn("website_url", F.explode(hosts)).where(F.col("website_url").isNotNull())
 
 
-def totals_by_window(sessions: DataFrame, site: str | None, windows: Sequence[DayWindow]) -> DataFrame:
+def totals_by_window(
+    sessions: DataFrame, site: str | None, windows: Sequence[DayWindow], returning_only: bool = True
+) -> DataFrame:
     """:func:`client_totals` for many overlapping windows from one scan, by ``window_end`` and ``window_days``.
 
     Days that lie in exactly the same windows form a stretch. Sessions are first reduced to one row per
@@ -134,8 +136,14 @@ def totals_by_window(sessions: DataFrame, site: str | None, windows: Sequence[Da
 
     stretch = F.get(stretch_of_day, F.datediff("shard_day", F.lit(span.first))).alias("stretch")
     parts = add_up(with_measures(counted_sessions(sessions, site, span)), ["client_id", stretch])
-    copies = parts.repartition("client_id").select("*", F.inline(F.get(windows_of_stretch, "stretch")))
-    return with_device_flags(add_up(copies, ["client_id", "window_end", "window_days"]))
+    parts = parts.repartition("client_id")
+    if returning_only:
+        # Most clients come only once in all the windows together, and need not be copied at all.
+        overall = F.sum("sessions").over(Window.partitionBy("client_id"))
+        parts = parts.withColumn("overall", overall).where(is_returning("overall"))
+    copies = parts.select("*", F.inline(F.get(windows_of_stretch, "stretch")))
+    totals = with_device_flags(add_up(copies, ["client_id", "window_end", "window_days"]))
+    return totals.where(is_returning()) if returning_only else totals
 
 
 def visit_days(counted: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from lapsewatch.operators.labels import label_many_captures
 from lapsewatch.operators.logistic import score
 from lapsewatch.operators.registry import models_by_day
 from lapsewatch.operators.scaling import usable_rows
-from lapsewatch.operators.sessions import as_features, is_returning, totals_by_window
+from lapsewatch.operators.sessions import as_features, totals_by_window
 from lapsewatch.operators.statistics import risk_counts
 from lapsewatch.plans.publishing import due_time
 from lapsewatch.session import checkpoint, together
@@ -47,7 +47,7 @@ def backfill_scores(
     """
     models = models_by_day(warehouse.registry.read(), warehouse.saved_models.read(), days)
     windows = [Capture(day, site, prediction_days=prediction_days).window(PREDICTION) for day in days.days()]
-    clients = totals_by_window(sessions, site, windows).where(is_returning())
+    clients = totals_by_window(sessions, site, windows)
     features = as_features(clients.withColumn("prediction_date", F.date_add("window_end", 1)), "prediction_date")
     scored = score(models.attach(usable_rows(features)))
     scores = checkpoint(scored.select("prediction_date", "client_id", "unique_hash", "prediction"))

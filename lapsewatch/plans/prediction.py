@@ -15,31 +15,35 @@ from lapsewatch.sources.runs import RunFolder
 from lapsewatch.sources.warehouse import Warehouse
 from lapsewatch.windows import PREDICTION, Capture
 
-_LAST_STAGE = "statistics"
+_LAST_STAGE = "published"
 
 
 class PredictionRun:
-    """The next prediction run of a day, or its last one if that stopped early with the same arguments."""
+    """The next prediction run of a day, or its last one if that stopped early with the same arguments.
 
-    def __init__(self, warehouse: Warehouse, capture: Capture) -> None:
+    Clients are scaled as the model's training clients were. ``refit_scaler`` scales them against each
+    other instead, which hides any shift of the whole audience from the model.
+    """
+
+    def __init__(self, warehouse: Warehouse, capture: Capture, refit_scaler: bool = False) -> None:
         self.warehouse = warehouse
         self.capture = capture
-        self.files = _unfinished_or_new(warehouse, capture.day, stages.arguments_of(capture))
+        self.refit_scaler = refit_scaler
+        self._arguments = stages.arguments_of(capture, refit_scaler=refit_scaler)
+        self.files = _unfinished_or_new(warehouse, capture.day, self._arguments)
 
     def run(self, sessions: DataFrame) -> PredictionRun:
         """Do the unfinished stages. Without a valid model it fails before anything is changed."""
         warehouse, files, capture = self.warehouse, self.files, self.capture
         model = _pin_model(warehouse, files)
-        files.start(stages.arguments_of(capture))
+        scaler = None if self.refit_scaler else model.scaler
+        files.start(self._arguments)
         files.stage("open", lambda: stages.empty_tables(warehouse, PREDICTION))
         files.stage("extract", lambda: stages.export_extract(files, sessions, capture))
         files.stage("raw", lambda: stages.ingest_extract(warehouse, files, capture))
         files.stage("consolidated", self._consolidate)
-        files.stage("scaled", lambda: stages.scale_clients(files, files.features.read(), model.scaler))
-        scores = self.scores()
-        files.stage("latest", lambda: publishing.write_latest(warehouse, scores, capture.day))
-        files.stage("history", lambda: publishing.write_history(warehouse, scores, capture.day))
-        files.stage(_LAST_STAGE, lambda: publishing.write_statistics(warehouse, scores, capture.day))
+        files.stage("scaled", lambda: stages.scale_clients(files, files.features.read(), scaler))
+        files.stage(_LAST_STAGE, lambda: publishing.publish_run(warehouse, files, self.scores(), capture.day))
         return self
 
     def scores(self) -> DataFrame:
@@ -58,7 +62,7 @@ def score_and_publish(warehouse: Warehouse, features: DataFrame, day: date) -> D
     files.start({"day": day.isoformat()})
     stages.scale_clients(files, features, model.scaler)
     scores = _scores(files)
-    publishing.publish_run(warehouse, scores, day)
+    publishing.publish_run(warehouse, files, scores, day)
     return scores
 
 

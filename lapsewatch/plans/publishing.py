@@ -18,6 +18,7 @@ from lapsewatch.operators.lookups import access_entries
 from lapsewatch.operators.paging import number_pages
 from lapsewatch.operators.statistics import last_run_counts, risk_counts
 from lapsewatch.session import together
+from lapsewatch.sources.runs import RunFolder
 from lapsewatch.sources.schemas import DATED_SCORES, INT, LONG, TEXT, record
 from lapsewatch.sources.tables import Table
 from lapsewatch.sources.warehouse import Warehouse
@@ -38,22 +39,17 @@ def _dated(rows: DataFrame, day: date) -> DataFrame:
     return rows.withColumn("prediction_date", F.lit(day)).withColumn("scored_at", due_time())
 
 
-def write_latest(warehouse: Warehouse, scores: DataFrame, day: date) -> None:
-    warehouse.predictions.upsert(_dated(scores, day))
+def publish_run(warehouse: Warehouse, run: RunFolder, scores: DataFrame, day: date) -> None:
+    """Publish the scores of a run that has just been made; they win over whatever is stored.
 
-
-def write_history(warehouse: Warehouse, scores: DataFrame, day: date) -> None:
-    warehouse.history.upsert(_dated(scores, day), partitions=[day])
-
-
-def write_statistics(warehouse: Warehouse, scores: DataFrame, day: date) -> None:
-    warehouse.statistics.upsert(_dated(risk_counts(scores), day))
-
-
-def publish_run(warehouse: Warehouse, scores: DataFrame, day: date) -> None:
-    """Publish the scores of a run that has just been made; they win over whatever is stored."""
-    writes = (write_latest, write_history, write_statistics)
-    together(warehouse.spark, *(partial(write, warehouse, scores, day) for write in writes))
+    Each table is a stage of its own, so a restart writes only those that are still behind.
+    """
+    writes = {
+        "latest": lambda: warehouse.predictions.upsert(_dated(scores, day)),
+        "history": lambda: warehouse.history.upsert(_dated(scores, day), partitions=[day]),
+        "statistics": lambda: warehouse.statistics.upsert(_dated(risk_counts(scores), day)),
+    }
+    together(warehouse.spark, *(partial(run.stage, table, write) for table, write in writes.items()))
 
 
 def merge_latest(warehouse: Warehouse, batches: DataFrame) -> None:
@@ -73,8 +69,7 @@ def merge_statistics(warehouse: Warehouse, batches: DataFrame) -> None:
 
 def export_pages(warehouse: Warehouse, history: DataFrame) -> Table:
     """Store the history as numbered pages, in one folder per day."""
-    day = "prediction_date"
-    pages = Table(warehouse.folder / "pages", PAGES, [day, "client_id"], partition_by=day)
+    pages = Table(warehouse.folder / "pages", PAGES, partition_by="prediction_date", sort_by="client_id")
     pages.replace(number_pages(history))
     return pages
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lapsewatch.operators.captures import consolidate, stamp_capture
 from lapsewatch.operators.evaluation import evaluate
-from lapsewatch.operators.labels import label_captures
+from lapsewatch.operators.labels import BY_RECENCY, label_captures
 from lapsewatch.operators.logistic import ChurnModel, Coefficients, fit_logistic
 from lapsewatch.operators.scaling import Scaler, fit_scaler, unusable_rows, usable_rows
 from lapsewatch.operators.sessions import extract_features
@@ -26,9 +26,9 @@ from lapsewatch.sources.warehouse import Warehouse
 from lapsewatch.windows import PREDICTION, TRAINING, Capture
 
 
-def arguments_of(capture: Capture) -> dict:
-    """A capture in the form in which a run records what it was started with."""
-    return asdict(capture) | {"day": capture.day.isoformat()}
+def arguments_of(capture: Capture, **options: object) -> dict:
+    """What a run is started with, in the form in which it records that."""
+    return asdict(capture) | {"day": capture.day.isoformat()} | options
 
 
 def empty_tables(warehouse: Warehouse, mode: str) -> None:
@@ -56,10 +56,10 @@ def ingest_extract(warehouse: Warehouse, run: RunFolder, capture: Capture) -> Ta
     return raw
 
 
-def label_clients(warehouse: Warehouse, run: RunFolder, captures: DataFrame) -> None:
+def label_clients(warehouse: Warehouse, run: RunFolder, captures: DataFrame, method: str = BY_RECENCY) -> None:
     """Consolidate and label training captures into the run's dataset and the per-client table."""
     run.features.require_unwritten()
-    labelled, threshold = label_captures(captures)
+    labelled, threshold = label_captures(captures, method)
     run.save_once("threshold", lambda: {"threshold": threshold})
     warehouse.features[TRAINING].replace(labelled)
     run.features.create(labelled)

@@ -7,6 +7,7 @@ from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame
 
+from lapsewatch.operators.labels import BY_RECENCY
 from lapsewatch.operators.registry import RunId
 from lapsewatch.plans import stages
 from lapsewatch.session import local_frame
@@ -28,17 +29,19 @@ class TrainingRun:
         capture: Capture,
         run_id: RunId | None = None,
         as_of: datetime | None = None,
+        threshold_method: str = BY_RECENCY,
     ) -> None:
         self.warehouse = warehouse
         self.capture = capture
         self.run_id = run_id or RunId.new(capture.day)
         self.as_of = as_of
+        self.threshold_method = threshold_method
         self.files = warehouse.training_run(self.run_id)
 
     def run(self, sessions: DataFrame) -> TrainingRun:
         """Do the unfinished stages. Prediction sees the model only once the last one has made it valid."""
         warehouse, files, capture = self.warehouse, self.files, self.capture
-        files.start(stages.arguments_of(capture))
+        files.start(stages.arguments_of(capture, threshold_method=self.threshold_method))
         files.stage("open", self._open)
         files.stage("extract", lambda: stages.export_extract(files, sessions, capture))
         files.stage("raw", lambda: stages.ingest_extract(warehouse, files, capture))
@@ -54,7 +57,7 @@ class TrainingRun:
 
     def _label(self) -> None:
         raw = stages.ingest_extract(self.warehouse, self.files, self.capture)
-        stages.label_clients(self.warehouse, self.files, raw.read())
+        stages.label_clients(self.warehouse, self.files, raw.read(), self.threshold_method)
 
     def _train(self) -> None:
         stages.train_model(self.files)

@@ -43,6 +43,12 @@ def serve_statistics_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookups.answer_statistics(read_input(spark, data_dir, "api_requests"), statistics)
 
 
+def serve_model_statistics_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer the requests for the newest models' accuracy and loss from the registry."""
+    requests = read_input(spark, data_dir, "api_requests")
+    return lookups.answer_model_statistics(requests, read_input(spark, data_dir, "model_registry"))
+
+
 def model_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy and loss of the 20 newest valid training runs."""
     return registry.model_statistics(read_input(spark, data_dir, "model_registry"))

@@ -70,6 +70,16 @@ SELECT (row_number() OVER (ORDER BY {NEWEST_RUN_FIRST}))::INT AS row_position,
 FROM model_registry WHERE is_model_valid QUALIFY row_position <= 20
 """
 
+MODEL_STATISTICS_ANSWERS = f"""
+WITH runs AS (
+    SELECT coalesce(list(day_as_str ORDER BY row_position), []) AS days,
+           coalesce(list(accuracy ORDER BY row_position), []) AS accuracies,
+           coalesce(list(loss ORDER BY row_position), []) AS losses
+    FROM ({NEWEST_RUN_METRICS}))
+SELECT request_id, CASE WHEN authorized THEN 'ok' ELSE 'unauthorized' END AS status, runs.*
+FROM {REQUESTS} LEFT JOIN runs ON authorized WHERE route = 'getmodelstatistics'
+"""
+
 RUN_STATUS = f"""
 SELECT day_as_str, unique_hash,
        make_timestamp(min(epoch_us(tstamp)) FILTER (NOT is_model_valid)) AS opened_at,

@@ -145,30 +145,36 @@ def _scaled_through(spark: SparkSession, data_dir: str, step: Callable[[DataFram
     return scaling.scale(rows, through=step).select("client_id", *COUNTS)
 
 
+def shift_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current clients' counts as they enter Box-Cox: shifted by one to be positive, as logarithms."""
+    clients = scaling.usable_rows(read_input(spark, data_dir, "prediction_features"))
+    return scaling.take_logs(clients).select("client_id", *COUNTS)
+
+
 def boxcox_transform(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current clients' counts after the first step of the scaler in use: Box-Cox of count + 1."""
+    """The current clients' counts after Box-Cox with the powers of the scaler in use."""
     return _scaled_through(spark, data_dir, scaling.boxcox_transform)
 
 
 def impute_zeros(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same counts after the second step, which fills in zeros."""
+    """The same counts with their zeros filled in."""
     return _scaled_through(spark, data_dir, scaling.impute_zeros)
 
 
 def l2_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same counts after the third step, which gives each row unit length."""
+    """The same counts with each row at unit length."""
     return _scaled_through(spark, data_dir, scaling.l2_normalize)
 
 
 def standardize(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same counts after the last step, which centres them and divides by their spread."""
+    """The same counts centred and divided by their spread, as the model sees them."""
     return _scaled_through(spark, data_dir, scaling.standardize)
 
 
 def log_duration(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current clients' time on site as the model sees it."""
     clients = scaling.usable_rows(read_input(spark, data_dir, "prediction_features"))
-    return scaling.log_duration(clients).select("client_id", "session_duration")
+    return scaling.take_logs(clients).select("client_id", "session_duration")
 
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,6 +46,7 @@ MEAN_RECENCIES = f"SELECT client_id, mean_recency FROM {_CONSOLIDATED}"
 THRESHOLD = f"SELECT avg(mean_recency) AS threshold FROM {_CONSOLIDATED}"
 
 GRID_POWERS = f"SELECT feature, boxcox_lambda FROM {sql.powers(sql.usable('training_features'))}"
+SHIFTED_LOG_COUNTS = f"SELECT {_COUNTS} FROM {sql.replace_counts('ln({name} + 1)', sql.usable('prediction_features'))}"
 TRANSFORMED_COUNTS = f"""
 SELECT {_COUNTS} FROM {sql.replace_counts(sql.box_cox("{name}", "lambdas[{at}]"), _WITH_SCALER)}
 """

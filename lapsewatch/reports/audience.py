@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from lapsewatch.columns import LABEL, RECENCY
 from lapsewatch.functions.literals import constant_double
-from lapsewatch.operators.labels import SESSION_GAP, has_churned, mean_days, with_session_gap
+from lapsewatch.operators.labels import BY_RECENCY, BY_SESSION_GAP, SESSION_GAP, has_churned, mean_days, with_session_gap
 from lapsewatch.operators.ordering import with_position
 from lapsewatch.operators.sessions import (
     counted_sessions,
@@ -77,7 +77,8 @@ def compare_window_lengths(
     sessions: DataFrame, site: str | None, last_day: date, lengths: Sequence[int] = WINDOW_LENGTHS
 ) -> DataFrame:
     """Clients, returning clients, churn threshold and churned clients for windows ending on ``last_day``."""
-    totals = totals_by_window(sessions, site, [DayWindow.ending(last_day, length) for length in lengths])
+    windows = [DayWindow.ending(last_day, length) for length in lengths]
+    totals = totals_by_window(sessions, site, windows, returning_only=False)
     recency = F.when(is_returning(), days_since_last_session(last_day)).alias(RECENCY)
     histogram = totals.groupBy("window_days", recency).agg(
         F.count("*").alias("clients"), F.count_if(is_returning()).alias("returning")
@@ -104,7 +105,7 @@ def backtest_labels(sessions: DataFrame, capture: Capture) -> DataFrame:
     extract = with_session_gap(extract_features(sessions, capture, TRAINING))
     followed = with_return(extract, sessions, capture.site, capture.window(PREDICTION))
     clients = checkpoint(followed.select(RECENCY, SESSION_GAP, "returned"))
-    thresholds = clients.agg(mean_days(RECENCY).alias("recency"), mean_days(SESSION_GAP).alias("session_gap"))
+    thresholds = clients.agg(mean_days(RECENCY).alias(BY_RECENCY), mean_days(SESSION_GAP).alias(BY_SESSION_GAP))
     methods = (
         F.struct(F.lit(method).alias("label_method"), constant_double(threshold).alias("threshold"))
         for method, threshold in thresholds.first().asDict().items()

@@ -9,10 +9,10 @@ from lapsewatch.functions.literals import constant_array, with_parameters
 from lapsewatch.functions.risk import risk_bucket
 from lapsewatch.operators.evaluation import evaluate
 from lapsewatch.operators.joins import GroupValues
-from lapsewatch.operators.logistic import ChurnModel, score
+from lapsewatch.operators.logistic import ChurnModel, predict
 from lapsewatch.operators.ordering import with_running_totals
 from lapsewatch.operators.registry import RunId, load_model, newest_valid
-from lapsewatch.operators.scaling import usable_rows
+from lapsewatch.operators.scaling import boxcox_transform, scale, take_logs, usable_rows
 from lapsewatch.session import checkpoint, local_frame
 
 
@@ -24,8 +24,9 @@ def compare_models(labelled: DataFrame, saved_models: DataFrame) -> DataFrame:
     models = GroupValues.of(saved_models, ["unique_hash"])
     runs = models.frame.select("unique_hash", "day_as_str")
     hashes = constant_array([run.unique_hash for run in runs.collect()], "string")
-    trials = models.attach(usable_rows(labelled).withColumn("unique_hash", F.explode(hashes)))
-    return runs.join(evaluate(score(trials), ["unique_hash"]), "unique_hash", "left").fillna(0, "client_count")
+    trials = models.attach(take_logs(usable_rows(labelled)).withColumn("unique_hash", F.explode(hashes)))
+    metrics = evaluate(predict(scale(trials, start=boxcox_transform)), ["unique_hash"])
+    return runs.join(metrics, "unique_hash", "left").fillna(0, "client_count")
 
 
 def cutoff_errors(labelled: DataFrame, model: ChurnModel) -> DataFrame:

@@ -9,6 +9,7 @@ happens once however often it is repeated. A table has one writer at a time.
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
@@ -37,22 +38,20 @@ class _Write(NamedTuple):
     label: str
 
 
+@dataclass(frozen=True)
 class Table:
-    """A stored table with a declared schema, optionally a key and a column to partition its files by."""
-
-    def __init__(
-        self,
-        folder: Folder,
-        schema: StructType,
-        key: Sequence[str] = (),
-        partition_by: str | None = None,
-        file_format: str = "parquet",
-    ) -> None:
-        self.folder = folder
-        self.schema = schema
-        self.key = list(key)
-        self.partition_by = partition_by
-        self.file_format = file_format
+    """A stored table with a declared schema.
+
+    ``key`` identifies a row for upserts. ``partition_by`` gives each value of a never-null column a folder.
+    ``sort_by`` orders each file, so that a search for one value reads a single page of it.
+    """
+
+    folder: Folder
+    schema: StructType
+    key: Sequence[str] = ()
+    partition_by: str | None = None
+    sort_by: str | None = None
+    file_format: str = "parquet"
 
     def exists(self) -> bool:
         """Whether any write has finished."""
@@ -75,6 +74,11 @@ class Table:
         reader = self.folder.spark.read.format(self.file_format).schema(schema)
         return reader.option("basePath", self.folder.path).load(paths).selectExpr(*schema.names)
 
+    def added_by(self, label: str) -> DataFrame:
+        """The rows of the write called ``label``."""
+        versions = [write.version for write in self._writes() if write.label == label]
+        return self.read_versioned().where(F.col(VERSION).isin(versions)).drop(VERSION)
+
     def create(self, rows: DataFrame) -> None:
         """Write a dataset that is never replaced. An earlier attempt that did not finish is no obstacle."""
         self.require_unwritten()
@@ -143,8 +147,8 @@ class Table:
             if layout and not 0 < len(partitions) <= _FEW_PARTITIONS:
                 # Gathers a partition's rows into few files, but splits a big one over many tasks.
                 rows = rows.hint("rebalance", F.col(self.partition_by))
-            if self.key:
-                rows = rows.sortWithinPartitions(*layout, *self.key)
+            if self.sort_by:
+                rows = rows.sortWithinPartitions(*layout, self.sort_by)
             rows.write.format(self.file_format).partitionBy(layout).save(target.path)
         for value in partitions:
             (target / f"{self.partition_by}={value}").create()

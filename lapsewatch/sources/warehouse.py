@@ -19,6 +19,19 @@ from lapsewatch.sources.runs import RunFolder
 from lapsewatch.sources.tables import Table
 from lapsewatch.windows import MODES, PREDICTION, TRAINING
 
+# The input tables that have a counterpart in a warehouse.
+IMPORTABLE = (
+    "web_sessions",
+    "raw_captures",
+    "training_features",
+    "prediction_features",
+    "predictions",
+    "prediction_history",
+    "model_registry",
+    "saved_models",
+    "config_writes",
+)
+
 
 class Warehouse:
     """A table that was never written reads as empty, so a new root needs no setup."""
@@ -37,7 +50,7 @@ class Warehouse:
             mode: Table(folder / f"features_{mode}", schema, [client])
             for mode, schema in schemas.CLIENT_FEATURES.items()
         }
-        self.predictions = Table(folder / "predictions", schemas.RUN_SCORES, [client])
+        self.predictions = Table(folder / "predictions", schemas.RUN_SCORES, [client], sort_by=client)
         self.history = Table(folder / "history", schemas.RUN_SCORES, [day, client], partition_by=day)
         self.statistics = Table(folder / "statistics", schemas.RISK_STATISTICS, [day])
         self.access_log = Table(
@@ -68,7 +81,7 @@ class Warehouse:
             "config_writes": self.settings,
         }
         copies = []
-        for name in names:
+        for name in dict.fromkeys(names):
             rows = read_input(self.spark, data_dir, name)
             if name == "raw_captures":
                 copies += [partial(_fill, self.raw[mode], of_mode(rows, mode)) for mode in MODES]

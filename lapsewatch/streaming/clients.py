@@ -105,7 +105,8 @@ class ChurnAlerts(StreamJob):
 
     def store(self, batch: DataFrame, label: str) -> None:
         self._visits.append(visit_days(batch), label)
-        touched = self._visits.read().join(batch.select("client_id").distinct(), "client_id", "left_semi")
+        clients = self._visits.added_by(label).select("client_id").distinct()
+        touched = self._visits.read().join(clients, "client_id", "left_semi")
         days = touched.groupBy("client_id", "shard_day").agg(F.sum("sessions").alias("sessions"))
         self._absences.apply(long_absences(days, self.threshold))
 

@@ -66,6 +66,7 @@ STATED = {
     serving.lookups_as_of_request_time: serving_sql.SCORES_IN_FORCE,
     serving.serve_prediction_pages: serving_sql.PAGE_ANSWERS,
     serving.serve_statistics_requests: serving_sql.STATISTICS_ANSWERS,
+    serving.serve_model_statistics_requests: serving_sql.MODEL_STATISTICS_ANSWERS,
     serving.model_statistics: serving_sql.NEWEST_RUN_METRICS,
     serving.registry_run_status: serving_sql.RUN_STATUS,
     audience.rank_clients_by_sessions: audience_sql.CLIENTS_BY_SESSIONS,
@@ -112,6 +113,7 @@ STATED = {
     steps.mean_recency: steps_sql.MEAN_RECENCIES,
     steps.churn_threshold: steps_sql.THRESHOLD,
     steps.boxcox_fit: steps_sql.GRID_POWERS,
+    steps.shift_counts: steps_sql.SHIFTED_LOG_COUNTS,
     steps.boxcox_transform: steps_sql.TRANSFORMED_COUNTS,
     steps.impute_zeros: steps_sql.IMPUTED_COUNTS,
     steps.l2_normalize: steps_sql.UNIT_LENGTH_COUNTS,
