@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewatch import queries
-from lapsewatch.errors import LapsewatchError
+from lapsewatch.errors import LapsewatchError, SetupError
 from lapsewatch.operators import registry
 from lapsewatch.operators.labels import BY_RECENCY, THRESHOLD_METHODS
 from lapsewatch.operators.paging import PAGE_SIZE, one_page
@@ -28,10 +28,26 @@ from lapsewatch.plans.training import TrainingRun
 from lapsewatch.session import build_session
 from lapsewatch.sources.avro import Landing
 from lapsewatch.sources.files import Folder
+from lapsewatch.sources.inputs import stream_input
 from lapsewatch.sources.schemas import SESSIONS
 from lapsewatch.sources.tracker import read_tracker_export
 from lapsewatch.sources.warehouse import IMPORTABLE, Warehouse
-from lapsewatch.windows import WINDOW_LENGTHS, Capture, DayWindow
+from lapsewatch.streaming.clients import ChurnAlerts, LiveFeatures, LiveScores
+from lapsewatch.streaming.ingest import DeliveryIngest, ScorePublisher, SessionIngest
+from lapsewatch.streaming.job import StreamJob
+from lapsewatch.streaming.traffic import LookupTraffic
+from lapsewatch.windows import PREDICTION, WINDOW_LENGTHS, Capture, DayWindow
+
+# Each stream's input table, and how to make its job from the warehouse and the arguments.
+STREAMS = {
+    "sessions": ("web_sessions", lambda warehouse, args: SessionIngest(warehouse)),
+    "extracts": ("landed_extracts", lambda warehouse, args: DeliveryIngest(warehouse)),
+    "scores": ("score_batches", lambda warehouse, args: ScorePublisher(warehouse)),
+    "live-features": ("web_sessions", lambda warehouse, args: _for_window(LiveFeatures, warehouse, args)),
+    "live-scores": ("web_sessions", lambda warehouse, args: _for_window(LiveScores, warehouse, args)),
+    "alerts": ("web_sessions", lambda warehouse, args: ChurnAlerts(warehouse, args.site)),
+    "traffic": ("api_requests", lambda warehouse, args: LookupTraffic(warehouse)),
+}
 
 
 def import_tables(warehouse: Warehouse, args: Namespace) -> None:
@@ -90,6 +106,13 @@ def replay(warehouse: Warehouse, args: Namespace) -> None:
     _print_rows(log.orderBy("prediction_date"))
 
 
+def stream(warehouse: Warehouse, args: Namespace) -> None:
+    """Follow an input table as its files arrive, carrying on from the last stop."""
+    table, make_job = STREAMS[args.name]
+    arriving = stream_input(warehouse.spark, args.data_dir, table, args.files_per_batch)
+    make_job(warehouse, args).start(arriving, args.every).awaitTermination()
+
+
 def score(warehouse: Warehouse, args: Namespace) -> None:
     """Print a client's latest score."""
     _print_rows(warehouse.predictions.read().where(F.col("client_id") == args.client_id))
@@ -120,9 +143,8 @@ def runs(warehouse: Warehouse, args: Namespace) -> None:
 
 def superseded(warehouse: Warehouse, args: Namespace) -> None:
     """Print the folders that the tables no longer use."""
-    for table in warehouse.tables():
-        for path in table.superseded():
-            print(path)
+    for path in warehouse.superseded():
+        print(path)
 
 
 def query(spark: SparkSession, args: Namespace) -> None:
@@ -183,6 +205,12 @@ def build_parser() -> ArgumentParser:
     command = add(replay, stored, days, site, lengths)
     command.add_argument("--retries", type=int, default=Retries.times)
     command.add_argument("--retry-minutes", type=float, default=Retries.pause / timedelta(minutes=1))
+    command = add(stream, stored, site, lengths)
+    command.add_argument("name", choices=STREAMS)
+    command.add_argument("data_dir")
+    command.add_argument("--day", type=date.fromisoformat, help="capture day whose window a live-* stream covers")
+    command.add_argument("--every", help='pause between batches, such as "5 minutes"; without it, stop when caught up')
+    command.add_argument("--files-per-batch", type=int)
     add(score, stored).add_argument("client_id")
     add(page, stored, day).add_argument("--cursor", type=hex_digits)
     add(statistics, stored, day)
@@ -218,6 +246,12 @@ def _capture(warehouse: Warehouse, args: Namespace) -> Capture:
     return Capture(args.day, args.site, *_lengths(warehouse, args))
 
 
+def _for_window(job: type[LiveFeatures | LiveScores], warehouse: Warehouse, args: Namespace) -> StreamJob:
+    if args.day is None:
+        raise SetupError(f"the stream {args.name} needs --day")
+    return job(warehouse, args.site, _capture(warehouse, args).window(PREDICTION))
+
+
 def _print_run(run: TrainingRun) -> None:
     _print(asdict(run.run_id) | run.files.load("threshold") | run.files.load("scores"))
 

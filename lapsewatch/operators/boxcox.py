@@ -64,6 +64,8 @@ def _histogram(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return (
         values.groupBy(*key, "feature", "value")
         .agg(F.count("*").alias("n"), F.log1p("value").alias("log_x"))
+        # Spark would merge so few rows into one task, not knowing that each is tried with a thousand powers.
+        .repartition(rows.sparkSession.sparkContext.defaultParallelism, *key, "feature")
         .withColumns(
             {
                 "mean_log": F.expr("sum(n * log_x)").over(feature) / F.sum("n").over(feature),

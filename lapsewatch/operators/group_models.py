@@ -29,7 +29,7 @@ DEFAULT_SLACK = 1e-4
 _TERMS = (*MODEL_INPUTS, "1")
 _UPPER_TRIANGLE = np.triu_indices(len(_TERMS))
 _START = {"weights": [0.0] * len(MODEL_INPUTS), "intercept": 0.0}
-_MEASURED = ["label_share", "loss", "gradient", "curvature"]
+_MEASURED = ["row_count", "label_share", "loss", "gradient", "curvature"]
 
 
 def fit_group_models(
@@ -62,21 +62,22 @@ def improve_models(
         state = GroupValues.of(measured.select(*schema.names, *_MEASURED), key).map_batches(advance, schema)
         yield state.select("weights", "intercept")
         unfinished = state.where("is_open")
-        if unfinished.is_empty():
+        if not unfinished.count():
             return
         measured = state.frame.join(_measure(unfinished.attach(rows), key, label), list(key), "left")
 
 
 def _measure(rows: DataFrame, key: Sequence[str], label: str) -> DataFrame:
-    """Each group's mean cross-entropy at the coefficients on its rows, with its first two derivatives."""
+    """Each group's mean cross-entropy at the coefficients on its rows, and two derivatives of its sum."""
     fitted = (
         rows.selectExpr("*", f"{LOG_ODDS} AS z")
         .selectExpr("*", "1 / (1 + exp(-z)) AS p")
         .selectExpr("*", f"p - {label} AS miss", "p * (1 - p) AS spread")
     )
-    gradient = ", ".join(f"sum(miss * {term}) / count(*)" for term in _TERMS)
-    curvature = ", ".join(f"sum(spread * {_TERMS[i]} * {_TERMS[j]}) / count(*)" for i, j in zip(*_UPPER_TRIANGLE))
+    gradient = ", ".join(f"sum(miss * {term})" for term in _TERMS)
+    curvature = ", ".join(f"sum(spread * {_TERMS[i]} * {_TERMS[j]})" for i, j in zip(*_UPPER_TRIANGLE))
     return fitted.groupBy(*key).agg(
+        F.expr("count(*) AS row_count"),
         F.expr(f"avg({label}) AS label_share"),
         F.expr(f"avg(greatest(z, 0) - {label} * z + log1p(exp(-abs(z)))) AS loss"),
         F.expr(f"array({gradient}) AS gradient"),
@@ -106,7 +107,7 @@ def _next_trial(group: dict, slack: float, tolerance: float) -> dict:
     curvature[_UPPER_TRIANGLE] = curvature.T[_UPPER_TRIANGLE] = group["curvature"]
     # The pseudo-inverse copes with constant inputs and with flags that always add up to one.
     step = -np.linalg.pinv(curvature, rcond=1e-12, hermitian=True) @ gradient
-    is_open = bool(-gradient @ step > max(slack, tolerance * group["loss"]))
+    is_open = bool(-gradient @ step / group["row_count"] > max(slack, tolerance * group["loss"]))
     return _trial(point + step, step) | {"best_loss": group["loss"], "is_open": is_open}
 
 

@@ -69,8 +69,8 @@ class GroupValues:
         collected = None if self.collected is None else self.collected.filter(self.collected[flag])
         return GroupValues(self.frame.where(flag), self.key, collected)
 
-    def is_empty(self) -> bool:
-        return self.frame.isEmpty() if self.collected is None else not self.collected.num_rows
+    def count(self) -> int:
+        return self.frame.count() if self.collected is None else self.collected.num_rows
 
     def map_batches(
         self, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: StructType

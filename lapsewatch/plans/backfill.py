@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -21,6 +22,8 @@ from lapsewatch.sources.tables import Table
 from lapsewatch.sources.warehouse import Warehouse
 from lapsewatch.windows import DEFAULT_WINDOW_DAYS, PREDICTION, Capture, DayWindow
 
+logger = logging.getLogger(__name__)
+
 LABELLED_SETS = record(
     record(day_of_data_capture=DATE), CLIENT, each((*FEATURES, RECENCY, "threshold", LABEL), DOUBLE)
 )
@@ -46,11 +49,14 @@ def backfill_scores(
     A day on which no model was valid yet is left alone.
     """
     models = models_by_day(warehouse.registry.read(), warehouse.saved_models.read(), days)
+    if missed := len(days) - models.count():
+        logger.warning("%d of the %d days are not scored, because no model was valid by then", missed, len(days))
     windows = [Capture(day, site, prediction_days=prediction_days).window(PREDICTION) for day in days.days()]
     clients = totals_by_window(sessions, site, windows)
     features = as_features(clients.withColumn("prediction_date", F.date_add("window_end", 1)), "prediction_date")
-    scored = score(models.attach(usable_rows(features)))
-    scores = checkpoint(scored.select("prediction_date", "client_id", "unique_hash", "prediction"))
+    # The cut comes before the scoring: fused with the rollup, that is too much code for the JVM to compile.
+    scored = score(models.attach(checkpoint(usable_rows(features))))
+    scores = scored.select("prediction_date", "client_id", "unique_hash", "prediction")
 
     run_days = models.frame.select("prediction_date")
     counts = run_days.join(risk_counts(scores, ["prediction_date"]), "prediction_date", "left").fillna(0)

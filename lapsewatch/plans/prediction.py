@@ -33,7 +33,10 @@ class PredictionRun:
         self.files = _unfinished_or_new(warehouse, capture.day, self._arguments)
 
     def run(self, sessions: DataFrame) -> PredictionRun:
-        """Do the unfinished stages. Without a valid model it fails before anything is changed."""
+        """Do the unfinished stages. Without a valid model it fails before anything is changed.
+
+        A new run starts from nothing: it empties the raw and feature tables, and its stage datasets are its own.
+        """
         warehouse, files, capture = self.warehouse, self.files, self.capture
         model = _pin_model(warehouse, files)
         scaler = None if self.refit_scaler else model.scaler

@@ -57,7 +57,9 @@ RISK_COUNTS = listed(
     f"(count(*) FILTER ({risk('prediction')} = '{{name}}'))::DOUBLE AS {{name}}",
     ("loyal", "neutral", "churning", "lost"),
 )
-FLAGS = listed(f"({NEWEST_DEVICE} IS NOT DISTINCT FROM '{{name}}')::BIGINT AS is_{{name}}", ("mobile", "desktop", "tablet"))
+FLAGS = listed(
+    f"({NEWEST_DEVICE} IS NOT DISTINCT FROM '{{name}}')::BIGINT AS is_{{name}}", ("mobile", "desktop", "tablet")
+)
 
 
 def returning(sessions: str, *by: str) -> str:

@@ -34,7 +34,8 @@ FROM range(101) t(cutoff) LEFT JOIN {scored_now("training_features")} ON true GR
 """
 
 RANKING_QUALITY = f"""
-WITH clients AS (SELECT unnest([{DEVICE}, 'all']) AS device, churned, prediction FROM {scored_now("training_features")}),
+WITH clients AS (
+    SELECT unnest([{DEVICE}, 'all']) AS device, churned, prediction FROM {scored_now("training_features")}),
 ranked AS (
     SELECT *, rank() OVER (PARTITION BY device ORDER BY prediction)
               + (count(*) OVER (PARTITION BY device, prediction) - 1) / 2 AS mid_rank

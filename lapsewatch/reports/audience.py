@@ -14,7 +14,14 @@ from pyspark.sql import functions as F
 
 from lapsewatch.columns import LABEL, RECENCY
 from lapsewatch.functions.literals import constant_double
-from lapsewatch.operators.labels import BY_RECENCY, BY_SESSION_GAP, SESSION_GAP, has_churned, mean_days, with_session_gap
+from lapsewatch.operators.labels import (
+    BY_RECENCY,
+    BY_SESSION_GAP,
+    SESSION_GAP,
+    has_churned,
+    mean_days,
+    with_session_gap,
+)
 from lapsewatch.operators.ordering import with_position
 from lapsewatch.operators.sessions import (
     counted_sessions,

@@ -11,6 +11,7 @@ from lapsewatch.columns import CAPTURE_DAY, COUNTS, FLAGS, LABEL, MODEL_INPUTS
 from lapsewatch.functions.literals import constant_array
 from lapsewatch.operators.evaluation import evaluate, with_evaluation
 from lapsewatch.operators.group_models import MAX_PASSES, fit_group_models, improve_models
+from lapsewatch.operators.joins import GroupValues
 from lapsewatch.operators.labels import label_many_captures
 from lapsewatch.operators.logistic import fit_logistic, predict, score
 from lapsewatch.operators.scaling import fit_scaler, fit_scalers, scale, usable_rows
@@ -62,7 +63,7 @@ def cross_validate(labelled: DataFrame, folds: int = 5) -> DataFrame:
     clients = scaled_on_themselves(with_fold(labelled, folds))
     other_folds = F.array_remove(F.sequence(F.lit(0), F.lit(folds - 1)), F.col("fold"))
     models = fit_group_models(clients.withColumn("fold", F.explode(other_folds)), ["fold"])
-    return with_evaluation(predict(models.attach(clients)), ["fold"]).selectExpr(
+    return with_evaluation(predict(models.attach(clients, "left")), ["fold"]).selectExpr(
         "client_id", "fold", LABEL, "prediction", "loss AS fold_loss", "accuracy AS fold_accuracy"
     )
 
@@ -117,7 +118,7 @@ def walk_forward(sessions: DataFrame, captures: Sequence[Capture]) -> DataFrame:
 
     steps = [{"trained_on": before, CAPTURE_DAY: day} for before, day in zip(days, days[1:])]
     schedule = local_frame(sessions.sparkSession, steps, f"trained_on date, {CAPTURE_DAY} date")
-    scored = score(models.attach(scalers.attach(clients.join(F.broadcast(schedule), CAPTURE_DAY))))
-    return with_evaluation(scored, [CAPTURE_DAY]).select(
+    in_use = GroupValues.of(models.attach(scalers.attach(schedule, "left"), "left"), [CAPTURE_DAY])
+    return with_evaluation(score(in_use.attach(clients)), [CAPTURE_DAY]).select(
         CAPTURE_DAY, "client_id", "trained_on", LABEL, "prediction", "loss"
     )

@@ -1,5 +1,7 @@
 """Reports on saved models: how good they are, what drives their scores, and whether their inputs drift."""
 
+from itertools import batched
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,18 +16,27 @@ from lapsewatch.operators.ordering import with_running_totals
 from lapsewatch.operators.registry import RunId, load_model, newest_valid
 from lapsewatch.operators.scaling import boxcox_transform, scale, take_logs, usable_rows
 from lapsewatch.session import checkpoint, local_frame
+from lapsewatch.sources.schemas import MODEL_PARAMETERS, TEXT, record
+
+# So many models' parameters are put into one plan as a constant. Weekly training makes as many in ten years.
+MODELS_PER_SCAN = 520
+
+_MODEL_METRICS = "unique_hash string, client_count long, loss double, accuracy double"
 
 
 def compare_models(labelled: DataFrame, saved_models: DataFrame) -> DataFrame:
-    """Loss and accuracy of every saved model on the same clients, from one scan of them.
+    """Loss and accuracy of every saved model on the same clients.
 
-    Each task scores its rows under all models and keeps only sums, so no row is shuffled.
+    Each task scores its rows under many models at once and keeps only sums, so no client is shuffled.
     """
-    models = GroupValues.of(saved_models, ["unique_hash"])
-    runs = models.frame.select("unique_hash", "day_as_str")
-    hashes = constant_array([run.unique_hash for run in runs.collect()], "string")
-    trials = models.attach(take_logs(usable_rows(labelled)).withColumn("unique_hash", F.explode(hashes)))
-    metrics = evaluate(predict(scale(trials, start=boxcox_transform)), ["unique_hash"])
+    clients = take_logs(usable_rows(labelled))
+    parameters = record(MODEL_PARAMETERS, unique_hash=TEXT)
+    metrics = local_frame(labelled.sparkSession, [], _MODEL_METRICS)
+    for models in batched(saved_models.toLocalIterator(), MODELS_PER_SCAN):
+        constants = constant_array([model.asDict() for model in models], parameters.simpleString())
+        scaled = scale(clients.select("*", F.inline(constants)), start=boxcox_transform)
+        metrics = metrics.unionByName(evaluate(predict(scaled), ["unique_hash"]))
+    runs = saved_models.select("unique_hash", "day_as_str")
     return runs.join(metrics, "unique_hash", "left").fillna(0, "client_count")
 
 
@@ -138,6 +149,7 @@ def drift(training: DataFrame, current: DataFrame) -> DataFrame:
     )
     below = with_running_totals(levels, ["feature"], ["value"], {"old_below": "old", "new_below": "new"})
     gap = "abs(try_divide(old_below, training_rows) - try_divide(new_below, prediction_rows))"
-    found = below.join(F.broadcast(totals), "feature").groupBy(totals.columns).agg(F.expr(f"max({gap}) AS max_gap"))
+    shares = GroupValues.of(totals, ["feature"]).attach(below)
+    found = shares.groupBy(totals.columns).agg(F.expr(f"max({gap}) AS max_gap"))
     names = local_frame(training.sparkSession, [{"feature": name} for name in MODEL_INPUTS], "feature string")
     return names.join(found, "feature", "left").fillna(0, ["training_rows", "prediction_rows"])

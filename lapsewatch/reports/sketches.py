@@ -97,7 +97,8 @@ def heavy_clients(sessions: DataFrame, share: float = 0.001) -> DataFrame:
     parts = identified.groupBy("merge_group").agg(
         F.expr(f"approx_top_k_accumulate(client_id, {counters}) AS sketch"), F.count("*").alias("rows")
     )
-    whole = parts.agg(
+    # Spark cannot combine zero sketches. Grouping by a constant gives no row instead when there are no sessions.
+    whole = parts.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"), F.sum("rows").alias("total_rows")
     )
     return (

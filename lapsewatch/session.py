@@ -5,7 +5,6 @@ from __future__ import annotations
 import atexit
 import shutil
 import tempfile
-import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
@@ -16,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from lapsewatch.errors import SetupError
+from lapsewatch.sources.files import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -26,6 +26,16 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Streaming state has a row per client, which is more than an executor's heap should hold.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Fits and streams run the same plans again and again, so generated code is kept and shared between them.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # The JVM interprets longer methods, which is far slower than Spark's code for one operator at a time.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the Python call site of every column expression makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -56,8 +66,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_workspace(spark: SparkSession) -> str:
-    """The path of a folder inside the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/work-{uuid.uuid4().hex}"
+    """The path of a new, empty folder inside the shared folder that lasts as long as the application."""
+    return Folder(spark, shared_folder(spark)).new_temporary().path
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

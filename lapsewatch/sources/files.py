@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder that need not exist yet. Nothing in it is ever changed or removed."""
+    """A folder that need not exist yet. Files are only ever added to it."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
@@ -19,17 +19,25 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 
-    def names(self) -> list[str]:
-        """The names of the files and folders directly inside, sorted."""
-        system, path = self._locate()
-        if not system.exists(path):
-            return []
-        return sorted(status.getPath().getName() for status in system.listStatus(path))
+    def names(self, pattern: str = "*") -> list[str]:
+        """The files and folders inside that match a glob, as sorted paths relative to this folder."""
+        system, path = self._locate(pattern)
+        depth = pattern.count("/") + 1
+        found = (status.getPath().toString() for status in system.globStatus(path) or ())
+        return sorted("/".join(full_path.split("/")[-depth:]) for full_path in found)
 
     def create(self) -> None:
         system, path = self._locate()
         system.mkdirs(path)
 
+    def new_temporary(self) -> Folder:
+        """Make a folder of a new name inside this one, to be removed again when the application ends."""
+        made = self / f"work-{uuid.uuid4().hex}"
+        system, path = made._locate()
+        system.mkdirs(path)
+        system.deleteOnExit(path)
+        return made
+
     def touch(self, name: str) -> None:
         """Add an empty file. Fails if there is one of that name."""
         system, path = self._locate(name)

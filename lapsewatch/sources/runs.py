@@ -40,7 +40,7 @@ class RunFolder:
         self._starts.touch(str(self.attempts() + 1))
 
     def attempts(self) -> int:
-        return len(self._starts.names())
+        return len(self._starts.names("[0-9]*"))
 
     def stage(self, name: str, action: Callable[[], object]) -> None:
         """Do a stage unless an earlier attempt finished it. A stage that was cut short is done again."""

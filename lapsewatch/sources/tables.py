@@ -8,7 +8,8 @@ happens once however often it is repeated. A table has one writer at a time.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 from urllib.parse import quote, unquote
@@ -24,6 +25,7 @@ from lapsewatch.sources.files import Folder
 from lapsewatch.sources.schemas import LONG, record
 
 VERSION = "version"
+_FINISHED = "_finished"
 
 # What a write does to the earlier rows: replace all, replace the partitions it holds, or keep them.
 _REPLACE, _PATCH, _APPEND = "replace", "patch", "append"
@@ -62,7 +64,7 @@ class Table:
         return [write.label for write in self._writes()]
 
     def read(self, partitions: Iterable | None = None) -> DataFrame:
-        """All rows, or those of some partitions; the folders of the others are not even listed."""
+        """All rows, or those of some partitions; the files of the others are not even listed."""
         return self.read_versioned(partitions).drop(VERSION)
 
     def read_versioned(self, partitions: Iterable | None = None) -> DataFrame:
@@ -130,16 +132,16 @@ class Table:
 
     def superseded(self) -> list[str]:
         """Folders that no longer belong to the table and can be removed once their readers are done."""
-        finished = self._writes()
-        live = set(self._live_paths())
-        versions = [version for version in self._versions() if finished and version < finished[-1].version]
-        return [path for version in versions for path in self._parts(version).values() if path not in live]
+        newest = max((write.version for write in self._writes()), default=0)
+        older = {path for version, parts in self._folders().items() if version < newest for path in parts.values()}
+        return sorted(older - set(self._live_paths()))
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*(f"CAST({f.name} AS {f.dataType.simpleString()})" for f in self.schema))
 
     def _write(self, rows: DataFrame | None, kind: str, label: str = "", partitions: Sequence = ()) -> None:
-        version = max([*self._versions(), *(write.version for write in self._writes())], default=0) + 1
+        begun = (int(_value_in(name)) for name in self.folder.names(f"{VERSION}=*"))
+        version = max([*begun, *(write.version for write in self._writes())], default=0) + 1
         target = self.folder / f"{VERSION}={version}"
         if rows is not None:
             rows = self._conform(rows)
@@ -155,33 +157,39 @@ class Table:
         self._finish(_Write(version, kind, label))
 
     def _finish(self, write: _Write) -> None:
-        (self.folder / "_finished").touch(f"{write.version}.{write.kind}.{quote(write.label, safe='')}.done")
-
-    def _versions(self) -> list[int]:
-        prefix = f"{VERSION}="
-        return [int(name.removeprefix(prefix)) for name in self.folder.names() if name.startswith(prefix)]
+        (self.folder / _FINISHED).touch(f"{write.version}.{write.kind}.{quote(write.label, safe='')}.done")
 
     def _writes(self) -> list[_Write]:
         """The finished writes since the last one that replaced everything, oldest first."""
-        markers = (name.removesuffix(".done").split(".", 2) for name in (self.folder / "_finished").names())
+        markers = (name.removesuffix(".done").split(".", 2) for name in (self.folder / _FINISHED).names("*.done"))
         writes = sorted(_Write(int(version), kind, unquote(label)) for version, kind, label in markers)
         start = max((at for at, write in enumerate(writes) if write.kind == _REPLACE), default=0)
         return writes[start:]
 
-    def _parts(self, version: int) -> dict[str | None, str]:
-        """The folders of a version by partition value."""
-        folder = self.folder / f"{VERSION}={version}"
-        if not self.partition_by:
-            return {None: folder.path}
-        prefix = f"{self.partition_by}="
-        return {n.removeprefix(prefix): (folder / n).path for n in folder.names() if n.startswith(prefix)}
+    def _folders(self) -> dict[int, dict[str, str]]:
+        """The folders that hold files, by version and partition value; that is empty without partitions."""
+        folders = defaultdict(dict)
+        for name in self.folder.names(f"{VERSION}=*/{self.partition_by}=*" if self.partition_by else f"{VERSION}=*"):
+            version, _, partition = name.partition("/")
+            folders[int(_value_in(version))][_value_in(partition)] = (self.folder / name).path
+        return folders
 
     def _live_paths(self, partitions: Iterable | None = None) -> list[str]:
-        with_rows = set(self._versions())
-        live: dict[str | None, list[str]] = {}
-        for write in self._writes():
-            if write.version in with_rows:
-                for value, path in self._parts(write.version).items():
-                    live[value] = [*live.get(value, []), path] if write.kind == _APPEND else [path]
-        wanted = live if partitions is None else dict.fromkeys(map(str, partitions))
-        return [path for value in wanted for path in live.get(value, [])]
+        writes, folders, live = self._writes(), self._folders(), defaultdict(list)
+        for write in writes:
+            for value, path in folders[write.version].items():
+                live[value] = [*live[value], path] if write.kind == _APPEND else [path]
+        wanted = dict.fromkeys(live if partitions is None else map(str, partitions))
+        return [path for value in wanted for path in live[value]]
+
+
+def find_tables(parent: Folder, pattern: str) -> Iterator[Table]:
+    """The written tables whose folders match a glob, for upkeep: their layout is known but not their schema."""
+    for markers in parent.names(f"{pattern}/{_FINISHED}"):
+        folder = parent / markers.removesuffix(_FINISHED)
+        columns = (name.split("/")[1].partition("=")[0] for name in folder.names(f"{VERSION}=*/*=*"))
+        yield Table(folder, StructType(), partition_by=next(columns, None))
+
+
+def _value_in(folder_name: str) -> str:
+    return folder_name.partition("=")[2]

@@ -16,7 +16,7 @@ from lapsewatch.sources import schemas
 from lapsewatch.sources.files import Folder
 from lapsewatch.sources.inputs import read_input
 from lapsewatch.sources.runs import RunFolder
-from lapsewatch.sources.tables import Table
+from lapsewatch.sources.tables import Table, find_tables
 from lapsewatch.windows import MODES, PREDICTION, TRAINING
 
 # The input tables that have a counterpart in a warehouse.
@@ -65,7 +65,7 @@ class Warehouse:
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
-        """A new, empty warehouse in the shared folder."""
+        """A new, empty warehouse in the shared folder that lasts as long as the application."""
         return cls(spark, new_workspace(spark))
 
     def copy_inputs(self, data_dir: str, *names: str) -> Warehouse:
@@ -104,12 +104,13 @@ class Warehouse:
 
     def prediction_runs_started(self, day: date) -> int:
         """The number of the day's last prediction run, or 0 if there has been none."""
-        runs = (name.rpartition("_") for name in (self.folder / "prediction_runs").names())
-        return max((int(number) for run_day, _, number in runs if run_day == str(day)), default=0)
+        runs = (self.folder / "prediction_runs").names(f"{day}_*")
+        return max((int(name.removeprefix(f"{day}_")) for name in runs), default=0)
 
-    def tables(self) -> list[Table]:
-        single = [table for table in vars(self).values() if isinstance(table, Table)]
-        return [*single, *self.raw.values(), *self.features.values()]
+    def superseded(self) -> list[str]:
+        """The folders that the tables, those of the streams included, no longer use."""
+        tables = [*find_tables(self.folder, "*"), *find_tables(self.folder, "streams/*/*")]
+        return [path for table in tables for path in table.superseded()]
 
 
 def _fill(table: Table, rows: DataFrame) -> None:

@@ -19,7 +19,7 @@ from lapsewatch.operators.sessions import as_features, counted_sessions, returni
 from lapsewatch.sources.schemas import CLIENT, DATE, DOUBLE, LONG, TEXT, each, record
 from lapsewatch.sources.tables import Table
 from lapsewatch.sources.warehouse import Warehouse
-from lapsewatch.streaming.job import ChangeTable, StreamJob
+from lapsewatch.streaming.job import COMPACT_AFTER, ChangeTable, StreamJob
 from lapsewatch.windows import ALL_SITES, DayWindow
 
 LIVE_FEATURES = record(CLIENT, each(EXTRACT_MEASURES, LONG), last_visit_day=DATE)
@@ -109,6 +109,8 @@ class ChurnAlerts(StreamJob):
         touched = self._visits.read().join(clients, "client_id", "left_semi")
         days = touched.groupBy("client_id", "shard_day").agg(F.sum("sessions").alias("sessions"))
         self._absences.apply(long_absences(days, self.threshold))
+        if len(self._visits.labels()) > COMPACT_AFTER:
+            self._visits.replace(self._visits.read(), label)
 
     def alerts(self, today: date) -> DataFrame:
         """The alerts raised up to ``today``, with the day on which the client returned, if it has."""

@@ -15,6 +15,9 @@ from lapsewatch.sources.files import Folder
 from lapsewatch.sources.tables import VERSION, Table
 from lapsewatch.sources.warehouse import Warehouse
 
+# A table that grows by one write per batch is rewritten in one piece after this many.
+COMPACT_AFTER = 24
+
 
 class StreamJob(ABC):
     """A stream whose checkpoint and own tables live in the warehouse under ``streams/<name>``.
@@ -63,7 +66,9 @@ class ChangeTable:
     just those, so neither a batch nor a reader pays for the whole history.
     """
 
-    def __init__(self, folder: Folder, schema: StructType, key: Sequence[str], compact_after: int = 24) -> None:
+    def __init__(
+        self, folder: Folder, schema: StructType, key: Sequence[str], compact_after: int = COMPACT_AFTER
+    ) -> None:
         self.log = Table(folder, schema)
         self.key = list(key)
         self.compact_after = compact_after

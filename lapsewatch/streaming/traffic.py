@@ -26,9 +26,10 @@ class LookupTraffic(StreamJob):
     """Keeps the ``hourly`` table current, counting each request once however late its repeat arrives.
 
     A repeat has the time of the original, so a batch is checked only against the stored days it touches.
+    Lookups are judged by the fixed ``predictions``, or else by the warehouse's latest scores at each batch.
     """
 
-    def __init__(self, warehouse: Warehouse, predictions: DataFrame) -> None:
+    def __init__(self, warehouse: Warehouse, predictions: DataFrame | None = None) -> None:
         super().__init__(warehouse, "lookup_traffic")
         self.predictions = predictions
         self._seen = Table(self.home / "lookups", SEEN_LOOKUPS, partition_by="request_day")
@@ -42,7 +43,8 @@ class LookupTraffic(StreamJob):
 
     def store(self, batch: DataFrame, label: str) -> None:
         days = self._seen.partitions_of(batch)
-        answered = answer_lookups(batch, self.predictions)
+        scores = self.warehouse.predictions.read() if self.predictions is None else self.predictions
+        answered = answer_lookups(batch, scores)
         self._seen.append(answered.join(self._seen.read(days), "request_id", "left_anti"), label)
         counts = (F.count_if(F.col("status") == status).alias(name) for status, name in OUTCOME_COLUMNS.items())
         self.hourly.upsert(self._seen.read(days).groupBy("hour_start").agg(*counts))

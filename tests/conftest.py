@@ -8,21 +8,23 @@ from lapsewatch.session import build_session
 from lapsewatch.sources.warehouse import Warehouse
 from tests.awkward import write_awkward_tables
 
+TASK_ATTEMPTS = 2
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
-        # Every query here is tiny and runs once, so the optimizing compiler would only cost time.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.ui.showConsoleProgress": "false",
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         "spark.executorEnv.PYTHONPATH": str(Path(lapsewatch.__file__).parents[1]),
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         # Keeps even tiny shuffles in several partitions, so that results are put together across tasks.
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "2k",
     }
-    session = build_session("local[*]", settings)
+    session = build_session(f"local[*, {TASK_ATTEMPTS}]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

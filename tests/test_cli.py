@@ -41,6 +41,16 @@ def test_load_train_predict_and_read_for_all_sites(run, awkward_dir):
     assert run("score", KIOSK)[0]["prediction"] != scores[KIOSK]
 
 
+def test_imported_tables_can_be_backfilled_and_streamed_into(run, awkward_dir, caplog):
+    run("import-tables", awkward_dir, "web_sessions", "model_registry", "saved_models")
+    counts = run("backfill", "--first", june(17), "--last", june(18), "--site", SITE)
+    assert [row["prediction_date"] for row in counts] == ["2024-06-18"]
+    assert "1 of the 2 days are not scored" in caplog.text
+
+    run("stream", "scores", awkward_dir, "--files-per-batch", 2)
+    assert run("statistics", "--day", june(27))[0]["scored"] > 0
+
+
 def test_a_lasting_failure_is_one_line_and_a_failing_exit_code(run, capsys):
     with pytest.raises(SystemExit) as stopped:
         run("predict", "--day", "2024-07-01", "--site", SITE)

@@ -97,6 +97,10 @@ def test_heavy_clients_near_the_limits_among_far_more_clients_than_counters(spar
     assert_heavy_clients(sketches.heavy_clients(sessions), counts)
 
 
+def test_no_sessions_give_no_heavy_clients(spark):
+    assert sketches.heavy_clients(spark.range(9).selectExpr("string(NULL) AS client_id")).collect() == []
+
+
 def test_feature_percentiles(spark, any_dir):
     groups = exact(
         """SELECT name, churned::INT, list(value)

@@ -10,9 +10,11 @@ from pytest import approx
 from lapsewatch.columns import COUNTS
 from lapsewatch.operators import joins
 from lapsewatch.queries import common_sql, labelling_sql, runs, scaling, training
-from lapsewatch.reports.experiments import LEFT_OUT
+from lapsewatch.queries.defaults import WEEKLY_CAPTURES
+from lapsewatch.reports.experiments import LEFT_OUT, walk_forward
 from tests import numeric
-from tests.compare import run_sql
+from tests.compare import assert_same_rows, run_sql
+from tests.rows import session, session_log
 
 LOSS_GAP = 5e-4
 
@@ -169,6 +171,13 @@ def test_walk_forward_scores_each_week_with_the_week_before(spark, any_dir):
         assert loss == approx(numeric.lowest_loss(inputs, earlier.churned), abs=LOSS_GAP)
 
 
+def test_walk_forward_keeps_clients_whose_earlier_week_has_no_model(spark):
+    weeks = WEEKLY_CAPTURES[:3]
+    log = session_log(spark, *[session("a", weeks[1].window("training").last)] * 2)
+    expected = [(later.day, "a", earlier.day, 0.0, None, None) for earlier, later in zip(weeks, weeks[1:])]
+    assert_same_rows(walk_forward(log, weeks), expected)
+
+
 def test_weekly_run_registers_the_test_metrics_of_its_model(spark, any_dir):
     clients = numeric.usable(table(labelling_sql.LABELLED_RETURNING_CLIENTS, any_dir))
     result = aligned(runs.weekly_training_run(spark, any_dir), clients)

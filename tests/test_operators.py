@@ -26,7 +26,7 @@ from lapsewatch.operators.scaling import fit_scaler, unusable_rows, usable_rows
 from lapsewatch.operators.sessions import client_totals, counted_sessions, totals_by_window
 from lapsewatch.operators.splits import with_fold, with_split
 from lapsewatch.operators.statistics import risk_counts
-from lapsewatch.reports.models import change_impact
+from lapsewatch.reports.models import change_impact, compare_models
 from lapsewatch.session import local_frame
 from lapsewatch.sources import schemas
 from lapsewatch.sources.inputs import read_input
@@ -227,6 +227,13 @@ def test_bucket_limits(spark):
     assert rows_of(risk_counts(scores, close_gap=True)) == [(3, 2, 2, 2, 12)]
 
 
+def test_models_beyond_one_scan_are_compared_in_further_scans(spark, awkward_dir, monkeypatch):
+    clients, saved = (read_input(spark, awkward_dir, name) for name in ("training_features", "saved_models"))
+    at_once = compare_models(clients, saved)
+    monkeypatch.setattr("lapsewatch.reports.models.MODELS_PER_SCAN", 2)
+    assert_same_rows(compare_models(clients, saved), at_once)
+
+
 def test_no_model_change_is_reported_with_a_single_model(spark, awkward_dir):
     features, runs, saved = (
         read_input(spark, awkward_dir, name) for name in ("prediction_features", "model_registry", "saved_models")

@@ -1,5 +1,7 @@
 """Every query whose result SQL can state is compared with that SQL, on ordinary and on awkward tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from lapsewatch.queries import (
@@ -129,14 +131,22 @@ STATED = {
     steps.validate_dates: steps_sql.CHECKED_DATES,
 }
 
-each_stated_query = pytest.mark.parametrize("query", STATED, ids=lambda query: query.__name__)
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_dir, awkward_dir):
+    """All selected comparisons, running a few at a time: one tiny query keeps only one core busy."""
+    folders = {"sample": data_dir, "awkward": awkward_dir}
+
+    def compare(query, tables):
+        assert_matches_sql(query(spark, folders[tables]), STATED[query], folders[tables])
 
-@each_stated_query
-def test_on_sample_tables(spark, data_dir, query):
-    assert_matches_sql(query(spark, data_dir), STATED[query], data_dir)
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {(case["query"], case["tables"]): pool.submit(compare, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@each_stated_query
-def test_on_awkward_tables(spark, awkward_dir, query):
-    assert_matches_sql(query(spark, awkward_dir), STATED[query], awkward_dir)
+@pytest.mark.parametrize("tables", ["sample", "awkward"])
+@pytest.mark.parametrize("query", STATED, ids=lambda query: query.__name__)
+def test_query_matches_its_sql(comparisons, query, tables):
+    comparisons[query, tables].result()

@@ -6,6 +6,7 @@ from datetime import timedelta
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 from pytest import approx
 
@@ -16,6 +17,7 @@ from lapsewatch.operators.scaling import usable_rows
 from lapsewatch.plans import stages
 from lapsewatch.plans.backfill import backfill_labels, backfill_scores
 from lapsewatch.plans.catch_up import Retries, catch_up
+from lapsewatch.plans.ingest import load_sessions
 from lapsewatch.plans.prediction import PredictionRun, score_and_publish
 from lapsewatch.plans.reload import reload_history
 from lapsewatch.plans.training import TrainingRun
@@ -151,6 +153,21 @@ def test_prediction_survives_a_crash_at_every_write(stocked, sessions):
     assert_published(bumpy, published(smooth))
 
 
+def test_tasks_that_die_and_are_retried_change_no_result(stocked, sessions):
+    def die_after_all_rows_the_first_time(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    smooth, bumpy = stocked(), stocked()
+    PredictionRun(smooth, CAPTURE).run(sessions)
+    flaky = sessions.mapInArrow(die_after_all_rows_the_first_time, sessions.schema)
+    load_sessions(bumpy, flaky, "everything")
+    PredictionRun(bumpy, CAPTURE).run(flaky)
+    assert bumpy.sessions.read().count() == sessions.count()
+    assert_published(bumpy, published(smooth))
+
+
 def test_a_restarted_prediction_keeps_its_model(stocked, sessions):
     smooth, bumpy = stocked(), stocked()
     PredictionRun(smooth, CAPTURE).run(sessions)

@@ -7,14 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from lapsewatch.errors import SetupError
-from lapsewatch.plans import publishing
-from lapsewatch.plans.ingest import ingest_landing, load_sessions, quarantine_sessions
-from lapsewatch.plans.site_models import site_models_table, train_per_site
-from lapsewatch.plans.sliding import SlidingTotals
 from lapsewatch.operators.captures import of_mode
 from lapsewatch.operators.keyed import newest_per_key
 from lapsewatch.operators.logistic import score
 from lapsewatch.operators.scaling import usable_rows
+from lapsewatch.plans import publishing
+from lapsewatch.plans.ingest import ingest_landing, load_sessions, quarantine_sessions
+from lapsewatch.plans.site_models import site_models_table, train_per_site
+from lapsewatch.plans.sliding import SlidingTotals
 from lapsewatch.queries import publishing_sql, serving_sql
 from lapsewatch.queries.defaults import PREDICTION_WINDOW, SITE
 from lapsewatch.session import new_workspace, shared_folder
@@ -66,7 +66,7 @@ def test_a_write_that_fails_leaves_the_table_as_it_was(spark, latest):
     assert_same_rows(latest.read(), [("a", 0.1), ("c", 0.3)])
 
 
-def test_upsert_rewrites_only_the_partitions_it_touches(spark, by_day):
+def test_upsert_rewrites_only_the_partitions_it_touches(spark, warehouse, by_day):
     by_day.replace(frame(spark, DATED_SCORES, (june(1), "a", 0.1), (june(2), "a", 0.2), (june(2), "b", 0.3)))
     untouched, touched = by_day.read([june(1)]).inputFiles(), by_day.read([june(2)]).inputFiles()
     by_day.upsert(frame(spark, DATED_SCORES, (june(2), "a", 0.5), (june(3), "a", 0.6)))
@@ -74,7 +74,7 @@ def test_upsert_rewrites_only_the_partitions_it_touches(spark, by_day):
     expected = [(june(1), "a", 0.1), (june(2), "a", 0.5), (june(2), "b", 0.3), (june(3), "a", 0.6)]
     assert_same_rows(by_day.read(), expected)
     assert by_day.read([june(1), june(9)]).inputFiles() == untouched
-    (superseded,) = by_day.superseded()
+    (superseded,) = warehouse.superseded()
     assert all(superseded in file for file in touched)
 
 

@@ -82,7 +82,8 @@ def feed(spark, tmp_path):
     return deliver
 
 
-def test_late_sessions_change_and_withdraw_alerts(warehouse, awkward_dir, feed):
+def test_late_sessions_change_and_withdraw_alerts(warehouse, awkward_dir, feed, monkeypatch):
+    monkeypatch.setattr("lapsewatch.streaming.clients.COMPACT_AFTER", 2)
     job = ChurnAlerts(warehouse.copy_inputs(awkward_dir, "model_registry"), SITE)
     gap, left = timedelta(int(job.threshold) + 1), june(1)
     today = left + gap + timedelta(1)
@@ -117,7 +118,7 @@ def test_streams_that_need_a_model_fail_without_one(warehouse):
 
 
 def test_change_table_keeps_the_newest_rows_through_compaction(spark, warehouse):
-    table = ChangeTable(warehouse.folder / "changes", SCORES, ["client_id"], compact_after=2)
+    table = ChangeTable(warehouse.folder / "streams/job/changes", SCORES, ["client_id"], compact_after=2)
     expected = {}
     for batch in range(5):
         changes = {f"only-{batch}": float(batch), "always": None if batch == 3 else float(batch)}
@@ -125,3 +126,4 @@ def test_change_table_keeps_the_newest_rows_through_compaction(spark, warehouse)
         expected |= changes
         assert_same_rows(table.read(), list(expected.items()))
         assert len(table.log.labels()) <= 2
+    assert warehouse.superseded() == [f"{table.log.folder.path}/version={version}" for version in range(1, 7)]
