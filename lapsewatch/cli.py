@@ -66,6 +66,11 @@ def load_tracker_days(warehouse: Warehouse, args: Namespace) -> None:
     warehouse.sessions.replace_partitions(sessions, warehouse.sessions.partitions_of(sessions))
 
 
+def compact_sessions(warehouse: Warehouse, args: Namespace) -> None:
+    """Rewrite the shards of some days in few files, after many small loads or stream batches."""
+    warehouse.sessions.compact(DayWindow(args.first, args.last).days())
+
+
 def ingest_extracts(warehouse: Warehouse, args: Namespace) -> None:
     """Merge the Avro deliveries of a landing folder into the raw tables."""
     ingest.ingest_landing(warehouse, Landing(Folder(warehouse.spark, args.path)))
@@ -196,6 +201,7 @@ def build_parser() -> ArgumentParser:
     command.add_argument("tables", nargs="+", choices=IMPORTABLE)
     add(load_sessions, stored, path).add_argument("--name", required=True, help="names this export")
     add(load_tracker_days, stored, path, days)
+    add(compact_sessions, stored, days)
     add(ingest_extracts, stored, path)
     command = add(train, stored, day, site, lengths)
     command.add_argument("--run-hash", type=hex_digits, help="names the run; give it again to resume that run")

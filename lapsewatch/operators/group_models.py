@@ -51,7 +51,8 @@ def improve_models(
     tolerance: float = RELATIVE_TOLERANCE,
 ) -> Iterator[GroupValues]:
     """The models after each pass, until all are final or ``MAX_PASSES`` are spent."""
-    rows = scaled.select(*key, *MODEL_INPUTS, label)
+    # None of these is ever null. Telling Spark so takes a test per row out of each of the 57 sums.
+    rows = scaled.selectExpr(*key, *(f"coalesce({name}, 0) AS {name}" for name in (*MODEL_INPUTS, label)))
     measured = with_parameters(
         _measure(with_parameters(rows, _START), key, label).withColumn("is_open", F.lit(True)),
         {**_START, "step": [0.0] * len(_TERMS), "best_loss": np.inf},
@@ -71,7 +72,7 @@ def _measure(rows: DataFrame, key: Sequence[str], label: str) -> DataFrame:
     """Each group's mean cross-entropy at the coefficients on its rows, and two derivatives of its sum."""
     fitted = (
         rows.selectExpr("*", f"{LOG_ODDS} AS z")
-        .selectExpr("*", "1 / (1 + exp(-z)) AS p")
+        .selectExpr("*", "coalesce(1 / (1 + exp(-z)), 0) AS p")
         .selectExpr("*", f"p - {label} AS miss", "p * (1 - p) AS spread")
     )
     gradient = ", ".join(f"sum(miss * {term})" for term in _TERMS)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,11 +19,7 @@ WINDOW_TOTALS = record(CLIENT, record(change_kind=TEXT), each(TOTALS, LONG))
 
 
 class SlidingTotals:
-    """The stored totals of all of a site's clients, returning or not, labelled with their window.
-
-    A move subtracts the leaving day as the log has it now. Rows that arrived for a day after it was added
-    would be subtracted without having been added, so rebuild once such rows matter.
-    """
+    """The stored totals of all of a site's clients, returning or not, labelled with their window."""
 
     def __init__(self, folder: Folder, site: str | None) -> None:
         self.table = Table(folder, WINDOW_TOTALS, ["client_id"])
@@ -31,17 +29,24 @@ class SlidingTotals:
         totals = client_totals(counted_sessions(sessions, self.site, window))
         self.table.replace(totals.withColumn("change_kind", F.lit(None)), _label(window))
 
-    def move_to(self, sessions: DataFrame, window: DayWindow) -> None:
-        """Reach ``window`` from the day before, reading two days of the log. Does nothing if already there."""
+    def move_to(self, sessions: DataFrame, window: DayWindow, last_updated: datetime | None = None) -> None:
+        """Reach ``window`` from the day before, reading two days of the log. Does nothing if already there.
+
+        If the log has gained rows for older days since the totals were stored, give that time as
+        ``last_updated``. Those rows are then added too, and the totals still equal a rebuild.
+        """
         stored, before = self.table.labels(), window.shifted(-1)
         if stored == [_label(window)]:
             return
         if stored != [_label(before)]:
             raise SetupError(f"totals for {stored or 'no window'} cannot be moved to {_label(window)}")
 
-        ends = counted_sessions(sessions, self.site).where(F.col("shard_day").isin(before.first, window.last))
-        sign = F.when(F.col("shard_day") == window.last, 1).otherwise(-1)
-        moves = with_measures(ends).select("client_id", *((sign * F.col(n)).alias(n) for n in TOTALS))
+        is_late = F.col("exported_at") > last_updated if last_updated else F.lit(False)
+        enters = (F.col("shard_day") == window.last) | (window.holds("shard_day") & is_late)
+        leaves = (F.col("shard_day") == before.first) & ~is_late
+        moving = with_measures(counted_sessions(sessions, self.site).where(enters | leaves))
+        sign = F.when(enters, 1).otherwise(-1)
+        moves = moving.select("client_id", *((sign * F.col(name)).alias(name) for name in TOTALS))
         old = self.table.read().selectExpr("client_id", *TOTALS, *(f"{n} AS old_{n}" for n in TOTALS))
         both = (
             old.unionByName(moves, allowMissingColumns=True)

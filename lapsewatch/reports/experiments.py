@@ -17,7 +17,7 @@ from lapsewatch.operators.logistic import fit_logistic, predict, score
 from lapsewatch.operators.scaling import fit_scaler, fit_scalers, scale, usable_rows
 from lapsewatch.operators.sessions import as_features, extract_features, with_return
 from lapsewatch.operators.splits import TEST, TRAIN, VALIDATION, in_split, with_fold, with_split
-from lapsewatch.session import checkpoint, local_frame
+from lapsewatch.session import checkpoint, local_frame, on_all_cores
 from lapsewatch.windows import PREDICTION, TRAINING, Capture
 
 # The inputs that each variant of the ablation does without.
@@ -32,15 +32,16 @@ LEFT_OUT = {
 _NO_SLACK = 1e-12
 
 
-def scaled_on_themselves(features: DataFrame) -> DataFrame:
+def _stored_scaled(features: DataFrame) -> DataFrame:
     """The usable rows under a scaler fitted on them, stored for the many passes of a fit."""
     usable = usable_rows(features)
-    return checkpoint(fit_scaler(usable).transform(usable))
+    return checkpoint(fit_scaler(usable).transform(on_all_cores(usable)))
 
 
 def weight_table(labelled: DataFrame) -> DataFrame:
     """Each ``term`` of the model fitted on all clients, with its ``weight`` and the model's loss."""
-    scaled = scaled_on_themselves(labelled)
+    usable = usable_rows(labelled)
+    scaled = fit_scaler(usable).transform(usable)
     fitted = fit_logistic(scaled)
     terms = zip([*MODEL_INPUTS, "intercept"], [*fitted.weights, fitted.intercept])
     listed = constant_array([{"term": t, "weight": w} for t, w in terms], "struct<term: string, weight: double>")
@@ -49,7 +50,7 @@ def weight_table(labelled: DataFrame) -> DataFrame:
 
 def ablation(labelled: DataFrame) -> DataFrame:
     """The lowest loss without each feature. All variants are fitted in the same passes."""
-    variants = scaled_on_themselves(labelled).withColumn("left_out", F.explode(constant_array(LEFT_OUT, "string")))
+    variants = _stored_scaled(labelled).withColumn("left_out", F.explode(constant_array(LEFT_OUT, "string")))
     without = {name: [variant for variant, left in LEFT_OUT.items() if name in left] for name in MODEL_INPUTS}
     masked = variants.withColumns(
         {name: F.when(F.col("left_out").isin(without[name]), 0.0).otherwise(F.col(name)) for name in MODEL_INPUTS}
@@ -60,7 +61,7 @@ def ablation(labelled: DataFrame) -> DataFrame:
 
 def cross_validate(labelled: DataFrame, folds: int = 5) -> DataFrame:
     """Each client's prediction by a model that never saw its fold, with that fold's loss and accuracy."""
-    clients = scaled_on_themselves(with_fold(labelled, folds))
+    clients = _stored_scaled(with_fold(labelled, folds))
     other_folds = F.array_remove(F.sequence(F.lit(0), F.lit(folds - 1)), F.col("fold"))
     models = fit_group_models(clients.withColumn("fold", F.explode(other_folds)), ["fold"])
     return with_evaluation(predict(models.attach(clients, "left")), ["fold"]).selectExpr(
@@ -74,7 +75,7 @@ def learning_curve(labelled: DataFrame) -> DataFrame:
     Once a pass no longer moves the weights, the model has ``converged``. The remaining passes could only
     repeat its figures, so they are listed without reading the data again.
     """
-    clients = scaled_on_themselves(with_split(labelled))
+    clients = _stored_scaled(with_split(labelled))
     passes = improve_models(clients.where(in_split(TRAIN)), ["split_name"], slack=_NO_SLACK, tolerance=0)
     fitted = [row for models in passes for row in models.frame.collect()]
     snapshots = constant_array(

@@ -15,7 +15,7 @@ from lapsewatch.operators.logistic import ChurnModel, predict
 from lapsewatch.operators.ordering import with_running_totals
 from lapsewatch.operators.registry import RunId, load_model, newest_valid
 from lapsewatch.operators.scaling import boxcox_transform, scale, take_logs, usable_rows
-from lapsewatch.session import checkpoint, local_frame
+from lapsewatch.session import checkpoint, local_frame, on_all_cores
 from lapsewatch.sources.schemas import MODEL_PARAMETERS, TEXT, record
 
 # So many models' parameters are put into one plan as a constant. Weekly training makes as many in ten years.
@@ -27,9 +27,9 @@ _MODEL_METRICS = "unique_hash string, client_count long, loss double, accuracy d
 def compare_models(labelled: DataFrame, saved_models: DataFrame) -> DataFrame:
     """Loss and accuracy of every saved model on the same clients.
 
-    Each task scores its rows under many models at once and keeps only sums, so no client is shuffled.
+    Each task scores its rows under many models at once and keeps only sums, so no score is shuffled.
     """
-    clients = take_logs(usable_rows(labelled))
+    clients = take_logs(on_all_cores(usable_rows(labelled)))
     parameters = record(MODEL_PARAMETERS, unique_hash=TEXT)
     metrics = local_frame(labelled.sparkSession, [], _MODEL_METRICS)
     for models in batched(saved_models.toLocalIterator(), MODELS_PER_SCAN):

@@ -76,6 +76,12 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def on_all_cores(rows: DataFrame) -> DataFrame:
+    """``rows`` in at least one partition per core. Spark splits a scan by its bytes, not by the work that follows."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores)
+
+
 def local_frame(spark: SparkSession, records: Iterable[Mapping], schema: StructType | str) -> DataFrame:
     """A few records as a DataFrame. Going through Arrow keeps Python workers out of the plan."""
     if isinstance(schema, str):

@@ -126,6 +126,12 @@ class Table:
             merged = keyed.upsert(self.read(partitions), rows, self.key, newest_by)
             self.replace_partitions(merged, partitions)
 
+    def compact(self, partitions: Iterable) -> None:
+        """Rewrite partitions that many appends have built up. The labels of those appends stay known."""
+        stored = {value for folders in self._folders().values() for value in folders}
+        present = [value for value in partitions if str(value) in stored]
+        self.replace_partitions(self.read(present), present)
+
     def partitions_of(self, rows: DataFrame) -> list:
         """The partitions that ``rows`` fall into: one value for each folder that they would be stored in."""
         return sorted(row[0] for row in rows.select(self.partition_by).distinct().collect())
@@ -178,7 +184,9 @@ class Table:
         writes, folders, live = self._writes(), self._folders(), defaultdict(list)
         for write in writes:
             for value, path in folders[write.version].items():
-                live[value] = [*live[value], path] if write.kind == _APPEND else [path]
+                if write.kind != _APPEND:
+                    live[value].clear()
+                live[value].append(path)
         wanted = dict.fromkeys(live if partitions is None else map(str, partitions))
         return [path for value in wanted for path in live[value]]
 

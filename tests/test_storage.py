@@ -1,5 +1,6 @@
 """Stored tables, and the jobs whose point is what they leave in them."""
 
+from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -22,7 +23,7 @@ from lapsewatch.sources.avro import Landing
 from lapsewatch.sources.inputs import read_input
 from lapsewatch.sources.schemas import DATED_SCORES, SCORES
 from lapsewatch.sources.tables import Table
-from tests.awkward import june
+from tests.awkward import at, june
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.crashes import Crash, crash_when
 from tests.rows import frame
@@ -83,9 +84,10 @@ def test_loads_keep_every_nested_field_and_count_once(warehouse, awkward):
     for _ in range(2):
         load_sessions(warehouse, sessions.where(~is_late), "first/load.1")
         load_sessions(warehouse, sessions.where(is_late), "second")
+        warehouse.sessions.compact([june(30), date(1999, 1, 1)])
     assert_same_rows(warehouse.sessions.read(), sessions)
     files = warehouse.sessions.read([june(30)]).inputFiles()
-    assert files and all("shard_day=2024-06-30" in file for file in files)
+    assert [folder.name for folder in {Path(file).parent for file in files}] == ["shard_day=2024-06-30"]
 
 
 def test_every_session_is_either_clean_or_quarantined(warehouse, awkward):
@@ -153,6 +155,16 @@ def test_sliding_totals_equal_a_rebuild_and_move_once(warehouse, awkward):
         assert_same_rows(totals.drop("change_kind"), rebuilt.table.read().drop("change_kind"))
 
 
+def test_sliding_totals_take_in_rows_that_arrived_late(warehouse, awkward):
+    sessions, last_updated = awkward("web_sessions"), at(june(15))
+    moved, rebuilt = (SlidingTotals(warehouse.folder / name, SITE) for name in ("moved", "rebuilt"))
+    moved.rebuild(sessions.where(F.col("exported_at") <= last_updated), PREDICTION_WINDOW.shifted(-1))
+    moved.move_to(sessions, PREDICTION_WINDOW, last_updated)
+    rebuilt.rebuild(sessions, PREDICTION_WINDOW)
+    totals = moved.table.read().where("sessions > 0")
+    assert_same_rows(totals.drop("change_kind"), rebuilt.table.read().drop("change_kind"))
+
+
 def test_saved_site_models_reproduce_their_predictions(warehouse, awkward):
     captures = of_mode(awkward("raw_captures"), "training")
     trained = train_per_site(warehouse, captures).drop("churned")
