@@ -18,7 +18,7 @@ from lapsewatch.functions.requests import (
     is_cursor,
     is_unauthorized,
 )
-from lapsewatch.operators.joins import salted_join
+from lapsewatch.operators.joins import GroupValues, salted_join
 from lapsewatch.operators.lookups import with_requested_day
 from lapsewatch.operators.ordering import with_position, with_running_totals
 
@@ -98,12 +98,13 @@ def _check_page_requests(requests: DataFrame) -> DataFrame:
 
 
 def _place_cursors(accepted: DataFrame, history: DataFrame) -> DataFrame:
-    """Scores and cursors in one order per day, each with the number of ``scores_so_far``.
+    """Scores and cursors in one order per requested day, each with the number of ``scores_so_far``.
 
     A request without a cursor sorts first. A cursor sorts after the score with the same bytes, because
     scores have no request id. Equal cursors differ by request id, so they can be cut into slices too.
     """
-    scores = history.selectExpr(
+    asked_days = GroupValues.of(accepted.select("prediction_date").distinct(), ["prediction_date"])
+    scores = asked_days.attach(history).selectExpr(
         "prediction_date", "CAST(client_id AS BINARY) AS bytes", "prediction", "1 AS is_score"
     )
     cursors = accepted.selectExpr("prediction_date", "unhex(page_arg) AS bytes", "request_id", "0 AS is_score")

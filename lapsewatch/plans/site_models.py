@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 
 from lapsewatch.columns import CAPTURE_DAY, FEATURES, LABEL, RECENCY
 from lapsewatch.operators.group_models import fit_group_models
+from lapsewatch.operators.joins import GroupValues
 from lapsewatch.operators.keyed import newest_per_key
 from lapsewatch.operators.labels import label_groups
-from lapsewatch.operators.logistic import predict
+from lapsewatch.operators.logistic import predict, score
 from lapsewatch.operators.scaling import fit_scalers, scale, usable_rows
 from lapsewatch.session import checkpoint
 from lapsewatch.sources.schemas import DOUBLE, MODEL_PARAMETERS, TEXT, record
@@ -27,11 +28,23 @@ def train_per_site(warehouse: Warehouse, training_captures: DataFrame) -> DataFr
     the rest. A site that lacks one of the labels gets no weights and null predictions.
     """
     site = ["website_url"]
-    captures = training_captures.select(*site, "client_id", CAPTURE_DAY, *FEATURES, RECENCY)
-    labelled, thresholds = label_groups(newest_per_key(captures, [*site, "client_id"], [CAPTURE_DAY]), site)
+    labelled, thresholds = label_groups(_newest_per_site(training_captures, RECENCY), site)
     usable = usable_rows(labelled)
     scalers = fit_scalers(usable, site)
-    scaled = checkpoint(scale(scalers.attach(usable)).drop(CAPTURE_DAY, RECENCY))
+    scaled = checkpoint(scale(scalers.attach(usable)).drop(RECENCY))
     models = fit_group_models(scaled, site)
     site_models_table(warehouse).replace(models.attach(thresholds.attach(scalers.frame)))
     return predict(models.attach(scaled)).select(*site, "client_id", "threshold", LABEL, "prediction")
+
+
+def score_per_site(warehouse: Warehouse, captures: DataFrame) -> DataFrame:
+    """Each site's clients under that site's saved model; the prediction is null for a site without one."""
+    models = GroupValues.of(site_models_table(warehouse).read(), ["website_url"])
+    scored = score(models.attach(checkpoint(usable_rows(_newest_per_site(captures))), "left"))
+    return scored.select("website_url", "client_id", "prediction")
+
+
+def _newest_per_site(captures: DataFrame, *more: str) -> DataFrame:
+    """The features and ``more`` columns of each client's newest capture on each site."""
+    key = ["website_url", "client_id"]
+    return newest_per_key(captures.select(*key, CAPTURE_DAY, *FEATURES, *more), key, [CAPTURE_DAY]).drop(CAPTURE_DAY)

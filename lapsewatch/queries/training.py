@@ -8,12 +8,12 @@ from lapsewatch.operators.evaluation import with_evaluation
 from lapsewatch.operators.registry import RunId
 from lapsewatch.operators.splits import with_split
 from lapsewatch.plans import stages
-from lapsewatch.plans.site_models import train_per_site
+from lapsewatch.plans.site_models import score_per_site, train_per_site
 from lapsewatch.queries.defaults import CAPTURE, WEEKLY_CAPTURES
 from lapsewatch.reports import experiments
 from lapsewatch.sources.inputs import read_input
 from lapsewatch.sources.warehouse import Warehouse
-from lapsewatch.windows import TRAINING
+from lapsewatch.windows import PREDICTION, TRAINING
 
 
 def split_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,6 +56,13 @@ def train_site_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return train_per_site(Warehouse.scratch(spark), captures)
 
 
+def score_site_clients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train a model per site, then score each site's current clients with its own saved model."""
+    warehouse, captures = Warehouse.scratch(spark), read_input(spark, data_dir, "raw_captures")
+    train_per_site(warehouse, of_mode(captures, TRAINING))
+    return score_per_site(warehouse, of_mode(captures, PREDICTION))
+
+
 def train_return_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on the training window's features to forecast who stays away in the prediction window."""
     return experiments.return_forecast(read_input(spark, data_dir, "web_sessions"), CAPTURE)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.columns import LABEL, MODEL_INPUTS
+from lapsewatch.errors import NoValidModelError
 from lapsewatch.functions.devices import device_segment
 from lapsewatch.functions.literals import constant_array, with_parameters
 from lapsewatch.functions.risk import risk_bucket
@@ -13,7 +14,7 @@ from lapsewatch.operators.evaluation import evaluate
 from lapsewatch.operators.joins import GroupValues
 from lapsewatch.operators.logistic import ChurnModel, predict
 from lapsewatch.operators.ordering import with_running_totals
-from lapsewatch.operators.registry import RunId, load_model, newest_valid
+from lapsewatch.operators.registry import current_model
 from lapsewatch.operators.scaling import boxcox_transform, scale, take_logs, usable_rows
 from lapsewatch.session import checkpoint, local_frame, on_all_cores
 from lapsewatch.sources.schemas import MODEL_PARAMETERS, TEXT, record
@@ -114,20 +115,23 @@ def explain_scores(features: DataFrame, model: ChurnModel) -> DataFrame:
 
 def change_impact(features: DataFrame, registry: DataFrame, saved_models: DataFrame) -> DataFrame:
     """How clients change risk bucket from the second newest valid model to the newest; empty without two."""
-    clients = usable_rows(features)
-    for name in ("new_score", "old_score"):
-        row = newest_valid(registry).first()
-        if row is None:
-            clients = clients.withColumn(name, F.lit(None).cast("double")).where(F.lit(False))
-            continue
-        model = load_model(saved_models, RunId(row.day_as_str, row.unique_hash))
-        # Scoring replaces the features by their scaled values, so the row is set aside in a struct meanwhile.
-        scored = model.score(clients.withColumn("unscaled", F.struct("*")))
-        clients = scored.select("unscaled.*", F.col("prediction").alias(name))
-        registry = registry.where(F.col("unique_hash") != row.unique_hash)
-    return clients.groupBy(
-        risk_bucket(F.col("old_score")).alias("old_risk"), risk_bucket(F.col("new_score")).alias("new_risk")
-    ).agg(
+    try:
+        new_run, new = current_model(registry, saved_models)
+        _, old = current_model(registry.where(F.col("unique_hash") != new_run.unique_hash), saved_models)
+    except NoValidModelError:
+        return _bucket_moves(local_frame(features.sparkSession, [], "old_score double, new_score double"))
+    return _bucket_moves(_with_score(_with_score(usable_rows(features), old, "old_score"), new, "new_score"))
+
+
+def _with_score(usable: DataFrame, model: ChurnModel, name: str) -> DataFrame:
+    """Add a model's score as ``name`` and leave the features unscaled."""
+    scored = model.score(usable.withColumn("unscaled", F.struct("*")))
+    return scored.select("unscaled.*", F.col("prediction").alias(name))
+
+
+def _bucket_moves(clients: DataFrame) -> DataFrame:
+    buckets = (risk_bucket(F.col(f"{age}_score")).alias(f"{age}_risk") for age in ("old", "new"))
+    return clients.groupBy(*buckets).agg(
         F.count("*").alias("client_count"),
         F.avg("old_score").alias("mean_old_score"),
         F.avg("new_score").alias("mean_new_score"),

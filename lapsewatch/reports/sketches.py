@@ -73,6 +73,7 @@ def site_overlap(sessions: DataFrame, window: DayWindow) -> DataFrame:
     last_tile = F.lit(sites.count() // _TILE)
     left = sites.selectExpr("site AS a", "tile AS row").withColumn("col", F.explode(F.sequence("row", last_tile)))
     right = sites.selectExpr("site AS b", "tile AS col").withColumn("row", F.explode(F.sequence(F.lit(0), "col")))
+    # Spark's size estimates ignore the copies made above, so the hint keeps it from broadcasting them.
     return (
         left.join(right.hint("merge"), ["row", "col"])
         .where("a.website_url < b.website_url")

@@ -142,6 +142,26 @@ def test_each_site_gets_its_own_threshold_scaler_and_model(spark, any_dir, monke
             assert numeric.cross_entropy(site.churned, predictions) == approx(best, abs=LOSS_GAP)
 
 
+def test_current_clients_are_scored_by_the_model_of_their_own_site(spark, any_dir):
+    newest = """
+        SELECT *, coalesce(days_since_last_session > avg(days_since_last_session) OVER site, false)::INT AS churned
+        FROM (FROM raw_captures QUALIFY day_of_data_capture
+              = max(day_of_data_capture) OVER (PARTITION BY run_mode, website_url, client_id))
+        WINDOW site AS (PARTITION BY run_mode, website_url)"""
+    clients = numeric.usable(table(newest, any_dir))
+    current = clients[clients.run_mode == "prediction"].reset_index()
+    result = aligned(training.score_site_clients(spark, any_dir), current, ["website_url", "client_id"])
+    for name, site in current.groupby("website_url"):
+        past = clients[(clients.run_mode == "training") & (clients.website_url == name)]
+        predictions = result.prediction[site.index]
+        assert set(predictions.isna()) == {past.churned.nunique() < 2}
+        # Only with enough clients is there a single best model to compare with.
+        if len(past) > 100:
+            best = numeric.best_coefficients(numeric.scaled(past), past.churned)
+            expected = numeric.probabilities(numeric.scaled(site, fitted_on=past), best)
+            assert predictions.to_numpy() == approx(expected, abs=5e-3)
+
+
 def test_forecast_is_labelled_by_the_next_window(spark, any_dir):
     labelled = f"""
         SELECT *, (client_id NOT IN (SELECT client_id FROM {common_sql.COUNTED}

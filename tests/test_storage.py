@@ -9,12 +9,9 @@ from pyspark.sql import functions as F
 
 from lapsewatch.errors import SetupError
 from lapsewatch.operators.captures import of_mode
-from lapsewatch.operators.keyed import newest_per_key
-from lapsewatch.operators.logistic import score
-from lapsewatch.operators.scaling import usable_rows
 from lapsewatch.plans import publishing
 from lapsewatch.plans.ingest import ingest_landing, load_sessions, quarantine_sessions
-from lapsewatch.plans.site_models import site_models_table, train_per_site
+from lapsewatch.plans.site_models import score_per_site, site_models_table, train_per_site
 from lapsewatch.plans.sliding import SlidingTotals
 from lapsewatch.queries import publishing_sql, serving_sql
 from lapsewatch.queries.defaults import PREDICTION_WINDOW, SITE
@@ -167,10 +164,10 @@ def test_sliding_totals_take_in_rows_that_arrived_late(warehouse, awkward):
 
 def test_saved_site_models_reproduce_their_predictions(warehouse, awkward):
     captures = of_mode(awkward("raw_captures"), "training")
-    trained = train_per_site(warehouse, captures).drop("churned")
-    newest = newest_per_key(captures, ["website_url", "client_id"], ["day_of_data_capture"])
-    rescored = score(usable_rows(newest).join(site_models_table(warehouse).read(), "website_url"))
-    assert_same_rows(rescored.select(trained.columns), trained)
+    trained = train_per_site(warehouse, captures)
+    thresholds = site_models_table(warehouse).read().select("website_url", "threshold")
+    rescored = score_per_site(warehouse, captures).join(thresholds, "website_url")
+    assert_same_rows(rescored, trained.select(rescored.columns))
 
 
 def test_workspaces_lie_in_the_folder_that_the_session_names(spark):
