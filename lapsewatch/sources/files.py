@@ -26,6 +26,10 @@ class Folder:
         found = (status.getPath().toString() for status in system.globStatus(path) or ())
         return sorted("/".join(full_path.split("/")[-depth:]) for full_path in found)
 
+    def has_file(self, name: str) -> bool:
+        system, path = self._locate(name)
+        return system.exists(path) and system.getFileStatus(path).isFile()
+
     def create(self) -> None:
         system, path = self._locate()
         system.mkdirs(path)

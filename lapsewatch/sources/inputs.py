@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lapsewatch.sources import schemas
+from lapsewatch.sources.files import Folder
 
 INPUT_SCHEMAS = {
     "web_sessions": schemas.SESSIONS,
@@ -32,5 +33,7 @@ def stream_input(
     reader = spark.readStream.schema(INPUT_SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # A plain path has to be a folder here. As a glob it may name a folder or a single file.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    table = f"{name}.parquet"
+    # Spark streams a single file only if it is named by a glob.
+    is_file = Folder(spark, data_dir).has_file(table)
+    return reader.parquet(f"{data_dir}/{{{table}}}" if is_file else f"{data_dir}/{table}")

@@ -1,6 +1,6 @@
 """Streams that feed the warehouse: session exports, extract deliveries and finished scores."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -21,7 +21,7 @@ CAPTURE_TOTALS = record(
 
 
 class SessionIngest(StreamJob):
-    """Adds arriving sessions to the daily shards, keeping one delivery of each visit.
+    """Adds arriving sessions to the daily shards, keeping the first delivery of each visit.
 
     The shards themselves remember which visits are stored: a batch is checked against three columns of
     the days it touches. Streaming state would have to hold every visit ever seen.
@@ -32,12 +32,16 @@ class SessionIngest(StreamJob):
 
     def store(self, batch: DataFrame, label: str) -> None:
         shards = self.warehouse.sessions
-        visit = ["shard_day", "client_id", "visit_id"]
-        numbered = batch.where("visit_id IS NOT NULL").dropDuplicates(visit)
+        visit = ["visit_id", "client_id", "shard_day"]
+        # A row without a visit id is a visit of its own. Its place in the batch's files tells it apart.
+        rows = batch.withColumn("place", F.when(F.col("visit_id").isNull(), F.monotonically_increasing_id()))
+        delivery = F.row_number().over(Window.partitionBy(*visit, "place").orderBy("exported_at"))
+        # Spark applies this limit in every task before the shuffle, so a much-repeated visit does not pile up.
+        new = rows.withColumn("delivery", delivery).where("delivery = 1")
         if shards.exists():
             stored = shards.read(shards.partitions_of(batch)).where("visit_id IS NOT NULL").select(visit)
-            numbered = numbered.join(stored, [numbered[n].eqNullSafe(stored[n]) for n in visit], "left_anti")
-        shards.append(numbered.unionByName(batch.where("visit_id IS NULL")), label)
+            new = new.join(stored, [new[name].eqNullSafe(stored[name]) for name in visit], "left_anti")
+        shards.append(new, label)
 
 
 class DeliveryIngest(StreamJob):

@@ -5,12 +5,13 @@ from datetime import timedelta
 from functools import partial
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from lapsewatch.errors import NoValidModelError
 from lapsewatch.queries import streams, streams_sql
 from lapsewatch.queries.defaults import LAST_FULL_DAY, PREDICTION_WINDOW, SITE
 from lapsewatch.session import local_frame
-from lapsewatch.sources.inputs import stream_input
+from lapsewatch.sources.inputs import read_input, stream_input
 from lapsewatch.sources.schemas import SCORES
 from lapsewatch.sources.warehouse import Warehouse
 from lapsewatch.streaming.clients import ChurnAlerts, LiveScores
@@ -70,6 +71,14 @@ def test_shuffled_batches_with_a_crash_at_every_write(spark, tmp_path, monkeypat
     assert_matches_sql(query(spark, str(inputs)), sql, inputs)
 
 
+def test_a_log_partitioned_by_day_can_be_streamed_and_a_missing_one_cannot(spark, awkward_dir, tmp_path):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        streams.stream_client_features(spark, str(tmp_path))
+    log = read_input(spark, awkward_dir, "web_sessions")
+    log.write.partitionBy("shard_day").parquet(str(tmp_path / "web_sessions.parquet"))
+    assert_matches_sql(streams.stream_client_features(spark, str(tmp_path)), streams_sql.LIVE_FEATURES, awkward_dir)
+
+
 @pytest.fixture
 def feed(spark, tmp_path):
     """Delivers sessions as one more file and lets a job catch up with them."""
