@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,20 +16,58 @@ from lapsewatch.session import checkpoint
 MAX_BROADCAST_ROWS = 50_000
 MAX_BROADCAST_BYTES = 32 * 2**20
 
+# A key with fewer rows is never worth splitting, however small the table is.
+MIN_HOT_ROWS = 64
+
+
+def hot_keys(rows: DataFrame, key: Sequence[str]) -> list[int]:
+    """The hashes of the keys that hold more than one shuffle partition's share of ``rows``.
+
+    There are fewer such keys than partitions, so the list does not grow with the rows.
+    """
+    partitions = _shuffle_partitions(rows)
+    counts = rows.select(F.xxhash64(*key).alias("hash")).rollup("hash").count()
+    largest = dict(counts.orderBy(F.desc("count"), "hash").limit(partitions + 1).collect())
+    share = largest.pop(None, 0) / partitions
+    return [hashed for hashed, count in largest.items() if count > max(share, MIN_HOT_ROWS)]
+
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, key: Sequence[str], spread_by: Sequence[str], how: str = "left"
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: Sequence[str],
+    spread_by: Sequence[str | Column],
+    how: str = "left",
+    hot: Sequence[int] | None = None,
 ) -> DataFrame:
-    """Join ``rows`` to a ``lookup`` of any size, spreading each key's rows over all shuffle partitions.
+    """Join ``rows`` to a ``lookup`` of any size, spreading the rows of hot keys over all shuffle partitions.
 
-    ``spread_by`` names columns that tell the rows of one key apart. The salt is their hash, so a retried
-    task assigns the same salts. A lookup row is copied only for the salts that occur with its key: once
-    for a rare key, and at most once per partition for a hot one. ``how`` is ``"left"`` or ``"inner"``.
+    The :func:`hot_keys` are measured at once unless given; all other keys are joined plainly. A hot key's
+    lookup rows are copied for every salt, so a row finds them whichever salt it gets. The salt is a hash of
+    ``spread_by``, which should tell the rows of one key apart and be the same when a task is retried.
+    ``how`` is ``"left"``, ``"inner"``, ``"semi"`` or ``"anti"``.
     """
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(salts)))
-    copies = salted.select(*key, "_salt").distinct().join(lookup, list(key))
-    return salted.join(copies, [*key, "_salt"], how).drop("_salt")
+    hot = hot_keys(rows, key) if hot is None else hot
+    if not hot:
+        return rows.join(lookup, list(key), how)
+    salts = _shuffle_partitions(rows)
+    is_hot = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType.simpleString()) for name in key)).isin(*hot)
+    salt = unused_name("_salt", rows, lookup)
+    salted = rows.withColumn(salt, F.when(is_hot, F.pmod(F.hash(*spread_by), F.lit(salts))).otherwise(0))
+    copies = lookup.withColumn(salt, F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
+    return salted.join(copies, [*key, salt], how).drop(salt)
+
+
+def unused_name(name: str, *frames: DataFrame) -> str:
+    """A name for a working column that replaces none of the caller's."""
+    taken = {column.lower() for frame in frames for column in frame.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 @dataclass(frozen=True)

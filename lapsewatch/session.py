@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import atexit
+import io
 import shutil
 import tempfile
+import zipfile
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -18,6 +21,7 @@ from lapsewatch.errors import SetupError
 from lapsewatch.sources.files import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+LIBRARY_ARCHIVE = "lapsewatch.zip"
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -76,6 +80,27 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """Like :func:`checkpoint`, but as Parquet: smaller, and later passes read only the columns they need."""
+    path = f"{new_workspace(rows.sparkSession)}/rows"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Make this package importable in the Python workers of executors on which it is not installed."""
+    context, package = spark.sparkContext, Path(__file__).parent
+    if not package.is_dir() or any(name.endswith(LIBRARY_ARCHIVE) for name in context.listFiles):
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
+        for module in package.rglob("*.py"):
+            archive.write(module, module.relative_to(package.parent))
+    folder = Folder(spark, new_workspace(spark))
+    folder.write_bytes(LIBRARY_ARCHIVE, content.getvalue())
+    context.addPyFile(f"{folder.path}/{LIBRARY_ARCHIVE}")
+
+
 def on_all_cores(rows: DataFrame) -> DataFrame:
     """``rows`` in at least one partition per core. Spark splits a scan by its bytes, not by the work that follows."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

@@ -48,14 +48,17 @@ class Folder:
         system.create(path, False).close()
 
     def write_json(self, name: str, content: dict) -> None:
-        """Add a JSON file that appears whole or not at all. Fails if there is one of that name."""
+        self.write_bytes(name, json.dumps(content).encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """Add a file that appears whole or not at all. Fails if there is one of that name."""
         system, path = self._locate(name)
         if system.exists(path):
             raise FileExistsError(f"{self.path}/{name}")
         _, draft = self._locate(f"_draft-{uuid.uuid4().hex}")
         stream = system.create(draft, False)
         try:
-            stream.write(json.dumps(content).encode())
+            stream.write(content)
         finally:
             stream.close()
         if not system.rename(draft, path):
