@@ -14,7 +14,11 @@ class NoValidModelError(LapsewatchError):
 
 
 class TrainingDataError(LapsewatchError):
-    """The rows cannot be trained on, because one of the two labels does not occur."""
+    """The rows cannot be trained on, because one of the two labels does not occur or nobody is left to test on."""
+
+
+class ConvergenceError(LapsewatchError):
+    """A fit has spent all its passes without reaching the optimum."""
 
 
 class AlreadyWrittenError(LapsewatchError):

@@ -7,9 +7,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def constant(value: object, kind: str) -> Column:
+    """Nested lists and dictionaries as one literal, sent to the JVM in one call instead of one per element."""
+    return F.from_json(F.lit(json.dumps(value)), kind)
+
+
 def constant_array(values: Sequence, element_type: str = "double") -> Column:
-    """A possibly nested list as one array literal, sent to the JVM in one call instead of one per element."""
-    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
+    return constant(list(values), f"array<{element_type}>")
 
 
 def constant_double(value: float | None) -> Column:

@@ -34,7 +34,7 @@ def fit_powers(rows: DataFrame, key: Sequence[str] = ()) -> DataFrame:
     ``fill_value`` is the mean transformed value of the non-zero counts, and ``imputed_rows`` is the number
     of zero counts that it stands in for.
     """
-    return _most_likely(_histogram(rows, key), key, _grid())
+    return _most_likely(count_histogram(rows, key), key, _grid())
 
 
 def refine_powers(rows: DataFrame) -> DataFrame:
@@ -42,7 +42,7 @@ def refine_powers(rows: DataFrame) -> DataFrame:
 
     The log-likelihood is concave in the power, so its peak lies within one step of the best grid value.
     """
-    histogram = checkpoint(_histogram(rows, ()))
+    histogram = checkpoint(count_histogram(rows, ()))
     coarse = _most_likely(histogram, (), _grid()).select("feature", F.col("boxcox_lambda").alias("coarse"))
     around = F.transform(
         F.sequence(F.lit(-REFINED_STEPS), F.lit(REFINED_STEPS)),
@@ -57,21 +57,21 @@ def _grid() -> Column:
     return F.transform(F.sequence(F.lit(-last), F.lit(last)), lambda step: step / STEPS_PER_UNIT)
 
 
-def _histogram(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+def count_histogram(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """How often (``n``) each ``value`` of each count occurs, with the mean logarithm of that count."""
     values = rows.unpivot(list(key), list(COUNTS), "feature", "value")
     feature = Window.partitionBy(*key, "feature")
     return (
         values.groupBy(*key, "feature", "value")
         .agg(F.count("*").alias("n"), F.log1p("value").alias("log_x"))
-        # Spark would merge so few rows into one task, not knowing that each is tried with a thousand powers.
-        .repartition(rows.sparkSession.sparkContext.defaultParallelism, *key, "feature")
         .withColumns(
             {
                 "mean_log": F.expr("sum(n * log_x)").over(feature) / F.sum("n").over(feature),
                 "is_constant": F.count("*").over(feature) == 1,
             }
         )
+        # Spark would merge so few rows into one task, not knowing that each is tried with a thousand powers.
+        .repartition(rows.sparkSession.sparkContext.defaultParallelism, *key, "feature", "value")
     )
 
 

@@ -1,116 +1,53 @@
 """Many logistic models at once: one per site, week, fold or feature subset.
 
 MLlib fits one model per call, and handing each group to one task fails as soon as a group is large.
-Newton's method needs only sums over the rows, so here one aggregation serves every model, whatever the
-groups' sizes, and about five such passes reach the optimum.
+Newton's method needs only sums over the rows, so here each pass serves every model, whatever the groups' sizes.
 """
 
-from __future__ import annotations
-
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from functools import partial
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.columns import LABEL, MODEL_INPUTS
+from lapsewatch.errors import ConvergenceError
 from lapsewatch.functions.literals import with_parameters
+from lapsewatch.operators import newton
 from lapsewatch.operators.joins import GroupValues
-from lapsewatch.operators.logistic import LOG_ODDS
-
-MAX_PASSES = 50
-
-# A model is final once a further step promises less than this share of its loss, or less than the slack.
-RELATIVE_TOLERANCE = 1e-4
-DEFAULT_SLACK = 1e-4
-
-_TERMS = (*MODEL_INPUTS, "1")
-_UPPER_TRIANGLE = np.triu_indices(len(_TERMS))
-_START = {"weights": [0.0] * len(MODEL_INPUTS), "intercept": 0.0}
-_MEASURED = ["row_count", "label_share", "loss", "gradient", "curvature"]
 
 
 def fit_group_models(
-    scaled: DataFrame, key: Sequence[str], label: str = LABEL, slack: float = DEFAULT_SLACK
+    scaled: DataFrame, key: Sequence[str], label: str = LABEL, slack: float = newton.DEFAULT_SLACK
 ) -> GroupValues:
     """``weights`` and ``intercept`` of an unpenalized model per group; null for a group lacking a label.
 
     ``scaled`` is read once per pass, so it should be cheap to compute again.
     """
-    *_, models = improve_models(scaled, key, label, slack)
-    return models
-
-
-def improve_models(
-    scaled: DataFrame,
-    key: Sequence[str],
-    label: str = LABEL,
-    slack: float = DEFAULT_SLACK,
-    tolerance: float = RELATIVE_TOLERANCE,
-) -> Iterator[GroupValues]:
-    """The models after each pass, until all are final or ``MAX_PASSES`` are spent."""
-    # None of these is ever null. Telling Spark so takes a test per row out of each of the 57 sums.
-    rows = scaled.selectExpr(*key, *(f"coalesce({name}, 0) AS {name}" for name in (*MODEL_INPUTS, label)))
-    measured = with_parameters(
-        _measure(with_parameters(rows, _START), key, label).withColumn("is_open", F.lit(True)),
-        {**_START, "step": [0.0] * len(_TERMS), "best_loss": np.inf},
-    )
-    schema = measured.drop(*_MEASURED).schema.toNullable()
-    advance = partial(_advance, slack=slack, tolerance=tolerance)
-    for _ in range(MAX_PASSES):
-        state = GroupValues.of(measured.select(*schema.names, *_MEASURED), key).map_batches(advance, schema)
-        yield state.select("weights", "intercept")
+    others = (name for name in scaled.columns if name not in (*MODEL_INPUTS, label))
+    rows = scaled.selectExpr(*others, *newton.fitted_columns(label))
+    at_origin = newton.measure(with_parameters(rows, newton.ORIGIN), key, label)
+    measured = with_parameters(at_origin.withColumn("is_open", F.lit(True)), newton.START)
+    schema = measured.drop(*newton.MEASURED).schema.toNullable()
+    for _ in range(newton.MAX_PASSES):
+        trials = GroupValues.of(measured.select(*schema.names, *newton.MEASURED), key)
+        state = trials.map_batches(partial(_advance, slack=slack), schema)
         unfinished = state.where("is_open")
         if not unfinished.count():
-            return
-        measured = state.frame.join(_measure(unfinished.attach(rows), key, label), list(key), "left")
-
-
-def _measure(rows: DataFrame, key: Sequence[str], label: str) -> DataFrame:
-    """Each group's mean cross-entropy at the coefficients on its rows, and two derivatives of its sum."""
-    fitted = (
-        rows.selectExpr("*", f"{LOG_ODDS} AS z")
-        .selectExpr("*", "coalesce(1 / (1 + exp(-z)), 0) AS p")
-        .selectExpr("*", f"p - {label} AS miss", "p * (1 - p) AS spread")
-    )
-    gradient = ", ".join(f"sum(miss * {term})" for term in _TERMS)
-    curvature = ", ".join(f"sum(spread * {_TERMS[i]} * {_TERMS[j]})" for i, j in zip(*_UPPER_TRIANGLE))
-    return fitted.groupBy(*key).agg(
-        F.expr("count(*) AS row_count"),
-        F.expr(f"avg({label}) AS label_share"),
-        F.expr(f"avg(greatest(z, 0) - {label} * z + log1p(exp(-abs(z)))) AS loss"),
-        F.expr(f"array({gradient}) AS gradient"),
-        F.expr(f"array({curvature}) AS curvature"),
-    )
-
-
-def _advance(batch: pa.RecordBatch, slack: float, tolerance: float) -> pa.RecordBatch:
-    groups = [group | _next_trial(group, slack, tolerance) for group in batch.to_pylist()]
-    fields = [field.with_nullable(True) for field in batch.schema if field.name not in _MEASURED]
-    return pa.RecordBatch.from_pylist(groups, pa.schema(fields))
-
+            return state.select("weights", "intercept")
+        measured = state.frame.join(newton.measure(unfinished.attach(rows), key, label), list(key), "left")
+    raise ConvergenceError(f"{unfinished.count()} models have not converged after {newton.MAX_PASSES} passes")
 
-def _next_trial(group: dict, slack: float, tolerance: float) -> dict:
-    """What changes in one model: it takes a Newton step, or goes half way back if the last one overshot."""
-    if not group["is_open"]:
-        return {}
-    if group["label_share"] in (0, 1):
-        return {"weights": None, "intercept": None, "is_open": False}
-    point = np.array([*group["weights"], group["intercept"]])
-    if group["loss"] > group["best_loss"]:
-        step = np.array(group["step"]) / 2
-        return _trial(point - step, step)
 
-    gradient = np.array(group["gradient"])
-    curvature = np.zeros((len(_TERMS), len(_TERMS)))
-    curvature[_UPPER_TRIANGLE] = curvature.T[_UPPER_TRIANGLE] = group["curvature"]
-    # The pseudo-inverse copes with constant inputs and with flags that always add up to one.
-    step = -np.linalg.pinv(curvature, rcond=1e-12, hermitian=True) @ gradient
-    is_open = bool(-gradient @ step / group["row_count"] > max(slack, tolerance * group["loss"]))
-    return _trial(point + step, step) | {"best_loss": group["loss"], "is_open": is_open}
+def _advance(batch: pa.RecordBatch, slack: float) -> pa.RecordBatch:
+    fields = [field.with_nullable(True) for field in batch.schema if field.name not in newton.MEASURED]
+    return pa.RecordBatch.from_pylist([_advanced(trial, slack) for trial in batch.to_pylist()], pa.schema(fields))
 
 
-def _trial(point: np.ndarray, step: np.ndarray) -> dict:
-    return {"weights": point[:-1].tolist(), "intercept": float(point[-1]), "step": step.tolist()}
+def _advanced(trial: dict, slack: float) -> dict:
+    if not trial["is_open"]:
+        return trial
+    if trial["label_share"] in (0, 1):
+        return trial | {"weights": None, "intercept": None, "is_open": False}
+    return trial | {"is_open": False} if newton.is_optimal(trial, slack) else newton.next_trial(trial)

@@ -8,9 +8,9 @@ from dataclasses import dataclass
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import AtomicType, FractionalType, StructType
 
-from lapsewatch.session import checkpoint
+from lapsewatch.session import checkpoint, ship_library
 
 # A table of per-group values is broadcast only while it is within both limits.
 MAX_BROADCAST_ROWS = 50_000
@@ -19,6 +19,9 @@ MAX_BROADCAST_BYTES = 32 * 2**20
 # A key with fewer rows is never worth splitting, however small the table is.
 MIN_HOT_ROWS = 64
 
+# The 64-bit words of the bitmap that :func:`maybe_among` broadcasts, however many keys it stands for.
+BITMAP_WORDS = 2**19
+
 
 def hot_keys(rows: DataFrame, key: Sequence[str]) -> list[int]:
     """The hashes of the keys that hold more than one shuffle partition's share of ``rows``.
@@ -58,6 +61,17 @@ def salted_join(
     return salted.join(copies, [*key, salt], how).drop(salt)
 
 
+def maybe_among(rows: DataFrame, few: DataFrame, key: Sequence[str]) -> DataFrame:
+    """All ``rows`` whose key occurs in ``few``, and by chance some others, found without shuffling ``rows``.
+
+    Put before an exact join, this makes its shuffle follow the smaller side. The keys must have the same types.
+    """
+    hashed = f"xxhash64({', '.join(key)})"
+    word, bit = f"pmod(shiftright({hashed}, 6), {BITMAP_WORDS})", f"shiftleft(1L, CAST({hashed} & 63 AS INT))"
+    bitmap = few.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bit}) AS _bits"))
+    return rows.join(F.broadcast(bitmap), F.expr(f"_word = {word} AND _bits & {bit} != 0"), "semi")
+
+
 def unused_name(name: str, *frames: DataFrame) -> str:
     """A name for a working column that replaces none of the caller's."""
     taken = {column.lower() for frame in frames for column in frame.columns}
@@ -84,17 +98,25 @@ class GroupValues:
 
     @classmethod
     def of(cls, frame: DataFrame, key: Sequence[str]) -> GroupValues:
-        """Compute ``frame``, which has one row per ``key``."""
-        head = frame.limit(MAX_BROADCAST_ROWS + 1).toArrow()
-        if head.num_rows <= MAX_BROADCAST_ROWS and head.nbytes <= MAX_BROADCAST_BYTES:
-            return cls(frame.sparkSession.createDataFrame(head, frame.schema), tuple(key), head)
-        return cls(checkpoint(frame), tuple(key), None)
+        """Compute ``frame``, which has one row per ``key``, once, and measure it before collecting any of it."""
+        frame = checkpoint(frame)
+        sizes = frame.selectExpr("octet_length(CAST(struct(*) AS STRING))").limit(MAX_BROADCAST_ROWS + 1).toArrow()
+        if len(sizes) > MAX_BROADCAST_ROWS or sum(sizes.column(0).to_pylist()) > MAX_BROADCAST_BYTES:
+            return cls(frame, tuple(key), None)
+        collected = frame.toArrow()
+        return cls(frame.sparkSession.createDataFrame(collected, frame.schema), tuple(key), collected)
 
     def attach(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """``rows`` with the values of their group."""
         if self.collected is not None:
             return rows.join(F.broadcast(self.frame), list(self.key), how)
-        return salted_join(rows, self.frame, self.key, rows.columns, how)
+        # Computed fractions can differ in their last digit when a task is retried, so they never go into a salt.
+        exact = [
+            field.name
+            for field in rows.schema
+            if isinstance(field.dataType, AtomicType) and not isinstance(field.dataType, FractionalType)
+        ]
+        return salted_join(rows, self.frame, self.key, exact, how)
 
     def select(self, *names: str) -> GroupValues:
         """Only some of the values."""
@@ -115,6 +137,7 @@ class GroupValues:
     ) -> GroupValues:
         """Replace the values batch by batch: on the spot if they are few, otherwise on the executors."""
         if self.collected is None or not self.collected.num_rows:
+            ship_library(self.frame.sparkSession)
             mapped = self.frame.mapInArrow(lambda batches: map(function, batches), schema)
             return GroupValues(checkpoint(mapped), self.key, None)
         table = pa.Table.from_batches(map(function, self.collected.combine_chunks().to_batches()))

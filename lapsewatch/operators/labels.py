@@ -69,11 +69,16 @@ def label_groups(clients: DataFrame, key: Sequence[str]) -> tuple[DataFrame, Gro
 
 def label_captures(training_captures: DataFrame, method: str = BY_RECENCY) -> tuple[DataFrame, float | None]:
     """Consolidated clients labelled by their newest recency, and the threshold that ``method`` gives."""
+    return label_by_mean(*clients_to_label(training_captures, method))
+
+
+def clients_to_label(training_captures: DataFrame, method: str) -> tuple[DataFrame, str]:
+    """The consolidated clients, and the name of their column whose mean is the threshold under ``method``."""
     if method == BY_RECENCY:
-        return label_by_mean(captures.consolidate(training_captures), "mean_recency")
+        return captures.consolidate(training_captures), "mean_recency"
     if method == BY_SESSION_GAP:
         clients = with_session_gap(captures.consolidate(training_captures, "session_dates"))
-        return label_by_mean(clients.drop("session_dates"), SESSION_GAP)
+        return clients.drop("session_dates"), SESSION_GAP
     raise SetupError(f"the threshold method must be one of {THRESHOLD_METHODS}, not {method!r}")
 
 

@@ -2,22 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import asdict, dataclass
-from math import isfinite
+from itertools import islice
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.columns import LABEL, MODEL_INPUTS
-from lapsewatch.errors import TrainingDataError
-from lapsewatch.functions.literals import with_parameters
+from lapsewatch.errors import ConvergenceError, TrainingDataError
+from lapsewatch.functions.literals import constant_array, with_parameters
+from lapsewatch.operators import newton
+from lapsewatch.operators.newton import LOG_ODDS
 from lapsewatch.operators.scaling import SCALER_PARAMETERS, Scaler, scale
 
-LOG_ODDS = "intercept + " + " + ".join(f"weights[{at}] * {name}" for at, name in enumerate(MODEL_INPUTS))
-
 
 @dataclass(frozen=True)
 class Coefficients:
@@ -65,14 +64,30 @@ def with_feature_vector(scaled: DataFrame) -> DataFrame:
     return VectorAssembler(inputCols=list(MODEL_INPUTS), outputCol="features").transform(scaled)
 
 
-def fit_logistic(scaled: DataFrame, label: str = LABEL) -> Coefficients:
-    """Fit the model to convergence on all of ``scaled``."""
-    if scaled.isEmpty():
+def fit_logistic(scaled: DataFrame, label: str = LABEL, slack: float = newton.DEFAULT_SLACK) -> Coefficients:
+    """Fit the model to convergence on all of ``scaled``, which is read once per pass."""
+    for coefficients, is_optimal in islice(training_passes(scaled, label, slack), newton.MAX_PASSES):
+        if is_optimal:
+            return coefficients
+    raise ConvergenceError(f"the model has not converged after {newton.MAX_PASSES} passes")
+
+
+def training_passes(scaled: DataFrame, label: str, slack: float) -> Iterator[tuple[Coefficients, bool]]:
+    """Without end: the coefficients that each further pass over the rows tries, and whether they are optimal."""
+    rows = scaled.selectExpr(*newton.fitted_columns(label))
+
+    def measured(trial: dict) -> dict:
+        # As a generator's input the point is not folded into the generated code, which so serves every pass.
+        point = {name: trial[name] for name in newton.ORIGIN}
+        listed = constant_array([point], "struct<weights: array<double>, intercept: double>")
+        return trial | newton.measure(rows.select("*", F.inline(listed)), (), label).collect()[0].asDict()
+
+    trial = measured(newton.START)
+    if not trial["row_count"]:
         raise TrainingDataError(f"training needs rows with {label} 0 and with {label} 1, but there are none")
-    trainer = LogisticRegression(family="binomial", labelCol=label, regParam=0.0, maxIter=200, tol=1e-6)
-    fitted = trainer.fit(with_feature_vector(scaled.select(*MODEL_INPUTS, label)))
-    # MLlib counts the labels in its first pass and answers a single class with an infinite intercept.
-    if not isfinite(fitted.intercept):
-        missing = 0 if fitted.intercept > 0 else 1
+    if trial["label_share"] in (0, 1):
+        missing = 1 - int(trial["label_share"])
         raise TrainingDataError(f"training needs both labels, but no train row has {label} {missing}")
-    return Coefficients(fitted.coefficients.toArray().tolist(), fitted.intercept)
+    while True:
+        trial = measured(newton.next_trial(trial))
+        yield Coefficients(trial["weights"], trial["intercept"]), newton.is_optimal(trial, slack)

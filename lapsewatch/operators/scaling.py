@@ -110,7 +110,7 @@ def fit_scaler(rows: DataFrame, impute: bool = True) -> Scaler:
 def fit_scalers(rows: DataFrame, key: Sequence[str]) -> GroupValues:
     """Fit a scaler on the :func:`usable_rows` of each group."""
     powers = GroupValues.of(_power_lists(fit_powers(rows, key), key), key)
-    return GroupValues.of(powers.attach(_spread_lists(powers.attach(rows), key)), key)
+    return GroupValues.of(_spread_lists(powers.attach(rows), key).join(powers.frame, list(key)), key)
 
 
 def describe_scaler(rows: DataFrame) -> DataFrame:

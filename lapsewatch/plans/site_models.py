@@ -33,7 +33,7 @@ def train_per_site(warehouse: Warehouse, training_captures: DataFrame) -> DataFr
     scalers = fit_scalers(usable, site)
     scaled = checkpoint(scale(scalers.attach(usable)).drop(RECENCY))
     models = fit_group_models(scaled, site)
-    site_models_table(warehouse).replace(models.attach(thresholds.attach(scalers.frame)))
+    site_models_table(warehouse).replace(scalers.frame.join(thresholds.frame, site).join(models.frame, site))
     return predict(models.attach(scaled)).select(*site, "client_id", "threshold", LABEL, "prediction")
 
 

@@ -11,9 +11,10 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lapsewatch.errors import TrainingDataError
 from lapsewatch.operators.captures import consolidate, stamp_capture
 from lapsewatch.operators.evaluation import evaluate
-from lapsewatch.operators.labels import BY_RECENCY, label_captures
+from lapsewatch.operators.labels import BY_RECENCY, churn_threshold, clients_to_label, label_churn
 from lapsewatch.operators.logistic import ChurnModel, Coefficients, fit_logistic
 from lapsewatch.operators.scaling import Scaler, fit_scaler, unusable_rows, usable_rows
 from lapsewatch.operators.sessions import extract_features
@@ -39,8 +40,12 @@ def empty_tables(warehouse: Warehouse, mode: str) -> None:
 
 def export_extract(run: RunFolder, sessions: DataFrame, capture: Capture) -> Table:
     """Roll the window's sessions up and store the result as Avro."""
+    return store_extract(run, extract_features(sessions, capture, run.mode), capture)
+
+
+def store_extract(run: RunFolder, clients: DataFrame, capture: Capture) -> Table:
     extract = extract_dataset(run.folder, capture, run.mode)
-    extract.replace(extract_features(sessions, capture, run.mode))
+    extract.replace(clients)
     return extract
 
 
@@ -50,7 +55,7 @@ def ingest_extract(warehouse: Warehouse, run: RunFolder, capture: Capture) -> Ta
     All runs share that table, so a restart calls this again before it relies on the rows there.
     """
     raw = warehouse.raw[run.mode]
-    if raw.labels() != [run.name]:
+    if list(raw.labels()) != [run.name]:
         stamped = stamp_capture(extract_dataset(run.folder, capture, run.mode).read(), capture)
         raw.replace(stamped.withColumn("landed_at", F.lit(None)), run.name, [capture.day])
     return raw
@@ -59,10 +64,15 @@ def ingest_extract(warehouse: Warehouse, run: RunFolder, capture: Capture) -> Ta
 def label_clients(warehouse: Warehouse, run: RunFolder, captures: DataFrame, method: str = BY_RECENCY) -> None:
     """Consolidate and label training captures into the run's dataset and the per-client table."""
     run.features.require_unwritten()
-    labelled, threshold = label_captures(captures, method)
-    run.save_once("threshold", lambda: {"threshold": threshold})
-    warehouse.features[TRAINING].replace(labelled)
-    run.features.create(labelled)
+    clients, days = clients_to_label(captures, method)
+    clients.persist()
+    try:
+        saved = run.save_once("threshold", lambda: {"threshold": churn_threshold(clients, days)})
+        labelled = label_churn(clients, saved["threshold"])
+        warehouse.features[TRAINING].replace(labelled)
+        run.features.create(labelled)
+    finally:
+        clients.unpersist()
 
 
 def consolidate_clients(warehouse: Warehouse, run: RunFolder, captures: DataFrame) -> None:
@@ -78,7 +88,7 @@ def save_scaler(run: RunFolder, features: DataFrame) -> Scaler:
 
 def scale_clients(run: RunFolder, features: DataFrame, scaler: Scaler | None = None) -> None:
     """Store the scaled clients and set the unusable ones aside. Without ``scaler``, fit one on these clients."""
-    usable = usable_rows(features)
+    usable = usable_rows(with_split(features) if run.mode == TRAINING else features)
     together(
         run.folder.spark,
         lambda: run.set_aside.replace(unusable_rows(features)),
@@ -91,17 +101,27 @@ def scale_training_clients(run: RunFolder, features: DataFrame) -> None:
     scale_clients(run, features, save_scaler(run, features))
 
 
-def train_model(run: RunFolder) -> None:
-    """Fit on the train split; save the coefficients, and loss and accuracy on the test split."""
-    train = with_split(run.scaled.read()).where(in_split(TRAIN))
-    run.save_once("model", lambda: asdict(fit_logistic(train)))
-    test = scored_training_clients(run).where(in_split(TEST))
-    run.save_once("scores", lambda: evaluate(test).select("loss", "accuracy").first().asDict())
+def train_model(run: RunFolder) -> dict[str, dict]:
+    """Fit on the train split and save the coefficients. Returns each split's loss and accuracy.
+
+    Those of the test split are the run's ``scores``. Without test clients there are none, and the run fails.
+    """
+
+    def evaluate_splits() -> dict:
+        splits = evaluate(scored_training_clients(run), ["split_name"]).collect()
+        return {split.split_name: {"loss": split.loss, "accuracy": split.accuracy} for split in splits}
+
+    run.save_once("model", lambda: asdict(fit_logistic(run.scaled.read().where(in_split(TRAIN)))))
+    metrics = run.save_once("metrics", evaluate_splits)
+    if TEST not in metrics:
+        raise TrainingDataError("no client fell into the test split, so the model cannot be evaluated")
+    run.save_once("scores", lambda: metrics[TEST])
+    return metrics
 
 
 def scored_training_clients(run: RunFolder) -> DataFrame:
     """The run's scaled clients with their ``split_name`` and the saved model's ``prediction``."""
-    return Coefficients(**run.load("model")).predict(with_split(run.scaled.read()))
+    return Coefficients(**run.load("model")).predict(run.scaled.read())
 
 
 def saved_model(run: RunFolder) -> ChurnModel:

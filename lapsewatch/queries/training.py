@@ -1,10 +1,11 @@
 """Queries that fit churn models."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lapsewatch.columns import LABEL
+from lapsewatch.functions.literals import constant
 from lapsewatch.operators.captures import of_mode
-from lapsewatch.operators.evaluation import with_evaluation
 from lapsewatch.operators.registry import RunId
 from lapsewatch.operators.splits import with_split
 from lapsewatch.plans import stages
@@ -25,9 +26,9 @@ def train_churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit, evaluate and save the model; score every client with it as reloaded, beside its split's metrics."""
     run = Warehouse.scratch(spark).training_run(RunId.new(CAPTURE.day))
     stages.scale_training_clients(run, read_input(spark, data_dir, "training_features"))
-    stages.train_model(run)
-    evaluated = with_evaluation(stages.scored_training_clients(run), ["split_name"])
-    return evaluated.select("client_id", "split_name", LABEL, "prediction", "loss", "accuracy")
+    metrics = constant(stages.train_model(run), "map<string, struct<loss: double, accuracy: double>>")
+    evaluated = stages.scored_training_clients(run).withColumn("metrics", metrics[F.col("split_name")])
+    return evaluated.select("client_id", "split_name", LABEL, "prediction", "metrics.*")
 
 
 def fit_logistic_weights(spark: SparkSession, data_dir: str) -> DataFrame:

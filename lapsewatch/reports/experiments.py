@@ -3,17 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import asdict
+from itertools import islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.columns import CAPTURE_DAY, COUNTS, FLAGS, LABEL, MODEL_INPUTS
+from lapsewatch.errors import TrainingDataError
 from lapsewatch.functions.literals import constant_array
 from lapsewatch.operators.evaluation import evaluate, with_evaluation
-from lapsewatch.operators.group_models import MAX_PASSES, fit_group_models, improve_models
+from lapsewatch.operators.group_models import fit_group_models
 from lapsewatch.operators.joins import GroupValues
 from lapsewatch.operators.labels import label_many_captures
-from lapsewatch.operators.logistic import fit_logistic, predict, score
+from lapsewatch.operators.logistic import fit_logistic, predict, score, training_passes
+from lapsewatch.operators.newton import NO_SLACK
 from lapsewatch.operators.scaling import fit_scaler, fit_scalers, scale, usable_rows
 from lapsewatch.operators.sessions import as_features, extract_features, with_return
 from lapsewatch.operators.splits import TEST, TRAIN, VALIDATION, in_split, with_fold, with_split
@@ -28,8 +32,7 @@ LEFT_OUT = {
     "all": MODEL_INPUTS,
 }
 
-# Losses that are compared with each other must be exact in relative terms, even if they are nearly 0.
-_NO_SLACK = 1e-12
+CURVE_PASSES = 50
 
 
 def _stored_scaled(features: DataFrame) -> DataFrame:
@@ -38,11 +41,16 @@ def _stored_scaled(features: DataFrame) -> DataFrame:
     return checkpoint(fit_scaler(usable).transform(on_all_cores(usable)))
 
 
+def _all_fitted(models: GroupValues, expected: int) -> GroupValues:
+    if models.frame.where("intercept IS NOT NULL").count() < expected:
+        raise TrainingDataError(f"each of the {expected} fits needs rows with {LABEL} 0 and with {LABEL} 1")
+    return models
+
+
 def weight_table(labelled: DataFrame) -> DataFrame:
     """Each ``term`` of the model fitted on all clients, with its ``weight`` and the model's loss."""
-    usable = usable_rows(labelled)
-    scaled = fit_scaler(usable).transform(usable)
-    fitted = fit_logistic(scaled)
+    scaled = _stored_scaled(labelled)
+    fitted = fit_logistic(scaled, slack=NO_SLACK)
     terms = zip([*MODEL_INPUTS, "intercept"], [*fitted.weights, fitted.intercept])
     listed = constant_array([{"term": t, "weight": w} for t, w in terms], "struct<term: string, weight: double>")
     return evaluate(fitted.predict(scaled)).select(F.inline(listed), "loss", "client_count")
@@ -55,7 +63,7 @@ def ablation(labelled: DataFrame) -> DataFrame:
     masked = variants.withColumns(
         {name: F.when(F.col("left_out").isin(without[name]), 0.0).otherwise(F.col(name)) for name in MODEL_INPUTS}
     )
-    models = fit_group_models(masked, ["left_out"], slack=_NO_SLACK)
+    models = _all_fitted(fit_group_models(masked, ["left_out"], slack=NO_SLACK), len(LEFT_OUT))
     return evaluate(predict(models.attach(masked)), ["left_out"]).drop("accuracy")
 
 
@@ -63,36 +71,31 @@ def cross_validate(labelled: DataFrame, folds: int = 5) -> DataFrame:
     """Each client's prediction by a model that never saw its fold, with that fold's loss and accuracy."""
     clients = _stored_scaled(with_fold(labelled, folds))
     other_folds = F.array_remove(F.sequence(F.lit(0), F.lit(folds - 1)), F.col("fold"))
-    models = fit_group_models(clients.withColumn("fold", F.explode(other_folds)), ["fold"])
-    return with_evaluation(predict(models.attach(clients, "left")), ["fold"]).selectExpr(
+    models = _all_fitted(fit_group_models(clients.withColumn("fold", F.explode(other_folds)), ["fold"]), folds)
+    return with_evaluation(predict(models.attach(clients)), ["fold"]).selectExpr(
         "client_id", "fold", LABEL, "prediction", "loss AS fold_loss", "accuracy AS fold_accuracy"
     )
 
 
-def learning_curve(labelled: DataFrame) -> DataFrame:
-    """Loss and accuracy on the train and the validation split after each of 50 passes of Newton's method.
+def learning_curve(labelled: DataFrame, passes: int = CURVE_PASSES) -> DataFrame:
+    """Loss and accuracy on the train and the validation split after each pass of the optimizer that trains the model.
 
-    Once a pass no longer moves the weights, the model has ``converged``. The remaining passes could only
-    repeat its figures, so they are listed without reading the data again.
+    Every pass is made over all train rows, also once the model has ``converged`` and a training run would stop.
     """
     clients = _stored_scaled(with_split(labelled))
-    passes = improve_models(clients.where(in_split(TRAIN)), ["split_name"], slack=_NO_SLACK, tolerance=0)
-    fitted = [row for models in passes for row in models.frame.collect()]
+    made = islice(training_passes(clients.where(in_split(TRAIN)), LABEL, NO_SLACK), passes)
     snapshots = constant_array(
-        [{"made": made, "weights": row.weights, "intercept": row.intercept} for made, row in enumerate(fitted, 1)],
-        "struct<made: int, weights: array<double>, intercept: double>",
+        [asdict(model) | {"pass_number": at, "converged": done} for at, (model, done) in enumerate(made, 1)],
+        "struct<pass_number: int, converged: boolean, weights: array<double>, intercept: double>",
     )
     scored = predict(clients.where(~in_split(TEST)).select("*", F.inline(snapshots)))
     curve = (
-        evaluate(scored, ["made", "split_name"])
-        .groupBy("made")
+        evaluate(scored, ["pass_number", "converged", "split_name"])
+        .groupBy("pass_number", "converged")
         .pivot("split_name", [TRAIN, VALIDATION])
         .agg(F.max("loss").alias("loss"), F.max("accuracy").alias("accuracy"))
     )
-    is_last = F.col("made") == len(fitted)
-    numbers = F.sequence("made", F.when(is_last, MAX_PASSES).otherwise(F.col("made")))
-    converged = is_last & F.lit(len(fitted) < MAX_PASSES)
-    return curve.select(F.explode(numbers).alias("pass_number"), *curve.columns[1:], converged.alias("converged"))
+    return curve.select("pass_number", *curve.columns[2:], "converged")
 
 
 def return_forecast(sessions: DataFrame, capture: Capture) -> DataFrame:
@@ -119,7 +122,8 @@ def walk_forward(sessions: DataFrame, captures: Sequence[Capture]) -> DataFrame:
 
     steps = [{"trained_on": before, CAPTURE_DAY: day} for before, day in zip(days, days[1:])]
     schedule = local_frame(sessions.sparkSession, steps, f"trained_on date, {CAPTURE_DAY} date")
-    in_use = GroupValues.of(models.attach(scalers.attach(schedule, "left"), "left"), [CAPTURE_DAY])
+    fitted = scalers.frame.join(models.frame, "trained_on")
+    in_use = GroupValues.of(schedule.join(fitted, "trained_on", "left"), [CAPTURE_DAY])
     return with_evaluation(score(in_use.attach(clients)), [CAPTURE_DAY]).select(
         CAPTURE_DAY, "client_id", "trained_on", LABEL, "prediction", "loss"
     )

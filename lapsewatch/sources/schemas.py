@@ -68,7 +68,7 @@ CLIENT_FEATURES = {
     PREDICTION: record(CLIENT, each(FEATURES, DOUBLE)),
 }
 SCALED = {
-    TRAINING: record(CLIENT, each(MODEL_INPUTS, DOUBLE), churned=DOUBLE),
+    TRAINING: record(CLIENT, each(MODEL_INPUTS, DOUBLE), churned=DOUBLE, split_name=TEXT),
     PREDICTION: record(CLIENT, each(MODEL_INPUTS, DOUBLE)),
 }
 SET_ASIDE = {mode: record(schema, reason=TEXT) for mode, schema in CLIENT_FEATURES.items()}

@@ -71,6 +71,16 @@ def best_coefficients(inputs: np.ndarray, labels) -> np.ndarray:
     return point
 
 
+def newton_path(inputs: np.ndarray, labels, passes: int) -> list[np.ndarray]:
+    """Weights and intercept after each of so many full Newton steps from zero."""
+    design, path = np.column_stack([inputs, np.ones(len(inputs))]), [np.zeros(inputs.shape[1] + 1)]
+    for _ in range(passes):
+        p = probabilities(inputs, path[-1])
+        step = np.linalg.lstsq(design.T * (p * (1 - p)) @ design, design.T @ (np.asarray(labels) - p), rcond=1e-12)[0]
+        path.append(path[-1] + step)
+    return path[1:]
+
+
 def lowest_loss(inputs: np.ndarray, labels) -> float:
     return cross_entropy(labels, probabilities(inputs, best_coefficients(inputs, labels)))
 

@@ -1,6 +1,7 @@
 """Queries with an iterative fit, checked against NumPy: right rows, right inputs, and the lowest loss."""
 
 from datetime import timedelta
+from unittest.mock import Mock
 
 import numpy as np
 import pandas as pd
@@ -8,13 +9,16 @@ import pytest
 from pytest import approx
 
 from lapsewatch.columns import COUNTS
-from lapsewatch.operators import joins
+from lapsewatch.errors import ConvergenceError, TrainingDataError
+from lapsewatch.operators import joins, newton
+from lapsewatch.operators.group_models import fit_group_models
+from lapsewatch.operators.logistic import fit_logistic
 from lapsewatch.queries import common_sql, labelling_sql, runs, scaling, training
 from lapsewatch.queries.defaults import WEEKLY_CAPTURES
-from lapsewatch.reports.experiments import LEFT_OUT, walk_forward
+from lapsewatch.reports.experiments import LEFT_OUT, ablation, cross_validate, learning_curve, walk_forward, weight_table
 from tests import numeric
 from tests.compare import assert_same_rows, run_sql
-from tests.rows import session, session_log
+from tests.rows import labelled, session, session_log
 
 LOSS_GAP = 5e-4
 
@@ -106,7 +110,8 @@ def test_cross_validation_predicts_each_fold_from_the_others(spark, any_dir):
         assert rows.fold_accuracy.to_numpy() == approx(numeric.accuracy(rows.churned, rows.prediction))
 
 
-def test_training_curve_falls_to_the_lowest_train_loss(spark, any_dir):
+def test_training_curve_falls_to_the_lowest_train_loss(spark, any_dir, monkeypatch):
+    monkeypatch.setattr(newton, "measure", measure := Mock(wraps=newton.measure))
     clients = labelled_clients(any_dir)
     split = clients[["client_id"]].merge(training.split_dataset(spark, any_dir).toPandas())
     inputs, train, validation = numeric.scaled(clients), split.split_name == "train", split.split_name == "validation"
@@ -119,6 +124,35 @@ def test_training_curve_falls_to_the_lowest_train_loss(spark, any_dir):
     assert last.train_loss == approx(numeric.cross_entropy(split.churned[train], best[train]))
     assert last.validation_loss == approx(numeric.cross_entropy(split.churned[validation], best[validation]))
     assert last.validation_accuracy == approx(numeric.accuracy(split.churned[validation], best[validation]))
+    assert last.converged and not curve.converged.iloc[0]
+
+    for row, point in zip(curve.to_dict("records"), numeric.newton_path(inputs[train], split.churned[train], 50)):
+        for name, rows in (("train", train), ("validation", validation)):
+            fitted = numeric.probabilities(inputs[rows], point)
+            assert row[f"{name}_loss"] == approx(numeric.cross_entropy(split.churned[rows], fitted))
+            assert row[f"{name}_accuracy"] == approx(numeric.accuracy(split.churned[rows], fitted))
+    # One pass at the origin, then one for each row of the curve.
+    assert measure.call_count == 51
+
+
+@pytest.mark.parametrize("experiment", [learning_curve, ablation, cross_validate, weight_table])
+def test_experiments_fail_clearly_on_a_single_label(spark, experiment):
+    with pytest.raises(TrainingDataError, match="churned"):
+        experiment(labelled(spark, sessions=[float(count) for count in range(30)]))
+
+
+def test_separable_labels_reach_the_least_loss_there_is(spark):
+    clients = labelled(spark, is_mobile=[0.0, 1.0] * 20, churned=[0.0, 1.0] * 20)
+    assert weight_table(clients).first().loss == approx(1e-7, rel=1e-3)
+
+
+def test_a_fit_that_spends_its_passes_fails(spark, monkeypatch):
+    monkeypatch.setattr(newton, "MAX_PASSES", 2)
+    clients = labelled(spark, sessions=[0.0, 1.0] * 20, churned=[0.0, 1.0] * 20).selectExpr("*", "'a' AS site")
+    with pytest.raises(ConvergenceError):
+        fit_logistic(clients)
+    with pytest.raises(ConvergenceError):
+        fit_group_models(clients, ["site"])
 
 
 @pytest.mark.parametrize("broadcast_limit", [joins.MAX_BROADCAST_ROWS, 1], ids=["few_sites", "too_many_sites"])
