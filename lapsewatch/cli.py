@@ -12,28 +12,28 @@ from datetime import date, timedelta
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lapsewatch import queries
 from lapsewatch.errors import LapsewatchError, SetupError
 from lapsewatch.operators import registry
 from lapsewatch.operators.labels import BY_RECENCY, THRESHOLD_METHODS
-from lapsewatch.operators.paging import PAGE_SIZE, one_page
-from lapsewatch.plans import ingest
+from lapsewatch.operators.paging import one_page
+from lapsewatch.plans import ingest, serving
 from lapsewatch.plans.backfill import backfill_scores
 from lapsewatch.plans.catch_up import Retries, catch_up
 from lapsewatch.plans.prediction import PredictionRun
+from lapsewatch.plans.publishing import publish_batches
 from lapsewatch.plans.reload import reload_history
 from lapsewatch.plans.training import TrainingRun
 from lapsewatch.session import build_session
 from lapsewatch.sources.avro import Landing
 from lapsewatch.sources.files import Folder
 from lapsewatch.sources.inputs import stream_input
-from lapsewatch.sources.schemas import SESSIONS
+from lapsewatch.sources.schemas import API_REQUESTS, RUN_SCORES, SESSIONS
 from lapsewatch.sources.tracker import read_tracker_export
 from lapsewatch.sources.warehouse import IMPORTABLE, Warehouse
 from lapsewatch.streaming.clients import ChurnAlerts, LiveFeatures, LiveScores
-from lapsewatch.streaming.ingest import DeliveryIngest, ScorePublisher, SessionIngest
+from lapsewatch.streaming.ingest import CaptureTotals, DeliveryIngest, ScorePublisher, SessionIngest
 from lapsewatch.streaming.job import StreamJob
 from lapsewatch.streaming.traffic import LookupTraffic
 from lapsewatch.windows import PREDICTION, WINDOW_LENGTHS, Capture, DayWindow
@@ -42,6 +42,7 @@ from lapsewatch.windows import PREDICTION, WINDOW_LENGTHS, Capture, DayWindow
 STREAMS = {
     "sessions": ("web_sessions", lambda warehouse, args: SessionIngest(warehouse)),
     "extracts": ("landed_extracts", lambda warehouse, args: DeliveryIngest(warehouse)),
+    "capture-totals": ("landed_extracts", lambda warehouse, args: CaptureTotals(warehouse)),
     "scores": ("score_batches", lambda warehouse, args: ScorePublisher(warehouse)),
     "live-features": ("web_sessions", lambda warehouse, args: _for_window(LiveFeatures, warehouse, args)),
     "live-scores": ("web_sessions", lambda warehouse, args: _for_window(LiveScores, warehouse, args)),
@@ -56,7 +57,7 @@ def import_tables(warehouse: Warehouse, args: Namespace) -> None:
 
 
 def load_sessions(warehouse: Warehouse, args: Namespace) -> None:
-    """Add a Parquet export of sessions to the daily shards. Loading the same name again adds nothing."""
+    """Add a Parquet export of sessions to the daily shards. Loading it again under its name adds nothing."""
     ingest.load_sessions(warehouse, warehouse.spark.read.schema(SESSIONS).parquet(args.path), args.name)
 
 
@@ -118,21 +119,31 @@ def stream(warehouse: Warehouse, args: Namespace) -> None:
     make_job(warehouse, args).start(arriving, args.every).awaitTermination()
 
 
+def publish(warehouse: Warehouse, args: Namespace) -> None:
+    """Merge a Parquet table of finished runs' scores into the latest scores, the history and the risk counts."""
+    publish_batches(warehouse, warehouse.spark.read.schema(RUN_SCORES).parquet(args.path))
+
+
+def serve(warehouse: Warehouse, args: Namespace) -> None:
+    """Answer a Parquet table of requests of any kind, and log its lookups."""
+    requests = warehouse.spark.read.schema(API_REQUESTS).parquet(args.path)
+    serving.serve(warehouse, requests).write.parquet(args.output)
+
+
 def score(warehouse: Warehouse, args: Namespace) -> None:
-    """Print a client's latest score."""
-    _print_rows(warehouse.predictions.read().where(F.col("client_id") == args.client_id))
+    """Print a client's latest score, or why there is none, and log the lookup."""
+    _print_rows(serving.look_up(warehouse, args.client_id))
 
 
 def page(warehouse: Warehouse, args: Namespace) -> None:
     """Print a page of a day's scores and the cursor of the next one."""
-    rows = one_page(warehouse.history.read([args.day]), args.day, args.cursor, PAGE_SIZE + 1).collect()
-    cursor = rows[PAGE_SIZE - 1].client_id.encode().hex() if len(rows) > PAGE_SIZE else None
-    _print({"scores": [row.asDict() for row in rows[:PAGE_SIZE]], "next_page": cursor})
+    scores, cursor = one_page(warehouse.history.read([args.day]), args.day, args.cursor)
+    _print({"scores": [{"client_id": client, "prediction": value} for client, value in scores], "next_page": cursor})
 
 
 def statistics(warehouse: Warehouse, args: Namespace) -> None:
     """Print a day's risk counts."""
-    _print_rows(warehouse.statistics.read().where(F.col("prediction_date") == args.day))
+    _print_rows(serving.stored_statistics(warehouse, args.day))
 
 
 def models(warehouse: Warehouse, args: Namespace) -> None:
@@ -217,6 +228,8 @@ def build_parser() -> ArgumentParser:
     command.add_argument("--day", type=date.fromisoformat, help="capture day whose window a live-* stream covers")
     command.add_argument("--every", help='pause between batches, such as "5 minutes"; without it, stop when caught up')
     command.add_argument("--files-per-batch", type=int)
+    add(publish, stored, path)
+    add(serve, stored, path).add_argument("--output", required=True, help="new folder for the answers")
     add(score, stored).add_argument("client_id")
     add(page, stored, day).add_argument("--cursor", type=hex_digits)
     add(statistics, stored, day)

@@ -8,6 +8,7 @@ ONE_SCORE_ROUTE = "getprediction"
 SCORES_ROUTE = "getpredictions"
 STATISTICS_ROUTE = "getpredictionsstatistics"
 MODEL_STATISTICS_ROUTE = "getmodelstatistics"
+ROUTES = (ONE_SCORE_ROUTE, SCORES_ROUTE, STATISTICS_ROUTE, MODEL_STATISTICS_ROUTE)
 
 # What a client id and a page argument may consist of, and the digits of a cursor.
 CLIENT_ID_PATTERN = r"\A[a-zA-Z0-9.]+\z"

@@ -16,7 +16,7 @@ from lapsewatch.functions.requests import (
     is_client_id,
     is_unauthorized,
 )
-from lapsewatch.operators.joins import GroupValues, salted_join
+from lapsewatch.operators.joins import GroupValues, hot_keys, salted_join
 from lapsewatch.operators.registry import model_statistics
 from lapsewatch.windows import PREDICTION_HOUR
 
@@ -38,21 +38,23 @@ def refusal() -> Column:
 def answer_lookups(lookups: DataFrame, predictions: DataFrame) -> DataFrame:
     """Add ``status`` and, where that is ``found``, the stored ``prediction`` to :func:`client_requests`."""
     scores = predictions.selectExpr("client_id", "prediction", "'found' AS status")
-    joined = salted_join(lookups.distinct(), scores, ["client_id"], ["request_id"])
-    answered = joined.withColumn("status", F.coalesce(refusal(), "status", F.lit("not_found")))
-    return answered.withColumn("prediction", F.expr("IF(status = 'found', prediction, NULL)"))
+    accepted = lookups.where(refusal().isNull())
+    hot = hot_keys(accepted, ["client_id"])
+    answered = salted_join(accepted.distinct(), scores, ["client_id"], ["request_id"], hot=hot)
+    refused = lookups.withColumn("status", refusal()).where("status IS NOT NULL").distinct()
+    return answered.fillna({"status": "not_found"}).unionByName(refused, allowMissingColumns=True)
 
 
 def logged_requests(requests: DataFrame) -> DataFrame:
-    """The requests that reach the access log: those on the single-score route that were not refused."""
+    """The requests that reach the access log, those on the single-score route that were not refused, by ``tstamp``."""
     accepted = F.col("authorized") & is_client_id(F.col("client_id"))
-    return requests.where((F.col("route") == ONE_SCORE_ROUTE) & accepted)
+    logged = requests.where((F.col("route") == ONE_SCORE_ROUTE) & accepted)
+    return logged.withColumn("tstamp", truncate_time(F.col("requested_at"), MILLISECOND))
 
 
 def access_entries(requests: DataFrame, predictions: DataFrame) -> DataFrame:
     """One access log row per client and millisecond, with the score that was served."""
-    tstamp = truncate_time(F.col("requested_at"), MILLISECOND).alias("tstamp")
-    entries = logged_requests(requests).select("client_id", tstamp).distinct()
+    entries = logged_requests(requests).select("client_id", "tstamp").distinct()
     scores = predictions.selectExpr("client_id", "prediction", "true AS found")
     served = F.when(F.col("found"), F.col("prediction")).otherwise(MISSED_SCORE).alias("prediction")
     return salted_join(entries, scores, ["client_id"], ["tstamp"]).select("client_id", "tstamp", served)

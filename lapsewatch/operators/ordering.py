@@ -4,10 +4,13 @@ A window function moves a whole group into one task. Here the rows are instead c
 about equal size, each slice is processed on its own, and what precedes a slice is added as an offset.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from lapsewatch.operators.joins import GroupValues
 from lapsewatch.session import checkpoint
@@ -16,11 +19,7 @@ from lapsewatch.session import checkpoint
 def with_position(rows: DataFrame, groups: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
     """Number the rows of each group from 1 in ascending ``order``, which must not tie. One shuffle."""
     # The serial numbers rise by one from row to row inside a slice.
-    sliced = checkpoint(
-        _slice(rows, [*groups, *order])
-        .sortWithinPartitions(*groups, *order)
-        .withColumn("_serial", F.monotonically_increasing_id())
-    )
+    sliced = checkpoint(sorted_slices(rows, [*groups, *order]).withColumn("_serial", F.monotonically_increasing_id()))
     sizes = sliced.groupBy(*groups, "_slice").agg(F.count("*").alias("rows"), F.min("_serial").alias("first"))
     offset = _total_of_earlier_slices("rows", groups) - F.col("first") + 1
     offsets = GroupValues.of(sizes.select(*groups, "_slice", offset.alias("_offset")), [*groups, "_slice"])
@@ -32,21 +31,39 @@ def with_running_totals(
 ) -> DataFrame:
     """Add ``totals``, each the sum of a column over the group's rows up to and including this one.
 
-    ``totals`` maps new column names to the columns to sum. ``order`` is ascending and must not tie.
+    ``totals`` maps new column names to the columns to sum, which hold longs and no nulls. ``order`` is
+    ascending and must not tie. One shuffle: a window would shuffle the sorted slices once more.
     """
-    part = [*groups, "_slice"]
-    so_far = Window.partitionBy(part).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    within_slice = {name: F.sum(amount).over(so_far) for name, amount in totals.items()}
-    sliced = checkpoint(_slice(rows, [*groups, *order]).withColumns(within_slice))
-    sums = sliced.groupBy(part).agg(*(F.sum(amount).alias(name) for name, amount in totals.items()))
-    earlier = (_total_of_earlier_slices(name, groups).alias(f"_before_{name}") for name in totals)
+
+    def sum_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        carried = dict.fromkeys(totals, 0)
+        for batch in filter(len, batches):
+            for name, amount in totals.items():
+                batch = batch.append_column(name, pc.cumulative_sum_checked(batch[amount], carried[name]))
+                carried[name] = batch[name][-1]
+            yield batch
+
+    part, ordered = [*groups, "_slice"], sorted_slices(rows, [*groups, *order])
+    schema = StructType([*ordered.schema, *(StructField(name, LongType()) for name in totals)])
+    sliced = checkpoint(ordered.mapInArrow(sum_up, schema))
+    # The sums run on through a whole slice, so what its earlier groups added has to come off again.
+    sums = sliced.groupBy(part).agg(
+        *(F.sum(amount).alias(name) for name, amount in totals.items()),
+        *(F.min_by(F.col(n) - F.col(amount), F.struct(*order)).alias(f"_other_{n}") for n, amount in totals.items()),
+    )
+    earlier = ((_total_of_earlier_slices(n, groups) - F.col(f"_other_{n}")).alias(f"_before_{n}") for n in totals)
     offsets = GroupValues.of(sums.select(*part, *earlier), part)
     return offsets.attach(sliced).selectExpr(*rows.columns, *(f"_before_{n} + {n} AS {n}" for n in totals))
 
 
-def _slice(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Slice boundaries come from a sample, so callers must checkpoint the slices before using them twice."""
-    return rows.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id())
+def sorted_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Sorted partitions, numbered as ``_slice``. Their bounds come from a sample, so checkpoint them before reuse."""
+    return rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_slice", F.spark_partition_id())
+
+
+def place_in_partition() -> Column:
+    """How many rows of its partition came before this one."""
+    return F.monotonically_increasing_id() % 2**33
 
 
 def _total_of_earlier_slices(amount: str, groups: Sequence[str]) -> Column:

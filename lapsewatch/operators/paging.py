@@ -7,10 +7,13 @@ stays good when scores are added, and need not name a client that exists.
 from __future__ import annotations
 
 from datetime import date
+from itertools import accumulate
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lapsewatch.functions.literals import constant_array
 from lapsewatch.functions.requests import (
     PAGE_PATTERN,
     SCORES_ROUTE,
@@ -18,19 +21,42 @@ from lapsewatch.functions.requests import (
     is_cursor,
     is_unauthorized,
 )
-from lapsewatch.operators.joins import GroupValues, salted_join
+from lapsewatch.operators.joins import maybe_among, salted_join
 from lapsewatch.operators.lookups import with_requested_day
-from lapsewatch.operators.ordering import with_position, with_running_totals
+from lapsewatch.operators.ordering import place_in_partition, sorted_slices, with_position
+from lapsewatch.session import checkpoint
 
 PAGE_SIZE = 100
 
 
-def one_page(history: DataFrame, day: date, cursor: str | None = None, size: int = PAGE_SIZE) -> DataFrame:
+class Page(NamedTuple):
+    """Client ids with their scores, and the cursor of the next page, which is None on a day's last."""
+
+    scores: list[tuple[str, float | None]]
+    next_page: str | None
+
+
+def one_page(history: DataFrame, day: date, cursor: str | None = None, size: int = PAGE_SIZE) -> Page:
     """The scores of ``day`` that follow ``cursor``, or its first ones. A malformed cursor is a ValueError."""
     scores = history.where(F.col("prediction_date") == day)
     if cursor is not None:
         scores = scores.where(F.col("client_id").cast("binary") > F.lit(bytes.fromhex(cursor)))
-    return scores.select("client_id", "prediction").orderBy("client_id").limit(size)
+    rows = scores.select("client_id", "prediction").orderBy("client_id").limit(size + 1).collect()
+    return Page(list(map(tuple, rows[:size])), rows[size - 1].client_id.encode().hex() if len(rows) > size else None)
+
+
+def all_pages(history: DataFrame, size: int = PAGE_SIZE) -> DataFrame:
+    """Every page of every day as one row, with the ``cursor`` that fetches it and the ``next_page`` that it gives."""
+    numbered = with_position(history, ["prediction_date"], ["client_id"], "position")
+    # A page also gets the score on either side of it: one is its cursor, the other tells that more follow.
+    pages = F.expr(f"sequence(greatest(position - 2, 0) DIV {size} + 1, position DIV {size} + 1)")
+    place, entry = F.col("position") - (F.col("page_number") - 1) * size, F.struct("client_id", "prediction")
+    gathered = numbered.withColumn("page_number", F.explode(pages)).groupBy("prediction_date", "page_number").agg(
+        F.max(F.when(place == 0, cursor_after(F.col("client_id")))).alias("cursor"),
+        F.sort_array(F.collect_list(F.when(place.between(1, size), entry))).alias("page"),
+        F.bool_or(place > size).alias("has_more"),
+    )
+    return gathered.where(F.size("page") > 0).select("prediction_date", "page_number", "cursor", *_page_columns(size))
 
 
 def number_pages(history: DataFrame, size: int = PAGE_SIZE) -> DataFrame:
@@ -59,31 +85,29 @@ def answer_pages(requests: DataFrame, history: DataFrame, size: int = PAGE_SIZE)
     grows with requests plus scores, not with their product.
     """
     checked = _check_page_requests(requests)
-    placed = _place_cursors(checked.where("status = 'ok'"), history)
-    cursors = placed.where("is_score = 0").selectExpr(
-        "request_id",
-        "prediction_date",
-        f"scores_so_far DIV {size} AS block",
-        f"CAST(scores_so_far % {size} AS INT) AS skipped",
+    scores, cursors = _count_preceding_scores(checked.where("status = 'ok'"), history)
+    cursors = cursors.selectExpr(
+        "request_id", "prediction_date", f"preceding DIV {size} AS block", f"CAST(preceding % {size} AS INT) AS skipped"
     )
-    spans = _block_pairs(placed.where("is_score = 1"), size)
+    rest = F.slice("span", F.col("skipped") + 1, size + 1)
     pages = (
-        salted_join(cursors, spans, ["prediction_date", "block"], ["request_id"])
-        .withColumn("page", F.expr(f"coalesce(slice(span, skipped + 1, {size}), array())"))
-        .select(
-            "request_id",
-            F.lit("ok").alias("status"),
-            F.col("page.client_id").alias("client_ids"),
-            F.col("page.prediction").alias("scores"),
-            F.when(
-                F.array_size("span") > F.col("skipped") + size, cursor_after(F.get("page", size - 1).client_id)
-            ).alias("next_page"),
-        )
+        salted_join(cursors, _block_pairs(scores, cursors, size), ["block"], ["request_id"])
+        .withColumn("rest", F.coalesce(F.filter(rest, lambda score: score.day == F.col("prediction_date")), F.array()))
+        .withColumns({"page": F.slice("rest", 1, size), "has_more": F.size("rest") > size})
+        .select("request_id", F.lit("ok").alias("status"), *_page_columns(size))
     )
     refused = checked.where("status != 'ok'").select("request_id", "status")
     return pages.unionByName(refused, allowMissingColumns=True)
 
 
+def _page_columns(size: int) -> list[Column]:
+    return [
+        F.col("page.client_id").alias("client_ids"),
+        F.col("page.prediction").alias("scores"),
+        F.when(F.col("has_more"), cursor_after(F.get("page", size - 1).client_id)).alias("next_page"),
+    ]
+
+
 def _check_page_requests(requests: DataFrame) -> DataFrame:
     paged = requests.where((F.col("route") == SCORES_ROUTE) & F.col("client_id").isNull())
     asked = paged.select("request_id", "authorized", "date_arg", "page_arg").distinct()
@@ -97,27 +121,34 @@ def _check_page_requests(requests: DataFrame) -> DataFrame:
     return with_requested_day(asked).withColumn("status", status)
 
 
-def _place_cursors(accepted: DataFrame, history: DataFrame) -> DataFrame:
-    """Scores and cursors in one order per requested day, each with the number of ``scores_so_far``.
+def _count_preceding_scores(accepted: DataFrame, history: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The requested days' scores, and the cursors, each with the number of scores ``preceding`` it. One shuffle.
 
-    A request without a cursor sorts first. A cursor sorts after the score with the same bytes, because
+    A request without a cursor sorts first in its day. A cursor sorts after the score with the same bytes, because
     scores have no request id. Equal cursors differ by request id, so they can be cut into slices too.
     """
-    asked_days = GroupValues.of(accepted.select("prediction_date").distinct(), ["prediction_date"])
-    scores = asked_days.attach(history).selectExpr(
-        "prediction_date", "CAST(client_id AS BINARY) AS bytes", "prediction", "1 AS is_score"
+    days = accepted.agg(F.collect_set(F.unix_date("prediction_date"))).first()[0]
+    scores = history.where(F.unix_date("prediction_date").isin(days)).selectExpr(
+        "prediction_date", "CAST(client_id AS BINARY) AS bytes", "prediction", "true AS is_score"
     )
-    cursors = accepted.selectExpr("prediction_date", "unhex(page_arg) AS bytes", "request_id", "0 AS is_score")
+    cursors = accepted.selectExpr("prediction_date", "unhex(page_arg) AS bytes", "request_id", "false AS is_score")
     both = scores.unionByName(cursors, allowMissingColumns=True)
-    return with_running_totals(both, ["prediction_date"], ["bytes", "request_id"], {"scores_so_far": "is_score"})
-
+    both = sorted_slices(both, ["prediction_date", "bytes", "request_id"])
+    both = checkpoint(both.withColumn("place", place_in_partition()))
 
-def _block_pairs(scores: DataFrame, size: int) -> DataFrame:
-    """For each ``block`` of a day, the ``span`` of its own scores and the next block's: two pages at most."""
-    own = F.expr(f"(scores_so_far - 1) DIV {size}")
-    entry = F.struct(F.col("bytes").cast("string").alias("client_id"), "prediction")
+    sizes = dict(both.groupBy("_slice").agg(F.count_if("is_score")).collect())
+    offsets = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=0)
+    in_earlier_slices = F.get(constant_array(list(offsets), "long"), "_slice")
+    # The rows before a cursor in its slice, less the cursors among them, are scores.
     return (
-        scores.withColumn("block", F.explode(F.array(own - 1, own)))
-        .groupBy("prediction_date", "block")
-        .agg(F.sort_array(F.collect_list(entry)).alias("span"))
+        both.where("is_score").withColumn("preceding", in_earlier_slices + place_in_partition()),
+        both.where("NOT is_score").withColumn("preceding", in_earlier_slices + F.col("place") - place_in_partition()),
     )
+
+
+def _block_pairs(scores: DataFrame, cursors: DataFrame, size: int) -> DataFrame:
+    """For each ``block`` that a cursor lies in, the ``span`` of its own scores and the next block's."""
+    own = F.expr(f"preceding DIV {size}")
+    wanted = maybe_among(scores.withColumn("block", F.explode(F.array(own - 1, own))), cursors, ["block"])
+    entry = F.expr("struct(prediction_date AS day, CAST(bytes AS STRING) AS client_id, prediction)")
+    return wanted.groupBy("block").agg(F.sort_array(F.collect_list(entry)).alias("span"))

@@ -101,15 +101,24 @@ def as_features(clients: DataFrame, *more: str) -> DataFrame:
 def extract_features(sessions: DataFrame, capture: Capture, mode: str) -> DataFrame:
     """The extract of a capture: returning clients with totals, flags, visit days and, to train on, recency."""
     window = capture.window(mode)
-    # Only real days are collected, so the calendar bounds the list however many sessions a client has.
-    visit_day = F.when(F.col("last_session_date").isNotNull(), F.col("session_date"))
-    session_dates = F.sort_array(F.collect_set(visit_day), asc=False).alias("session_dates")
     measures = with_measures(counted_sessions(sessions, capture.site, window))
-    clients = with_device_flags(add_up(measures, ["client_id"], session_dates)).where(is_returning())
+    clients = with_device_flags(add_up(measures, ["client_id"], _session_dates())).where(is_returning())
     recency = [days_since_last_session(window.last).alias(RECENCY)] if mode == TRAINING else []
     return clients.select("client_id", *EXTRACT_MEASURES, *recency, "session_dates")
 
 
+def prediction_extracts(sessions: DataFrame, site: str | None, windows: Sequence[DayWindow]) -> DataFrame:
+    """The prediction extracts of many windows from one scan, told apart by ``window_end``."""
+    clients = totals_by_window(sessions, site, windows, with_dates=True)
+    return clients.select("window_end", "client_id", *EXTRACT_MEASURES, "session_dates")
+
+
+def _session_dates() -> Column:
+    """Only real days are collected, so the calendar bounds the list however many sessions a client has."""
+    visit_day = F.when(F.col("last_session_date").isNotNull(), F.col("session_date"))
+    return F.sort_array(F.collect_set(visit_day), asc=False).alias("session_dates")
+
+
 def sessions_by_site(counted: DataFrame) -> DataFrame:
     """Each session once for every distinct hostname among its hits, as ``website_url``."""
     hosts = F.array_distinct("hits.page.hostname")
@@ -117,7 +126,11 @@ def sessions_by_site(counted: DataFrame) -> DataFrame:
 
 
 def totals_by_window(
-    sessions: DataFrame, site: str | None, windows: Sequence[DayWindow], returning_only: bool = True
+    sessions: DataFrame,
+    site: str | None,
+    windows: Sequence[DayWindow],
+    returning_only: bool = True,
+    with_dates: bool = False,
 ) -> DataFrame:
     """:func:`client_totals` for many overlapping windows from one scan, by ``window_end`` and ``window_days``.
 
@@ -135,14 +148,16 @@ def totals_by_window(
     )
 
     stretch = F.get(stretch_of_day, F.datediff("shard_day", F.lit(span.first))).alias("stretch")
-    parts = add_up(with_measures(counted_sessions(sessions, site, span)), ["client_id", stretch])
+    all_dates = F.sort_array(F.array_distinct(F.flatten(F.collect_list("session_dates"))), asc=False)
+    of_stretch, of_window = ([_session_dates()], [all_dates.alias("session_dates")]) if with_dates else ([], [])
+    parts = add_up(with_measures(counted_sessions(sessions, site, span)), ["client_id", stretch], *of_stretch)
     parts = parts.repartition("client_id")
     if returning_only:
         # Most clients come only once in all the windows together, and need not be copied at all.
         overall = F.sum("sessions").over(Window.partitionBy("client_id"))
         parts = parts.withColumn("overall", overall).where(is_returning("overall"))
     copies = parts.select("*", F.inline(F.get(windows_of_stretch, "stretch")))
-    totals = with_device_flags(add_up(copies, ["client_id", "window_end", "window_days"]))
+    totals = with_device_flags(add_up(copies, ["client_id", "window_end", "window_days"], *of_window))
     return totals.where(is_returning()) if returning_only else totals
 
 

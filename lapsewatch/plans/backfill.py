@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.columns import CAPTURE_DAY, FEATURES, LABEL, RECENCY
+from lapsewatch.functions.literals import constant_array
 from lapsewatch.operators.labels import label_many_captures
 from lapsewatch.operators.logistic import score
 from lapsewatch.operators.registry import models_by_day
 from lapsewatch.operators.scaling import usable_rows
 from lapsewatch.operators.sessions import as_features, totals_by_window
 from lapsewatch.operators.statistics import risk_counts
-from lapsewatch.plans.publishing import due_time
+from lapsewatch.plans.publishing import next_run_times
 from lapsewatch.session import checkpoint, together
 from lapsewatch.sources.schemas import CLIENT, DATE, DOUBLE, each, record
 from lapsewatch.sources.tables import Table
@@ -60,9 +61,11 @@ def backfill_scores(
 
     run_days = models.frame.select("prediction_date")
     counts = run_days.join(risk_counts(scores, ["prediction_date"]), "prediction_date", "left").fillna(0)
+    times = constant_array(next_run_times(warehouse, days), "long")
+    scored_at = F.timestamp_micros(F.get(times, F.datediff("prediction_date", F.lit(days.first))))
     together(
         warehouse.spark,
-        lambda: warehouse.history.upsert(scores.withColumn("scored_at", due_time()), partitions=days.days()),
-        lambda: warehouse.statistics.upsert(counts.withColumn("scored_at", due_time())),
+        lambda: warehouse.history.upsert(scores.withColumn("scored_at", scored_at), partitions=days.days()),
+        lambda: warehouse.statistics.upsert(counts.withColumn("scored_at", scored_at)),
     )
     return scores

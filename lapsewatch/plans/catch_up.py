@@ -8,20 +8,21 @@ import time
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
-from functools import partial
+from functools import cache, partial
 from itertools import count
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lapsewatch.columns import RISK_BUCKETS
-from lapsewatch.errors import LapsewatchError
-from lapsewatch.operators.registry import RunId, models_by_day
-from lapsewatch.plans.backfill import backfill_scores
-from lapsewatch.plans.publishing import due_time, merge_latest
+from lapsewatch.errors import LapsewatchError, NoValidModelError
+from lapsewatch.operators.registry import RunId
+from lapsewatch.operators.sessions import prediction_extracts
+from lapsewatch.plans.prediction import PredictionRun, finished_run
 from lapsewatch.plans.training import TrainingRun
-from lapsewatch.session import local_frame
+from lapsewatch.session import local_frame, stored
 from lapsewatch.sources.warehouse import Warehouse
-from lapsewatch.windows import DEFAULT_WINDOW_DAYS, Capture, DayWindow
+from lapsewatch.windows import DEFAULT_WINDOW_DAYS, PREDICTION, Capture, DayWindow
 
 logger = logging.getLogger(__name__)
 
@@ -58,33 +59,31 @@ def catch_up(
     prediction_days: int = DEFAULT_WINDOW_DAYS,
     retries: Retries = Retries(),
 ) -> DataFrame:
-    """Leave the registry and the published tables as if every run in ``days`` had been on time.
+    """Leave the warehouse as if every run in ``days`` had been on time.
 
-    Weeks are done in order: first the Sunday's training, unless that day has a valid run, then the week's
-    predictions, which share one scan of the log. Returns one row per day with the model that served it,
-    the attempts its jobs took and its risk counts. Catching up on the same days again changes nothing.
+    Each Sunday starts with a training run, unless it has a valid one, and each day gets a whole prediction run,
+    unless it has a finished one. A week's runs take their extracts from one scan of the log. Returns one row per
+    day with the model that served it, the attempts its jobs took and its risk counts. A day on which no model was
+    valid yet is left alone, and catching up on the same days again changes nothing.
     """
-    attempts = []
+    records = []
     for week in _weeks(days):
-        capture = Capture(week.first, site, training_days, prediction_days)
-        trained = retries.run(partial(_train, warehouse, sessions, capture)) if _is_due(warehouse, capture) else 0
-        scored = retries.run(partial(_predict, warehouse, sessions, site, week, prediction_days))
-        attempts += [
-            {
-                "prediction_date": day,
-                "training_attempts": trained if day == week.first else 0,
-                "prediction_attempts": scored,
-            }
-            for day in week.days()
-        ]
-
-    log = local_frame(
-        warehouse.spark, attempts, "prediction_date date, training_attempts int, prediction_attempts int"
-    )
-    models = models_by_day(warehouse.registry.read(), warehouse.saved_models.read(), days).frame
-    served = models.join(warehouse.statistics.read(), "prediction_date")
-    return log.join(served, "prediction_date", "left").selectExpr(
-        *log.columns, "day_as_str AS model_day", "unique_hash", "scored", *RISK_BUCKETS
+        captures = [Capture(day, site, training_days, prediction_days) for day in week.days()]
+        extracts = cache(partial(_extract_all, sessions, captures))
+        for capture in captures:
+            record = {"prediction_date": capture.day, "training_attempts": 0, "prediction_attempts": 0}
+            if _is_due(warehouse, capture):
+                record["training_attempts"] = retries.run(partial(_train, warehouse, sessions, capture))
+            if not finished_run(warehouse, capture):
+                record["prediction_attempts"] = retries.run(partial(_predict, warehouse, extracts, capture))
+            run = finished_run(warehouse, capture)
+            records.append(record | (run.load("model") if run else {}))
+
+    attempts = ["training_attempts", "prediction_attempts"]
+    schema = "prediction_date date, {} int, {} int, day_as_str string, unique_hash string".format(*attempts)
+    log = local_frame(warehouse.spark, records, schema).join(warehouse.statistics.read(), "prediction_date", "left")
+    return log.selectExpr(
+        "prediction_date", *attempts, "day_as_str AS model_day", "unique_hash", "scored", *RISK_BUCKETS
     )
 
 
@@ -109,8 +108,15 @@ def _train(warehouse: Warehouse, sessions: DataFrame, capture: Capture) -> None:
     TrainingRun(warehouse, capture, run_id, as_of=due).run(sessions)
 
 
-def _predict(
-    warehouse: Warehouse, sessions: DataFrame, site: str | None, days: DayWindow, prediction_days: int
-) -> None:
-    scores = backfill_scores(warehouse, sessions, site, days, prediction_days)
-    merge_latest(warehouse, scores.withColumn("scored_at", due_time()))
+def _extract_all(sessions: DataFrame, captures: list[Capture]) -> DataFrame:
+    windows = [capture.window(PREDICTION) for capture in captures]
+    # Sorted files let each day's run skip the other days' rows.
+    return stored(prediction_extracts(sessions, captures[0].site, windows).sortWithinPartitions("window_end"))
+
+
+def _predict(warehouse: Warehouse, extracts: Callable[[], DataFrame], capture: Capture) -> None:
+    is_own = F.col("window_end") == capture.window(PREDICTION).last
+    try:
+        PredictionRun(warehouse, capture, backdated=True).run_on_extract(lambda: extracts().where(is_own))
+    except NoValidModelError as error:
+        logger.warning("%s is not scored: %s", capture.day, error)

@@ -1,12 +1,12 @@
 """Loading session exports and delivered extracts into the warehouse."""
 
-from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from lapsewatch.errors import SetupError
 from lapsewatch.reports.quality import with_problems
 from lapsewatch.session import together
 from lapsewatch.sources.avro import Landing
@@ -21,9 +21,14 @@ CHECKED_SESSIONS = record(SESSIONS, problems=ArrayType(TEXT), verdict=TEXT)
 def load_sessions(warehouse: Warehouse, sessions: DataFrame, load_name: str) -> None:
     """Add an export to the daily shards, late rows to their own days. Repeating ``load_name`` adds nothing.
 
-    Identical rows can be separate sessions, so a repeat is recognized by its name and not by its rows.
+    Identical rows can be separate sessions, so a repeat is recognized by its name. A fingerprint of the
+    sessions, without their bulky hit lists, is kept with the name, so that reusing it for others is an error.
     """
-    warehouse.sessions.append(sessions, label=load_name)
+    digest = F.xxhash64(*(name for name in SESSIONS.names if name != "hits")).cast("decimal(38, 0)")
+    fingerprint = "{}:{}".format(*sessions.agg(F.count("*"), F.sum(digest)).first())
+    if warehouse.sessions.labels().get(load_name, fingerprint) != fingerprint:
+        raise SetupError(f"other sessions were already loaded as {load_name!r}; give these a new name")
+    warehouse.sessions.append(sessions, load_name, fingerprint)
 
 
 def quarantine_sessions(warehouse: Warehouse, sessions: DataFrame) -> Table:
@@ -34,12 +39,17 @@ def quarantine_sessions(warehouse: Warehouse, sessions: DataFrame) -> Table:
     return checked
 
 
-def merge_deliveries(warehouse: Warehouse, deliveries: Mapping[str, DataFrame]) -> None:
-    """Upsert stamped extract rows into the raw table of their mode; the latest ``landed_at`` wins."""
-    upserts = (partial(warehouse.raw[mode].upsert, rows, ["landed_at"]) for mode, rows in deliveries.items())
-    together(warehouse.spark, *upserts)
-
-
 def ingest_landing(warehouse: Warehouse, landing: Landing) -> None:
-    """Merge every delivery in the landing folder. Those that were merged before change nothing."""
-    merge_deliveries(warehouse, {mode: landing.read(mode) for mode in landing.modes()})
+    """Upsert the drops that are new to this warehouse into the raw tables; the latest ``landed_at`` wins.
+
+    A drop is noted only once it is merged, and merging one twice after a stop changes nothing.
+    """
+    ingested = warehouse.folder / "ingested_drops"
+    new = sorted(set(landing.drops()) - set(ingested.names()))
+    upserts = (
+        partial(warehouse.raw[mode].upsert, rows, ["landed_at"], days)
+        for mode, (rows, days) in landing.read(new).items()
+    )
+    together(warehouse.spark, *upserts)
+    for drop in new:
+        ingested.touch(drop)

@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import asdict
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.operators.logistic import ChurnModel
 from lapsewatch.operators.registry import current_model
+from lapsewatch.operators.sessions import extract_features
 from lapsewatch.plans import publishing, stages
 from lapsewatch.sources.runs import RunFolder
 from lapsewatch.sources.warehouse import Warehouse
-from lapsewatch.windows import PREDICTION, Capture
+from lapsewatch.windows import PREDICTION, Capture, prediction_due
 
 _LAST_STAGE = "published"
 
@@ -22,13 +24,17 @@ class PredictionRun:
     """The next prediction run of a day, or its last one if that stopped early with the same arguments.
 
     Clients are scaled as the model's training clients were. ``refit_scaler`` scales them against each
-    other instead, which hides any shift of the whole audience from the model.
+    other instead, which hides any shift of the whole audience from the model. A ``backdated`` run makes up
+    for a missed one: it uses the model that was valid when it was due, and displaces no newer score.
     """
 
-    def __init__(self, warehouse: Warehouse, capture: Capture, refit_scaler: bool = False) -> None:
+    def __init__(
+        self, warehouse: Warehouse, capture: Capture, refit_scaler: bool = False, backdated: bool = False
+    ) -> None:
         self.warehouse = warehouse
         self.capture = capture
         self.refit_scaler = refit_scaler
+        self.backdated = backdated
         self._arguments = stages.arguments_of(capture, refit_scaler=refit_scaler)
         self.files = _unfinished_or_new(warehouse, capture.day, self._arguments)
 
@@ -37,16 +43,20 @@ class PredictionRun:
 
         A new run starts from nothing: it empties the raw and feature tables, and its stage datasets are its own.
         """
+        return self.run_on_extract(lambda: extract_features(sessions, self.capture, PREDICTION))
+
+    def run_on_extract(self, extract: Callable[[], DataFrame]) -> PredictionRun:
+        """Like :meth:`run`, for a caller who has a cheaper way to roll up the window's sessions."""
         warehouse, files, capture = self.warehouse, self.files, self.capture
-        model = _pin_model(warehouse, files)
+        model = _pin_model(warehouse, files, prediction_due(capture.day) if self.backdated else None)
         scaler = None if self.refit_scaler else model.scaler
         files.start(self._arguments)
         files.stage("open", lambda: stages.empty_tables(warehouse, PREDICTION))
-        files.stage("extract", lambda: stages.export_extract(files, sessions, capture))
+        files.stage("extract", lambda: stages.store_extract(files, extract(), capture))
         files.stage("raw", lambda: stages.ingest_extract(warehouse, files, capture))
         files.stage("consolidated", self._consolidate)
         files.stage("scaled", lambda: stages.scale_clients(files, files.features.read(), scaler))
-        files.stage(_LAST_STAGE, lambda: publishing.publish_run(warehouse, files, self.scores(), capture.day))
+        files.stage(_LAST_STAGE, self._publish)
         return self
 
     def scores(self) -> DataFrame:
@@ -57,6 +67,16 @@ class PredictionRun:
         raw = stages.ingest_extract(self.warehouse, self.files, self.capture)
         stages.consolidate_clients(self.warehouse, self.files, raw.read())
 
+    def _publish(self) -> None:
+        publishing.publish_run(self.warehouse, self.files, self.scores(), self.capture.day, self.backdated)
+
+
+def finished_run(warehouse: Warehouse, capture: Capture) -> RunFolder | None:
+    """The day's last run, if it was one of this capture and has been published."""
+    last = warehouse.prediction_run(capture.day, warehouse.prediction_runs_started(capture.day))
+    is_done = last.finished_by(_LAST_STAGE) and stages.arguments_of(capture).items() <= last.load("arguments").items()
+    return last if is_done else None
+
 
 def score_and_publish(warehouse: Warehouse, features: DataFrame, day: date) -> DataFrame:
     """Score ready-made features with the newest valid model, publish the scores and return them."""
@@ -69,11 +89,13 @@ def score_and_publish(warehouse: Warehouse, features: DataFrame, day: date) -> D
     return scores
 
 
-def _pin_model(warehouse: Warehouse, files: RunFolder) -> ChurnModel:
+def _pin_model(warehouse: Warehouse, files: RunFolder, valid_by: datetime | None = None) -> ChurnModel:
     """The run's model. It is chosen once, so a model that becomes valid before a restart cannot mix in."""
 
     def choose() -> dict:
-        run_id, model = current_model(warehouse.registry.read(), warehouse.saved_models.read())
+        registry = warehouse.registry.read()
+        known = registry if valid_by is None else registry.where(F.col("tstamp") <= valid_by)
+        run_id, model = current_model(known, warehouse.saved_models.read())
         return asdict(run_id) | model.parameters()
 
     return ChurnModel.from_parameters(files.save_once("model", choose))

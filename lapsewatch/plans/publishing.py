@@ -6,60 +6,71 @@ rerun of a day keeps the clients it no longer scores, while the day's risk count
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapsewatch.functions.dates import DAY, HOUR, utc_day
+from lapsewatch.functions.dates import utc_day
 from lapsewatch.operators.lookups import access_entries
 from lapsewatch.operators.paging import number_pages
 from lapsewatch.operators.statistics import last_run_counts, risk_counts
-from lapsewatch.session import together
+from lapsewatch.session import checkpoint, together
 from lapsewatch.sources.runs import RunFolder
 from lapsewatch.sources.schemas import DATED_SCORES, INT, LONG, TEXT, record
 from lapsewatch.sources.tables import Table
 from lapsewatch.sources.warehouse import Warehouse
-from lapsewatch.windows import PREDICTION_HOUR
+from lapsewatch.windows import DayWindow, prediction_due
 
 PAGES = record(DATED_SCORES, page_number=LONG, row_in_page=INT, next_page=TEXT)
 
 
-def due_time() -> Column:
-    """When the run of a row's ``prediction_date`` is due.
+def next_run_times(warehouse: Warehouse, days: DayWindow) -> list[int]:
+    """The ``scored_at`` of a new run of each day, in microseconds since 1970.
 
-    Scheduled runs record this as ``scored_at`` instead of the clock, so a rerun writes the very same rows.
+    A first run records when it was due and not the clock, so a late run leaves the same rows as a punctual one.
+    Each rerun is a microsecond later than the run before it, which tells them apart.
     """
-    return F.timestamp_micros(F.unix_date("prediction_date").cast("long") * DAY + PREDICTION_HOUR * HOUR)
+    published = {}
+    if warehouse.statistics.exists():
+        counted = warehouse.statistics.read().where(days.holds("prediction_date") & F.isnotnull("scored_at"))
+        published = dict(counted.select("prediction_date", F.unix_micros("scored_at")).collect())
+    return [max(int(prediction_due(day).timestamp()) * 10**6, published.get(day, 0) + 1) for day in days.days()]
 
 
-def _dated(rows: DataFrame, day: date) -> DataFrame:
-    return rows.withColumn("prediction_date", F.lit(day)).withColumn("scored_at", due_time())
-
-
-def publish_run(warehouse: Warehouse, run: RunFolder, scores: DataFrame, day: date) -> None:
-    """Publish the scores of a run that has just been made; they win over whatever is stored.
+def publish_run(warehouse: Warehouse, run: RunFolder, scores: DataFrame, day: date, backdated: bool = False) -> None:
+    """Publish the scores of a run. They win over whatever is stored, or if ``backdated``, over older runs only.
 
     Each table is a stage of its own, so a restart writes only those that are still behind.
     """
+    saved = run.save_once("scored_at", lambda: {"micros": next_run_times(warehouse, DayWindow(day, day))[0]})
+    stamps = {"prediction_date": F.lit(day), "scored_at": F.timestamp_micros(F.lit(saved["micros"]))}
     writes = {
-        "latest": lambda: warehouse.predictions.upsert(_dated(scores, day)),
-        "history": lambda: warehouse.history.upsert(_dated(scores, day), partitions=[day]),
-        "statistics": lambda: warehouse.statistics.upsert(_dated(risk_counts(scores), day)),
+        "latest": lambda: warehouse.predictions.upsert(scores.withColumns(stamps), ["scored_at"] if backdated else ()),
+        "history": lambda: warehouse.history.upsert(scores.withColumns(stamps), partitions=[day]),
+        "statistics": lambda: warehouse.statistics.upsert(risk_counts(scores).withColumns(stamps)),
     }
     together(warehouse.spark, *(partial(run.stage, table, write) for table, write in writes.items()))
 
 
+def publish_batches(warehouse: Warehouse, batches: DataFrame) -> None:
+    """Merge whole finished runs into all three tables. A day that only the history holds gets its rows' counts."""
+    merges = (merge_latest, merge_history, merge_statistics)
+    together(warehouse.spark, *(partial(merge, warehouse, batches) for merge in merges))
+    counted = set(map(str, warehouse.history.partitions_of(warehouse.statistics.read())))
+    if uncounted := warehouse.history.pieces().keys() - counted:
+        warehouse.statistics.upsert(last_run_counts(warehouse.history.read(uncounted)))
+
+
 def merge_latest(warehouse: Warehouse, batches: DataFrame) -> None:
     """Merge the scores of finished runs, in any order and with repeats, into the latest scores."""
     warehouse.predictions.upsert(batches, newest_by=["scored_at", "prediction_date"])
 
 
-def merge_history(warehouse: Warehouse, batches: DataFrame, days: Sequence[date] | None = None) -> None:
+def merge_history(warehouse: Warehouse, batches: DataFrame) -> None:
     """Merge the scores of finished runs into the days of the history that they belong to."""
-    warehouse.history.upsert(batches, newest_by=["scored_at"], partitions=days)
+    warehouse.history.upsert(batches, newest_by=["scored_at"])
 
 
 def merge_statistics(warehouse: Warehouse, batches: DataFrame) -> None:
@@ -74,7 +85,10 @@ def export_pages(warehouse: Warehouse, history: DataFrame) -> Table:
     return pages
 
 
-def log_access(warehouse: Warehouse, requests: DataFrame, predictions: DataFrame) -> None:
-    """Add the well-formed single-score lookups to the access log, rewriting only the days they fall on."""
-    entries = access_entries(requests, predictions)
-    warehouse.access_log.upsert(entries.withColumn("log_day", utc_day(F.col("tstamp"))))
+def log_access(warehouse: Warehouse, requests: DataFrame, predictions: DataFrame) -> list[date]:
+    """Add the well-formed single-score lookups to the access log, and return the days they fall on."""
+    entries = checkpoint(access_entries(requests, predictions).withColumn("log_day", utc_day(F.col("tstamp"))))
+    days = warehouse.access_log.partitions_of(entries)
+    if days:
+        warehouse.access_log.add_changes(entries)
+    return days

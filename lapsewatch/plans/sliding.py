@@ -35,7 +35,7 @@ class SlidingTotals:
         If the log has gained rows for older days since the totals were stored, give that time as
         ``last_updated``. Those rows are then added too, and the totals still equal a rebuild.
         """
-        stored, before = self.table.labels(), window.shifted(-1)
+        stored, before = list(self.table.labels()), window.shifted(-1)
         if stored == [_label(window)]:
             return
         if stored != [_label(before)]:

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lapsewatch.operators.registry import current_run
 from lapsewatch.queries.defaults import CAPTURE, LAST_FULL_DAY, PREDICTION_WINDOW, SITE
-from lapsewatch.reports import audience
+from lapsewatch.reports import audience, churn
 from lapsewatch.sources.inputs import read_input
 
 
@@ -30,3 +31,14 @@ def window_length_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 def label_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many clients of each label came back after all, under both churn definitions."""
     return audience.backtest_labels(read_input(spark, data_dir, "web_sessions"), CAPTURE)
+
+
+def daily_churn_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day by day, the active and churned returning clients under the threshold in use, and the churn rate."""
+    _, threshold = current_run(read_input(spark, data_dir, "model_registry"))
+    return churn.daily_flow(read_input(spark, data_dir, "web_sessions"), SITE, threshold)
+
+
+def churn_by_page(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pages whose readers churn more often than others, and those that churned clients saw last."""
+    return churn.page_churn(read_input(spark, data_dir, "web_sessions"), CAPTURE)

@@ -1,7 +1,15 @@
 """What the audience queries return, as DuckDB SQL."""
 
-from lapsewatch.queries.common_sql import COUNTED, IDENTIFIED_VISIT, PREDICTION_DAYS, TRAINING_CLIENTS, real_day
-from lapsewatch.queries.labelling_sql import with_session_gap
+from lapsewatch.queries.common_sql import (
+    COUNTED,
+    IDENTIFIED_VISIT,
+    NEWEST_VALID_RUN,
+    PREDICTION_DAYS,
+    TRAINING_CLIENTS,
+    TRAINING_DAYS,
+    real_day,
+)
+from lapsewatch.queries.labelling_sql import LABELLED_RETURNING_CLIENTS, with_session_gap
 
 CLIENTS_BY_SESSIONS = f"""
 SELECT client_id, count(*) AS sessions, row_number() OVER (ORDER BY count(*), client_id) AS row_position
@@ -59,3 +67,36 @@ SELECT label_method, coalesce(days_since_last_session > threshold, false)::INT A
        avg(returned::DOUBLE) AS return_rate
 FROM methods, clients GROUP BY ALL
 """
+
+CHURN_FLOW = f"""
+WITH calendar AS (
+    SELECT unnest(generate_series(min(shard_day), max(shard_day), INTERVAL 1 DAY))::DATE AS flow_day FROM web_sessions),
+states AS (
+    SELECT flow_day, client_id, flow_day - max(shard_day) > (SELECT threshold FROM {NEWEST_VALID_RUN}) AS gone
+    FROM calendar JOIN {COUNTED} ON shard_day <= flow_day GROUP BY flow_day, client_id HAVING count(*) >= 2),
+moves AS (SELECT *, lag(gone) OVER (PARTITION BY client_id ORDER BY flow_day) AS was_gone FROM states),
+days AS (
+    SELECT flow_day, count(*) FILTER (NOT gone) AS active_clients, count(*) FILTER (gone) AS churned_clients,
+           count(gone) - count(was_gone) AS newly_retained,
+           count(*) FILTER (gone AND was_gone IS NOT TRUE) AS newly_churned,
+           count(*) FILTER (was_gone AND NOT gone) AS won_back
+    FROM calendar LEFT JOIN moves USING (flow_day) GROUP BY flow_day)
+SELECT *, newly_churned / nullif(lag(active_clients) OVER (ORDER BY flow_day), 0) AS churn_rate FROM days
+"""
+
+PAGE_CHURN = f"""
+WITH clients AS (SELECT client_id, churned FROM ({LABELLED_RETURNING_CLIENTS})),
+hits AS (SELECT client_id, shard_day, visit_start, unnest(hits) AS hit FROM {COUNTED} WHERE {TRAINING_DAYS}),
+views AS (
+    SELECT client_id, churned, hit.page.page_path, 1 = row_number() OVER (
+        PARTITION BY client_id
+        ORDER BY shard_day DESC, visit_start DESC NULLS LAST, hit.hit_number DESC NULLS LAST, hit.page.page_path DESC
+    ) AS is_last
+    FROM hits JOIN clients USING (client_id)
+    WHERE hit.hit_type = 'PAGE' AND hit.page.hostname = 'news.example.com' AND hit.page.page_path IS NOT NULL)
+SELECT page_path, count(DISTINCT client_id) AS readers,
+       count(DISTINCT client_id) FILTER (churned = 1) AS churned_readers,
+       churned_readers / readers / (SELECT nullif(avg(churned), 0) FROM clients) AS churn_lift,
+       count(*) FILTER (is_last) AS last_readers, count(*) FILTER (is_last AND churned = 1) AS churned_last_readers
+FROM views GROUP BY page_path
+"""

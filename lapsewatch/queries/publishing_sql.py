@@ -26,6 +26,13 @@ WITH last_runs AS (
 SELECT prediction_date, {RISK_COUNTS}, count(*) AS scored FROM last_runs GROUP BY prediction_date
 """
 
+PUBLISHED_RISK_COUNTS = f"""
+FROM ({LAST_RUN_RISK_COUNTS})
+UNION ALL
+SELECT prediction_date, {RISK_COUNTS}, count(*)
+FROM prediction_history ANTI JOIN score_batches USING (prediction_date) GROUP BY prediction_date
+"""
+
 NUMBERED_PAGES = """
 WITH numbered AS (
     SELECT *, row_number() OVER (PARTITION BY prediction_date ORDER BY client_id) - 1 AS before

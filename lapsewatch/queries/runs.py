@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from lapsewatch.columns import LABEL
 from lapsewatch.functions.literals import with_parameters
-from lapsewatch.plans import drills
 from lapsewatch.plans.backfill import backfill_scores
 from lapsewatch.plans.catch_up import Retries, catch_up
 from lapsewatch.plans.prediction import PredictionRun, score_and_publish
@@ -65,23 +64,10 @@ def historical_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     return both.select("run_mode", "client_id", "sessions", LABEL, "split_name", "prediction", registry_rows)
 
 
-def resume_training_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stop a training run half way and restart it; list what each stage stored and which start finished it."""
-    warehouse = Warehouse.scratch(spark).copy_inputs(data_dir, "model_registry")
-    return drills.training_drill(warehouse, read_input(spark, data_dir, "web_sessions"), CAPTURE)
-
-
-def resume_prediction_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stop the rerun of a published day between its writes and restart it; size the tables afterwards."""
-    warehouse = Warehouse.scratch(spark).copy_inputs(data_dir, *MODEL_TABLES, *SCORE_TABLES)
-    rerun = replace(CAPTURE, day=LAST_PUBLISHED_DAY)
-    return drills.prediction_drill(warehouse, read_input(spark, data_dir, "web_sessions"), rerun)
-
-
 def replay_run_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Make up every run since the last published day; list each day's model, attempts and risk counts."""
+    """Make up the two weeks after the last published day; list each day's model, attempts and risk counts."""
     warehouse = Warehouse.scratch(spark).copy_inputs(data_dir, *MODEL_TABLES, *SCORE_TABLES)
-    missed = DayWindow(LAST_PUBLISHED_DAY + timedelta(1), CAPTURE.day)
+    missed = DayWindow(LAST_PUBLISHED_DAY + timedelta(1), LAST_PUBLISHED_DAY + timedelta(weeks=2))
     sessions = read_input(spark, data_dir, "web_sessions")
     return catch_up(warehouse, sessions, SITE, missed, retries=Retries(times=2, pause=timedelta(seconds=5)))
 

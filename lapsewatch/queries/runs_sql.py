@@ -4,8 +4,6 @@ from lapsewatch.queries.common_sql import (
     COUNTED,
     NEWEST_RUN_FIRST,
     PREDICTION_CLIENTS,
-    RISK_COUNTS,
-    TRAINING_CLIENTS,
     returning,
     scored,
     scored_now,
@@ -23,25 +21,6 @@ SELECT client_id, DATE '2024-07-01' AS prediction_date, unique_hash, prediction
 FROM {scored_now("prediction_features")}
 """
 
-STAGES_AFTER_TRAINING_RESTART = f"""
-SELECT unnest(['extract', 'raw', 'labelled']) AS stage, count(*) AS row_count, 1 AS attempt FROM {TRAINING_CLIENTS}
-UNION ALL SELECT 'scaled', count(*), 2 FROM {usable(TRAINING_CLIENTS)}
-UNION ALL SELECT 'model', 1, 2
-UNION ALL SELECT 'registry', count(*) + 2, 2 FROM model_registry
-"""
-
-TABLES_AFTER_PREDICTION_RESTART = f"""
-WITH windowed AS (FROM {COUNTED} WHERE shard_day BETWEEN DATE '2024-04-24' AND DATE '2024-06-22'),
-run AS (SELECT client_id, prediction FROM {scored_now(returning("windowed"))}),
-history AS (
-    SELECT prediction_date, client_id FROM prediction_history UNION SELECT DATE '2024-06-23', client_id FROM run)
-SELECT DATE '2024-06-23' AS prediction_date,
-       (SELECT count(*) FROM (SELECT client_id FROM predictions UNION SELECT client_id FROM run)) AS latest_rows,
-       (SELECT count(*) FROM history WHERE history.prediction_date = DATE '2024-06-23') AS day_rows,
-       (SELECT count(*) FROM history) AS history_rows, {RISK_COUNTS}
-FROM run
-"""
-
 BACKFILLED_SCORES = f"""
 WITH days AS (SELECT DATE '2024-06-17' + day::INT AS prediction_date FROM range(14) t(day)),
 chosen AS (

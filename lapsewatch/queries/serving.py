@@ -5,11 +5,19 @@ from pyspark.sql import DataFrame, SparkSession
 from lapsewatch.operators import lookups, registry
 from lapsewatch.operators.paging import answer_pages
 from lapsewatch.operators.statistics import risk_counts
-from lapsewatch.plans.publishing import log_access
+from lapsewatch.plans.publishing import log_access, publish_batches
+from lapsewatch.plans.serving import serve
 from lapsewatch.sources.inputs import read_input
 from lapsewatch.sources.warehouse import Warehouse
 
 
+def request_serving_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the waiting runs, then answer all requests from the stored tables and log the lookups."""
+    warehouse = Warehouse.scratch(spark).copy_inputs(data_dir, "predictions", "prediction_history", "model_registry")
+    publish_batches(warehouse, read_input(spark, data_dir, "score_batches"))
+    return serve(warehouse, read_input(spark, data_dir, "api_requests"))
+
+
 def serve_client_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer the single-client requests from the latest scores."""
     requests = lookups.client_requests(read_input(spark, data_dir, "api_requests"))

@@ -1,6 +1,7 @@
 """What the serving queries return, as DuckDB SQL."""
 
 from lapsewatch.queries.common_sql import GOOD_ID, NEWEST_RUN_FIRST, NEWEST_VALID_RUN, RISK_COUNTS
+from lapsewatch.queries.publishing_sql import MERGED_HISTORY, MERGED_LATEST_SCORES, PUBLISHED_RISK_COUNTS
 
 REQUESTS = "(SELECT DISTINCT * FROM api_requests)"
 _LOGGED = f"(FROM {REQUESTS} WHERE route = 'getprediction' AND authorized AND {GOOD_ID})"
@@ -80,6 +81,24 @@ SELECT request_id, CASE WHEN authorized THEN 'ok' ELSE 'unauthorized' END AS sta
 FROM {REQUESTS} LEFT JOIN runs ON authorized WHERE route = 'getmodelstatistics'
 """
 
+# The inner statements see the published tables under the names of the stored ones.
+ALL_ANSWERS = f"""
+WITH latest AS ({MERGED_LATEST_SCORES}), history AS ({MERGED_HISTORY}), counts AS ({PUBLISHED_RISK_COUNTS}),
+answers AS (
+    WITH predictions AS (FROM latest), prediction_history AS (FROM history)
+    SELECT request_id, status, prediction,
+           CASE WHEN request_id IN (SELECT request_id FROM {_LOGGED})
+                THEN if(status = 'found', prediction, -1) END AS logged_prediction
+    FROM ({LOOKUP_ANSWERS})
+    UNION ALL BY NAME FROM ({PAGE_ANSWERS})
+    UNION ALL BY NAME
+    SELECT request_id, status, counts.* EXCLUDE (prediction_date, scored)
+    FROM ({STATISTICS_ANSWERS}) asked LEFT JOIN counts ON asked.prediction_date = counts.prediction_date
+    UNION ALL BY NAME FROM ({MODEL_STATISTICS_ANSWERS}))
+SELECT * REPLACE (coalesce(status, 'unknown_route') AS status)
+FROM (SELECT DISTINCT request_id FROM api_requests) LEFT JOIN answers USING (request_id)
+"""
+
 RUN_STATUS = f"""
 SELECT day_as_str, unique_hash,
        make_timestamp(min(epoch_us(tstamp)) FILTER (NOT is_model_valid)) AS opened_at,

@@ -14,11 +14,14 @@ from lapsewatch.operators import captures, labels, lookups, scaling, sessions
 from lapsewatch.operators.boxcox import fit_powers
 from lapsewatch.operators.evaluation import evaluate
 from lapsewatch.operators.logistic import with_feature_vector
-from lapsewatch.operators.paging import one_page
+from lapsewatch.operators.paging import all_pages
 from lapsewatch.operators.statistics import risk_counts
-from lapsewatch.queries.defaults import CAPTURE, LAST_PUBLISHED_DAY, PREDICTION_WINDOW, SITE
+from lapsewatch.plans.publishing import publish_batches
+from lapsewatch.plans.serving import stored_statistics
+from lapsewatch.queries.defaults import CAPTURE, PREDICTION_WINDOW, SITE
 from lapsewatch.queries.models import model_in_use
 from lapsewatch.sources.inputs import read_input
+from lapsewatch.sources.warehouse import Warehouse
 from lapsewatch.windows import PREDICTION, TRAINING
 
 _VISIT = ("shard_day", "client_id", "visit_id")
@@ -201,13 +204,15 @@ def risk_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prediction_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The risk counts of each day in the history."""
-    return risk_counts(read_input(spark, data_dir, "prediction_history"), ["prediction_date"])
+    """Each day's stored risk counts once the waiting runs are published: those of its last run."""
+    warehouse = Warehouse.scratch(spark).copy_inputs(data_dir, "prediction_history")
+    publish_batches(warehouse, read_input(spark, data_dir, "score_batches"))
+    return stored_statistics(warehouse).drop("scored_at")
 
 
 def page_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first page of the last published day."""
-    return one_page(read_input(spark, data_dir, "prediction_history"), LAST_PUBLISHED_DAY)
+    """Every page of the history, with the cursor that fetches it and the cursor of the next."""
+    return all_pages(read_input(spark, data_dir, "prediction_history"))
 
 
 def validate_client_ids(spark: SparkSession, data_dir: str) -> DataFrame:

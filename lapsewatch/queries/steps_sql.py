@@ -2,6 +2,7 @@
 
 from lapsewatch.queries import common_sql as sql
 from lapsewatch.queries.labelling_sql import consolidated
+from lapsewatch.queries.publishing_sql import NUMBERED_PAGES
 from lapsewatch.queries.serving_sql import REQUESTED_DAY
 
 _VISITS = "SELECT shard_day, client_id, visit_id"
@@ -61,12 +62,11 @@ SELECT count(*) AS client_count, {sql.CROSS_ENTROPY} AS loss, {sql.ACCURACY} AS
 """
 
 LATEST_RISK_COUNTS = f"SELECT {sql.RISK_COUNTS}, count(*) AS scored FROM predictions"
-DAILY_RISK_COUNTS = f"""
-SELECT prediction_date, {sql.RISK_COUNTS}, count(*) AS scored FROM prediction_history GROUP BY prediction_date
-"""
-FIRST_PAGE = """
-SELECT client_id, prediction FROM prediction_history
-WHERE prediction_date = DATE '2024-06-23' ORDER BY client_id LIMIT 100
+PAGES_WITH_CURSORS = f"""
+SELECT prediction_date, page_number,
+       lag(next_page) OVER (PARTITION BY prediction_date ORDER BY page_number) AS cursor,
+       list(client_id ORDER BY client_id) AS client_ids, list(prediction ORDER BY client_id) AS scores, next_page
+FROM ({NUMBERED_PAGES}) GROUP BY prediction_date, page_number, next_page
 """
 CHECKED_IDS = f"""
 SELECT request_id, client_id, {sql.GOOD_ID} AS is_valid FROM api_requests

@@ -8,7 +8,7 @@ from lapsewatch.reports.quality import shard_sizes
 from lapsewatch.sources.inputs import read_input, stream_input
 from lapsewatch.sources.warehouse import Warehouse
 from lapsewatch.streaming.clients import ChurnAlerts, LiveFeatures, LiveScores
-from lapsewatch.streaming.ingest import DeliveryIngest, ScorePublisher, SessionIngest
+from lapsewatch.streaming.ingest import CaptureTotals, DeliveryIngest, ScorePublisher, SessionIngest
 from lapsewatch.streaming.traffic import LookupTraffic
 
 
@@ -42,8 +42,11 @@ def stream_churn_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_capture_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert extracts into the raw tables as they land, and keep each client's totals current."""
-    job = DeliveryIngest(Warehouse.scratch(spark).copy_inputs(data_dir, "raw_captures"))
-    return job.catch_up(stream_input(spark, data_dir, "landed_extracts")).totals.read()
+    warehouse = Warehouse.scratch(spark).copy_inputs(data_dir, "raw_captures")
+    deliveries = stream_input(spark, data_dir, "landed_extracts")
+    totals = CaptureTotals(warehouse).catch_up(deliveries).totals
+    DeliveryIngest(warehouse).catch_up(deliveries)
+    return totals.read()
 
 
 def stream_score_publishing(spark: SparkSession, data_dir: str) -> DataFrame:

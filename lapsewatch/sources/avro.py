@@ -1,13 +1,17 @@
 """Per-client extracts as Avro: those that a run exports, and deliveries that wait in a landing folder."""
 
-from urllib.parse import quote
+import uuid
+from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.columns import CAPTURE_DAY
+from lapsewatch.operators.joins import GroupValues
+from lapsewatch.session import together
 from lapsewatch.sources import schemas
-from lapsewatch.sources.files import Folder
+from lapsewatch.sources.files import Folder, safe_name
 from lapsewatch.sources.tables import Table
 from lapsewatch.windows import MODES, Capture
 
@@ -18,45 +22,61 @@ AVRO = "org.apache.spark.sql.avro.AvroFileFormat"
 def extract_dataset(folder: Folder, capture: Capture, mode: str) -> Table:
     """The Avro extract of a capture inside ``folder``, named by its window and its site."""
     window = capture.window(mode)
-    name = f"{window.first}_{window.last}_{quote(capture.website_url, safe='')}.avro"
+    name = f"{window.first}_{window.last}_{safe_name(capture.website_url)}.avro"
     return Table(folder / name, schemas.EXTRACT[mode], file_format=AVRO)
 
 
 class Landing:
-    """A folder of delivered extracts. Mode, capture day, site and arrival time are in each delivery's path:
+    """A folder of delivered extracts. Deliveries arrive in drops, each with a manifest that describes them:
 
-        run_mode=training/capture=2024-01-07/site=@news.example.com/landed=1704589207000000/*.avro
+        <drop>/extracts/run_mode=training/delivery=<name>/*.avro
+        <drop>/manifest/*.parquet     delivery, run_mode, day_of_data_capture, website_url, landed_at
+        <drop>.complete               written last
 
-    The site is URL-encoded after an ``@``, so that any hostname, even an empty one, makes a folder name.
-    The arrival time is in microseconds since 1970.
+    A delivery is named by a digest, so a hostname of any length and script can be delivered.
     """
 
+    _STAMPS = ("run_mode", CAPTURE_DAY, "website_url", "landed_at")
+    _MANIFEST = f"delivery string, run_mode string, {CAPTURE_DAY} date, website_url string, landed_at timestamp"
+
     def __init__(self, folder: Folder) -> None:
         self.folder = folder
 
     def deliver(self, extracts: DataFrame) -> None:
-        """Add extract rows that carry ``run_mode``, capture day, ``website_url`` and ``landed_at``."""
-        path = {
-            "run_mode": F.col("run_mode"),
-            "capture": F.col(CAPTURE_DAY),
-            "site": F.concat(F.lit("@"), F.url_encode("website_url")),
-            "landed": F.unix_micros("landed_at"),
-        }
-        rows = extracts.withColumns(path).drop(CAPTURE_DAY, "website_url", "landed_at")
-        balanced = rows.hint("rebalance", *map(F.col, path))
-        balanced.write.format(AVRO).partitionBy(*path).mode("append").save(self.folder.path)
-
-    def modes(self) -> list[str]:
-        """The modes that have deliveries."""
-        names = self.folder.names()
-        return [mode for mode in MODES if f"run_mode={mode}" in names]
-
-    def read(self, mode: str) -> DataFrame:
-        """A mode's deliveries, read with the schema inside the files and stamped from their paths."""
-        rows = self.folder.spark.read.format(AVRO).load((self.folder / f"run_mode={mode}").path)
-        stamps = {
-            CAPTURE_DAY: F.col("capture").cast("date"),
-            "website_url": F.url_decode(F.expr("substring(site, 2)")),
-            "landed_at": F.timestamp_micros(F.col("landed").cast("long")),
-        }
-        return rows.withColumns(stamps).drop("capture", "site", "landed")
+        """Add a drop of extract rows that carry ``run_mode``, capture day, ``website_url`` and ``landed_at``."""
+        drop = uuid.uuid4().hex
+        identity = F.concat_ws("/", "run_mode", CAPTURE_DAY, F.unix_micros("landed_at"), "website_url")
+        named = extracts.withColumn("delivery", F.sha2(identity, 256))
+        rows = named.drop(*self._STAMPS[1:]).hint("rebalance", F.col("delivery"))
+        manifest = named.select("delivery", *self._STAMPS).distinct()
+        together(
+            self.folder.spark,
+            lambda: rows.write.format(AVRO).partitionBy("run_mode", "delivery").save(self._path(drop, "extracts")),
+            lambda: manifest.write.parquet(self._path(drop, "manifest")),
+        )
+        self.folder.touch(f"{drop}.complete")
+
+    def drops(self) -> list[str]:
+        """The names of the complete drops."""
+        return [name.removesuffix(".complete") for name in self.folder.names("*.complete")]
+
+    def read(self, drops: Sequence[str]) -> dict[str, tuple[DataFrame, list[date]]]:
+        """For each mode in ``drops``: its rows, read with the schema inside the files and stamped, and its days."""
+        if not drops:
+            return {}
+        spark = self.folder.spark
+        manifest = spark.read.schema(self._MANIFEST).parquet(*(self._path(drop, "manifest") for drop in drops))
+        stamps = GroupValues.of(manifest.distinct(), ["delivery"])
+        days = stamps.frame.where(F.col("run_mode").isin(*MODES)).groupBy("run_mode").agg(F.collect_set(CAPTURE_DAY))
+
+        def rows_of(mode: str) -> DataFrame:
+            part = f"extracts/run_mode={mode}"
+            paths = [self._path(drop, part) for drop in drops if self.folder.has(f"{drop}/{part}")]
+            rows = spark.read.format(AVRO).option("recursiveFileLookup", True).load(paths)
+            delivery = F.regexp_extract("_metadata.file_path", "/delivery=([^/]+)/[^/]+$", 1)
+            return stamps.attach(rows.withColumn("delivery", delivery)).drop("delivery", "run_mode")
+
+        return {mode: (rows_of(mode), sorted(own_days)) for mode, own_days in days.collect()}
+
+    def _path(self, drop: str, part: str) -> str:
+        return (self.folder / drop / part).path

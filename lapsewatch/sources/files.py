@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
+import re
 import uuid
 from collections.abc import Callable
 
@@ -26,14 +28,14 @@ class Folder:
         found = (status.getPath().toString() for status in system.globStatus(path) or ())
         return sorted("/".join(full_path.split("/")[-depth:]) for full_path in found)
 
+    def has(self, name: str) -> bool:
+        system, path = self._locate(name)
+        return system.exists(path)
+
     def has_file(self, name: str) -> bool:
         system, path = self._locate(name)
         return system.exists(path) and system.getFileStatus(path).isFile()
 
-    def create(self) -> None:
-        system, path = self._locate()
-        system.mkdirs(path)
-
     def new_temporary(self) -> Folder:
         """Make a folder of a new name inside this one, to be removed again when the application ends."""
         made = self / f"work-{uuid.uuid4().hex}"
@@ -86,3 +88,8 @@ class Folder:
     def _locate(self, name: str = ""):
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(f"{self.path}/{name}")
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+
+def safe_name(text: str) -> str:
+    """Any text as part of a file name: itself if it is short and plain, and otherwise its digest."""
+    return text if re.fullmatch(r"[a-z0-9.-]{1,63}", text) else hashlib.sha256(text.encode()).hexdigest()

@@ -1,18 +1,17 @@
 """Parquet tables that can be replaced, added to and upserted safely.
 
 Plain Parquet cannot be overwritten while it is read, and an overwrite that dies half way loses the table.
-So each write goes to a new ``version=N`` folder and counts only once its marker exists in ``_finished``.
-Readers never see half a write, a failed write needs no cleaning up, and a write that carries a label
-happens once however often it is repeated. A table has one writer at a time.
+So each write goes to a new ``version=N`` folder and counts only once a record in ``_finished`` names it among
+the table's live folders. Readers open only the newest record and the folders they ask for. They never see
+half a write, and a failed write needs no cleaning up. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
-from typing import NamedTuple
-from urllib.parse import quote, unquote
+from dataclasses import asdict, dataclass, field
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,19 +32,27 @@ _REPLACE, _PATCH, _APPEND = "replace", "patch", "append"
 # Up to this many partitions, every task writes its own files for each instead of shuffling the rows first.
 _FEW_PARTITIONS = 2
 
+# What grows by many small writes is rewritten in one piece after this many.
+COMPACT_AFTER = 24
 
-class _Write(NamedTuple):
-    version: int
-    kind: str
-    label: str
+
+@dataclass(frozen=True)
+class _State:
+    """A table after ``number`` writes. ``live`` has the versions that hold each partition; without any, ""."""
+
+    number: int = 0
+    version: int = 0
+    live: dict[str, list[int]] = field(default_factory=dict)
+    labels: dict[str, str] = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
 class Table:
     """A stored table with a declared schema.
 
-    ``key`` identifies a row for upserts. ``partition_by`` gives each value of a never-null column a folder.
-    ``sort_by`` orders each file, so that a search for one value reads a single page of it.
+    ``key`` identifies a row. Of rows appended under one key, readers get the greatest in ``newest_by``, and then
+    the last written. ``partition_by`` gives each value of a never-null column a folder. ``sort_by`` orders each
+    file, so that a search for one value reads a single page of it.
     """
 
     folder: Folder
@@ -53,33 +60,27 @@ class Table:
     key: Sequence[str] = ()
     partition_by: str | None = None
     sort_by: str | None = None
+    newest_by: Sequence[str] = ()
     file_format: str = "parquet"
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return bool(self._writes())
+        return self._state().number > 0
 
-    def labels(self) -> list[str]:
-        """The labels of the writes that make up the table, oldest first."""
-        return [write.label for write in self._writes()]
+    def labels(self) -> dict[str, str]:
+        """The labels of the writes that make up the table, oldest first, each with its latest mark."""
+        return self._state().labels
 
     def read(self, partitions: Iterable | None = None) -> DataFrame:
         """All rows, or those of some partitions; the files of the others are not even listed."""
-        return self.read_versioned(partitions).drop(VERSION)
-
-    def read_versioned(self, partitions: Iterable | None = None) -> DataFrame:
-        """Like :meth:`read`, with a ``version`` column that is greater for rows written later."""
-        schema = record(self.schema, version=LONG)
-        paths = self._live_paths(partitions)
-        if not paths:
-            return local_frame(self.folder.spark, [], schema)
-        reader = self.folder.spark.read.format(self.file_format).schema(schema)
-        return reader.option("basePath", self.folder.path).load(paths).selectExpr(*schema.names)
-
-    def added_by(self, label: str) -> DataFrame:
-        """The rows of the write called ``label``."""
-        versions = [write.version for write in self._writes() if write.label == label]
-        return self.read_versioned().where(F.col(VERSION).isin(versions)).drop(VERSION)
+        live = self._state().live
+        if partitions is not None:
+            live = {value: live[value] for value in map(str, partitions) if value in live}
+        layered = {value: versions for value, versions in live.items() if self.key and len(versions) > 1}
+        rows = self._scan({value: versions for value, versions in live.items() if value not in layered})
+        if layered:
+            rows = rows.union(keyed.newest_per_key(self._scan(layered), self.key, [*self.newest_by, VERSION]))
+        return rows.drop(VERSION)
 
     def create(self, rows: DataFrame) -> None:
         """Write a dataset that is never replaced. An earlier attempt that did not finish is no obstacle."""
@@ -92,18 +93,23 @@ class Table:
 
     def replace(self, rows: DataFrame, label: str = "", partitions: Sequence = ()) -> None:
         """Make ``rows`` the whole table. Naming their ``partitions``, if those are few, saves a shuffle."""
-        self._write(rows, _REPLACE, label, partitions)
+        self._write(rows, _REPLACE, label, partitions=partitions)
 
     def clear(self) -> None:
         self._write(None, _REPLACE)
 
-    def append(self, rows: DataFrame, label: str = "") -> None:
-        """Add ``rows``, unless they have a ``label`` and the table already holds the write of that name."""
-        if not label or label not in self.labels():
-            self._write(rows, _APPEND, label)
+    def append(self, rows: DataFrame, label: str = "", mark: str = "") -> None:
+        """Add ``rows``, at most one per key, unless the last write of this ``label`` already had this ``mark``."""
+        if not label or self.labels().get(label) != mark:
+            self._write(rows, _APPEND, label, mark)
+
+    def add_changes(self, rows: DataFrame) -> None:
+        """Upsert a few rows, one per key, by appending them. Only now and then is a partition rewritten."""
+        self.append(rows)
+        self.compact(value for value, folders in self.pieces().items() if folders > COMPACT_AFTER)
 
     def replace_partitions(self, rows: DataFrame, partitions: Sequence) -> None:
-        """Make ``rows`` the content of ``partitions``, emptying those that get no rows."""
+        """Make ``rows`` the content of ``partitions``, emptying those that get no rows. Labels stay known."""
         if partitions:
             self._write(rows, _PATCH, partitions=partitions)
 
@@ -117,7 +123,7 @@ class Table:
         A caller who knows all the ``partitions`` that occur in ``rows`` saves a pass by naming them.
         """
         rows = self._conform(rows)
-        if not self._live_paths():
+        if not self._state().live:
             self._write(keyed.newest_per_key(rows, self.key, newest_by) if newest_by else rows, _REPLACE)
         elif not self.partition_by:
             self.replace(keyed.upsert(self.read(), rows, self.key, newest_by))
@@ -127,10 +133,14 @@ class Table:
             self.replace_partitions(merged, partitions)
 
     def compact(self, partitions: Iterable) -> None:
-        """Rewrite partitions that many appends have built up. The labels of those appends stay known."""
-        stored = {value for folders in self._folders().values() for value in folders}
-        present = [value for value in partitions if str(value) in stored]
-        self.replace_partitions(self.read(present), present)
+        """Rewrite partitions that many appends have built up."""
+        present = sorted(self._state().live.keys() & set(map(str, partitions)))
+        if present:
+            self.replace_partitions(self.read(present), present)
+
+    def pieces(self) -> dict[str, int]:
+        """The stored partitions, and in how many folders each lies."""
+        return {value: len(versions) for value, versions in self._state().live.items()}
 
     def partitions_of(self, rows: DataFrame) -> list:
         """The partitions that ``rows`` fall into: one value for each folder that they would be stored in."""
@@ -138,57 +148,60 @@ class Table:
 
     def superseded(self) -> list[str]:
         """Folders that no longer belong to the table and can be removed once their readers are done."""
-        newest = max((write.version for write in self._writes()), default=0)
-        older = {path for version, parts in self._folders().items() if version < newest for path in parts.values()}
-        return sorted(older - set(self._live_paths()))
+        state = self._state()
+        names = self.folder.names(self._name("*", "*"))
+        older = {(self.folder / name).path for name in names if int(_value_in(name.split("/")[0])) < state.version}
+        return sorted(older - set(self._paths(state.live)))
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*(f"CAST({f.name} AS {f.dataType.simpleString()})" for f in self.schema))
 
-    def _write(self, rows: DataFrame | None, kind: str, label: str = "", partitions: Sequence = ()) -> None:
-        begun = (int(_value_in(name)) for name in self.folder.names(f"{VERSION}=*"))
-        version = max([*begun, *(write.version for write in self._writes())], default=0) + 1
-        target = self.folder / f"{VERSION}={version}"
-        if rows is not None:
-            rows = self._conform(rows)
-            layout = [self.partition_by] if self.partition_by else []
-            if layout and not 0 < len(partitions) <= _FEW_PARTITIONS:
-                # Gathers a partition's rows into few files, but splits a big one over many tasks.
-                rows = rows.hint("rebalance", F.col(self.partition_by))
-            if self.sort_by:
-                rows = rows.sortWithinPartitions(*layout, self.sort_by)
-            rows.write.format(self.file_format).partitionBy(layout).save(target.path)
-        for value in partitions:
-            (target / f"{self.partition_by}={value}").create()
-        self._finish(_Write(version, kind, label))
-
-    def _finish(self, write: _Write) -> None:
-        (self.folder / _FINISHED).touch(f"{write.version}.{write.kind}.{quote(write.label, safe='')}.done")
-
-    def _writes(self) -> list[_Write]:
-        """The finished writes since the last one that replaced everything, oldest first."""
-        markers = (name.removesuffix(".done").split(".", 2) for name in (self.folder / _FINISHED).names("*.done"))
-        writes = sorted(_Write(int(version), kind, unquote(label)) for version, kind, label in markers)
-        start = max((at for at, write in enumerate(writes) if write.kind == _REPLACE), default=0)
-        return writes[start:]
-
-    def _folders(self) -> dict[int, dict[str, str]]:
-        """The folders that hold files, by version and partition value; that is empty without partitions."""
-        folders = defaultdict(dict)
-        for name in self.folder.names(f"{VERSION}=*/{self.partition_by}=*" if self.partition_by else f"{VERSION}=*"):
-            version, _, partition = name.partition("/")
-            folders[int(_value_in(version))][_value_in(partition)] = (self.folder / name).path
-        return folders
-
-    def _live_paths(self, partitions: Iterable | None = None) -> list[str]:
-        writes, folders, live = self._writes(), self._folders(), defaultdict(list)
-        for write in writes:
-            for value, path in folders[write.version].items():
-                if write.kind != _APPEND:
-                    live[value].clear()
-                live[value].append(path)
-        wanted = dict.fromkeys(live if partitions is None else map(str, partitions))
-        return [path for value in wanted for path in live[value]]
+    def _scan(self, live: dict[str, list[int]]) -> DataFrame:
+        schema = record(self.schema, version=LONG)
+        if not live:
+            return local_frame(self.folder.spark, [], schema)
+        reader = self.folder.spark.read.format(self.file_format).schema(schema)
+        return reader.option("basePath", self.folder.path).load(self._paths(live)).selectExpr(*schema.names)
+
+    def _write(
+        self, rows: DataFrame | None, kind: str, label: str = "", mark: str = "", partitions: Sequence = ()
+    ) -> None:
+        state = self._state()
+        version = next(free for free in count(state.version + 1) if not self.folder.has(f"{VERSION}={free}"))
+        written = [] if rows is None else self._save(rows, self.folder / f"{VERSION}={version}", partitions)
+        kept = _State() if kind == _REPLACE else state
+        emptied = {*written, *map(str, partitions)} if kind == _PATCH else ()
+        live = {value: versions for value, versions in kept.live.items() if value not in emptied}
+        live |= {value: [*live.get(value, ()), version] for value in written}
+        self._finish(_State(state.number + 1, version, live, kept.labels | {label: mark}))
+
+    def _save(self, rows: DataFrame, target: Folder, partitions: Sequence) -> list[str]:
+        """Write the files, and return the partitions that got some."""
+        rows = self._conform(rows)
+        layout = [self.partition_by] if self.partition_by else []
+        if layout and not 0 < len(partitions) <= _FEW_PARTITIONS:
+            # Gathers a partition's rows into few files, but splits a big one over many tasks.
+            rows = rows.hint("rebalance", F.col(self.partition_by))
+        if self.sort_by:
+            rows = rows.sortWithinPartitions(*layout, self.sort_by)
+        rows.write.format(self.file_format).partitionBy(layout).save(target.path)
+        return list(map(_value_in, target.names(f"{self.partition_by}=*"))) if layout else [""]
+
+    def _finish(self, state: _State) -> None:
+        (self.folder / _FINISHED).write_json(f"{state.number}.json", asdict(state))
+
+    def _state(self) -> _State:
+        """Records are numbered without gaps, so the newest is found by doubling and halving instead of listing."""
+        records = self.folder / _FINISHED
+        beyond = next(2**power for power in count() if not records.has(f"{2**power}.json"))
+        missing = bisect_left(range(beyond), True, beyond // 2 + 1, key=lambda at: not records.has(f"{at}.json"))
+        return _State(**records.read_json(f"{missing - 1}.json")) if missing > 1 else _State()
+
+    def _name(self, version: int | str, value: str) -> str:
+        return f"{VERSION}={version}" + (f"/{self.partition_by}={value}" if self.partition_by else "")
+
+    def _paths(self, live: dict[str, list[int]]) -> list[str]:
+        return [(self.folder / self._name(at, value)).path for value, versions in live.items() for at in versions]
 
 
 def find_tables(parent: Folder, pattern: str) -> Iterator[Table]:

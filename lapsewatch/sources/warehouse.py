@@ -42,8 +42,9 @@ class Warehouse:
         client, day = "client_id", "prediction_date"
 
         self.sessions = Table(folder / "sessions", schemas.SESSIONS, partition_by="shard_day")
+        capture = [client, CAPTURE_DAY, "website_url"]
         self.raw = {
-            mode: Table(folder / f"raw_{mode}", schema, [client, CAPTURE_DAY, "website_url"], CAPTURE_DAY)
+            mode: Table(folder / f"raw_{mode}", schema, capture, CAPTURE_DAY, newest_by=["landed_at"])
             for mode, schema in schemas.RAW.items()
         }
         self.features = {
@@ -51,7 +52,7 @@ class Warehouse:
             for mode, schema in schemas.CLIENT_FEATURES.items()
         }
         self.predictions = Table(folder / "predictions", schemas.RUN_SCORES, [client], sort_by=client)
-        self.history = Table(folder / "history", schemas.RUN_SCORES, [day, client], partition_by=day)
+        self.history = Table(folder / "history", schemas.RUN_SCORES, [day, client], day, newest_by=["scored_at"])
         self.statistics = Table(folder / "statistics", schemas.RISK_STATISTICS, [day])
         self.access_log = Table(
             folder / "access_log",

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from datetime import date
-from urllib.parse import quote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,22 +14,22 @@ from lapsewatch.operators.absences import alerts_due, long_absences
 from lapsewatch.operators.logistic import ChurnModel
 from lapsewatch.operators.registry import current_model, current_run
 from lapsewatch.operators.scaling import is_usable
-from lapsewatch.operators.sessions import as_features, counted_sessions, returning_clients, visit_days
+from lapsewatch.operators.sessions import as_features, counted_sessions, returning_clients
+from lapsewatch.sources.files import safe_name
 from lapsewatch.sources.schemas import CLIENT, DATE, DOUBLE, LONG, TEXT, each, record
 from lapsewatch.sources.tables import Table
 from lapsewatch.sources.warehouse import Warehouse
-from lapsewatch.streaming.job import COMPACT_AFTER, ChangeTable, StreamJob
+from lapsewatch.streaming.job import BatchId, StreamJob
 from lapsewatch.windows import ALL_SITES, DayWindow
 
 LIVE_FEATURES = record(CLIENT, each(EXTRACT_MEASURES, LONG), last_visit_day=DATE)
 LIVE_SCORES = record(CLIENT, sessions=LONG, prediction=DOUBLE, risk=TEXT)
-VISIT_DAYS = record(CLIENT, shard_day=DATE, sessions=LONG)
 ABSENCES = record(CLIENT, absences=ArrayType(record(last_visit_day=DATE, alert_day=DATE, returned_on=DATE)))
 
 
 def _stream_name(job: str, site: str | None, *days: date) -> str:
     """State built for one site or window is of no use to another, so each has its own checkpoint."""
-    return "_".join([job, *map(str, days), quote(ALL_SITES if site is None else site, safe="")])
+    return "_".join([job, *map(str, days), safe_name(ALL_SITES if site is None else site)])
 
 
 class _WindowTotals(StreamJob):
@@ -55,10 +54,10 @@ class LiveFeatures(_WindowTotals):
 
     def __init__(self, warehouse: Warehouse, site: str | None, window: DayWindow) -> None:
         super().__init__(warehouse, "live_features", site, window)
-        self.features = ChangeTable(self.home / "features", LIVE_FEATURES, ["client_id"])
+        self.features = Table(self.home / "features", LIVE_FEATURES, ["client_id"])
 
-    def store(self, batch: DataFrame, label: str) -> None:
-        self.features.apply(batch)
+    def store(self, batch: DataFrame, batch_id: BatchId) -> None:
+        self.features.add_changes(batch)
 
 
 class LiveScores(_WindowTotals):
@@ -66,15 +65,15 @@ class LiveScores(_WindowTotals):
 
     def __init__(self, warehouse: Warehouse, site: str | None, window: DayWindow) -> None:
         super().__init__(warehouse, "live_scores", site, window)
-        self._scores = ChangeTable(self.home / "scores", LIVE_SCORES, ["client_id"])
+        self._scores = Table(self.home / "scores", LIVE_SCORES, ["client_id"])
         self.model = ChurnModel.from_parameters(self.home.json_once("model.json", self._choose_model))
 
-    def store(self, batch: DataFrame, label: str) -> None:
+    def store(self, batch: DataFrame, batch_id: BatchId) -> None:
         clients = as_features(batch, "sessions AS session_count").withColumn("usable", is_usable())
         # A client that can no longer be scored gets a null score, which hides its earlier one.
         score = F.when(F.col("usable"), F.col("prediction"))
         changed = {"sessions": F.col("session_count"), "prediction": score, "risk": risk_bucket(score)}
-        self._scores.apply(self.model.score(clients).withColumns(changed))
+        self._scores.add_changes(self.model.score(clients).withColumns(changed))
 
     def scores(self) -> DataFrame:
         return self._scores.read().where("prediction IS NOT NULL")
@@ -88,29 +87,38 @@ class ChurnAlerts(StreamJob):
     """Alerts for returning clients who stay away longer than the threshold in force at the first start.
 
     A late session can add, shorten or disprove an absence anywhere in the past. So the job keeps every
-    client's visit days, and works out all absences of the clients in a batch afresh.
+    client's visit days as streaming state, and works out all absences of the clients in a batch afresh.
     """
 
+    output_mode = "update"
+
     def __init__(self, warehouse: Warehouse, site: str | None, last_day: date | None = None) -> None:
         super().__init__(warehouse, _stream_name("churn_alerts", site, *filter(None, [last_day])))
         self.site = site
         self.last_day = last_day
-        self._visits = Table(self.home / "visit_days", VISIT_DAYS)
-        self._absences = ChangeTable(self.home / "absences", ABSENCES, ["client_id"])
+        self._absences = Table(self.home / "absences", ABSENCES, ["client_id"])
         self.threshold = self.home.json_once("threshold.json", self._choose_threshold)["threshold"]
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         counted = counted_sessions(stream, self.site).select("client_id", "shard_day")
-        return counted.where(F.col("shard_day") <= self.last_day) if self.last_day else counted
-
-    def store(self, batch: DataFrame, label: str) -> None:
-        self._visits.append(visit_days(batch), label)
-        clients = self._visits.added_by(label).select("client_id").distinct()
-        touched = self._visits.read().join(clients, "client_id", "left_semi")
-        days = touched.groupBy("client_id", "shard_day").agg(F.sum("sessions").alias("sessions"))
-        self._absences.apply(long_absences(days, self.threshold))
-        if len(self._visits.labels()) > COMPACT_AFTER:
-            self._visits.replace(self._visits.read(), label)
+        if self.last_day:
+            counted = counted.where(F.col("shard_day") <= self.last_day)
+        # Only the first day's number of sessions matters. It is several if they have different random tags.
+        return (
+            counted.withColumn("tag", F.rand())
+            .groupBy("client_id")
+            .agg(
+                F.collect_set("shard_day").alias("days"),
+                F.min(F.struct("shard_day", "tag")).tag.alias("least_tag"),
+                (-F.min(F.struct("shard_day", (-F.col("tag")).alias("tag"))).tag).alias("greatest_tag"),
+            )
+        )
+
+    def store(self, batch: DataFrame, batch_id: BatchId) -> None:
+        days = batch.selectExpr(
+            "client_id", "explode(days) AS shard_day", "IF(least_tag = greatest_tag, 1, 2) AS sessions"
+        )
+        self._absences.add_changes(long_absences(days, self.threshold))
 
     def alerts(self, today: date) -> DataFrame:
         """The alerts raised up to ``today``, with the day on which the client returned, if it has."""

@@ -1,19 +1,22 @@
 """Streams that feed the warehouse: session exports, extract deliveries and finished scores."""
 
+import uuid
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from lapsewatch.columns import RISK_BUCKETS, TOTALS
+from lapsewatch.columns import CAPTURE_DAY, RISK_BUCKETS, TOTALS
 from lapsewatch.functions.risk import known_score
 from lapsewatch.operators.captures import capture_totals, of_mode
-from lapsewatch.operators.statistics import last_run_counts
-from lapsewatch.plans.ingest import merge_deliveries
-from lapsewatch.plans.publishing import merge_history
-from lapsewatch.sources.schemas import DATE, DOUBLE, LONG, TEXT, each, record
+from lapsewatch.operators.joins import maybe_among
+from lapsewatch.operators.keyed import newest_per_key
+from lapsewatch.operators.statistics import risk_counts
+from lapsewatch.session import checkpoint, together
+from lapsewatch.sources.schemas import DATE, DOUBLE, LONG, RISK_STATISTICS, TEXT, TIMESTAMP, each, record
+from lapsewatch.sources.tables import Table
 from lapsewatch.sources.warehouse import Warehouse
-from lapsewatch.streaming.job import ChangeTable, StreamJob
-from lapsewatch.windows import MODES
+from lapsewatch.streaming.job import BatchId, RunningCounts, StreamJob
 
 CAPTURE_TOTALS = record(
     record(run_mode=TEXT, client_id=TEXT, capture_count=LONG, newest_capture=DATE), each(TOTALS, DOUBLE)
@@ -23,63 +26,105 @@ CAPTURE_TOTALS = record(
 class SessionIngest(StreamJob):
     """Adds arriving sessions to the daily shards, keeping the first delivery of each visit.
 
-    The shards themselves remember which visits are stored: a batch is checked against three columns of
-    the days it touches. Streaming state would have to hold every visit ever seen.
+    The shards themselves remember which visits are stored, loaded ones too; streaming state would have to hold
+    every visit ever seen. A batch scans three columns of the days it touches, and shuffles only those stored
+    visits that it may hold again.
     """
 
+    _VISIT = ("visit_id", "client_id", "shard_day")
+
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse, "session_ingest")
 
-    def store(self, batch: DataFrame, label: str) -> None:
-        shards = self.warehouse.sessions
-        visit = ["visit_id", "client_id", "shard_day"]
-        # A row without a visit id is a visit of its own. Its place in the batch's files tells it apart.
-        rows = batch.withColumn("place", F.when(F.col("visit_id").isNull(), F.monotonically_increasing_id()))
-        delivery = F.row_number().over(Window.partitionBy(*visit, "place").orderBy("exported_at"))
+    def store(self, batch: DataFrame, batch_id: BatchId) -> None:
+        self.warehouse.sessions.append(self.unseen(batch), *batch_id)
+
+    def unseen(self, batch: DataFrame) -> DataFrame:
+        """The rows to store. One without a visit id is a visit of its own, and is compared with nothing."""
+        shards, numbered = self.warehouse.sessions, batch.where("visit_id IS NOT NULL")
+        delivery = F.row_number().over(Window.partitionBy(*self._VISIT).orderBy("exported_at"))
         # Spark applies this limit in every task before the shuffle, so a much-repeated visit does not pile up.
-        new = rows.withColumn("delivery", delivery).where("delivery = 1")
+        new = numbered.withColumn("delivery", delivery).where("delivery = 1").drop("delivery")
         if shards.exists():
-            stored = shards.read(shards.partitions_of(batch)).where("visit_id IS NOT NULL").select(visit)
-            new = new.join(stored, [new[name].eqNullSafe(stored[name]) for name in visit], "left_anti")
-        shards.append(new, label)
+            stored = maybe_among(shards.read(shards.partitions_of(numbered)), numbered, self._VISIT)
+            new = new.join(stored, [new[name].eqNullSafe(stored[name]) for name in self._VISIT], "left_anti")
+        return new.union(batch.where("visit_id IS NULL"))
 
 
 class DeliveryIngest(StreamJob):
-    """Upserts arriving extract rows into the raw tables and keeps each client's totals current."""
-
-    _KEY = ("run_mode", "client_id")
+    """Upserts arriving extract rows into the raw tables. The latest ``landed_at`` wins, whenever it arrives."""
 
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse, "delivery_ingest")
-        self.totals = ChangeTable(self.home / "totals", CAPTURE_TOTALS, self._KEY)
 
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        if not self.totals.log.exists():
-            self.totals.apply(capture_totals(self.warehouse.raw_captures(), self._KEY))
-        return super().start(stream, every)
+    def store(self, batch: DataFrame, batch_id: BatchId) -> None:
+        upserts = (
+            partial(raw.add_changes, newest_per_key(of_mode(batch, mode), raw.key, raw.newest_by))
+            for mode, raw in self.warehouse.raw.items()
+        )
+        together(self.warehouse.spark, *upserts)
+
 
-    def store(self, batch: DataFrame, label: str) -> None:
-        merge_deliveries(self.warehouse, {mode: of_mode(batch, mode) for mode in MODES})
-        touched = batch.select(*self._KEY).distinct()
-        captures = self.warehouse.raw_captures().join(touched, list(self._KEY), "left_semi")
-        self.totals.apply(capture_totals(captures, self._KEY))
+class CaptureTotals(StreamJob):
+    """Keeps each client's ``totals`` over the captures stored at the first start and those delivered since.
+
+    A client's captures are streaming state, so a batch reads no stored table. They grow with the deliveries
+    that hold the client, and not with its sessions.
+    """
+
+    output_mode = "update"
+
+    _KEY = ("run_mode", "client_id")
+    _CAPTURE = record(record(day_of_data_capture=DATE, website_url=TEXT, landed_at=TIMESTAMP), each(TOTALS, DOUBLE))
+    _ROW = record(each(_KEY, TEXT), _CAPTURE)
+
+    def __init__(self, warehouse: Warehouse) -> None:
+        super().__init__(warehouse, "capture_totals")
+        self.totals = Table(self.home / "totals", CAPTURE_TOTALS, self._KEY)
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        copy = self.home / self.home.json_once("first_captures.json", self._copy_stored_captures)["folder"]
+        stored = self.warehouse.spark.readStream.schema(self._ROW).parquet(copy.path)
+        delivered = stream.select(*(F.col(field.name).cast(field.dataType) for field in self._ROW))
+        captures = F.collect_set(F.struct(*self._CAPTURE.names)).alias("captures")
+        return stored.union(delivered).groupBy(*self._KEY).agg(captures)
+
+    def store(self, batch: DataFrame, batch_id: BatchId) -> None:
+        versions = batch.repartition(*self._KEY).select(*self._KEY, F.inline("captures"))
+        captures = newest_per_key(versions, [*self._KEY, CAPTURE_DAY, "website_url"], ["landed_at"])
+        self.totals.add_changes(capture_totals(captures, self._KEY))
+
+    def _copy_stored_captures(self) -> dict:
+        name = f"first_captures_{uuid.uuid4().hex}"
+        training, prediction = (
+            raw.read().withColumn("run_mode", F.lit(mode)).select(self._ROW.names)
+            for mode, raw in self.warehouse.raw.items()
+        )
+        training.union(prediction).write.parquet((self.home / name).path)
+        return {"folder": name}
 
 
 class ScorePublisher(StreamJob):
-    """Merges arriving scores into the history and recounts the risk buckets of the days they touch.
+    """Upserts arriving scores into the history, and keeps the risk counts of each day's last run.
 
-    A day's last run wins for all of its clients, so the history holds that run whole as far as it has
-    arrived. Counting it there stays right when runs come in pieces or out of order.
+    Streaming state drops repeated rows, so a run's counts are the sum of its pieces, in whatever order they come.
+    They replace a day's stored counts only if they are of a newer run, or of more of the same one.
     """
 
+    _RUN = ("prediction_date", "scored_at")
+
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse, "score_publisher")
+        self._runs = RunningCounts(self.home / "run_counts", RISK_STATISTICS, self._RUN)
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return stream.dropDuplicates([*self._RUN, "client_id"])
 
-    def store(self, batch: DataFrame, label: str) -> None:
-        history = self.warehouse.history
-        days = history.partitions_of(batch)
-        merge_history(self.warehouse, batch, days)
-        self.warehouse.statistics.upsert(last_run_counts(history.read(days)))
+    def store(self, batch: DataFrame, batch_id: BatchId) -> None:
+        history, scores = self.warehouse.history, checkpoint(batch)
+        history.add_changes(newest_per_key(scores, history.key, history.newest_by))
+        self._runs.add(risk_counts(scores, self._RUN), batch_id)
+        self.warehouse.statistics.upsert(self._runs.read(), newest_by=["scored_at", "scored"])
 
     def summary(self) -> DataFrame:
         """Each day that has risk counts, with them, its ``history_rows`` and their ``mean_score``."""

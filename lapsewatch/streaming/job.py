@@ -1,22 +1,26 @@
-"""What the streaming jobs share: how they start and resume, and how they store changed rows."""
+"""What the streaming jobs share: how they start and resume, and how they keep counts."""
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
-from typing import Self
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from lapsewatch.operators.keyed import newest_per_key
 from lapsewatch.sources.files import Folder
-from lapsewatch.sources.tables import VERSION, Table
+from lapsewatch.sources.tables import COMPACT_AFTER, Table
 from lapsewatch.sources.warehouse import Warehouse
 
-# A table that grows by one write per batch is rewritten in one piece after this many.
-COMPACT_AFTER = 24
+
+class BatchId(NamedTuple):
+    """Is the same if a batch comes again. Numbers start anew with a new checkpoint, which is another ``stream``."""
+
+    stream: str
+    number: str
 
 
 class StreamJob(ABC):
@@ -38,16 +42,15 @@ class StreamJob(ABC):
         return stream
 
     @abstractmethod
-    def store(self, batch: DataFrame, label: str) -> None:
-        """Bring the stored tables up to date with a batch. ``label`` is the same if the batch comes again."""
+    def store(self, batch: DataFrame, batch_id: BatchId) -> None:
+        """Bring the stored tables up to date with a batch."""
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume: with a batch ``every`` interval such as "5 minutes", or until caught up."""
         checkpoint = self.home / "checkpoint"
 
         def store_batch(batch: DataFrame, number: int) -> None:
-            # Numbers start again with a new checkpoint, whose id then keeps the labels apart.
-            self.store(batch, f"{checkpoint.read_json('metadata')['id']}_{number}")
+            self.store(batch, BatchId(checkpoint.read_json("metadata")["id"], str(number)))
 
         writer = self.prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(store_batch)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
@@ -59,28 +62,19 @@ class StreamJob(ABC):
         return self
 
 
-class ChangeTable:
-    """A keyed table to which a batch writes only the rows that it changes.
-
-    Readers get the newest row of each key. Every ``compact_after`` batches the table is rewritten with
-    just those, so neither a batch nor a reader pays for the whole history.
-    """
+class RunningCounts:
+    """Counts by key, to which each batch adds its own exactly once."""
 
-    def __init__(
-        self, folder: Folder, schema: StructType, key: Sequence[str], compact_after: int = COMPACT_AFTER
-    ) -> None:
-        self.log = Table(folder, schema)
-        self.key = list(key)
-        self.compact_after = compact_after
+    def __init__(self, folder: Folder, schema: StructType, key: Sequence[str]) -> None:
+        self._parts = Table(folder, schema)
+        self._key = key
 
-    def apply(self, changes: DataFrame) -> None:
-        """Store ``changes``, which have one row per key."""
-        self.log.append(changes)
-        if len(self.log.labels()) > self.compact_after:
-            self.log.replace(self.read())
+    def add(self, counts: DataFrame, batch_id: BatchId) -> None:
+        label = "_".join(batch_id)
+        self._parts.append(counts, label)
+        if len(self._parts.labels()) > COMPACT_AFTER:
+            self._parts.replace(self.read(), label)
 
     def read(self) -> DataFrame:
-        rows = self.log.read_versioned()
-        if len(self.log.labels()) > 1:
-            rows = newest_per_key(rows, self.key, [VERSION])
-        return rows.drop(VERSION)
+        sums = (F.sum(name).alias(name) for name in self._parts.schema.names if name not in self._key)
+        return self._parts.read().groupBy(*self._key).agg(*sums)

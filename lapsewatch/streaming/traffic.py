@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapsewatch.functions.dates import HOUR, truncate_time, utc_day
+from lapsewatch.functions.dates import HOUR, truncate_time
+from lapsewatch.operators.joins import maybe_among
 from lapsewatch.operators.lookups import answer_lookups, client_requests
-from lapsewatch.sources.schemas import DATE, LONG, TEXT, TIMESTAMP, each, record
-from lapsewatch.sources.tables import Table
+from lapsewatch.session import checkpoint
+from lapsewatch.sources.schemas import LONG, TIMESTAMP, each, record
 from lapsewatch.sources.warehouse import Warehouse
-from lapsewatch.streaming.job import StreamJob
+from lapsewatch.streaming.job import BatchId, RunningCounts, StreamJob
 
 # The column that counts the lookups of each status.
 OUTCOME_COLUMNS = {
@@ -18,33 +19,28 @@ OUTCOME_COLUMNS = {
     "found": "found_requests",
 }
 
-SEEN_LOOKUPS = record(request_id=LONG, hour_start=TIMESTAMP, status=TEXT, request_day=DATE)
 HOURLY_LOOKUPS = record(record(hour_start=TIMESTAMP), each(tuple(OUTCOME_COLUMNS.values()), LONG))
 
 
 class LookupTraffic(StreamJob):
-    """Keeps the ``hourly`` table current, counting each request once however late its repeat arrives.
+    """Keeps the ``hourly`` counts current, counting each request once however late its repeat arrives.
 
-    A repeat has the time of the original, so a batch is checked only against the stored days it touches.
+    Streaming state remembers the request ids, and a batch adds the counts of those that are new.
     Lookups are judged by the fixed ``predictions``, or else by the warehouse's latest scores at each batch.
     """
 
     def __init__(self, warehouse: Warehouse, predictions: DataFrame | None = None) -> None:
         super().__init__(warehouse, "lookup_traffic")
         self.predictions = predictions
-        self._seen = Table(self.home / "lookups", SEEN_LOOKUPS, partition_by="request_day")
-        self.hourly = Table(self.home / "hourly", HOURLY_LOOKUPS, ["hour_start"])
+        self.hourly = RunningCounts(self.home / "hourly", HOURLY_LOOKUPS, ["hour_start"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        at = F.col("requested_at")
-        return client_requests(stream).withColumns(
-            {"hour_start": truncate_time(at, HOUR), "request_day": utc_day(at)}
-        )
+        return client_requests(stream).dropDuplicates(["request_id"])
 
-    def store(self, batch: DataFrame, label: str) -> None:
-        days = self._seen.partitions_of(batch)
+    def store(self, batch: DataFrame, batch_id: BatchId) -> None:
+        lookups = checkpoint(batch)
         scores = self.warehouse.predictions.read() if self.predictions is None else self.predictions
-        answered = answer_lookups(batch, scores)
-        self._seen.append(answered.join(self._seen.read(days), "request_id", "left_anti"), label)
+        answered = answer_lookups(lookups, maybe_among(scores, lookups, ["client_id"]))
+        hour = truncate_time(F.col("requested_at"), HOUR).alias("hour_start")
         counts = (F.count_if(F.col("status") == status).alias(name) for status, name in OUTCOME_COLUMNS.items())
-        self.hourly.upsert(self._seen.read(days).groupBy("hour_start").agg(*counts))
+        self.hourly.add(answered.groupBy(hour).agg(*counts), batch_id)

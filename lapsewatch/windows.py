@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import UTC, date, datetime, time, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -25,6 +25,10 @@ PREDICTION_HOUR = 12
 ALL_SITES = "(all)"
 
 
+def prediction_due(day: date) -> datetime:
+    return datetime.combine(day, time(PREDICTION_HOUR), UTC)
+
+
 @dataclass(frozen=True)
 class DayWindow:
     """A range of days with both ends included."""

@@ -1,22 +1,20 @@
 """Comparing results regardless of row order, with a tolerance for floating-point error only."""
 
 import math
+import re
 from datetime import datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 
-from lapsewatch.sources.inputs import INPUT_SCHEMAS
-
 
 def run_sql(sql: str, data_dir) -> pa.Table:
     with duckdb.connect() as connection:
-        for name in INPUT_SCHEMAS:
-            path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
+        for path in Path(data_dir).glob("*.parquet"):
+            if re.search(rf"\b{path.stem}\b", sql):
                 files = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE TABLE {name} AS FROM '{files}'")
+                connection.execute(f"CREATE TABLE {path.stem} AS FROM '{files}'")
         return connection.sql(sql).to_arrow_table()
 
 

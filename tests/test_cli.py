@@ -6,10 +6,11 @@ from datetime import datetime
 import pytest
 
 from lapsewatch.cli import main
+from lapsewatch.queries.serving_sql import ALL_ANSWERS
 from lapsewatch.session import local_frame
 from lapsewatch.sources.tracker import TRACKER_EXPORT
 from tests.awkward import KIOSK, SITE, june
-from tests.compare import rows_of
+from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 
 
 @pytest.fixture
@@ -35,7 +36,7 @@ def test_load_train_predict_and_read_for_all_sites(run, awkward_dir):
         cursor = ["--cursor", page["next_page"]]
     assert page["next_page"] is None and len(scores) == counts["scored"] > 100
     assert run("score", KIOSK)[0]["prediction"] == scores[KIOSK]
-    assert run("score", "nobody") == []
+    assert run("score", "nobody") == [{"client_id": "nobody", "status": "not_found", "prediction": None}]
 
     run("predict", "--day", "2024-07-01", "--refit-scaler")
     assert run("score", KIOSK)[0]["prediction"] != scores[KIOSK]
@@ -51,6 +52,24 @@ def test_imported_tables_can_be_backfilled_and_streamed_into(run, awkward_dir, c
     assert run("statistics", "--day", june(27))[0]["scored"] > 0
 
 
+def test_lookups_are_checked_and_logged_with_misses(run, warehouse, awkward_dir):
+    run("import-tables", awkward_dir, "predictions")
+    assert [run("score", client)[0]["status"] for client in ("nobody", "no body")] == ["not_found", "invalid_id"]
+    assert rows_of(warehouse.access_log.read().select("client_id", "prediction")) == [("nobody", -1)]
+
+
+def test_a_table_of_requests_is_served_and_logged_once(spark, run, warehouse, awkward_dir, tmp_path):
+    run("import-tables", awkward_dir, "predictions", "prediction_history", "model_registry")
+    run("publish", f"{awkward_dir}/score_batches.parquet")
+    logs = []
+    for output in (tmp_path / "first", tmp_path / "again"):
+        run("serve", f"{awkward_dir}/api_requests.parquet", "--output", output)
+        assert_matches_sql(spark.read.parquet(str(output)), ALL_ANSWERS, awkward_dir)
+        logs.append(rows_of(warehouse.access_log.read()))
+    assert_same_rows(*logs)
+    assert any(prediction == -1 for _, _, prediction, _ in logs[0])
+
+
 def test_a_lasting_failure_is_one_line_and_a_failing_exit_code(run, capsys):
     with pytest.raises(SystemExit) as stopped:
         run("predict", "--day", "2024-07-01", "--site", SITE)

@@ -246,8 +246,9 @@ def test_following_the_cursors_gives_each_page_of_the_export(spark):
     pages = paging.number_pages(history, size=2).orderBy("page_number", "row_in_page").collect()
     assert [row.client_id for row in pages] == ["", "10", "9", "Z", "a", "é"]
     assert [row.next_page for row in pages[::2]] == ["3130", "5a", None]
-    followed = [row for cursor in (None, "3130", "5a") for row in rows_of(paging.one_page(history, june(1), cursor, 2))]
-    assert followed == [(row.client_id, 0.5) for row in pages]
+    followed = [paging.one_page(history, june(1), cursor, 2) for cursor in (None, "3130", "5a")]
+    assert [page.next_page for page in followed] == ["3130", "5a", None]
+    assert [score for page in followed for score in page.scores] == [(row.client_id, 0.5) for row in pages]
 
 
 @pytest.mark.parametrize("broadcast_limit", [joins.MAX_BROADCAST_ROWS, 1])

@@ -35,8 +35,6 @@ from tests.compare import assert_matches_sql
 STATED = {
     runs.daily_prediction_run: runs_sql.LATEST_SCORES_AFTER_DAILY_RUN,
     runs.batch_inference: runs_sql.CURRENT_CLIENT_SCORES,
-    runs.resume_training_run: runs_sql.STAGES_AFTER_TRAINING_RESTART,
-    runs.resume_prediction_run: runs_sql.TABLES_AFTER_PREDICTION_RESTART,
     runs.backfill_daily_predictions: runs_sql.BACKFILLED_SCORES,
     extraction.extract_training_features: extraction_sql.TRAINING_EXTRACT,
     extraction.extract_prediction_features: extraction_sql.PREDICTION_EXTRACT,
@@ -63,6 +61,7 @@ STATED = {
     publishing.publish_prediction_history: publishing_sql.MERGED_HISTORY,
     publishing.publish_risk_statistics: publishing_sql.LAST_RUN_RISK_COUNTS,
     publishing.export_prediction_pages: publishing_sql.NUMBERED_PAGES,
+    serving.request_serving_run: serving_sql.ALL_ANSWERS,
     serving.serve_client_lookups: serving_sql.LOOKUP_ANSWERS,
     serving.log_lookup_access: serving_sql.ACCESS_LOG,
     serving.lookups_as_of_request_time: serving_sql.SCORES_IN_FORCE,
@@ -76,6 +75,8 @@ STATED = {
     audience.return_gap_survival: audience_sql.RETURN_SURVIVAL,
     audience.window_length_sweep: audience_sql.WINDOW_LENGTH_COMPARISON,
     audience.label_backtest: audience_sql.LABEL_RETURN_RATES,
+    audience.daily_churn_flow: audience_sql.CHURN_FLOW,
+    audience.churn_by_page: audience_sql.PAGE_CHURN,
     scores.risk_bucket_transitions: scores_sql.BUCKET_TRANSITIONS,
     scores.at_risk_spells: scores_sql.RISK_SPELLS,
     scores.reconcile_prediction_tables: scores_sql.RECONCILIATION_FINDINGS,
@@ -125,8 +126,8 @@ STATED = {
     steps.score_clients: steps_sql.LABELLED_SCORES,
     steps.evaluate_model: steps_sql.MODEL_METRICS,
     steps.risk_buckets: steps_sql.LATEST_RISK_COUNTS,
-    steps.prediction_statistics: steps_sql.DAILY_RISK_COUNTS,
-    steps.page_predictions: steps_sql.FIRST_PAGE,
+    steps.prediction_statistics: publishing_sql.PUBLISHED_RISK_COUNTS,
+    steps.page_predictions: steps_sql.PAGES_WITH_CURSORS,
     steps.validate_client_ids: steps_sql.CHECKED_IDS,
     steps.validate_dates: steps_sql.CHECKED_DATES,
 }

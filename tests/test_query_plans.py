@@ -1,36 +1,20 @@
 """Properties of the physical plans that the jobs rely on at scale."""
 
+import random
 import re
 
 import pytest
 from pyspark.sql import functions as F
 
-from lapsewatch.operators.joins import salted_join
+from lapsewatch.operators import joins, ordering, paging
+from lapsewatch.operators.boxcox import count_histogram
+from lapsewatch.operators.joins import GroupValues, hot_keys, maybe_among, salted_join
+from lapsewatch.operators.scaling import usable_rows
 from lapsewatch.operators.sessions import extract_features, totals_by_window
 from lapsewatch.queries import estimates, models, publishing, scores, serving, steps
 from lapsewatch.queries.defaults import CAPTURE, SITE, WEEKLY_CAPTURES
 from lapsewatch.sources.inputs import read_input
-
-
-@pytest.fixture
-def plan_of(capsys):
-    def explain(frame) -> str:
-        capsys.readouterr()
-        frame.explain("formatted")
-        return capsys.readouterr().out
-
-    return explain
-
-
-@pytest.fixture
-def as_if_tables_were_large(spark):
-    """Turns off the broadcasts and the merged partitions that Spark chooses because the test tables are small."""
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+from lapsewatch.streaming.ingest import SessionIngest
 
 
 def steps_named(plan: str, name: str) -> int:
@@ -90,3 +74,57 @@ def test_a_salted_join_spreads_a_key_that_holds_a_third_of_the_rows(spark, as_if
     hot_rows = F.count_if(F.col("client") == 0).alias("hot")
     per_task = salted.withColumn("task", F.spark_partition_id()).groupBy("task").agg(hot_rows, F.max("score"))
     assert max(row.hot for row in per_task.collect()) < 30_000 / 2
+
+
+def test_only_hot_keys_are_salted(spark, plan_of):
+    skewed, even = spark.range(9_000).selectExpr("id", "IF(id % 3 = 0, 0, id) AS client"), spark.range(9_000)
+    assert hot_keys(skewed, ["client"]) == [spark.range(1).select(F.xxhash64("id")).first()[0]]
+    assert "_salt" not in plan_of(salted_join(even, even, ["id"], ["id"]))
+
+
+def test_too_many_group_values_are_joined_without_fractions_in_the_salt(spark, plan_of, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 1)
+    # Fractions that come out differently each time stand for sums that are added up in another order.
+    wobble = F.udf(lambda _: random.random(), "double")
+    rows = spark.range(3_000).select("id", (F.col("id") % 3).alias("site"), wobble("id").alias("mean"))
+    attached = GroupValues.of(spark.range(3).selectExpr("id AS site", "-id AS value"), ["site"]).attach(rows)
+    salted_on = " ".join(re.findall(r"pmod\(hash\(([^)]*)\)", plan_of(attached)))
+    assert "id#" in salted_on and "mean" not in salted_on
+    assert sorted(row.id for row in attached.where("value = -site").collect()) == list(range(3_000))
+
+
+def test_a_bitmap_keeps_all_wanted_rows_and_few_others_without_a_shuffle(spark, plan_of, as_if_tables_were_large):
+    kept = maybe_among(spark.range(200_000), spark.range(0, 200_000, 100), ["id"])
+    assert steps_named(plan_of(kept), "Exchange") == 1
+    assert kept.where("id % 100 = 0").count() == 2_000 and kept.count() < 2_050
+
+
+def test_lookups_take_four_shuffles(spark, data_dir, plan_of, as_if_tables_were_large):
+    assert steps_named(plan_of(serving.serve_client_lookups(spark, data_dir)), "Exchange") == 4
+
+
+@pytest.mark.parametrize(
+    ("module", "query", "before_the_cut", "after_it"),
+    [(paging, serving.serve_prediction_pages, 2, 5), (ordering, models.feature_drift, 1, 3)],
+)
+def test_sorted_slices_are_not_shuffled_again(
+    spark, data_dir, plan_of, as_if_tables_were_large, monkeypatch, module, query, before_the_cut, after_it
+):
+    plans, checkpoint = [], module.checkpoint
+    monkeypatch.setattr(module, "checkpoint", lambda rows: plans.append(plan_of(rows)) or checkpoint(rows))
+    rest = plan_of(query(spark, data_dir))
+    assert [steps_named(plan, "Exchange") for plan in plans] == [before_the_cut] and "Window" not in plans[0]
+    assert steps_named(rest, "Exchange") <= after_it
+
+
+def test_the_power_search_is_spread_over_more_tasks_than_there_are_features(spark, data_dir):
+    histogram = count_histogram(usable_rows(read_input(spark, data_dir, "training_features")), ())
+    tasks = {row.task for row in histogram.withColumn("task", F.spark_partition_id()).collect()}
+    assert len(tasks) >= min(5, spark.sparkContext.defaultParallelism)
+
+
+def test_sessions_without_a_visit_id_pass_by_the_window_and_the_join(spark, warehouse, awkward_dir, capsys):
+    job = SessionIngest(warehouse.copy_inputs(awkward_dir, "web_sessions"))
+    job.unseen(read_input(spark, awkward_dir, "web_sessions")).explain()
+    last_branch = capsys.readouterr().out.partition("\n   +- ")[2]
+    assert "isnull(visit_id" in last_branch and not re.search("Exchange|Join|Window", last_branch)

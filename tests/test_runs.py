@@ -14,19 +14,23 @@ from lapsewatch.errors import AlreadyWrittenError, NoValidModelError, SetupError
 from lapsewatch.operators.captures import of_mode
 from lapsewatch.operators.registry import RunId, current_model, current_run, window_lengths
 from lapsewatch.operators.scaling import usable_rows
+from lapsewatch.operators.splits import with_split
 from lapsewatch.plans import stages
 from lapsewatch.plans.backfill import backfill_labels, backfill_scores
 from lapsewatch.plans.catch_up import Retries, catch_up
 from lapsewatch.plans.ingest import load_sessions
 from lapsewatch.plans.prediction import PredictionRun, score_and_publish
 from lapsewatch.plans.reload import reload_history
+from lapsewatch.plans.serving import stored_statistics
 from lapsewatch.plans.training import TrainingRun
 from lapsewatch.queries import runs
 from lapsewatch.queries.defaults import CAPTURE, SITE, WEEKLY_CAPTURES
-from lapsewatch.sources.inputs import read_input
+from lapsewatch.sources.avro import extract_dataset
+from lapsewatch.sources.inputs import read_input, stream_input
 from lapsewatch.sources.warehouse import Warehouse
+from lapsewatch.streaming.ingest import ScorePublisher
 from lapsewatch.windows import DayWindow
-from tests.awkward import june
+from tests.awkward import at, june, write_table
 from tests.compare import assert_same_rows, rows_of
 from tests.crashes import Crash, OnceEverywhere, crash_when, run_through_crashes
 
@@ -46,7 +50,9 @@ def stocked(spark, awkward_dir):
 
 
 def published(warehouse) -> list[list]:
-    return [rows_of(table.read()) for table in (warehouse.predictions, warehouse.history, warehouse.statistics)]
+    """The three published tables, without the microseconds that number a day's reruns."""
+    tables = (warehouse.predictions, warehouse.history, warehouse.statistics)
+    return [rows_of(table.read().withColumn("scored_at", F.date_trunc("millisecond", "scored_at"))) for table in tables]
 
 
 def assert_published(warehouse, expected):
@@ -119,6 +125,12 @@ def test_training_without_both_labels_fails_and_stays_pending(warehouse, session
     assert [row.is_model_valid for row in warehouse.registry.read().collect()] == [False]
 
 
+def test_a_model_that_nobody_is_left_to_test_stays_pending(warehouse, sessions):
+    with pytest.raises(TrainingDataError, match="test split"):
+        TrainingRun(warehouse, CAPTURE).run(with_split(sessions).where("split_name != 'test'"))
+    assert [row.is_model_valid for row in warehouse.registry.read().collect()] == [False]
+
+
 def test_a_finished_labelled_dataset_is_not_overwritten(spark, warehouse, awkward_dir):
     run = warehouse.training_run(RunId.new(CAPTURE.day))
     captures = of_mode(read_input(spark, awkward_dir, "raw_captures"), "training")
@@ -146,6 +158,20 @@ def test_prediction_publishes_to_all_three_tables_and_can_be_repeated(stocked, s
     assert_published(warehouse, once)
 
 
+def test_the_counts_of_a_rerun_stand_when_an_older_score_is_streamed_in(spark, stocked, sessions, tmp_path):
+    warehouse = stocked()
+    first = PredictionRun(warehouse, CAPTURE).run(sessions).scores().count()
+    rerun = PredictionRun(warehouse, CAPTURE).run(sessions.where("crc32(client_id) % 3 = 0")).scores().count()
+    runs = warehouse.history.read([CAPTURE.day]).groupBy("scored_at").count().orderBy("scored_at")
+    assert [row["count"] for row in runs.collect()] == [first - rerun, rerun]
+
+    older = {"client_id": "late", "prediction_date": CAPTURE.day, "scored_at": at(CAPTURE.day, 1), "prediction": 0.1}
+    write_table(tmp_path / "score_batches.parquet", "score_batches", [older])
+    ScorePublisher(warehouse).catch_up(stream_input(spark, str(tmp_path), "score_batches"))
+    assert stored_statistics(warehouse, CAPTURE.day).first().scored == rerun
+    assert warehouse.history.read([CAPTURE.day]).count() == first + 1
+
+
 def test_prediction_survives_a_crash_at_every_write(stocked, sessions):
     smooth, bumpy, rerun = stocked(), stocked(), replace(CAPTURE, day=june(23))
     PredictionRun(smooth, rerun).run(sessions)
@@ -236,25 +262,33 @@ def test_catching_up_equals_running_on_time_despite_failures(stocked, sessions):
     with crash_when(lambda path: ("/scaled/" in path or "/history/" in path) and first_time(path)):
         log = catch_up(late, sessions, SITE, days, retries=AT_ONCE).orderBy("prediction_date").collect()
     assert [row.model_day for row in log] == ["2024-06-23", "2024-06-23", "2024-06-30", "2024-06-30"]
-    assert [(row.training_attempts, row.prediction_attempts) for row in log] == [(0, 2), (0, 2), (2, 1), (0, 1)]
+    assert [(row.training_attempts, row.prediction_attempts) for row in log] == [(0, 3), (0, 2), (2, 2), (0, 2)]
 
     punctual = stocked()
     for day in days.days():
         if day == june(30):
             punctual.registry.replace(late.registry.read())
             punctual.saved_models.replace(late.saved_models.read())
-        PredictionRun(punctual, replace(CAPTURE, day=day)).run(sessions)
+        on_time = PredictionRun(punctual, replace(CAPTURE, day=day)).run(sessions)
+        both = (late.prediction_run(day), on_time.files)
+        assert_same_rows(*(extract_dataset(files.folder, on_time.capture, "prediction").read() for files in both))
+        for stage in ("features", "set_aside", "scaled"):
+            assert_same_rows(*(getattr(files, stage).read() for files in both))
     assert_published(late, published(punctual))
+    assert_same_rows(late.raw["prediction"].read(), punctual.raw["prediction"].read())
+    assert_same_rows(late.features["prediction"].read(), punctual.features["prediction"].read())
 
-    catch_up(late, sessions, SITE, days, retries=AT_ONCE)
+    again = catch_up(late, sessions, SITE, days, retries=AT_ONCE)
+    assert {(row.training_attempts, row.prediction_attempts) for row in again.collect()} == {(0, 0)}
     assert_published(late, published(punctual))
     assert_same_rows(late.registry.read(), punctual.registry.read())
 
 
 def test_replayed_schedule_serves_every_missed_day(spark, data_dir):
     log = runs.replay_run_schedule(spark, data_dir).orderBy("prediction_date").collect()
-    assert [row.prediction_date for row in log] == DayWindow(june(24), CAPTURE.day).days()
-    assert [row.model_day for row in log] == ["2024-06-23"] * 6 + ["2024-06-30"] * 2
+    assert [row.prediction_date for row in log] == DayWindow(june(24), june(24) + timedelta(13)).days()
+    assert [row.model_day for row in log] == ["2024-06-23"] * 6 + ["2024-06-30"] * 7 + ["2024-07-07"]
+    assert sum(row.training_attempts for row in log) == 2 and {row.prediction_attempts for row in log} == {1}
     assert all(row.scored == row.loyal + row.neutral + row.churning + row.lost > 0 for row in log)
 
 

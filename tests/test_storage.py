@@ -1,5 +1,6 @@
 """Stored tables, and the jobs whose point is what they leave in them."""
 
+import json
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -16,13 +17,16 @@ from lapsewatch.plans.sliding import SlidingTotals
 from lapsewatch.queries import publishing_sql, serving_sql
 from lapsewatch.queries.defaults import PREDICTION_WINDOW, SITE
 from lapsewatch.session import new_workspace, shared_folder
-from lapsewatch.sources.avro import Landing
+from lapsewatch.sources.avro import Landing, extract_dataset
+from lapsewatch.sources.files import Folder
 from lapsewatch.sources.inputs import read_input
 from lapsewatch.sources.schemas import DATED_SCORES, SCORES
 from lapsewatch.sources.tables import Table
+from lapsewatch.streaming.clients import LiveFeatures
+from lapsewatch.windows import Capture
 from tests.awkward import at, june
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
-from tests.crashes import Crash, crash_when
+from tests.crashes import Crash, crash_when, run_through_crashes
 from tests.rows import frame
 
 
@@ -87,6 +91,59 @@ def test_loads_keep_every_nested_field_and_count_once(warehouse, awkward):
     assert [folder.name for folder in {Path(file).parent for file in files}] == ["shard_day=2024-06-30"]
 
 
+def test_a_load_name_cannot_be_reused_for_other_sessions(warehouse, awkward):
+    sessions = awkward("web_sessions").where("shard_day = '2024-06-30'")
+    load_sessions(warehouse, sessions, "june")
+    load_sessions(warehouse, sessions.repartition(3), "june")
+    with pytest.raises(SetupError, match="already loaded as 'june'"):
+        load_sessions(warehouse, sessions.withColumn("visit_id", F.lit(-1).cast("long")), "june")
+    assert warehouse.sessions.read().count() == sessions.count() > 0
+
+
+def test_a_read_touches_none_of_a_thousand_superseded_writes(spark, by_day, monkeypatch):
+    root = Path(by_day.folder.path)
+    (root / "_finished").mkdir(parents=True)
+    for number in range(1, 1001):
+        (root / f"version={number}/prediction_date={june(1)}").mkdir(parents=True)
+        state = {"number": number, "version": number, "live": {str(june(1)): [number]}, "labels": {}}
+        (root / f"_finished/{number}.json").write_text(json.dumps(state))
+    by_day.upsert(frame(spark, DATED_SCORES, (june(1), "a", 0.1), (june(2), "b", 0.2)))
+
+    touched, locate = [], Folder._locate
+    monkeypatch.setattr(Folder, "_locate", lambda folder, name="": touched.append(name) or locate(folder, name))
+    day = by_day.read([june(1)])
+    assert len(touched) < 25 and all(name.removesuffix(".json").isdigit() for name in touched)
+    assert rows_of(day) == [(june(1), "a", 0.1)]
+    assert all(f"version=1001/prediction_date={june(1)}" in file for file in day.inputFiles())
+    assert len(by_day.superseded()) == 1000
+
+
+def test_added_changes_keep_the_newest_rows_through_compaction(spark, warehouse, latest, monkeypatch):
+    monkeypatch.setattr("lapsewatch.sources.tables.COMPACT_AFTER", 2)
+    expected = {}
+    for batch in range(5):
+        changes = {f"only-{batch}": float(batch), "always": None if batch == 3 else float(batch)}
+        latest.add_changes(frame(spark, SCORES, *changes.items()))
+        expected |= changes
+        assert_same_rows(latest.read(), list(expected.items()))
+        assert latest.pieces()[""] <= 2
+    assert warehouse.superseded() == [f"{latest.folder.path}/version={version}" for version in range(1, 7)]
+
+
+@pytest.mark.parametrize("host", [".".join(["a" * 63] * 4)[:253], "новости.пример-длинного-имени-газеты.рф", ""])
+def test_any_hostname_can_be_delivered_exported_and_streamed(warehouse, awkward, host):
+    extracts = awkward("landed_extracts").where("run_mode = 'training'").limit(5).withColumn("website_url", F.lit(host))
+    landing = Landing(warehouse.folder / "landing")
+    landing.deliver(extracts)
+    ingest_landing(warehouse, landing)
+    assert rows_of(warehouse.raw_captures().select("website_url").distinct()) == [(host,)]
+
+    exported = extract_dataset(warehouse.folder, Capture(june(1), host), "training")
+    exported.replace(extracts)
+    assert exported.read().count() == 5
+    LiveFeatures(warehouse, host, PREDICTION_WINDOW).features.clear()
+
+
 def test_every_session_is_either_clean_or_quarantined(warehouse, awkward):
     checked = quarantine_sessions(warehouse, awkward("web_sessions"))
     assert_same_rows(checked.read().drop("problems", "verdict"), awkward("web_sessions"))
@@ -99,13 +156,17 @@ def test_deliveries_survive_the_landing_folder_and_ingest_once(warehouse, awkwar
     ingest_landing(warehouse, landing)
     extracts = awkward("landed_extracts")
     landing.deliver(extracts)
-    for mode in landing.modes():
+    for mode, (rows, days) in landing.read(landing.drops()).items():
         delivered = of_mode(extracts, mode)
-        assert_same_rows(landing.read(mode).select(delivered.columns), delivered)
+        assert_same_rows(rows.select(delivered.columns), delivered)
+        assert days == warehouse.raw[mode].partitions_of(delivered)
 
     ingest_landing(warehouse.copy_inputs(awkward_dir, "raw_captures"), landing)
-    once = rows_of(warehouse.raw_captures())
+    once, files = rows_of(warehouse.raw_captures()), set(Path(warehouse.folder.path).rglob("*"))
     ingest_landing(warehouse, landing)
+    assert set(Path(warehouse.folder.path).rglob("*")) == files
+    landing.deliver(extracts)
+    assert run_through_crashes(lambda: ingest_landing(warehouse, landing)) == 3
     assert_same_rows(warehouse.raw_captures(), once)
     assert len(once) == len({row[:4] for row in once}) > awkward("raw_captures").count()
 

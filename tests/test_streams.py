@@ -1,23 +1,27 @@
 """Streams reach the same result whatever the arrival order, batch sizes, stops and crashes."""
 
 import random
+from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 from functools import partial
+from pathlib import Path
+from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 
+from lapsewatch import cli
 from lapsewatch.errors import NoValidModelError
 from lapsewatch.queries import streams, streams_sql
 from lapsewatch.queries.defaults import LAST_FULL_DAY, PREDICTION_WINDOW, SITE
-from lapsewatch.session import local_frame
 from lapsewatch.sources.inputs import read_input, stream_input
-from lapsewatch.sources.schemas import SCORES
+from lapsewatch.sources.tables import COMPACT_AFTER, Table
 from lapsewatch.sources.warehouse import Warehouse
 from lapsewatch.streaming.clients import ChurnAlerts, LiveScores
-from lapsewatch.streaming.job import ChangeTable
-from tests.awkward import awkward_tables, june, write_table
-from tests.compare import assert_matches_sql, assert_same_rows, rows_of
+from tests.awkward import at, awkward_tables, june, write_table
+from tests.compare import assert_matches_sql, rows_of
 from tests.crashes import run_through_crashes
 from tests.rows import session
 
@@ -92,7 +96,7 @@ def feed(spark, tmp_path):
 
 
 def test_late_sessions_change_and_withdraw_alerts(warehouse, awkward_dir, feed, monkeypatch):
-    monkeypatch.setattr("lapsewatch.streaming.clients.COMPACT_AFTER", 2)
+    monkeypatch.setattr("lapsewatch.sources.tables.COMPACT_AFTER", 2)
     job = ChurnAlerts(warehouse.copy_inputs(awkward_dir, "model_registry"), SITE)
     gap, left = timedelta(int(job.threshold) + 1), june(1)
     today = left + gap + timedelta(1)
@@ -126,13 +130,50 @@ def test_streams_that_need_a_model_fail_without_one(warehouse):
         ChurnAlerts(warehouse, SITE, LAST_FULL_DAY)
 
 
-def test_change_table_keeps_the_newest_rows_through_compaction(spark, warehouse):
-    table = ChangeTable(warehouse.folder / "streams/job/changes", SCORES, ["client_id"], compact_after=2)
-    expected = {}
-    for batch in range(5):
-        changes = {f"only-{batch}": float(batch), "always": None if batch == 3 else float(batch)}
-        table.apply(local_frame(spark, [dict(zip(SCORES.names, row)) for row in changes.items()], SCORES))
-        expected |= changes
-        assert_same_rows(table.read(), list(expected.items()))
-        assert len(table.log.labels()) <= 2
-    assert warehouse.superseded() == [f"{table.log.folder.path}/version={version}" for version in range(1, 7)]
+def steady_batch(table: str, number: int) -> list[dict]:
+    """Ten rows of new clients. They all fall on one stored day, but for sessions, which come a day at a time."""
+    day, moment = june(1), at(june(1), 12)
+    rows = {
+        "web_sessions": session("", day + timedelta(number)) | {"visit_id": number},
+        "landed_extracts": {"run_mode": "training", "day_of_data_capture": day, "website_url": SITE, "sessions": 2},
+        "score_batches": {"prediction_date": day, "scored_at": moment, "prediction": 0.5},
+        "api_requests": {"requested_at": moment, "authorized": True, "route": "getprediction"},
+    }
+    return [rows[table] | {"client_id": f"{number}.{row}", "request_id": 10 * number + row} for row in range(10)]
+
+
+def test_a_batch_costs_the_same_after_thirty_others(spark, awkward_dir, tmp_path, monkeypatch):
+    session_of_streams = spark.newSession()
+    session_of_streams.conf.set("spark.sql.shuffle.partitions", 1)
+    batches, scan, save = defaultdict(list), Table._scan, Table._save
+
+    def count_rows(table, folders):
+        job = Path(table.folder.path).relative_to(tmp_path).parts[0]
+        files = (file for folder in folders for file in Path(folder).rglob("*.parquet"))
+        if batches[job]:
+            batches[job][-1] += sum(pq.read_metadata(file).num_rows for file in files)
+
+    def counted_save(table, rows, target, partitions):
+        written = save(table, rows, target, partitions)
+        count_rows(table, [target.path])
+        return written
+
+    monkeypatch.setattr(Table, "_scan", lambda table, live: count_rows(table, table._paths(live)) or scan(table, live))
+    monkeypatch.setattr(Table, "_save", counted_save)
+
+    def run(name):
+        table, make_job = cli.STREAMS[name]
+        warehouse = Warehouse(session_of_streams, str(tmp_path / name)).copy_inputs(awkward_dir, "model_registry")
+        job = make_job(warehouse, SimpleNamespace(site=SITE))
+        job.store = lambda *batch, store=job.store: batches[name].append(0) or store(*batch)
+        for number in range(31):
+            write_table(tmp_path / name / f"{table}.parquet" / f"{number}.parquet", table, steady_batch(table, number))
+        job.catch_up(stream_input(session_of_streams, str(tmp_path / name), table, files_per_batch=1))
+
+    names = ["sessions", "extracts", "capture-totals", "scores", "alerts", "traffic"]
+    with ThreadPoolExecutor(len(names)) as pool:
+        list(pool.map(run, names))
+    for name in names:
+        *ordinary, _compacting = sorted(batches[name])
+        # The rows read and written are the batch's own ten, and at most a row of counts for each unmerged batch.
+        assert len(ordinary) == 30 and max(ordinary) <= 10 + COMPACT_AFTER + 2, name
