@@ -4,13 +4,15 @@ Each task aligns the pages it reads into one wrapper per host. Those are aligned
 steps, so a host that holds most of the pages is worked on by all tasks, and no page is shuffled for it.
 
 A page is then aligned with its host's wrapper. The article is the container whose text slots hold the most prose
-on the host's average page. Literals are the host's template and are left out, as are slots that hold mostly links
-and whatever the markup names as furniture. Where a wrapper knows nothing, the page stands in for its host.
+on the host's average page. Literals are the host's template and are left out, as are slots that hold mostly
+links, repeated records such as comments, and whatever the markup names as furniture. Where a wrapper knows nothing,
+the page stands in for its host.
 """
 
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import batched, groupby
@@ -38,6 +40,7 @@ _WRAPPERS_PER_BATCH = 64
 # How much more a container's prose counts inside an article tag, and again beside the headline.
 _LANDMARK_BONUS = 4
 _MAX_LINK_SHARE = 0.7
+_HEADER = re.compile("head|banner", re.IGNORECASE)
 
 
 def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:
@@ -74,6 +77,9 @@ def main_text(page: Element, wrapper: Element | None) -> str:
     _pardon_page_frames(nodes)
     candidates = [node for node in nodes[0].visible() if not node.is_prose]
     body = max(candidates, key=_Node.promise)
+    holding_the_body = [node.template for node in body.lineage()]
+    for node in nodes:
+        node.is_record = node.is_record and node.template not in holding_the_body
     articles = [node for node in body.lineage() if node.tag == "article"]
     if articles:
         body = articles[-1]
@@ -86,7 +92,7 @@ def main_text(page: Element, wrapper: Element | None) -> str:
 class _Node:
     """An element of a page with the element of the wrapper that accepts it."""
 
-    __slots__ = ("element", "template", "parent", "tag", "is_furniture", "is_prose", "children", "chars")
+    __slots__ = ("element", "template", "parent", "tag", "is_furniture", "is_prose", "is_record", "children", "chars")
 
     def __init__(self, element: Element, template: Element, parent: _Node | None) -> None:
         self.element, self.template, self.parent = element, template, parent
@@ -102,6 +108,9 @@ class _Node:
         # Repeated sections and repeated plain containers are parts of one running text, like paragraphs.
         repeats = parent is not None and template.count > parent.template.count
         self.is_prose = self.tag in PROSE or (repeats and (self.tag == "section" or not element.terms))
+        # A repeated container of several fields without a heading is an entry in a list, such as a comment.
+        fields = [tag_of(child.label) for child in template.children()] if repeats and self.tag == "div" else []
+        self.is_record = len(fields) + bool(template.chars) > 1 and {"h1", "h2", "h3"}.isdisjoint(fields)
 
     def subtree(self) -> list[_Node]:
         nodes = [self]
@@ -109,11 +118,12 @@ class _Node:
             nodes += node.children
         return nodes
 
-    def visible(self) -> list[_Node]:
+    def visible(self, with_records: bool = True) -> list[_Node]:
         """The subtree without furniture, and without articles inside an article, which are comments."""
         nodes = [self]
         for node in nodes:
-            nodes += (child for child in node.children if not child.is_furniture and not child.is_comment())
+            shown = (child for child in node.children if not child.is_furniture and not child.is_comment())
+            nodes += (child for child in shown if with_records or not child.is_record)
         return nodes
 
     def lineage(self) -> Iterator[_Node]:
@@ -135,7 +145,8 @@ class _Node:
         return not self.is_literal() and (not is_menu or self.tag == "p" or self.tag in HEADINGS)
 
     def blocks(self) -> list[tuple[int, str]]:
-        return [block for node in self.visible() if node.holds_content() for block in node.element.blocks]
+        content = filter(_Node.holds_content, self.visible(with_records=False))
+        return [block for node in content for block in node.element.blocks]
 
     def promise(self) -> tuple[float, int]:
         """The prose directly in this container on the host's average page, then the text it has on this one."""
@@ -151,11 +162,15 @@ class _Node:
 
 
 def _pardon_page_frames(nodes: list[_Node]) -> None:
-    """A form or a "content-with-sidebar" around the first landmark and most of the text is no furniture."""
-    landmarks = (node for tag in ("main", "h1", "article") for node in nodes if node.tag == tag)
-    for node in landmark.lineage() if (landmark := next(landmarks, None)) else ():
-        if 2 * node.chars > nodes[0].chars and node.tag not in ("nav", "header", "footer", "aside"):
-            node.is_furniture = False
+    """A form or a "content-with-sidebar" around the first landmark outside the header is no furniture."""
+    for landmark in (node for tag in ("main", "h1", "article") for node in nodes if node.tag == tag):
+        frames = [node for node in landmark.lineage() if node.is_furniture]
+        if any(node.tag in ("nav", "footer", "aside") or _HEADER.search(node.element.label) for node in frames):
+            continue
+        for frame in frames:
+            has_prose = landmark.tag != "article" and any(node.tag == "p" for node in frame.subtree())
+            frame.is_furniture = not has_prose and 2 * frame.chars < nodes[0].chars
+        return
 
 
 def _headline_blocks(body: _Node, blocks: list[tuple[int, str]]) -> list[tuple[int, str]]:
@@ -163,7 +178,7 @@ def _headline_blocks(body: _Node, blocks: list[tuple[int, str]]) -> list[tuple[i
     for distance, holder in enumerate(body.lineage()):
         for headline in (node for node in holder.subtree() if node.tag == "h1" and node.element.blocks):
             covers = [node for node in headline.lineage() if node.is_furniture]
-            if not all("header" in node.element.label.lower() for node in covers):
+            if not all(_HEADER.search(node.element.label) for node in covers):
                 continue
             if holder is body and holder.parent:
                 return headline.element.blocks

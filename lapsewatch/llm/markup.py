@@ -107,7 +107,9 @@ class _Reader:
         self.open_elements, self.open_tags = self.elements[:], [""]
         self.pieces, self.link_chars, self.in_link, self.after_break = [], 0, False, False
         self.muting_tag, self.muting_depth = "", 0
-        self.place, self.longest = 0, (False, 0, "")
+        self.place, self.open_furniture = 0, 0
+        # Checksums of the texts so far, by whether they are outside the furniture and whether they are prose.
+        self.checksums = {(False, False): 0}
 
     def text(self, text: str) -> None:
         if self.muting_depth:
@@ -130,6 +132,7 @@ class _Reader:
                 self.elements.append(element)
                 self.open_elements.append(element)
                 self.open_tags.append(tag)
+                self.open_furniture += element.label.startswith(FURNITURE)
         elif tag == "hr" or (tag == "br" and self.after_break):
             self._end_block()
         elif tag == "br":
@@ -162,7 +165,7 @@ class _Reader:
         self._end_block()
         while self.open_tags:
             self._end_element()
-        story = zlib.crc32(self.longest[2].encode())
+        story = self.checksums[max(self.checksums)]
         for element in self.elements:
             element.story = story
         return self.elements[0]
@@ -181,11 +184,13 @@ class _Reader:
             if self.keep_text:
                 self.place += 1
                 element.blocks.append((self.place, text))
-            self.longest = max(self.longest, (not element.label.startswith(FURNITURE), len(text), text))
+            kind = not self.open_furniture, self.open_tags[-1] in PROSE and 2 * self.link_chars < len(text)
+            self.checksums[kind] = zlib.crc32(text.encode(), self.checksums.get(kind, 0))
         self.pieces, self.link_chars, self.after_break = [], 0, False
 
     def _end_element(self) -> str:
         element, tag = self.open_elements.pop(), self.open_tags.pop()
+        self.open_furniture -= element.label.startswith(FURNITURE)
         if element.label == tag and tag not in PROSE and tag not in ("article", "main"):
             if element.terms:
                 element.label += ":" + tag_of(next(element.children()).label)

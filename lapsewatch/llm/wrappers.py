@@ -17,7 +17,7 @@ MAX_TERMS = 64
 class Element:
     """A block element, with figures over all the ``count`` occurrences that it stands for.
 
-    ``literal`` is its own text if that never varied, and None for a slot. ``story`` is a digest of the main text of
+    ``literal`` is its own text if that never varied, and None for a slot. ``story`` is a digest of the prose of
     the pages it occurred in, or None once there were different ones. ``terms`` is None if any content is accepted.
     ``blocks`` holds a page's texts with their places.
     """
