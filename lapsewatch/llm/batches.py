@@ -124,6 +124,10 @@ class Memo:
     def __init__(self, compute: Callable[[list[bytes]], list], capacity: int = 600_000) -> None:
         self._compute, self._capacity, self._known = compute, capacity, {}
 
+    def __reduce__(self) -> tuple:
+        """A copy for the workers starts empty."""
+        return Memo, (self._compute, self._capacity)
+
     def __call__(self, segments: list[bytes]) -> list:
         known = self._known
         results = list(map(known.get, segments))

@@ -12,8 +12,7 @@ import os
 import string
 from array import array
 from collections.abc import Iterator
-from functools import cached_property, partial
-from pathlib import Path
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -51,8 +50,10 @@ class Encoder:
     _WORDS_PER_CALL = 4096
 
     def __init__(self, tokenizer_path: str, end_id: int, by_word: bool = False) -> None:
-        self.definition = Path(tokenizer_path).read_text(encoding="utf-8")
-        self.end_id = end_id
+        self.tokenizer, self.end_id = Tokenizer.from_file(str(tokenizer_path)), end_id
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        self._memo = Memo(self._encode_each)
         self.cuts = np.zeros((256, 256), bool)
         if by_word:
             self.cuts[:, WHITE_SPACE] = True
@@ -66,23 +67,13 @@ class Encoder:
         bounds = offsets[segments.bounds] // ID_BYTES
         return np.insert(data.view(np.uint32), bounds[1:], self.end_id).astype("<u4", copy=False), np.diff(bounds) + 1
 
-    @cached_property
-    def _memo(self) -> Memo:
-        # Spark already runs one task per core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer = Tokenizer.from_str(self.definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-
-        def encode(segments: list[bytes]) -> list[bytes]:
-            words, step = [segment.decode() for segment in segments], self._WORDS_PER_CALL
-            return [
-                array("I", encoding.ids).tobytes()
-                for first in range(0, len(words), step)
-                for encoding in tokenizer.encode_batch_fast(words[first : first + step], add_special_tokens=False)
-            ]
-
-        return Memo(encode)
+    def _encode_each(self, segments: list[bytes]) -> list[bytes]:
+        words, step = [segment.decode() for segment in segments], self._WORDS_PER_CALL
+        return [
+            array("I", encoding.ids).tobytes()
+            for first in range(0, len(words), step)
+            for encoding in self.tokenizer.encode_batch_fast(words[first : first + step], add_special_tokens=False)
+        ]
 
 
 def pack(docs: DataFrame, encoder: Encoder, length: int = 2048) -> DataFrame:
@@ -130,6 +121,8 @@ def sequences(pieces: DataFrame, length: int = 2048, pad_id: int = 0) -> DataFra
 
 
 def _tokenize(encoder: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    # Spark already runs one task per core.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     part, total = TaskContext.get().partitionId(), 0
     for batch in batches:
         for first, texts in slices(batch["text"]):

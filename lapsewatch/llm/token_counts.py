@@ -10,7 +10,6 @@ leaves segments about the size of a word, and each distinct segment is merged on
 
 from __future__ import annotations
 
-from functools import cached_property
 from heapq import heapify, heappop, heappush
 from itertools import pairwise
 
@@ -48,6 +47,7 @@ class PairMerger:
         self.cuts[:, 0x80:0xC0] = False
         for before, after in {pair for piece in ranks for pair in pairwise(piece.encode())}:
             self.cuts[before, after] = False
+        self._memo = Memo(self._count_each)
 
     @classmethod
     def load(cls, model_path: str) -> PairMerger:
@@ -72,10 +72,6 @@ class PairMerger:
         counts = np.array(self._memo(segments.distinct.to_pylist()), np.int64)
         return [np.where(pc.binary_length(texts).to_numpy() > 0, segments.totals(counts), 0)]
 
-    @cached_property
-    def _memo(self) -> Memo:
-        return Memo(lambda segments: [self.count(segment.decode()) for segment in segments])
-
     def count(self, segment: str) -> int:
         """Initial symbols minus merges. A character outside the vocabulary starts as its bytes, which never merge."""
         symbols = len(segment)
@@ -83,6 +79,9 @@ class PairMerger:
             symbols += sum(len(char.encode()) - 1 for char in segment if char not in self.alphabet)
         return symbols - self._merges(segment)
 
+    def _count_each(self, segments: list[bytes]) -> list[int]:
+        return [self.count(segment.decode()) for segment in segments]
+
     def _merges(self, segment: str) -> int:
         """A symbol is known by where it starts, and ends where the next one starts."""
         rank_of, size = self.ranks.get, len(segment)

@@ -75,9 +75,9 @@ def with_list_verdict(captures: DataFrame, intervals: DataFrame) -> DataFrame:
     precedence = F.struct(-F.col("labels"), -F.col("depth"), F.col("action") != BLOCK, *_RULE, "action")
     decided = in_force.groupBy(F.col("capture").alias(key)).agg(F.min(precedence).alias(rule))
 
-    # Only captures of the same URL and moment share a key, so their other plain columns must spread them.
-    plain = [captures[at] for at, field in enumerate(captures.schema) if "map<" not in field.dataType.simpleString()]
-    judged = measured_join(captures.withColumn(key, capture), decided, [key], plain)
+    # Captures of the same URL and moment share a key, so it takes their ids, whatever they are called, to spread them.
+    ids = [f"`{name.replace('`', '``')}`" for name, kind in captures.dtypes if kind in ("int", "bigint", "string")]
+    judged = measured_join(captures.withColumn(key, capture), decided, [key], ids)
     is_unchecked = F.isnull("fetched_at") | host_of(F.col("url")).isNull()
     verdict = F.coalesce(F.col(rule).action, F.when(is_unchecked, "unchecked").otherwise("unlisted"))
     return judged.withColumns({"verdict": verdict} | {name: F.col(rule)[name] for name in _RULE}).drop(key, rule)
