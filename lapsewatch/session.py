@@ -6,6 +6,7 @@ import atexit
 import io
 import shutil
 import tempfile
+import threading
 import zipfile
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -22,6 +23,7 @@ from lapsewatch.sources.files import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 LIBRARY_ARCHIVE = "lapsewatch.zip"
+_SHIPPING = threading.Lock()
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -90,15 +92,16 @@ def stored(rows: DataFrame) -> DataFrame:
 def ship_library(spark: SparkSession) -> None:
     """Make this package importable in the Python workers of executors on which it is not installed."""
     context, package = spark.sparkContext, Path(__file__).parent
-    if not package.is_dir() or any(name.endswith(LIBRARY_ARCHIVE) for name in context.listFiles):
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
-        for module in package.rglob("*.py"):
-            archive.write(module, module.relative_to(package.parent))
-    folder = Folder(spark, new_workspace(spark))
-    folder.write_bytes(LIBRARY_ARCHIVE, content.getvalue())
-    context.addPyFile(f"{folder.path}/{LIBRARY_ARCHIVE}")
+    with _SHIPPING:
+        if not package.is_dir() or any(name.endswith(LIBRARY_ARCHIVE) for name in context.listFiles):
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
+            for module in package.rglob("*.py"):
+                archive.write(module, module.relative_to(package.parent))
+        folder = Folder(spark, new_workspace(spark))
+        folder.write_bytes(LIBRARY_ARCHIVE, content.getvalue())
+        context.addPyFile(f"{folder.path}/{LIBRARY_ARCHIVE}")
 
 
 def on_all_cores(rows: DataFrame) -> DataFrame:
