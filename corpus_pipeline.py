@@ -1,6 +1,6 @@
 """From raw documents to packed training sequences: ``spark-submit corpus_pipeline.py TABLES OUTPUT``.
 
-Each stage works on all that the one before it kept. Its result is written as Parquet to the shared folder and
+Each stage works on all that the one before it kept. That is written as Parquet to the shared folder and
 read again, so a lost executor costs part of one stage at most. All stages but the last only remove rows: null
 and empty texts go with the first, repeated rows with the third, and other columns pass through untouched.
 """
@@ -55,9 +55,10 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the table ``documents``. No documents give no pieces."""
     docs = queries.read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
+    *filters, last = (stage for _, stage in STAGES)
+    for stage in filters:
         docs = stored(stage(spark, docs, sf_dir))
-    return docs
+    return last(spark, docs, sf_dir)
 
 
 def main() -> None:
