@@ -2,7 +2,11 @@
 
 An entry's ``pattern`` is a domain, which covers its subdomains, and optionally a path, which covers what lies
 below it. Dated entries become validity intervals. A capture is expanded into the few patterns that could cover
-it, and an equi-join with a range condition finds the intervals that hold its fetch time.
+it, and an as-of join finds the intervals that hold its fetch time.
+
+That join is on the pattern and a bin of time. An interval lies in at most two bins of the narrowest width that is
+not shorter than it, and a capture looks into one bin of each width. A list's intervals for a pattern do not overlap,
+so a capture meets only a few of them, however often a much-fetched host was listed and cleared.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,13 +14,15 @@ from pyspark.sql import functions as F
 
 from lapsewatch.llm.frames import measured_join
 from lapsewatch.llm.urls import host_labels, host_of, path_segments
-from lapsewatch.operators.joins import unused_name
+from lapsewatch.operators.joins import maybe_among, unused_name
 from lapsewatch.session import checkpoint
 
 # In order of precedence, lowest first.
 ACTIONS = REMOVE, ALLOW, BLOCK = "remove", "allow", "block"
 
 _RULE = ("list_name", "pattern", "valid_from", "valid_to")
+# Bins are 2**scale microseconds wide, in steps of this many bits. The widest holds all of time from the year 1 on.
+_SCALE_STEP, _WIDEST_SCALE, _BEFORE_ALL_TIME = 4, 60, -(2**56)
 
 
 def validity_intervals(entries: DataFrame) -> DataFrame:
@@ -56,19 +62,23 @@ def with_list_verdict(captures: DataFrame, intervals: DataFrame) -> DataFrame:
 
     URLs of any length are judged whole, repeated captures stay repeated, and an empty list leaves all unlisted.
     """
-    extent = {"labels": F.size(host_labels(F.col("pattern"))), "depth": F.size(path_segments(F.col("pattern")))}
-    intervals = checkpoint(intervals.select(*_RULE, "action").withColumns(extent))
-    labels, depth = intervals.agg(F.max("labels"), F.max("depth")).first()
+    binned = checkpoint(_in_bins(intervals))
+    labels, depth, scales = binned.agg(F.max("labels"), F.max("depth"), F.collect_set("scale")).first()
 
     capture = F.struct("url", F.col("fetched_at").cast("timestamp").alias("fetched_at"))
-    probes = (
+    patterns = (
         captures.select(capture.alias("capture"))
         .withColumns({"host": host_labels(F.col("capture.url")), "path": path_segments(F.col("capture.url"))})
         .where(F.col("host").isNotNull())
         .select("capture", F.explode(_covering_patterns(F.col("host"), F.col("path"), labels or 1, depth or 0)))
         .toDF("capture", "pattern")
     )
-    in_force = measured_join(probes, intervals, ["pattern"], ["capture"], "inner").where(
+    probes = (
+        maybe_among(patterns, binned, ["pattern"])
+        .withColumn("scale", F.explode(F.lit(scales or [_WIDEST_SCALE])))
+        .withColumn("bin", _bin_of("capture.fetched_at"))
+    )
+    in_force = measured_join(probes, binned, ["pattern", "scale", "bin"], ["capture"], "inner").where(
         "valid_from <= capture.fetched_at AND coalesce(capture.fetched_at < valid_to, true)"
     )
     key, rule = unused_name("capture", captures), unused_name("rule", captures)
@@ -83,6 +93,21 @@ def with_list_verdict(captures: DataFrame, intervals: DataFrame) -> DataFrame:
     return judged.withColumns({"verdict": verdict} | {name: F.col(rule)[name] for name in _RULE}).drop(key, rule)
 
 
+def _in_bins(intervals: DataFrame) -> DataFrame:
+    length = F.unix_micros("valid_to") - F.unix_micros("valid_from")
+    measures = {
+        "labels": F.size(host_labels(F.col("pattern"))),
+        "depth": F.size(path_segments(F.col("pattern"))),
+        "scale": F.coalesce(F.ceil(F.log2(length) / _SCALE_STEP) * _SCALE_STEP, F.lit(_WIDEST_SCALE)).cast("int"),
+    }
+    bins = F.sequence(_bin_of("valid_from"), _bin_of("coalesce(valid_to, valid_from)"))
+    return intervals.select(*_RULE, "action").withColumns(measures).withColumn("bin", F.explode(bins))
+
+
+def _bin_of(moment: str) -> Column:
+    return F.expr(f"shiftright(unix_micros({moment}) - ({_BEFORE_ALL_TIME}), scale)")
+
+
 def _covering_patterns(host: Column, path: Column, labels: int, depth: int) -> Column:
     """Each suffix of the host with each prefix of the path, up to the longest that any entry has."""
     return F.flatten(

@@ -83,3 +83,18 @@ def test_a_hot_host_gets_what_replaying_the_entries_gives(spark, either_join):
 
     verdicts = judged(spark, intervals_of(spark, *entries), captures)
     assert [row.verdict for row in verdicts.collect()] == [replayed(*capture) for capture in captures]
+
+
+def test_a_host_that_changes_every_minute_is_not_paired_with_all_its_entries(spark):
+    # Pairing these captures with every interval of their host would take twenty billion comparisons.
+    minutes = spark.range(200_000)
+    entries = minutes.selectExpr(
+        "'list' AS list_name",
+        "'hot.test' AS pattern",
+        "IF(id % 2 = 0, 'block', 'remove') AS action",
+        "timestamp_seconds(id * 60 - 999) AS effective_at",
+        "CAST(NULL AS TIMESTAMP) AS expires_at",
+    )
+    captures = minutes.selectExpr("id", "'hot.test/' AS url", "timestamp_seconds(id * 60 - 999 + id % 60) AS fetched_at")
+    verdicts = with_list_verdict(captures, validity_intervals(entries)).selectExpr("id % 2 AS odd", "verdict")
+    assert_same_rows(verdicts.groupBy("odd", "verdict").count(), [(0, "block", 100_000), (1, "unlisted", 100_000)])
