@@ -7,7 +7,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -15,8 +15,9 @@ from pyspark.sql.types import StructType
 from lapsewatch.operators.joins import unused_name
 from lapsewatch.session import ship_library
 
-# Texts are handled this many bytes at a time. A longer text is handled whole, on its own.
+# Texts are handled this many bytes at a time, but never cut: the last one of a slice may run over.
 SLICE_BYTES = 2 * 2**20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 WHITE_SPACE = list(b" \t\n\x0b\x0c\r")
 
@@ -32,7 +33,7 @@ def map_batches(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[Columns]], schema: str
 ) -> DataFrame:
     """``mapInArrow`` for a function that yields plain lists of columns."""
-    ship_library(rows.sparkSession)
+    _prepare_workers(rows.sparkSession)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -46,7 +47,7 @@ def with_text_columns(docs: DataFrame, measure: Callable[[pa.Array], Columns], s
 
     ``measure`` is broadcast, so whatever it builds or remembers lasts from one task of a worker to the next.
     """
-    ship_library(docs.sparkSession)
+    _prepare_workers(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(measure)
     fields = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(fields)
@@ -62,11 +63,18 @@ def with_text_columns(docs: DataFrame, measure: Callable[[pa.Array], Columns], s
     return docs.withColumn(result, measured(whole_text())).withColumns(added).drop(result)
 
 
+def _prepare_workers(spark: SparkSession) -> None:
+    """Unless the session chose a size, have Spark send small batches: each is held several times outside the heap."""
+    ship_library(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, SLICE_BYTES)
+
+
 def slices(texts: pa.Array) -> Iterator[tuple[int, pa.Array]]:
     """Consecutive slices of about ``SLICE_BYTES``, each with the index of its first text."""
     offsets, first = bytes_of(texts)[1], 0
     while first < len(texts):
-        end = max(first + 1, int(np.searchsorted(offsets, offsets[first] + SLICE_BYTES, "right")) - 1)
+        end = min(len(texts), int(np.searchsorted(offsets, offsets[first] + SLICE_BYTES)))
         yield first, texts.slice(first, end - first)
         first = end
 
