@@ -9,6 +9,7 @@ makes the passes agree if an executor is lost between them.
 from __future__ import annotations
 
 import os
+import re
 import string
 from array import array
 from collections.abc import Iterator
@@ -39,41 +40,64 @@ from lapsewatch.session import stored
 ID_BYTES = 4
 PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
+_SENTENCE_PUNCTUATION = ".,;:!?"
+# The Latin and Cyrillic letters. Unicode normalization and lower-casing treat each alike wherever it stands.
+_PLAIN_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x250), *range(0x400, 0x530)])))
+
 
 class Encoder:
     """Turns texts into ids with a ``tokenizers`` file, adding no special tokens but ``end_id`` after each text.
 
-    ``by_word`` encodes each distinct word once, which is several times faster. It is exact only for a
-    tokenizer that drops white space and never joins a letter with the sentence punctuation after it.
+    ``by_word`` encodes each distinct word once, which is several times faster. It is exact only for a tokenizer
+    that drops white space, and takes a run of letters before white space or sentence punctuation as one word.
     """
 
-    _WORDS_PER_CALL = 4096
-
     def __init__(self, tokenizer_path: str, end_id: int, by_word: bool = False) -> None:
         self.tokenizer, self.end_id = Tokenizer.from_file(str(tokenizer_path)), end_id
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self._memo = Memo(self._encode_each)
-        self.cuts = np.zeros((256, 256), bool)
+        self.cuts, self._spelling, self._plain_word = np.zeros((256, 256), bool), {}, None
         if by_word:
             self.cuts[:, WHITE_SPACE] = True
-            self.cuts[np.ix_(list(string.ascii_letters.encode()), list(b".,;:!?"))] = True
+            self.cuts[np.ix_(list(string.ascii_letters.encode()), list(_SENTENCE_PUNCTUATION.encode()))] = True
+            self._learn_plain_words()
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all the texts in a row, and how many each text has."""
         segments = Segments.of(texts, self.cuts)
-        encoded = pa.array(self._memo(segments.distinct.to_pylist()), pa.large_binary())
+        encoded = pa.array(self._memo(segments.distinct.to_numpy(zero_copy_only=False).tolist()), pa.large_binary())
         data, offsets = bytes_of(encoded.take(segments.codes))
         bounds = offsets[segments.bounds] // ID_BYTES
         return np.insert(data.view(np.uint32), bounds[1:], self.end_id).astype("<u4", copy=False), np.diff(bounds) + 1
 
     def _encode_each(self, segments: list[bytes]) -> list[bytes]:
-        words, step = [segment.decode() for segment in segments], self._WORDS_PER_CALL
-        return [
-            array("I", encoding.ids).tobytes()
-            for first in range(0, len(words), step)
-            for encoding in self.tokenizer.encode_batch_fast(words[first : first + step], add_special_tokens=False)
-        ]
+        """A plain word goes straight to the tokenizer's model, since preparing it would take most of the time."""
+        encoded, tokenize = [], self.tokenizer.model.tokenize
+        for segment in map(bytes.decode, segments):
+            if self._plain_word and (plain := self._plain_word.fullmatch(segment)):
+                ids = [token.id for run in plain.groups() if run for token in tokenize(run.translate(self._spelling))]
+            else:
+                ids = self.tokenizer.encode_batch_fast([segment], add_special_tokens=False)[0].ids
+            encoded.append(array("I", ids).tobytes())
+        return encoded
+
+    def _learn_plain_words(self) -> None:
+        """Ask the tokenizer how it spells each plain character for its model, and see that it spells runs alike."""
+        normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+
+        def prepared(text: str) -> list[str]:
+            text = normalizer.normalize_str(text) if normalizer else text
+            return [word for word, _ in splitter.pre_tokenize_str(text)] if splitter else [text]
+
+        letters = "".join(letter for letter in _PLAIN_LETTERS if len(prepared(letter)) == 1)
+        self._spelling = {ord(char): "".join(prepared(char)) for char in letters + _SENTENCE_PUNCTUATION}
+        runs = [run.translate(self._spelling) for run in (letters, _SENTENCE_PUNCTUATION)]
+        plain_word = re.compile(f"[ \n]?([{letters}]*)([{_SENTENCE_PUNCTUATION}]*)")
+        added = (token.content for token in self.tokenizer.get_added_tokens_decoder().values())
+        if prepared(f" {letters}{_SENTENCE_PUNCTUATION}\n") != runs or any(map(plain_word.fullmatch, added)):
+            raise SetupError("this tokenizer does not treat words on their own, so it must encode whole texts")
+        self._plain_word = plain_word
 
 
 def pack(docs: DataFrame, encoder: Encoder, length: int = 2048) -> DataFrame:

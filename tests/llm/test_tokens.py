@@ -13,6 +13,7 @@ from hypothesis import strategies as st
 from pyspark import TaskContext
 from tokenizers import Tokenizer
 
+from lapsewatch.errors import SetupError
 from lapsewatch.llm import queries
 from lapsewatch.llm.batches import SLICE_BYTES, Memo
 from lapsewatch.llm.packing import Encoder, pack, sequences
@@ -118,6 +119,13 @@ def test_a_tokenizer_that_keeps_white_space_encodes_whole_texts():
     tokenizer, texts = encoder.tokenizer, ODD_TEXTS[1:]
     expected = [one for text in texts for one in (*tokenizer.encode(text, add_special_tokens=False).ids, 50256)]
     assert encoder(pa.array(texts))[0].tolist() == expected
+    with pytest.raises(SetupError, match="whole texts"):
+        Encoder(queries.tokenizer_file("byte_bpe_50k.json"), end_id=50256, by_word=True)
+
+
+def test_every_early_character_is_encoded_alike_inside_and_around_a_word(encoder, ids_of):
+    texts = [f"{char} A{char}b{char}{char}. {char}é?!" for char in map(chr, range(0x600))]
+    assert encoder(pa.array(texts))[0].tolist() == [one for text in texts for one in ids_of(text)]
 
 
 def test_tasks_that_die_and_are_retried_leave_no_gap(spark, encoder):
