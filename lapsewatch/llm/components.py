@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.operators.joins import hot_keys, salted_join
-from lapsewatch.session import checkpoint
+from lapsewatch.session import stored
 
 
 def component_roots(links: DataFrame) -> DataFrame:
@@ -41,7 +41,8 @@ def local_roots(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.nd
 
 def _downward_edges(rows: DataFrame, one: Column, other: Column) -> DataFrame:
     edges = rows.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("peer"))
-    return checkpoint(edges.where(F.col("node") != F.col("peer")).distinct())
+    # A checkpoint would keep Spark's size estimate, which every pass would cube until planning took for ever.
+    return stored(edges.where(F.col("node") != F.col("peer")).distinct())
 
 
 def _are_stars(edges: DataFrame) -> bool:

@@ -91,7 +91,8 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
 
 def covering_masks(radius: int, fixed: int = 0) -> list[int]:
     """Signed masks that include ``fixed``, such that any ``radius`` other bits lie outside one of them."""
-    vectors = range(1, 2 ** (radius + 1))
+    # With the unit vectors first, every mask gains a bit as long as more than ``radius`` are free.
+    vectors = sorted(range(1, 2 ** (radius + 1)), key=int.bit_count)
     free = [bit for bit in range(BITS) if not fixed >> bit & 1]
     masks = {
         fixed % 2**BITS | sum((vectors[at % len(vectors)] & v).bit_count() % 2 << bit for at, bit in enumerate(free))
@@ -105,7 +106,7 @@ def fingerprint_links(nodes: DataFrame, radius: int, bucket_size: int) -> DataFr
     spark = nodes.sparkSession
     pending, masks, settled = nodes.withColumn("mask", F.lit(0).cast("long")), [0], []
     while masks:
-        # A mask that covering cannot refine leaves fewer bits free than there are tables: its buckets are small.
+        # A mask that covering cannot refine leaves at most ``radius`` bits free, so its buckets are small.
         finer = [
             {"mask": mask, "finer": finer, "divisible": finer not in covering_masks(radius, finer)}
             for mask in masks

@@ -63,9 +63,9 @@ def test_crowded_buckets_are_split_without_losing_a_link(spark, bucket_size):
 
 
 def test_components_of_a_long_path_and_a_large_star(spark):
-    path = random.Random(1).sample(range(100), 100)
+    path = random.Random(1).sample(range(500), 500)
     links = [*zip(path, path[1:]), *((999, leaf) for leaf in range(500, 900)), (7, 7)]
-    expected = [(node, 0) for node in range(1, 100)] + [(node, 500) for node in (*range(501, 900), 999)]
+    expected = [(node, 0) for node in range(1, 500)] + [(node, 500) for node in (*range(501, 900), 999)]
     assert_same_rows(component_roots(frame(spark, "node long, peer long", *links)), expected)
 
 
