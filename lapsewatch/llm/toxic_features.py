@@ -24,9 +24,9 @@ FEATURES = (
     "obfuscated_hit_rate",
 )
 
-# A word's first letters stand for its other forms. A lexicon writes such a stem with a hyphen after it.
-STEM_LETTERS = (4, 5, 7)
-STRONG_WEIGHT = 0.8
+# A longer word's first letters stand for its other forms. A lexicon writes such a stem with a hyphen after it.
+STEM_LETTERS = (4, 5, 6, 7)
+STRONG_WEIGHT = 0.6
 NEAR_WORDS = 4
 
 # Second-person pronouns and possessives of English, German, French and Spanish.
@@ -61,7 +61,11 @@ class Words:
         ]
         self.terms = pc.replace_with_mask(lowered, is_odd, pa.array(resolved, pa.large_string()))
         self.is_obfuscated = _numbers(is_odd) & (_numbers(pc.binary_length(self.terms)) > 0)
-        self.stems = [pc.utf8_replace_slice(self.terms, letters, 2**31 - 1, "-") for letters in STEM_LETTERS]
+        length = pc.utf8_length(self.terms)
+        self.stems = [
+            pc.if_else(pc.greater(length, letters), pc.utf8_replace_slice(self.terms, letters, 2**31 - 1, "-"), "")
+            for letters in STEM_LETTERS
+        ]
         is_word = (_numbers(pc.binary_length(self.spellings)) > 0)[segments.codes]
         self.codes = segments.codes[is_word].astype(np.intp)
         self.text = np.repeat(np.arange(len(texts)), np.diff(segments.bounds))[is_word]

@@ -26,8 +26,10 @@ from lapsewatch.operators.joins import unused_name
 from lapsewatch.session import stored
 
 FOLDS = 5
-# A word or stem enters the lexicon with this many toxic texts, if they are this share of its texts.
-MIN_TOXIC_TEXTS, MIN_WEIGHT = 2, 0.4
+# A term's weight is the toxic share of its texts and of this many imagined clean ones, which hold rare terms down.
+IMAGINED_TEXTS = 3
+# The lexicon takes terms of a greater weight. Two toxic texts alone, which is often chance, give just under it.
+MIN_WEIGHT = 0.41
 # Clean texts are weighted up until toxic ones are at most this share, so that common words never qualify.
 MAX_PRIOR = 0.12
 
@@ -116,10 +118,10 @@ def _learn_lexicon(originals: DataFrame, clean_weight: float, size: int) -> tupl
             "round(" + " + ".join(f"{label}_{fold}" for fold in range(FOLDS) if fold != left_out) + ", 3)"
             for label in ("clean", "toxic")
         )
-        share = f"{toxic} / ({toxic} + {clean} * {clean_weight}d + 1)"
-        return f"IF({toxic} >= {MIN_TOXIC_TEXTS} AND {share} >= {MIN_WEIGHT}, {share}, 0)"
+        share = f"{toxic} / ({toxic} + {clean} * {clean_weight}d + {IMAGINED_TEXTS})"
+        return f"IF({share} > {MIN_WEIGHT}, {share}, 0)"
 
-    frequent = counts.where(f"term NOT IN ('', '-') AND {' + '.join(columns[FOLDS:])} > {MIN_TOXIC_TEXTS - 1}")
+    frequent = counts.where(f"term != '' AND {' + '.join(columns[FOLDS:])} > 1")
     weighted = frequent.selectExpr("term", f"array({', '.join(map(weight, [*range(FOLDS), None]))}) AS weights")
     best = weighted.where("array_max(weights) > 0").orderBy(F.array_max("weights").desc(), "term").limit(size).toArrow()
     weights = best["weights"].combine_chunks().flatten().to_numpy().reshape(-1, FOLDS + 1)
