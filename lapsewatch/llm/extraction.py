@@ -58,7 +58,10 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """``host`` and its ``wrapper`` as JSON. ``str(load_wrapper(wrapper))`` shows the regular expression."""
+    """``host`` and its ``wrapper`` as JSON. ``str(load_wrapper(wrapper))`` shows the regular expression.
+
+    It accepts all pages of its host. How tightly it does can depend on the order in which they were aligned.
+    """
     hosted = pages.select(host_of(F.col("url")).alias("host"), whole_text("html"))
     wrappers = map_batches(hosted.where("host IS NOT NULL AND html != ''"), _align_pages, _WRAPPERS)
     for key in (["host", "bucket"], ["host"]):

@@ -39,7 +39,7 @@ _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"td", "t
 _CLOSES |= dict.fromkeys(("td", "th"), {"td", "th"}) | dict.fromkeys(HEADINGS, HEADINGS)
 
 # Tags below this depth still separate blocks, but add no structure.
-_MAX_DEPTH = 48
+_MAX_DEPTH = 128
 # A longer text is compared by its start and its checksum.
 _LITERAL_CHARS = 48
 

@@ -42,7 +42,8 @@ def test_documents_or_their_spans_are_removed(spark, benchmark_items, either_joi
     assert_same_rows(drop_contaminated(docs, benchmark_items, 3), docs.where("doc_id > 0"))
     cut = cut_contaminated_spans(docs, benchmark_items, 3)
     assert cut.columns == docs.columns
-    assert_same_rows(cut.select("text", "spans"), [("  Keep: And\nthis, ", "mine"), (" clean! ", "mine"), (None, "mine")])
+    expected = [(text, "mine") for text in ("  Keep: And\nthis, ", " clean! ", None)]
+    assert_same_rows(cut.select("text", "spans"), expected)
 
 
 def test_empty_tables(spark, benchmark_items):

@@ -44,7 +44,8 @@ UNNAMED = {
 
 def page_with_article(template: str, seed: int) -> tuple[str, str]:
     title, paragraphs = prose(seed, 5), [prose(seed * 100 + at, 25) for at in range(1 + seed % 5)]
-    comments = (f"<div><div>{prose(seed + at, 2)}</div><p>{prose(seed - at - 1, 30)}</p></div>" for at in range(seed % 7))
+    readers = range(seed * 50, seed * 50 + seed % 7)
+    comments = (f"<div><div>{prose(reader, 2)}</div><p>{prose(reader + 9, 30)}</p></div>" for reader in readers)
     source = template.format(
         seed=seed,
         title=title,

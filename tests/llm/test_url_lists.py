@@ -95,6 +95,7 @@ def test_a_host_that_changes_every_minute_is_not_paired_with_all_its_entries(spa
         "timestamp_seconds(id * 60 - 999) AS effective_at",
         "CAST(NULL AS TIMESTAMP) AS expires_at",
     )
-    captures = minutes.selectExpr("id", "'hot.test/' AS url", "timestamp_seconds(id * 60 - 999 + id % 60) AS fetched_at")
+    fetched = "timestamp_seconds(id * 60 - 999 + id % 60) AS fetched_at"
+    captures = minutes.selectExpr("id", "'hot.test/' AS url", fetched)
     verdicts = with_list_verdict(captures, validity_intervals(entries)).selectExpr("id % 2 AS odd", "verdict")
     assert_same_rows(verdicts.groupBy("odd", "verdict").count(), [(0, "block", 100_000), (1, "unlisted", 100_000)])
