@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, FractionalType, StructType
 
-from lapsewatch.session import checkpoint, ship_library
+from lapsewatch.session import checkpoint, ship_library, stored
 
 # A table of per-group values is broadcast only while it is within both limits.
 MAX_BROADCAST_ROWS = 50_000
@@ -139,6 +139,7 @@ class GroupValues:
         if self.collected is None or not self.collected.num_rows:
             ship_library(self.frame.sparkSession)
             mapped = self.frame.mapInArrow(lambda batches: map(function, batches), schema)
-            return GroupValues(checkpoint(mapped), self.key, None)
+            # Unlike a checkpoint, this resets Spark's size estimate, which a loop of joins would square each time.
+            return GroupValues(stored(mapped), self.key, None)
         table = pa.Table.from_batches(map(function, self.collected.combine_chunks().to_batches()))
         return GroupValues(self.frame.sparkSession.createDataFrame(table, schema), self.key, table)

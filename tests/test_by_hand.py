@@ -142,9 +142,8 @@ def test_ranking_quality_counts_a_tie_as_half(spark):
         churned=[0.0, 0.0, 1.0, 1.0, 0.0],
         is_mobile=[1.0, 1.0, 1.0, 1.0, 0.0],
     )
-    assert_same_rows(
-        ranking_quality(clients, by_duration), [("mobile", 2, 2, 3.5 / 4), ("other", 0, 1, None), ("all", 2, 3, 3.5 / 6)]
-    )
+    expected = [("mobile", 2, 2, 3.5 / 4), ("other", 0, 1, None), ("all", 2, 3, 3.5 / 6)]
+    assert_same_rows(ranking_quality(clients, by_duration), expected)
 
 
 @pytest.mark.parametrize(

@@ -15,7 +15,14 @@ from lapsewatch.operators.group_models import fit_group_models
 from lapsewatch.operators.logistic import fit_logistic
 from lapsewatch.queries import common_sql, labelling_sql, runs, scaling, training
 from lapsewatch.queries.defaults import WEEKLY_CAPTURES
-from lapsewatch.reports.experiments import LEFT_OUT, ablation, cross_validate, learning_curve, walk_forward, weight_table
+from lapsewatch.reports.experiments import (
+    LEFT_OUT,
+    ablation,
+    cross_validate,
+    learning_curve,
+    walk_forward,
+    weight_table,
+)
 from tests import numeric
 from tests.compare import assert_same_rows, run_sql
 from tests.rows import labelled, session, session_log
