@@ -15,7 +15,7 @@ def scale_training_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save a scaler on the labelled clients, and store them scaled."""
     run = Warehouse.scratch(spark).training_run(RunId.new(CAPTURE.day))
     stages.scale_training_clients(run, read_input(spark, data_dir, "training_features"))
-    return run.scaled.read()
+    return run.scaled.read().drop("split_name")
 
 
 def scale_prediction_features(spark: SparkSession, data_dir: str) -> DataFrame:

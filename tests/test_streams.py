@@ -175,5 +175,6 @@ def test_a_batch_costs_the_same_after_thirty_others(spark, awkward_dir, tmp_path
         list(pool.map(run, names))
     for name in names:
         *ordinary, _compacting = sorted(batches[name])
-        # The rows read and written are the batch's own ten, and at most a row of counts for each unmerged batch.
-        assert len(ordinary) == 30 and max(ordinary) <= 10 + COMPACT_AFTER + 2, name
+        # A batch writes its own ten rows and a row of counts. It reads a row of counts for each unmerged batch,
+        # and reads and writes the day's row of statistics.
+        assert len(ordinary) == 30 and max(ordinary) <= 10 + 1 + COMPACT_AFTER + 2, name
