@@ -27,6 +27,7 @@ from lapsewatch.operators.ordering import place_in_partition, sorted_slices, wit
 from lapsewatch.session import checkpoint
 
 PAGE_SIZE = 100
+_LITERAL_DAYS = 5000
 
 
 class Page(NamedTuple):
@@ -127,8 +128,7 @@ def _count_preceding_scores(accepted: DataFrame, history: DataFrame) -> tuple[Da
     A request without a cursor sorts first in its day. A cursor sorts after the score with the same bytes, because
     scores have no request id. Equal cursors differ by request id, so they can be cut into slices too.
     """
-    days = accepted.agg(F.collect_set(F.unix_date("prediction_date"))).first()[0]
-    scores = history.where(F.unix_date("prediction_date").isin(days)).selectExpr(
+    scores = _on_requested_days(history, accepted).selectExpr(
         "prediction_date", "CAST(client_id AS BINARY) AS bytes", "prediction", "true AS is_score"
     )
     cursors = accepted.selectExpr("prediction_date", "unhex(page_arg) AS bytes", "request_id", "false AS is_score")
@@ -146,6 +146,13 @@ def _count_preceding_scores(accepted: DataFrame, history: DataFrame) -> tuple[Da
     )
 
 
+def _on_requested_days(history: DataFrame, accepted: DataFrame) -> DataFrame:
+    """Literal days let the scan skip the others. With years of them, reading all the history costs no more."""
+    days = accepted.select("prediction_date").distinct().limit(_LITERAL_DAYS + 1).collect()
+    literals = ", ".join(f"DATE '{day}'" for (day,) in days) or "NULL"
+    return history if len(days) > _LITERAL_DAYS else history.where(f"prediction_date IN ({literals})")
+
+
 def _block_pairs(scores: DataFrame, cursors: DataFrame, size: int) -> DataFrame:
     """For each ``block`` that a cursor lies in, the ``span`` of its own scores and the next block's."""
     own = F.expr(f"preceding DIV {size}")
