@@ -129,7 +129,7 @@ class Memo:
 
     MAX_SEGMENT_BYTES = 48
 
-    def __init__(self, compute: Callable[[list[bytes]], list], capacity: int = 600_000) -> None:
+    def __init__(self, compute: Callable[[list[bytes]], list], capacity: int = 340_000) -> None:
         self._compute, self._capacity, self._known = compute, capacity, {}
 
     def __reduce__(self) -> tuple:
