@@ -10,6 +10,7 @@ leaves segments about the size of a word, and each distinct segment is merged on
 
 from __future__ import annotations
 
+from array import array
 from heapq import heapify, heappop, heappush
 from itertools import pairwise
 
@@ -25,13 +26,16 @@ from lapsewatch.llm.batches import Memo, Segments, with_text_columns
 
 # How SentencePiece writes a space. The character counts as a space wherever a text holds it.
 SPACE_MARK = "▁"
+# SentencePiece allows no piece as long as this.
+_PIECE_CHARS = 1024
 
 
 def with_token_counts(docs: DataFrame, model_path: str) -> DataFrame:
     """Add ``n_bytes`` (UTF-8) and ``n_tokens`` of each whole text, without begin or end tokens.
 
     Every row is counted on its own, however long it is and whether or not it repeats. A null or empty text
-    has no bytes and no tokens. The names of special tokens are ordinary text. Nothing is shuffled.
+    has no bytes and no tokens. The names of special tokens are ordinary text. Columns with the names of the added
+    ones are replaced, others are kept, and no documents give no rows. Nothing is shuffled.
     """
     n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
     return with_text_columns(docs.withColumn("n_bytes", n_bytes), PairMerger.load(model_path), "n_tokens long")
@@ -64,12 +68,17 @@ class PairMerger:
             if not (model.is_byte(at) or model.is_control(at) or model.is_unknown(at))
         }
         rank_of = {score: rank for rank, score in enumerate(sorted(set(scores.values()), reverse=True))}
-        return cls({piece: rank_of[score] for piece, score in scores.items()}, normalized.removesuffix(probe))
+        merger = cls({piece: rank_of[score] for piece, score in scores.items()}, normalized.removesuffix(probe))
+        # The library does not tell a model's kind, but other kinds cut a jumble of their own pieces differently.
+        jumble = "".join(list(scores)[::16])
+        if merger.count(merger.prefix + jumble) != len(model.encode(jumble)):
+            raise SetupError(f"{model_path} is not a plain byte-pair model")
+        return merger
 
     def __call__(self, texts: pa.Array) -> list[np.ndarray]:
         spaced = pc.replace_substring(texts, SPACE_MARK, " ")
         segments = Segments.of(pc.binary_replace_slice(spaced, 0, 0, self.prefix), self.cuts)
-        counts = np.array(self._memo(segments.distinct.to_pylist()), np.int64)
+        counts = np.array(self._memo(segments.distinct.to_numpy(zero_copy_only=False).tolist()), np.int64)
         return [np.where(pc.binary_length(texts).to_numpy() > 0, segments.totals(counts), 0)]
 
     def count(self, segment: str) -> int:
@@ -83,24 +92,27 @@ class PairMerger:
         return [self.count(segment.decode()) for segment in segments]
 
     def _merges(self, segment: str) -> int:
-        """A symbol is known by where it starts, and ends where the next one starts."""
+        """A symbol is known by where it starts. A pair is one integer that sorts by rank, then start, then length."""
         rank_of, size = self.ranks.get, len(segment)
         heap = [
-            (rank, left, left + 1, left + 2)
+            (rank * size + left) * _PIECE_CHARS + 2
             for left in range(size - 1)
             if (rank := rank_of(segment[left : left + 2])) is not None
         ]
         heapify(heap)
-        following, preceding = list(range(1, size + 2)), list(range(-1, size))
+        following, preceding = array("i", range(1, size + 2)), array("i", range(-1, size))
         merges = 0
         while heap:
-            _, left, right, end = heappop(heap)
-            if following[left] != right or following[right] != end:
+            place, length = divmod(heappop(heap), _PIECE_CHARS)
+            left = place % size
+            right, end = following[left], left + length
+            if right < 0 or following[right] != end:
                 continue
             merges += 1
             following[left], following[right], preceding[end] = end, -1, left
-            if left and (rank := rank_of(segment[preceding[left] : end])) is not None:
-                heappush(heap, (rank, preceding[left], left, end))
-            if end < size and (rank := rank_of(segment[left : following[end]])) is not None:
-                heappush(heap, (rank, left, end, following[end]))
+            before, after = preceding[left], following[end]
+            if left and (rank := rank_of(segment[before:end])) is not None:
+                heappush(heap, (rank * size + before) * _PIECE_CHARS + end - before)
+            if end < size and (rank := rank_of(segment[left:after])) is not None:
+                heappush(heap, (rank * size + left) * _PIECE_CHARS + after - left)
         return merges
