@@ -31,7 +31,8 @@ def rotate_perspectives(
 
     Repeated rows count once, and tied turns are ordered by speaker and text. A null text is empty, a null
     speaker is ``unknown``, a null turn comes last in part 0, and null ids form one conversation. A part with only
-    system turns is rendered once, with a null perspective and no loss. No turns give no rows.
+    system turns is rendered once, with a null perspective and no loss. No turns give no rows. Texts of any
+    length are rendered whole, and other columns are ignored.
     """
     if turns_per_part < 1:
         raise SetupError("a part must hold at least one turn")

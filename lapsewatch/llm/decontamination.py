@@ -38,7 +38,7 @@ def find_contamination(
 
     Null and empty texts have no words, on either side. Texts of any length are scanned whole. Repeated
     documents stay repeated, and repeated items count once. An item with a null id hits but is not listed.
-    An empty benchmark hits nothing, and no documents give no rows.
+    An empty benchmark hits nothing, and no documents give no rows. Other columns are ignored.
     """
     found = _scan(docs, benchmark, window_words, broadcast_bytes)
     repeated = found.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))

@@ -50,6 +50,7 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
     single line breaks inside a block become one space. Pages of any length are read whole. Null or empty ``html``
     gives an empty text, a page without a host is read on its own, and repeated rows stay repeated. Copies of a page
     do not make its article a literal. Of containers that tie, the first wins. No pages give no rows.
+    A null id is passed on, and other columns are ignored.
     """
     wrappers = infer_wrappers(pages) if wrappers is None else wrappers
     hosted = pages.select(F.col("page_id").cast("long"), "url", host_of(F.col("url")).alias("host"), whole_text("html"))

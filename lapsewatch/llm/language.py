@@ -74,7 +74,8 @@ def with_language(docs: DataFrame, model: LanguageModel, names: tuple[str, str]
     The score is the winner's probability among the languages, lowered where its phrases average under two
     symbols, as in a script that no reference has. Ties go to the first language by name. A null text, one without
     a letter, and any text under a model without languages is ``und`` with score 0. Only the text counts, so
-    repeated rows get equal results. Nothing is shuffled.
+    repeated rows get equal results. Columns called ``names`` are replaced, others are kept, and no documents
+    give no rows. Nothing is shuffled.
     """
     return with_text_columns(docs, model, f"{names[0]} string, {names[1]} double")
 

@@ -172,13 +172,14 @@ def _usable(rows: DataFrame, kind: str) -> DataFrame:
 
 def _in_tiles(routed: DataFrame, side: str, other: str) -> DataFrame:
     """Split one side of each group by id, which also splits a crowded cell, and copy it for the other's slices."""
+    # Both sides take ``group`` from the same routes, and Spark tells them apart only under a new alias.
     return routed.select(
-        "group",
+        F.col("group").alias("group"),
         F.pmod(F.xxhash64("vec_id"), F.col(f"{side}_slices")).alias(f"{side}_slice"),
         F.explode(F.sequence(F.lit(0), F.col(f"{other}_slices") - 1)).alias(f"{other}_slice"),
         "vec_id",
         "vector",
-    ).toDF("group", f"{side}_slice", f"{other}_slice", "vec_id", "vector")
+    )
 
 
 def _matrix(vectors: pa.Array, size: int) -> np.ndarray:

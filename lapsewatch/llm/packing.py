@@ -108,7 +108,7 @@ def pack(docs: DataFrame, encoder: Encoder, length: int = 2048) -> DataFrame:
     each other in the order of the input's partitions, and a long one runs over as many sequences as it needs.
 
     A null or empty text is just the end id. Every row is packed, also one that repeats or has a null id.
-    No documents give no pieces.
+    No documents give no pieces. Other columns are ignored.
     """
     if length < 1:
         raise SetupError("a sequence must hold at least one token")

@@ -46,6 +46,7 @@ def near_duplicate_groups(
     Documents link if their fingerprints differ in at most ``radius`` bits. A whole text counts, however long.
     A null text or one without words has fingerprint zero and links like any other. Repeated rows stay
     repeated. A row with a null id links too, but names no group. No documents give no rows.
+    A bit on which the shingles tie is 0. Other columns are ignored.
     """
     grouped = _with_roots(docs, shingle_words, radius, bucket_size)
     return grouped.select(

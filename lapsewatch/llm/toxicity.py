@@ -83,12 +83,13 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel, name: str = "score") ->
     """Add the probability that each whole text is toxic. Nothing is shuffled.
 
     Only the text counts, so repeated rows get equal scores. A null text is scored as an empty one.
+    A column called ``name`` is replaced, others are kept, and no documents give no rows.
     """
     return with_text_columns(docs, model, f"{name} double")
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
-    """The rows that score below ``threshold``, unchanged."""
+    """The rows that score below ``threshold``, unchanged. One that ties with it goes."""
     score = unused_name("score", docs)
     return with_toxicity(docs, model, score).where(F.col(score) < threshold).drop(score)
 

@@ -61,6 +61,7 @@ def with_list_verdict(captures: DataFrame, intervals: DataFrame) -> DataFrame:
     is that entry's action, ``unlisted`` without one, or ``unchecked`` if the time or the host is missing.
 
     URLs of any length are judged whole, repeated captures stay repeated, and an empty list leaves all unlisted.
+    Columns with the names of the added ones are replaced, others are kept, and no captures give no rows.
     """
     binned = checkpoint(_in_bins(intervals))
     labels, depth, scales = binned.agg(F.max("labels"), F.max("depth"), F.collect_set("scale")).first()
