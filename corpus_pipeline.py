@@ -3,6 +3,7 @@
 Each stage works on all that the one before it kept. That is written as Parquet to the shared folder and
 read again, so a lost executor costs part of one stage at most. All stages but the last only remove rows: null
 and empty texts go with the first, repeated rows with the third, and other columns pass through untouched.
+Every stage reads texts whole, however long they are, and gives no rows for no documents.
 """
 
 import argparse
@@ -29,7 +30,7 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of near duplicates. Null and empty texts are one such group."""
+    """Keep one row, with the smallest id, of each group of near duplicates. Null and empty texts are one group."""
     return drop_near_duplicates(docs, queries.SHINGLE_WORDS, queries.RADIUS)
 
 
