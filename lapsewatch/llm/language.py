@@ -5,8 +5,8 @@ in that reference, which its suffix automaton finds in one step per symbol. The
 bits it takes to name one estimates the cross-entropy, and the language with the fewest bits wins.
 
 Symbols are the UTF-8 bytes of the lower-cased text, with each run of other ASCII characters than letters as
-one space. All of a text is parsed, in strips of ``STRIP`` symbols that advance side by side; a phrase also
-ends where its strip does, alike for all languages.
+one space. All of a text is parsed, in strips of ``STRIP`` symbols that advance side by side. Each strip carries
+on in the state in which the one before it ends, so the phrases are exactly those of one pass over the whole text.
 """
 
 from __future__ import annotations
@@ -35,6 +35,10 @@ _FOLD = bytes(byte if byte >= 128 or chr(byte).isalpha() else ord(" ") for byte
 _PADDING, _UNKNOWN = 0, 1
 # A lead of this many bits makes a language e times as likely as another.
 _BITS_PER_NAT = 16.0
+# A phrase is named by its place in the reference and by its length, which takes this many bits.
+_LENGTH_BITS = 8
+# Parses that start in different places almost always fall into step within this many symbols.
+_RUN_UP = 48
 
 
 def fit_languages(labelled: DataFrame, passages: int = 400) -> LanguageModel:
@@ -118,7 +122,9 @@ class LanguageModel:
         padded = b"".join(text.ljust(count * STRIP, b"\0") for text, count in zip(symbols, strips))
         steps = np.frombuffer(padded, np.uint8).reshape(-1, STRIP).T.tobytes()
         bounds = offsets_of(strips)
-        return np.array([np.diff(offsets_of(parser.parse(steps))[bounds]) for parser in self._parsers])
+        continues = np.ones(bounds[-1], bool)
+        continues[bounds[:-1]] = False
+        return np.array([np.diff(offsets_of(parser.parse(steps, continues))[bounds]) for parser in self._parsers])
 
     @cached_property
     def _parsers(self) -> list[_Parser]:
@@ -163,8 +169,7 @@ class _Parser:
     """
 
     def __init__(self, reference: bytes) -> None:
-        # A phrase is named by its place in the reference and its length.
-        self.phrase_bits = math.log2(len(reference) * STRIP)
+        self.phrase_bits = math.log2(len(reference)) + _LENGTH_BITS
         alphabet = {0: _PADDING} | {byte: code for code, byte in enumerate(sorted(set(reference)), _UNKNOWN + 1)}
         self._codes = bytes(alphabet.get(byte, _UNKNOWN) for byte in range(256))
         self._width = width = len(alphabet) + 1
@@ -179,12 +184,34 @@ class _Parser:
         table *= width
         self._table = table.ravel()
 
-    def parse(self, steps: bytes) -> np.ndarray:
-        """The phrases of each strip. ``steps`` has the first symbol of every strip, then the second, and so on."""
+    def parse(self, steps: bytes, continues: np.ndarray) -> np.ndarray:
+        """The phrases that begin in each strip, given whether it ``continues`` the one before it.
+
+        ``steps`` has the first symbol of every strip, then the second, and so on. The state at a strip's start is
+        guessed from a run-up. Where the strip before ends in another, it is parsed once more, from that state.
+        """
         columns = np.frombuffer(steps.translate(self._codes), np.uint8).reshape(STRIP, -1)
-        rows = np.full(columns.shape[1], _UNKNOWN * self._width, np.int32)
-        phrases = np.zeros(columns.shape[1], np.int16)
+        fresh = np.full(len(continues), _UNKNOWN * self._width, np.int32)
+        guesses, _ = self._advance_all(fresh, columns[-_RUN_UP:])
+        starts = np.where(continues, np.roll(guesses, 1), fresh)
+        ends, phrases = self._advance_all(starts, columns)
+        for strip in np.flatnonzero(continues & (starts != np.roll(ends, 1))).tolist():
+            while strip < len(starts) and continues[strip] and starts[strip] != ends[strip - 1]:
+                starts[strip] = ends[strip - 1]
+                ends[strip], phrases[strip] = self._advance_one(int(starts[strip]), columns[:, strip].tobytes())
+                strip += 1
+        return phrases
+
+    def _advance_all(self, rows: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        phrases = np.zeros(len(rows), np.int16)
         for symbols in columns:
             rows = self._table.take(rows + symbols)
             phrases += rows < self._width**2
-        return phrases
+        return rows, phrases
+
+    def _advance_one(self, row: int, symbols: bytes) -> tuple[int, int]:
+        table, first_rows, phrases = self._table.data, self._width**2, 0
+        for symbol in symbols:
+            row = table[row + symbol]
+            phrases += row < first_rows
+        return row, phrases

@@ -27,12 +27,12 @@ SYLLABLES = {"soft": ("la", "mi", "lu", "né"), "hard": ("krz", "tsch", "pf", "
 
 
 def phrases_by_search(text: bytes, reference: bytes) -> int:
-    phrases = 0
-    for first in range(0, len(text), STRIP):
-        rest = text[first : first + STRIP]
-        while rest:
-            longest = max((size for size in range(1, len(rest) + 1) if rest[:size] in reference), default=1)
-            phrases, rest = phrases + 1, rest[longest:]
+    phrases, start = 0, 0
+    while start < len(text):
+        end = start + 1
+        while end < len(text) and text[start : end + 1] in reference:
+            end += 1
+        phrases, start = phrases + 1, end
     return phrases
 
 
@@ -52,6 +52,14 @@ def test_phrases_are_the_longest_matches(reference, texts):
     assert LanguageModel({"only": reference}).count_phrases(symbols).tolist() == [expected]
 
 
+@pytest.mark.parametrize("reference", ["aaa", "a" * 700, "abababa", prose(1, 400)], ids=len)
+def test_phrases_run_on_across_strips(reference):
+    texts = ["a" * 9 * STRIP, "a" * (2 * STRIP - 2), "", "ab" * 5 * STRIP + prose(2, 300), prose(1, 900), reference]
+    symbols = list(map(symbols_of, texts))
+    expected = [phrases_by_search(text, symbols_of(reference)) for text in symbols]
+    assert LanguageModel({"only": reference}).count_phrases(symbols).tolist() == [expected] and expected[-1] == 1
+
+
 def test_references_are_bounded_and_need_letters(model):
     assert model.languages == ["hard", "soft"]
     assert [len(text) + 1 for text in model.references.values()] == [n * (PASSAGE_CHARS + 1) for n in (3, 20)]
