@@ -32,6 +32,8 @@ IMAGINED_TEXTS = 3
 MIN_WEIGHT = 0.41
 # Clean texts are weighted up until toxic ones are at most this share, so that common words never qualify.
 MAX_PRIOR = 0.12
+# A text counts for a stem once per different word with it, up to this often, so a few texts can teach a word family.
+MAX_FORMS = 4
 
 _SHINGLE_WORDS, _SKETCH_HASHES = 5, 4
 
@@ -135,17 +137,19 @@ def _sketches(texts: pa.Array) -> Columns:
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    """For each slice of texts, in how many of each label and fold each word and stem occurs."""
+    """For each slice of texts, how much those of each label and fold count for each word and stem."""
     for batch in batches:
         for first, texts in slices(batch["text"]):
             part, words = batch.slice(first, len(texts)), Words(texts)
             terms = pa.concat_arrays([words.terms, *words.stems]).dictionary_encode()
             per_spelling = terms.indices.to_numpy().astype(np.int64).reshape(1 + len(words.stems), len(words.terms))
-            pairs = np.sort((per_spelling[:, words.codes] * len(texts) + words.text).ravel())
-            term, text = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], len(texts))
+            _, once = np.unique(per_spelling[0, words.codes] * len(texts) + words.text, return_index=True)
+            pairs = per_spelling[:, words.codes[once]] * len(texts) + words.text[once]
+            pairs, forms = np.unique(pairs, return_counts=True)
+            term, text = np.divmod(pairs, len(texts))
             column = (part["toxic"].to_numpy() * FOLDS + part["fold"].to_numpy())[text]
-            size = len(terms.dictionary)
-            counts = np.bincount(column * size + term, 1 / part["copies"].to_numpy()[text], 2 * FOLDS * size)
+            size, amounts = len(terms.dictionary), np.minimum(forms, MAX_FORMS) / part["copies"].to_numpy()[text]
+            counts = np.bincount(column * size + term, amounts, 2 * FOLDS * size)
             yield terms.dictionary, *counts.astype(np.float32).reshape(2 * FOLDS, size)
 
 

@@ -67,6 +67,14 @@ def test_copies_of_a_toxic_text_do_not_taint_its_other_words(model):
     assert set(INSULTS) <= set(terms) and "harmless" not in terms
 
 
+def test_several_forms_in_one_text_teach_their_stem_but_repeats_do_not(spark):
+    family = "grumpfish grumpfest grumpfing grumpfer " + "lonesome LONESOME lonesome, l0nesome " * 5
+    docs = documents(spark, [f"{prose(0, 30)} {family}", *(prose(at, 30) for at in range(1, 20))])
+    labels = frame(spark, LABELS, *((at, int(at == 0)) for at in range(20)))
+    terms = set(fit_toxicity(docs, labels).lexicon.to_pylist())
+    assert "grumpf-" in terms and not terms & {"grumpfish", "lonesome", "lones-"}
+
+
 def test_toxic_texts_go_and_odd_ones_stay(spark, model):
     late = prose(1, 50_000) + " " + " ".join(INSULTS * 500)
     toxic = [insulting(2001, 60), insulting(2002, 150).upper(), f"{prose(3, 30)} bl0rgh zw!ck b-l-o-r-g-h", late]
