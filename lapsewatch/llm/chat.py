@@ -6,15 +6,19 @@ system turns stay what they are. Only the participant's own words and their end
 
 from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapsewatch.errors import SetupError
 from lapsewatch.llm.frames import measured_join
+from lapsewatch.operators.ordering import place_in_partition, sorted_slices
+from lapsewatch.session import stored
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 UNKNOWN_SPEAKER = "unknown"
 
+_TURN_ORDER = ("unnumbered", "turn", "speaker")
+
 
 def rotate_perspectives(
     turns: DataFrame, speaker: str = "role", system: Collection[str] = ("system",), turns_per_part: int = 512
@@ -25,21 +29,20 @@ def rotate_perspectives(
     ``start`` up to ``end`` in the code points of ``text``, counted from 0. Turn markers inside a message are
     defused with a space, so that nobody can speak for another.
 
-    No task holds a whole long conversation: each ``turns_per_part`` turn numbers make a ``part``, rendered for
-    those who speak in it. If tied numbers overfill a part, it is split further by turn and then by hash.
-    Rows are in dialogue order when sorted by ``part``, ``first_turn`` and ``shard``.
+    No task holds a whole long conversation: each ``turns_per_part`` consecutive turns make a ``part``, counted
+    from 0 and rendered for those who speak in it. Turn numbers only give the order, so gaps in them cut nothing.
 
-    Repeated rows count once, and tied turns are ordered by speaker and text. A null text is empty, a null
-    speaker is ``unknown``, a null turn comes last in part 0, and null ids form one conversation. A part with only
+    Repeated rows count once, and tied turns are ordered by speaker, then inside a part by text. A null text is empty,
+    a null speaker is ``unknown``, a null turn comes last, and null ids form one conversation. A part with only
     system turns is rendered once, with a null perspective and no loss. No turns give no rows. Texts of any
     length are rendered whole, and other columns are ignored.
     """
     if turns_per_part < 1:
         raise SetupError("a part must hold at least one turn")
-    turn = F.struct(F.isnull("turn").alias("unnumbered"), "turn", "speaker", "content")
+    turn = F.struct(*_TURN_ORDER, "content")
     parts = (
         _in_parts(turns, speaker, turns_per_part)
-        .groupBy("conv_id", "part", "tied_turn", "shard")
+        .groupBy("conv_id", "part")
         .agg(F.min("turn").alias("first_turn"), F.sort_array(F.collect_set(turn)).alias("turns"))
     )
     participants = F.filter(F.array_distinct("turns.speaker"), lambda name: ~name.isin(list(system)))
@@ -57,7 +60,7 @@ def rotate_perspectives(
         .withColumn("messages", F.transform("turns", as_message))
         .withColumns({"text": render(F.col("messages")), "loss_spans": loss_spans(F.col("messages"))})
     )
-    return rendered.select("conv_id", "part", "first_turn", "shard", "perspective", "messages", "text", "loss_spans")
+    return rendered.select("conv_id", "part", "first_turn", "perspective", "messages", "text", "loss_spans")
 
 
 def render(messages: Column) -> Column:
@@ -87,19 +90,28 @@ def _header(message: Column) -> Column:
 
 
 def _in_parts(turns: DataFrame, speaker: str, turns_per_part: int) -> DataFrame:
-    """Overfull parts are found from ids and turn numbers alone, so the texts are shuffled only once."""
+    """Long conversations are found from their ids alone, so the texts of all others are shuffled only once."""
     rows = turns.select(
         "conv_id",
+        F.struct("conv_id").alias("conversation"),
+        F.isnull("turn").alias("unnumbered"),
         F.col("turn").cast("long"),
         F.coalesce(F.col(speaker).cast("string"), F.lit(UNKNOWN_SPEAKER)).alias("speaker"),
         F.regexp_replace(F.coalesce("text", F.lit("")), r"<(?=\|im_(?:start|end)\|>)", "< ").alias("content"),
-        F.coalesce(F.floor(F.col("turn") / turns_per_part), F.lit(0)).alias("part"),
-    ).withColumn("place", F.struct("conv_id", "part"))
-    sizes = rows.groupBy("place").agg(F.ceil(F.count("*") / turns_per_part).alias("shards"))
-    rows = measured_join(rows, sizes.where("shards > 2"), ["place"], ["turn", "speaker", "content"])
-    return rows.withColumns(
-        {
-            "tied_turn": F.when(F.col("shards").isNotNull(), F.col("turn")),
-            "shard": F.coalesce(F.pmod(F.xxhash64("speaker", "content"), F.col("shards")), F.lit(0)),
-        }
     )
+    long_ones = rows.groupBy("conversation").count().where(F.col("count") > turns_per_part)
+    marked = measured_join(rows, long_ones, ["conversation"], ["turn", "speaker", "content"])
+    whole = marked.where("count IS NULL").selectExpr(*rows.columns, "0L AS part")
+    numbered = _with_position(marked.where("count IS NOT NULL").drop("count").distinct())
+    return whole.union(numbered.selectExpr(*rows.columns, f"position DIV {turns_per_part} AS part"))
+
+
+def _with_position(rows: DataFrame) -> DataFrame:
+    """Number each conversation's turns from 0, in sorted slices. The only window has a row per slice."""
+    ordered = sorted_slices(rows.withColumn("digest", F.xxhash64("content")), ["conversation", *_TURN_ORDER, "digest"])
+    sliced = stored(ordered.withColumn("place", place_in_partition()))
+    key = ["conversation", "_slice"]
+    sizes = sliced.groupBy(key).agg(F.count("*").alias("turns"), F.max("place").alias("last"))
+    so_far = F.sum("turns").over(Window.partitionBy("conversation").orderBy("_slice"))
+    offsets = sizes.select(*key, (so_far - 1 - F.col("last")).alias("offset"))
+    return measured_join(sliced, offsets, key, ["place"], "inner").withColumn("position", F.expr("place + offset"))

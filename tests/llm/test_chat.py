@@ -53,12 +53,31 @@ def test_nulls_ties_repeats_and_forged_markers(spark):
 def test_long_and_tied_conversations_are_split_without_losing_a_turn(spark, either_join):
     rows = [(conv, at * (conv == 1), "ab"[at % 2], f"{conv}.{at}") for conv in (1, 2) for at in range(500)]
     found = rotate_perspectives(frame(spark, TURNS, *rows), turns_per_part=20).collect()
-    assert max(len(row.messages) for row in found) <= 40
+    assert max(len(row.messages) for row in found) == 20
     assert sorted(text for row in found for text in trained_on(row)) == sorted(row[3] + TURN_END for row in rows)
     in_order = sorted(row for row in found if (row.conv_id, row.perspective) == (1, "a"))
     assert [message.content for row in in_order for message in row.messages] == [row[3] for row in rows[:500]]
 
 
+def test_a_short_conversation_stays_whole_however_it_is_numbered_or_repeated(spark):
+    said = [(-1, "system", "Be brief."), (511, "a", "Tea?"), (512, "b", "Yes"), (2**62, "a", "Here")]
+    turns = frame(spark, TURNS, *((1, *turn) for turn in said), *((None, *turn) for turn in said * 600))
+    assert_same_rows(
+        rotate_perspectives(turns).select("conv_id", "part", "perspective", "messages.content"),
+        [(conv, 0, name, [text for _, _, text in said]) for conv in (1, None) for name in "ab"],
+    )
+
+
+def test_parts_are_full_and_in_order_whatever_the_gaps(spark, either_join, as_if_tables_were_large):
+    rows = [(conv, at * 10**9 if at < 49 else None, "a", str(at)) for conv in (1, None) for at in range(50)]
+    rendered = rotate_perspectives(frame(spark, TURNS, *rows * 2), turns_per_part=20)
+    texts = list(map(str, range(50)))
+    assert_same_rows(
+        rendered.select("conv_id", "part", "messages.content"),
+        [(conv, part, texts[20 * part : 20 * part + 20]) for conv in (1, None) for part in range(3)],
+    )
+
+
 def test_every_rendering_parses_back_into_its_conversation(spark, data_dir, plan_of):
     turns = sorted(rows_of(queries.read_table(spark, data_dir, "conversations")))
     said = {conv: [turn[2:] for turn in own] for conv, own in groupby(turns, lambda turn: turn[0])}
