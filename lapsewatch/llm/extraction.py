@@ -13,8 +13,9 @@ from __future__ import annotations
 
 import json
 import re
+from collections import Counter
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
 from itertools import batched, groupby
 
 import pyarrow as pa
@@ -26,9 +27,9 @@ from lapsewatch.llm.batches import Columns, map_batches, slices, whole_text
 from lapsewatch.llm.frames import measured_join
 from lapsewatch.llm.markup import FURNITURE, HEADINGS, PROSE, read_page, tag_of
 from lapsewatch.llm.urls import host_of
-from lapsewatch.llm.wrappers import Element, align
+from lapsewatch.llm.wrappers import Element, align, pool_label
 
-# A wrapper describes at most this many elements. Below them it accepts anything, and pages speak for themselves.
+# A wrapper tells this many rarely named elements apart, and pools the rarer ones by tag. Templates are kept whole.
 MAX_ELEMENTS = 1000
 # A host's partial wrappers are aligned in this many buckets before they meet.
 BUCKETS = 256
@@ -67,7 +68,7 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
     wrappers = map_batches(hosted.where("host IS NOT NULL AND html != ''"), _align_pages, _WRAPPERS)
     for key in (["host", "bucket"], ["host"]):
         ordered = wrappers.repartition(*key).sortWithinPartitions("host", "bucket", "wrapper")
-        wrappers = map_batches(ordered, _align_wrappers, _WRAPPERS)
+        wrappers = map_batches(ordered, partial(_align_wrappers, is_last=key == ["host"]), _WRAPPERS)
     return wrappers.drop("bucket")
 
 
@@ -102,18 +103,14 @@ class _Node:
         self.element, self.template, self.parent = element, template, parent
         self.tag, self.is_furniture = tag_of(element.label), element.label.startswith(FURNITURE)
         self.children, self.chars = [], element.chars
-        if element.terms:
-            by_label = {child.label: child for child in template.children()}
-            for known, own in align(template.terms or [], element.terms):
-                for label, child in own.members.items() if own else ():
-                    counterpart = (known and known.members.get(label)) or by_label.get(label, child)
-                    self.children.append(_Node(child, counterpart, self))
-                    self.chars += self.children[-1].chars
+        for child, counterpart in _counterparts(element, template) if element.terms else ():
+            self.children.append(_Node(child, counterpart, self))
+            self.chars += self.children[-1].chars
         # Repeated sections and repeated plain containers are parts of one running text, like paragraphs.
         repeats = parent is not None and template.count > parent.template.count
         self.is_prose = self.tag in PROSE or (repeats and (self.tag == "section" or not element.terms))
         # A repeated container of several fields without a heading is an entry in a list, such as a comment.
-        fields = [tag_of(child.label) for child in template.children()] if repeats and self.tag == "div" else []
+        fields = _fields(template) if repeats and self.tag == "div" else []
         self.is_record = len(fields) + bool(template.chars) > 1 and {"h1", "h2", "h3"}.isdisjoint(fields)
 
     def subtree(self) -> list[_Node]:
@@ -165,6 +162,30 @@ class _Node:
         return prose / self.template.count * _LANDMARK_BONUS ** (has_headline + is_marked), self.chars
 
 
+def _counterparts(element: Element, template: Element) -> Iterator[tuple[Element, Element]]:
+    """Each child with the element of the template that accepts it, or with itself if there is none.
+
+    A pool speaks for running text, and for a container that pages have once under names of their own. Several
+    containers whose names tell them apart are not taken for repetitions of one.
+    """
+    by_label = {child.label: child for child in template.children()}
+    strangers = (pool_label(child.label) for child in element.children() if child.label not in by_label)
+    pooled = Counter(strangers) if template.pools else {}
+    for known, own in align(template.terms, element.terms):
+        for label, child in own.members.items() if own else ():
+            counterpart = (known and known.members.get(label)) or by_label.get(label)
+            if not counterpart and (pool := template.pools.get(pool_label(label))):
+                is_frame = child.terms and pooled[pool.label] == 1 and pool.count <= template.count
+                counterpart = pool if is_frame or tag_of(label) in PROSE else None
+            yield child, counterpart or child
+
+
+def _fields(template: Element) -> list[str]:
+    """The tags of an element's children. A pool of several elements is more than one field."""
+    pooled = (pool for pool in template.pools.values() for _ in range(min(pool.count, 2)))
+    return [tag_of(child.label) for child in (*template.children(), *pooled)]
+
+
 def _pardon_page_frames(nodes: list[_Node]) -> None:
     """A form or a "content-with-sidebar" around the first landmark outside the header is no furniture."""
     for landmark in (node for tag in ("main", "h1", "article") for node in nodes if node.tag == tag):
@@ -201,11 +222,14 @@ def _align_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     wrappers, sizes, total = {}, {}, 0
     for batch in batches:
         for first, sources in slices(batch["html"]):
-            for host, source in zip(batch["host"].slice(first, len(sources)).to_pylist(), sources.to_pylist()):
+            hosts = batch["host"].slice(first, len(sources)).to_pylist()
+            for host, source in zip(hosts, sources.to_pylist()):
                 page = read_page(source, keep_text=False)
                 if wrappers.setdefault(host, page) is not page:
                     wrappers[host].absorb(page)
-                size = wrappers[host].trim(MAX_ELEMENTS)
+            for host in set(hosts):
+                wrappers[host].trim(MAX_ELEMENTS)
+                size = len(wrappers[host].subtree())
                 total, sizes[host] = total + size - sizes.get(host, 0), size
             if total > _ELEMENTS_PER_TASK:
                 yield from _wrapper_batches((host, bucket, wrapper) for host, wrapper in wrappers.items())
@@ -213,16 +237,18 @@ def _align_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     yield from _wrapper_batches((host, bucket, wrapper) for host, wrapper in wrappers.items())
 
 
-def _align_wrappers(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+def _align_wrappers(batches: Iterator[pa.RecordBatch], is_last: bool) -> Iterator[Columns]:
     """One wrapper for each run of rows of a host, holding only one at a time."""
 
     def aligned() -> Iterator[tuple[str, int, Element]]:
         rows = (row for batch in batches for row in zip(batch["host"].to_pylist(), batch["wrapper"].to_pylist()))
         for host, partials in groupby(rows, key=lambda row: row[0]):
             wrapper = load_wrapper(next(partials)[1])
-            for _, partial in partials:
-                wrapper.absorb(load_wrapper(partial))
+            for _, other in partials:
+                wrapper.absorb(load_wrapper(other))
                 wrapper.trim(MAX_ELEMENTS)
+            if is_last:
+                wrapper.pool_page_names()
             yield host, 0, wrapper
 
     return _wrapper_batches(aligned())

@@ -4,6 +4,9 @@ An expression is an element around a sequence of terms. A term is one element or
 optional or repeated; there is no alternation. A single page is such an expression already. Aligning it with
 another generalizes both: a mismatch of texts turns a literal into a text slot, and a mismatch of tags becomes a
 repeated group if the tag occurs again beside it, and an optional term otherwise.
+
+Names that few pages use, such as the anchors of headings, would let an expression grow with every page. Siblings
+with such names are pooled into one repeated element per tag, ``tag.*``, which may stand anywhere among the others.
 """
 
 from __future__ import annotations
@@ -18,19 +21,27 @@ class Element:
     """A block element, with figures over all the ``count`` occurrences that it stands for.
 
     ``literal`` is its own text if that never varied, and None for a slot. ``story`` is a digest of the prose of
-    the pages it occurred in, or None once there were different ones. ``terms`` is None if any content is accepted.
+    the pages it occurred in, or None once there were different ones. ``pools`` has the pooled children by label.
     ``blocks`` holds a page's texts with their places.
     """
 
-    __slots__ = ("label", "count", "chars", "link_chars", "literal", "story", "terms", "blocks")
+    __slots__ = ("label", "count", "chars", "link_chars", "literal", "story", "terms", "pools", "blocks")
 
     def __init__(self, label: str, count=1, chars=0, link_chars=0, literal="", story=0, terms=()) -> None:
         self.label, self.count, self.chars, self.link_chars = label, count, chars, link_chars
         self.literal, self.story, self.terms = literal, story, terms
+        self.pools: dict[str, Element] = {}
         self.blocks: list[tuple[int, str]] = []
 
     def children(self) -> Iterator[Element]:
-        return (member for term in self.terms or () for member in term.members.values())
+        return (member for term in self.terms for member in term.members.values())
+
+    def subtree(self) -> list[Element]:
+        """This element and all below it, pools included, level by level."""
+        elements = [self]
+        for element in elements:
+            elements += (*element.children(), *element.pools.values())
+        return elements
 
     def absorb(self, other: Element) -> None:
         """Generalize this element so that it also accepts ``other``, which must not be used afterwards."""
@@ -42,44 +53,70 @@ class Element:
             self.literal = None
         if self.story != other.story:
             self.story = None
-        if self.terms is None or other.terms is None:
-            self.terms = None
-        elif self.terms or other.terms:
+        if self.terms or other.terms:
             self.terms = _generalize(self.terms, other.terms)
+        for label, pool in other.pools.items():
+            if self.pools.setdefault(label, pool) is not pool:
+                self.pools[label].absorb(pool)
 
     def trim(self, limit: int) -> int:
-        """Accept any content below the first ``limit`` elements, level by level. Returns how many are left."""
-        kept = [self]
-        for element in kept:
-            children = list(element.children())
-            if len(kept) + len(children) > limit:
-                element.terms = None
-            else:
-                kept += children
-        return len(kept)
+        """Pool the rarest names until at most ``limit`` rare ones are left, and return how many those are.
+
+        Nothing is dropped: a pool has the figures and the content of all that went into it.
+        """
+        while len(rare := self._rarely_named()) > limit:
+            self._pool(set(sorted(rare, key=lambda element: -element.count)[limit:]))
+        return len(rare)
+
+    def pool_page_names(self) -> None:
+        """Pool the rare names that came with one article only, as is known once all pages have been absorbed."""
+        while chosen := {element for element in self._rarely_named() if element.story is not None}:
+            self._pool(chosen)
+
+    def _rarely_named(self) -> list[Element]:
+        """Named elements that their parent mostly lacks, apart from those with a template of their own."""
+        rare, with_template = [], set()
+        for element in reversed(self.subtree()):
+            for child in (*element.children(), *element.pools.values()):
+                is_record = child.count > element.count and (child.terms or child.pools)
+                if child.story is None and (child.literal or is_record or child in with_template):
+                    with_template.add(element)
+            named = (child for child in element.children() if "." in child.label and child not in with_template)
+            rare += (child for child in named if 2 * child.count < element.count)
+        return rare
+
+    def _pool(self, chosen: set[Element]) -> None:
+        for element in reversed(self.subtree()):
+            for term in element.terms:
+                for child in [member for member in term.members.values() if member in chosen]:
+                    del term.members[child.label]
+                    child.label = pool_label(child.label)
+                    if element.pools.setdefault(child.label, child) is not child:
+                        element.pools[child.label].absorb(child)
+            element.terms = [term for term in element.terms if term.members]
 
     def as_lists(self) -> list:
-        terms = self.terms and [
+        terms = [
             [term.optional, term.repeated, [member.as_lists() for member in term.members.values()]]
             for term in self.terms
         ]
-        return [self.label, self.count, self.chars, self.link_chars, self.literal, self.story, terms]
+        pools = [pool.as_lists() for pool in self.pools.values()]
+        return [self.label, self.count, self.chars, self.link_chars, self.literal, self.story, terms, pools]
 
     @classmethod
     def from_lists(cls, fields: list) -> Element:
-        *figures, terms = fields
-        return cls(
-            *figures,
-            terms
-            and [
-                Term({member[0]: cls.from_lists(member) for member in members}, optional, repeated)
-                for optional, repeated, members in terms
-            ],
-        )
+        *figures, terms, pools = fields
+        element = cls(*figures)
+        element.terms = [
+            Term({member[0]: cls.from_lists(member) for member in members}, optional, repeated)
+            for optional, repeated, members in terms
+        ]
+        element.pools = {pool[0]: cls.from_lists(pool) for pool in pools}
+        return element
 
     def __str__(self) -> str:
         text = "#TEXT" if self.literal is None else self.literal
-        content = ".*" if self.terms is None else "".join(map(str, self.terms))
+        content = "".join([*map(str, self.terms), *(f"({pool})*" for pool in self.pools.values())])
         return f"<{self.label}>{text}{content}</>"
 
 
@@ -110,15 +147,25 @@ class Term:
         return f"({content}){mark}" if mark else content
 
 
+def pool_label(label: str) -> str:
+    """The label of the pool for a named element. One without a name keeps its label, which no pool has."""
+    tag, dot, _ = label.partition(".")
+    return f"{tag}.*" if dot else label
+
+
 def align(left: list[Term], right: list[Term]) -> list[tuple[Term | None, Term | None]]:
     """Pair as many terms as possible in order. A term without a partner is paired with None."""
     if len(left) == len(right) and all(map(Term.matches, left, right)):
         return list(zip(left, right))
     pairs, i, j = [], 0, 0
     if len(left) * len(right) <= (2 * MAX_TERMS) ** 2:
-        common = [[0] * (len(right) + 1) for _ in range(len(left) + 1)]
+        labels = {label for term in right for label in term.members}
+        common = [[0] * (len(right) + 1)] * (len(left) + 1)
         for a in reversed(range(len(left))):
-            row, below = common[a], common[a + 1]
+            common[a] = below = common[a + 1]
+            if labels.isdisjoint(left[a].members):
+                continue
+            common[a] = row = below[:]
             for b in reversed(range(len(right))):
                 row[b] = below[b + 1] + 1 if left[a].matches(right[b]) else max(below[b], row[b + 1])
         while i < len(left) and j < len(right):

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from lapsewatch.llm import queries
-from lapsewatch.llm.extraction import extract_main_text, infer_wrappers, load_wrapper, main_text
+from lapsewatch.llm.extraction import MAX_ELEMENTS, extract_main_text, infer_wrappers, load_wrapper, main_text
 from lapsewatch.llm.markup import read_page
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpus import prose, with_clashing_columns
@@ -114,6 +114,63 @@ def test_any_pages_give_a_wrapper_within_its_limit(sources, limit):
         assert main_text(read_page(source), wrapper).count("x") <= source.count("x")
 
 
+NAMED_SOUP = st.lists(st.sampled_from("<p id=a>,<p id=b>,<div id=a>,<div id=b>,<div id=c>,<div>,</div>,x".split(",")))
+
+
+@settings(deadline=None, max_examples=300, database=None)
+@given(st.lists(NAMED_SOUP.map("".join), min_size=1), st.integers(0, 3))
+def test_pooling_names_loses_no_element_and_no_text(sources, limit):
+    def totals(wrapper):
+        return [sum(getattr(element, figure) for element in wrapper.subtree()) for figure in ("count", "chars")]
+
+    wrapper = wrapper_of(*sources)
+    assert wrapper.trim(limit) <= limit and totals(wrapper) == totals(wrapper_of(*sources))
+
+
+def slug(number: int) -> str:
+    return "q" + "".join(chr(ord("a") + int(digit)) for digit in str(number))
+
+
+def page_with_own_names(layout: str, named: str, seed: int) -> tuple[str, str]:
+    source, article = page_with_article(UNNAMED[layout].replace("{body}", "{body}<!--end-->"), seed)
+    if named == "heading":
+        heading = prose(seed + 7, 4)
+        return source.replace("<!--end-->", f"<h2 id={slug(seed)}>{heading}</h2>"), f"{article}\n\n{heading}"
+    return source.replace("><h1>", f" id={slug(seed)}><h1>"), article
+
+
+@pytest.mark.parametrize("named", ["heading", "container"])
+def test_a_host_with_very_many_names_gives_the_same_texts_as_a_small_one(spark, named):
+    rows = [
+        (seed, f"https://{layout}-{size}.test/", *page_with_own_names(layout, named, seed))
+        for layout in ("plain_divs", "comments_in_the_article")
+        for size in (20, 2 * MAX_ELEMENTS + 400)
+        for seed in range(size)
+    ]
+    pages = frame(spark, PAGES, *(row[:3] for row in rows)).repartition(2)
+    wrappers = infer_wrappers(pages).localCheckpoint()
+    assert_same_rows(extract_main_text(pages, wrappers), [(*row[:2], row[3]) for row in rows])
+    assert all(len(load_wrapper(row.wrapper).subtree()) < 50 for row in wrappers.collect())
+
+
+def test_large_and_rare_templates_stay_whole():
+    notices = "".join(f"<div id={slug(at)}>Notice</div>" for at in range(MAX_ELEMENTS + 1))
+    pages = [page_with_article("<article><h1>{title}</h1>{body}" + notices, seed) for seed in range(1, 8)]
+    pages += [page_with_article("<div id=rare><h1>{title}</h1>{body}<div>Notice", seed) for seed in (8, 9)]
+    wrapper = wrapper_of(*(source for source, _ in pages))
+    wrapper.trim(0)
+    assert [main_text(read_page(source), wrapper) for source, _ in pages] == [article for _, article in pages]
+
+
+def test_pooled_containers_of_an_article_are_no_records():
+    texts = [[prose(3 * seed + at, 20) for at in range(3)] for seed in range(9)]
+    parts = [[f"<div id={text.replace(' ', '')}><h4>{text}</h4><p>{text}</div>" for text in own] for own in texts]
+    sources = ["<article>" + "".join(own) for own in parts]
+    wrapper = wrapper_of(*sources)
+    wrapper.trim(0)
+    assert main_text(read_page(sources[0]), wrapper) == "\n\n".join(text for text in texts[0] for _ in range(2))
+
+
 def test_hosts_of_one_and_of_many_templates_and_odd_rows(spark, either_join):
     rows, expected = [], []
     for name, template in (NAMED | UNNAMED).items():
