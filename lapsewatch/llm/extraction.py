@@ -48,10 +48,10 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
     """Per input row: ``page_id``, ``url`` and the article's blocks as ``text``, joined by blank lines.
 
     ``wrappers`` are inferred from the pages unless given. Character references are decoded, and white space and
-    single line breaks inside a block become one space. Pages of any length are read whole. Null or empty ``html``
-    gives an empty text, a page without a host is read on its own, and repeated rows stay repeated. Copies of a page
-    do not make its article a literal. Of containers that tie, the first wins. No pages give no rows.
-    A null id is passed on, and other columns are ignored.
+    single line breaks inside a block become one space. Pages of any length and depth are read whole.
+    Null or empty ``html`` gives an empty text, a page without a host is read on its own, and repeated rows stay
+    repeated. Copies of a page do not make its article a literal. Of containers that tie, the first wins. No pages
+    give no rows. A null id is passed on, and other columns are ignored.
     """
     wrappers = infer_wrappers(pages) if wrappers is None else wrappers
     hosted = pages.select(F.col("page_id").cast("long"), "url", host_of(F.col("url")).alias("host"), whole_text("html"))
@@ -78,11 +78,11 @@ def load_wrapper(wrapper: str) -> Element:
 
 def main_text(page: Element, wrapper: Element | None) -> str:
     """The article of a page, given the wrapper of its host."""
-    nodes = _Node(page, wrapper or page, None).subtree()
+    nodes = _nodes_of(page, wrapper or page)
     _pardon_page_frames(nodes)
     candidates = [node for node in nodes[0].visible() if not node.is_prose]
     body = max(candidates, key=_Node.promise)
-    holding_the_body = [node.template for node in body.lineage()]
+    holding_the_body = {node.template for node in body.lineage()}
     for node in nodes:
         node.is_record = node.is_record and node.template not in holding_the_body
     articles = [node for node in body.lineage() if node.tag == "article"]
@@ -97,15 +97,13 @@ def main_text(page: Element, wrapper: Element | None) -> str:
 class _Node:
     """An element of a page with the element of the wrapper that accepts it."""
 
-    __slots__ = ("element", "template", "parent", "tag", "is_furniture", "is_prose", "is_record", "children", "chars")
+    __slots__ = "element template parent tag in_article is_furniture is_prose is_record children chars".split()
 
     def __init__(self, element: Element, template: Element, parent: _Node | None) -> None:
         self.element, self.template, self.parent = element, template, parent
         self.tag, self.is_furniture = tag_of(element.label), element.label.startswith(FURNITURE)
         self.children, self.chars = [], element.chars
-        for child, counterpart in _counterparts(element, template) if element.terms else ():
-            self.children.append(_Node(child, counterpart, self))
-            self.chars += self.children[-1].chars
+        self.in_article = self.tag == "article" or (parent is not None and parent.in_article)
         # Repeated sections and repeated plain containers are parts of one running text, like paragraphs.
         repeats = parent is not None and template.count > parent.template.count
         self.is_prose = self.tag in PROSE or (repeats and (self.tag == "section" or not element.terms))
@@ -134,7 +132,7 @@ class _Node:
             node = node.parent
 
     def is_comment(self) -> bool:
-        return self.tag == "article" and any(node.tag == "article" for node in self.parent.lineage())
+        return self.tag == "article" and self.parent.in_article
 
     def is_literal(self) -> bool:
         """Whether pages with different articles have this same text here, and most pages do."""
@@ -158,10 +156,22 @@ class _Node:
             nodes += (child for child in node.children if child.is_prose and not child.is_furniture)
         beside = self.parent.children if self.parent and self.tag not in ("td", "th", "tr") else []
         has_headline = any(node.tag == "h1" and not node.is_literal() for node in (*self.children, *beside[:8]))
-        is_marked = any(node.tag == "article" for node in self.lineage()) or self.tag == "main"
+        is_marked = self.in_article or self.tag == "main"
         return prose / self.template.count * _LANDMARK_BONUS ** (has_headline + is_marked), self.chars
 
 
+def _nodes_of(page: Element, wrapper: Element) -> list[_Node]:
+    """The page's tree, level by level."""
+    nodes = [_Node(page, wrapper, None)]
+    for node in nodes:
+        if node.element.terms:
+            node.children = [_Node(*pair, node) for pair in _counterparts(node.element, node.template)]
+            nodes += node.children
+    for node in reversed(nodes[1:]):
+        node.parent.chars += node.chars
+    return nodes
+
+
 def _counterparts(element: Element, template: Element) -> Iterator[tuple[Element, Element]]:
     """Each child with the element of the template that accepts it, or with itself if there is none.
 

@@ -9,9 +9,10 @@ from __future__ import annotations
 import html
 import re
 import zlib
+from collections import defaultdict
 from functools import lru_cache
 
-from lapsewatch.llm.wrappers import MAX_TERMS, Element, Term, fold_repeats
+from lapsewatch.llm.wrappers import MAX_TERMS, Element, Term
 
 FURNITURE = "!"
 
@@ -38,8 +39,6 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"td", "th", "tr"}}
 _CLOSES |= dict.fromkeys(("td", "th"), {"td", "th"}) | dict.fromkeys(HEADINGS, HEADINGS)
 
-# Tags below this depth still separate blocks, but add no structure.
-_MAX_DEPTH = 128
 # A longer text is compared by its start and its checksum.
 _LITERAL_CHARS = 48
 
@@ -105,6 +104,7 @@ class _Reader:
         self.keep_text = keep_text
         self.elements = [Element("page", terms=[])]
         self.open_elements, self.open_tags = self.elements[:], [""]
+        self.open_counts = defaultdict(int)
         self.pieces, self.link_chars, self.in_link, self.after_break = [], 0, False, False
         self.muting_tag, self.muting_depth = "", 0
         self.place, self.open_furniture = 0, 0
@@ -127,12 +127,12 @@ class _Reader:
             self._end_block()
             while self.open_tags[-1] == "p" or self.open_tags[-1] in _CLOSES.get(tag, ()):
                 self._end_element()
-            if len(self.open_tags) < _MAX_DEPTH:
-                element = Element(_label(tag, attributes), terms=[])
-                self.elements.append(element)
-                self.open_elements.append(element)
-                self.open_tags.append(tag)
-                self.open_furniture += element.label.startswith(FURNITURE)
+            element = Element(_label(tag, attributes), terms=[])
+            self.elements.append(element)
+            self.open_elements.append(element)
+            self.open_tags.append(tag)
+            self.open_counts[tag] += 1
+            self.open_furniture += element.label.startswith(FURNITURE)
         elif tag == "hr" or (tag == "br" and self.after_break):
             self._end_block()
         elif tag == "br":
@@ -153,7 +153,7 @@ class _Reader:
         if tag in _BLOCKS:
             self._end_block()
             self.in_link = False
-            if tag in self.open_tags:
+            if self.open_counts[tag]:
                 while self._end_element() != tag:
                     pass
         else:
@@ -190,6 +190,7 @@ class _Reader:
 
     def _end_element(self) -> str:
         element, tag = self.open_elements.pop(), self.open_tags.pop()
+        self.open_counts[tag] -= 1
         self.open_furniture -= element.label.startswith(FURNITURE)
         if element.label == tag and tag not in PROSE and tag not in ("article", "main"):
             if element.terms:
@@ -197,7 +198,7 @@ class _Reader:
             elif 2 * element.link_chars > element.chars:
                 element.label += ":a"
         if len(element.terms) > 1:
-            element.terms = fold_repeats(element.terms, bool if len(element.terms) > MAX_TERMS else _is_prose)
+            element.fold_repeats(bool if len(element.terms) > MAX_TERMS else _is_prose)
         if self.open_elements:
             self.open_elements[-1].terms.append(Term({element.label: element}))
         return tag

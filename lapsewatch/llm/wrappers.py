@@ -7,6 +7,8 @@ repeated group if the tag occurs again beside it, and an optional term otherwise
 
 Names that few pages use, such as the anchors of headings, would let an expression grow with every page. Siblings
 with such names are pooled into one repeated element per tag, ``tag.*``, which may stand anywhere among the others.
+
+Unclosed tags nest pages to any depth, so nothing here recurses.
 """
 
 from __future__ import annotations
@@ -45,19 +47,13 @@ class Element:
 
     def absorb(self, other: Element) -> None:
         """Generalize this element so that it also accepts ``other``, which must not be used afterwards."""
-        self.count += other.count
-        self.chars += other.chars
-        self.link_chars += other.link_chars
-        self.blocks += other.blocks
-        if self.literal != other.literal:
-            self.literal = None
-        if self.story != other.story:
-            self.story = None
-        if self.terms or other.terms:
-            self.terms = _generalize(self.terms, other.terms)
-        for label, pool in other.pools.items():
-            if self.pools.setdefault(label, pool) is not pool:
-                self.pools[label].absorb(pool)
+        _merge_all([(self, other)])
+
+    def fold_repeats(self, may_repeat: Callable[[str], bool]) -> None:
+        """Where a label that ``may_repeat`` comes again, make one repeated group of everything since it first came."""
+        merges = []
+        self.terms = _fold_repeats(self.terms, may_repeat, merges)
+        _merge_all(merges)
 
     def trim(self, limit: int) -> int:
         """Pool the rarest names until at most ``limit`` rare ones are left, and return how many those are.
@@ -96,28 +92,38 @@ class Element:
             element.terms = [term for term in element.terms if term.members]
 
     def as_lists(self) -> list:
-        terms = [
-            [term.optional, term.repeated, [member.as_lists() for member in term.members.values()]]
-            for term in self.terms
-        ]
-        pools = [pool.as_lists() for pool in self.pools.values()]
-        return [self.label, self.count, self.chars, self.link_chars, self.literal, self.story, terms, pools]
+        """A row per element, which names those below it by their rows."""
+        rows, place = [], {element: at for at, element in enumerate(self.subtree())}
+        for own in place:
+            terms = [[term.optional, term.repeated, list(map(place.get, term.members.values()))] for term in own.terms]
+            pools = list(map(place.get, own.pools.values()))
+            rows.append([own.label, own.count, own.chars, own.link_chars, own.literal, own.story, terms, pools])
+        return rows
 
     @classmethod
-    def from_lists(cls, fields: list) -> Element:
-        *figures, terms, pools = fields
-        element = cls(*figures)
-        element.terms = [
-            Term({member[0]: cls.from_lists(member) for member in members}, optional, repeated)
-            for optional, repeated, members in terms
-        ]
-        element.pools = {pool[0]: cls.from_lists(pool) for pool in pools}
-        return element
+    def from_lists(cls, rows: list) -> Element:
+        elements = [cls(*figures) for *figures, _, _ in rows]
+
+        def by_label(places: list[int]) -> dict[str, Element]:
+            return {elements[at].label: elements[at] for at in places}
+
+        for element, (*_, terms, pools) in zip(elements, rows):
+            element.terms = [Term(by_label(members), optional, repeated) for optional, repeated, members in terms]
+            element.pools = by_label(pools)
+        return elements[0]
 
     def __str__(self) -> str:
-        text = "#TEXT" if self.literal is None else self.literal
-        content = "".join([*map(str, self.terms), *(f"({pool})*" for pool in self.pools.values())])
-        return f"<{self.label}>{text}{content}</>"
+        shown = {}
+        for element in reversed(self.subtree()):
+            text = "#TEXT" if element.literal is None else element.literal
+            terms = "".join(term.around(list(map(shown.pop, term.members.values()))) for term in element.terms)
+            pools = "".join(f"({shown.pop(pool)})*" for pool in element.pools.values())
+            shown[element] = f"<{element.label}>{text}{terms}{pools}</>"
+        return shown[self]
+
+
+# Pairs in which the first element has yet to absorb the second.
+_Merges = list[tuple[Element, Element]]
 
 
 class Term:
@@ -131,17 +137,13 @@ class Term:
     def matches(self, other: Term) -> bool:
         return not self.members.keys().isdisjoint(other.members)
 
-    def absorb(self, other: Term) -> None:
-        for label, member in other.members.items():
-            if label in self.members:
-                self.members[label].absorb(member)
-            else:
-                self.members[label] = member
+    def absorb(self, other: Term, merges: _Merges) -> None:
+        _unite(self.members, other.members, merges)
         self.optional |= other.optional
         self.repeated |= other.repeated
 
-    def __str__(self) -> str:
-        members = list(map(str, self.members.values()))
+    def around(self, members: list[str]) -> str:
+        """This term as a regular expression, given those of its members."""
         content = members[0] if len(members) == 1 else "".join(f"({member})?" for member in members)
         mark = ("", "?", "+", "*")[self.optional + 2 * self.repeated]
         return f"({content}){mark}" if mark else content
@@ -177,8 +179,30 @@ def align(left: list[Term], right: list[Term]) -> list[tuple[Term | None, Term |
     return pairs + [(term, None) for term in left[i:]] + [(None, term) for term in right[j:]]
 
 
-def fold_repeats(terms: list[Term], may_repeat: Callable[[str], bool]) -> list[Term]:
-    """Where a label that ``may_repeat`` comes again, make one repeated group of everything since it first came."""
+def _merge_all(merges: _Merges) -> None:
+    """Work off ``merges`` in order, and with them the merges of children that each one adds."""
+    for mine, theirs in merges:
+        mine.count += theirs.count
+        mine.chars += theirs.chars
+        mine.link_chars += theirs.link_chars
+        mine.blocks += theirs.blocks
+        if mine.literal != theirs.literal:
+            mine.literal = None
+        if mine.story != theirs.story:
+            mine.story = None
+        if mine.terms or theirs.terms:
+            mine.terms = _generalize(mine.terms, theirs.terms, merges)
+        if theirs.pools:
+            _unite(mine.pools, theirs.pools, merges)
+
+
+def _unite(mine: dict[str, Element], theirs: dict[str, Element], merges: _Merges) -> None:
+    for label, element in theirs.items():
+        if mine.setdefault(label, element) is not element:
+            merges.append((mine[label], element))
+
+
+def _fold_repeats(terms: list[Term], may_repeat: Callable[[str], bool], merges: _Merges) -> list[Term]:
     folded, first_at = [], {}
     for term in terms:
         earlier = [first_at[label] for label in term.members if label in first_at]
@@ -188,7 +212,7 @@ def fold_repeats(terms: list[Term], may_repeat: Callable[[str], bool]) -> list[T
             group, *joining = *folded[start:], term
             is_optional = group.optional and all(other.optional for other in joining)
             for other in joining:
-                group.absorb(other)
+                group.absorb(other, merges)
             group.optional, group.repeated = is_optional, True
             del folded[start + 1 :]
         else:
@@ -199,13 +223,13 @@ def fold_repeats(terms: list[Term], may_repeat: Callable[[str], bool]) -> list[T
     return folded
 
 
-def _generalize(known: list[Term], sample: list[Term]) -> list[Term]:
+def _generalize(known: list[Term], sample: list[Term], merges: _Merges) -> list[Term]:
     terms, mismatched = [], set()
     for mine, theirs in align(known, sample):
         if mine and theirs:
             if len(theirs.members) > 1:
                 mismatched |= theirs.members.keys() - mine.members.keys()
-            mine.absorb(theirs)
+            mine.absorb(theirs, merges)
             terms.append(mine)
         else:
             lone = mine or theirs
@@ -213,4 +237,4 @@ def _generalize(known: list[Term], sample: list[Term]) -> list[Term]:
                 mismatched |= lone.members.keys()
             lone.optional = True
             terms.append(lone)
-    return fold_repeats(terms, mismatched.__contains__) if mismatched else terms
+    return _fold_repeats(terms, mismatched.__contains__, merges) if mismatched else terms

@@ -1,6 +1,7 @@
 """Articles are put into made-up page templates and must come out again exactly."""
 
 import html
+import json
 import re
 from functools import reduce
 
@@ -102,6 +103,15 @@ def test_broken_and_tricky_markup(source, text):
     assert main_text(read_page(source), None) == text
 
 
+@pytest.mark.parametrize("depth", [126, 200, 2000])
+@pytest.mark.parametrize("name", NAMED | UNNAMED)
+def test_pages_below_many_unclosed_tags_give_the_same_texts(name, depth):
+    pages = [page_with_article("<div>" * depth + (NAMED | UNNAMED)[name], seed) for seed in range(1, 15)]
+    wrapper = load_wrapper(json.dumps(wrapper_of(*(source for source, _ in pages)).as_lists()))
+    assert [main_text(read_page(source), wrapper) for source, _ in pages] == [article for _, article in pages]
+    assert str(wrapper).count("<div") >= depth
+
+
 TAG_SOUP = st.lists(st.sampled_from("<p> </p> <div> </div> <h1> <li> <article> <nav> <td> <a> <br> x y & <".split()))
 
 
