@@ -30,22 +30,27 @@ def rotate_perspectives(
     defused with a space, so that nobody can speak for another.
 
     No task holds a whole long conversation: each ``turns_per_part`` consecutive turns make a ``part``, counted
-    from 0 and rendered for those who speak in it. Turn numbers only give the order, so gaps in them cut nothing.
+    from 0. Every part is rendered for every participant of the conversation, so one perspective's parts join into
+    exactly the uncut rendering. Turn numbers only give the order, so gaps in them cut nothing.
 
-    Repeated rows count once, and tied turns are ordered by speaker, then inside a part by text. A null text is empty,
-    a null speaker is ``unknown``, a null turn comes last, and null ids form one conversation. A part with only
-    system turns is rendered once, with a null perspective and no loss. No turns give no rows. Texts of any
+    Repeated rows count once, and tied turns are ordered by speaker, then by text. A null text is empty,
+    a null speaker is ``unknown``, a null turn comes last, and null ids form one conversation. A conversation with
+    only system turns is rendered once, with a null perspective and no loss. No turns give no rows. Texts of any
     length are rendered whole, and other columns are ignored.
     """
     if turns_per_part < 1:
         raise SetupError("a part must hold at least one turn")
     turn = F.struct(*_TURN_ORDER, "content")
-    parts = (
-        _in_parts(turns, speaker, turns_per_part)
-        .groupBy("conv_id", "part")
-        .agg(F.min("turn").alias("first_turn"), F.sort_array(F.collect_set(turn)).alias("turns"))
+    in_parts, long_turns = _in_parts(turns, speaker, turns_per_part)
+    parts = in_parts.groupBy("conv_id", "part").agg(
+        F.min("turn").alias("first_turn"), F.sort_array(F.collect_set(turn)).alias("turns")
     )
-    participants = F.filter(F.array_distinct("turns.speaker"), lambda name: ~name.isin(list(system)))
+    # Only a long conversation can have participants that one of its parts does not show.
+    spoken = long_turns.where(~F.col("speaker").isin(list(system)))
+    casts = spoken.select("conversation", F.col("speaker").alias("participant")).distinct()
+    parts = measured_join(parts.withColumn("conversation", F.struct("conv_id")), casts, ["conversation"], ["part"])
+    in_this_part = F.filter(F.array_distinct("turns.speaker"), lambda name: ~name.isin(list(system)))
+    participants = F.when(F.isnull("participant"), in_this_part).otherwise(F.array("participant"))
 
     def as_message(turn: Column) -> Column:
         is_system, is_own = turn.speaker.isin(list(system)), turn.speaker == F.col("perspective")
@@ -89,8 +94,11 @@ def _header(message: Column) -> Column:
     return F.concat(F.lit(TURN_START), named, F.lit("\n"))
 
 
-def _in_parts(turns: DataFrame, speaker: str, turns_per_part: int) -> DataFrame:
-    """Long conversations are found from their ids alone, so the texts of all others are shuffled only once."""
+def _in_parts(turns: DataFrame, speaker: str, turns_per_part: int) -> tuple[DataFrame, DataFrame]:
+    """All turns with their ``part``, and the turns of the long conversations.
+
+    Those are found from their ids alone, so the texts of all others are shuffled only once.
+    """
     rows = turns.select(
         "conv_id",
         F.struct("conv_id").alias("conversation"),
@@ -103,12 +111,12 @@ def _in_parts(turns: DataFrame, speaker: str, turns_per_part: int) -> DataFrame:
     marked = measured_join(rows, long_ones, ["conversation"], ["turn", "speaker", "content"])
     whole = marked.where("count IS NULL").selectExpr(*rows.columns, "0L AS part")
     numbered = _with_position(marked.where("count IS NOT NULL").drop("count").distinct())
-    return whole.union(numbered.selectExpr(*rows.columns, f"position DIV {turns_per_part} AS part"))
+    return whole.union(numbered.selectExpr(*rows.columns, f"position DIV {turns_per_part} AS part")), numbered
 
 
 def _with_position(rows: DataFrame) -> DataFrame:
     """Number each conversation's turns from 0, in sorted slices. The only window has a row per slice."""
-    ordered = sorted_slices(rows.withColumn("digest", F.xxhash64("content")), ["conversation", *_TURN_ORDER, "digest"])
+    ordered = sorted_slices(rows, ["conversation", *_TURN_ORDER, "content"])
     sliced = stored(ordered.withColumn("place", place_in_partition()))
     key = ["conversation", "_slice"]
     sizes = sliced.groupBy(key).agg(F.count("*").alias("turns"), F.max("place").alias("last"))

@@ -59,6 +59,22 @@ def test_long_and_tied_conversations_are_split_without_losing_a_turn(spark, eith
     assert [message.content for row in in_order for message in row.messages] == [row[3] for row in rows[:500]]
 
 
+def test_the_parts_of_each_perspective_join_into_the_uncut_rendering(spark, either_join):
+    rows = [(1, at, "ab"[at % 2], str(at)) for at in range(513)]
+    rows += [(None, at, {0: "system", 600: "late"}.get(at, "a"), str(at)) for at in range(1100)]
+    rows += [(conv, 0, name, str(at)) for conv, name in ((2, "tied"), (3, "system")) for at in range(520)]
+    turns = frame(spark, TURNS, *rows, (4, 0, "short", "Hi"))
+
+    def joined(rendered) -> dict:
+        found = {}
+        for row in sorted(rendered.collect(), key=lambda row: row.part):
+            text, trained = found.get((row.conv_id, row.perspective), ("", []))
+            found[row.conv_id, row.perspective] = text + row.text, trained + trained_on(row)
+        return found
+
+    assert joined(rotate_perspectives(turns)) == joined(rotate_perspectives(turns, turns_per_part=len(rows)))
+
+
 def test_a_short_conversation_stays_whole_however_it_is_numbered_or_repeated(spark):
     said = [(-1, "system", "Be brief."), (511, "a", "Tea?"), (512, "b", "Yes"), (2**62, "a", "Here")]
     turns = frame(spark, TURNS, *((1, *turn) for turn in said), *((None, *turn) for turn in said * 600))
