@@ -34,8 +34,12 @@ MIN_WEIGHT = 0.41
 MAX_PRIOR = 0.12
 # A text counts for a stem once per different word with it, up to this often, so a few texts can teach a word family.
 MAX_FORMS = 4
+# Two texts are near copies if they share this much of all their different shingles.
+MIN_SIMILARITY = 0.8
 
 _SHINGLE_WORDS, _SKETCH_HASHES = 5, 4
+# Each odd factor puts the hashes into another order. A band is the sum of the smallest in four such orders.
+_BAND_FACTORS = np.random.default_rng(0).integers(2**63, size=(8, 4, 1)) | 1
 
 
 @dataclass(frozen=True)
@@ -97,16 +101,33 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
 
 
 def _originals(labelled: DataFrame) -> DataFrame:
-    """The texts that come first among those of their label with any of their smallest shingle hashes.
+    """The texts that are not found to be near copies of an earlier one with their label.
 
+    A shared hash in their sketches only makes a candidate: the text is then compared with the first that has it.
     Rows that repeat altogether all stay, with the number of their ``copies``.
     """
-    sketched = with_text_columns(labelled, _sketches, "sketch array<long>")
-    rows = sketched.groupBy(row_key().alias(ROW_KEY), "toxic", "sketch").agg(F.count("*").alias("copies"))
-    claim = F.struct(ROW_KEY, "copies", F.size("sketch").alias("hashes"))
-    firsts = rows.withColumn("hash", F.explode("sketch")).groupBy("hash", "toxic").agg(F.min(claim).alias("claim"))
-    winners = firsts.groupBy("claim").count().where("count = claim.hashes")
-    return join_documents(labelled, winners.select(f"claim.{ROW_KEY}", "claim.copies"), "inner")
+    sketched = with_text_columns(labelled, _sketches, "sketch array<long>, shingles long")
+    rows = sketched.groupBy(row_key().alias(ROW_KEY), "toxic", "sketch", "shingles").agg(F.count("*").alias("copies"))
+    rows = stored(rows)
+    hashed = rows.select(ROW_KEY, "toxic", "shingles", F.explode("sketch").alias("hash"))
+    first = F.min(F.struct(ROW_KEY, "shingles")).alias("first")
+    firsts = hashed.groupBy("hash", "toxic").agg(first, F.count("*").alias("texts")).where("texts > 1")
+    # Texts whose sizes differ more than this cannot be similar enough, so they need not be moved.
+    may_match = F.least("shingles", "first.shingles") >= MIN_SIMILARITY * F.greatest("shingles", "first.shingles")
+    pairs = measured_join(hashed, firsts, ["hash", "toxic"], [ROW_KEY], "inner").where(may_match)
+    pairs = pairs.select(ROW_KEY, F.col(f"first.{ROW_KEY}").alias("earlier")).where(f"earlier != {ROW_KEY}")
+    kept = rows.join(_near_copies(labelled, stored(pairs.distinct())), ROW_KEY, "anti")
+    return join_documents(labelled, kept.select(ROW_KEY, "copies"), "inner")
+
+
+def _near_copies(labelled: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The ``ROW_KEY`` of those ``pairs`` whose whole text is similar enough to the ``earlier`` one."""
+    earlier = join_documents(labelled, pairs.select(F.col("earlier").alias(ROW_KEY)).distinct(), "semi")
+    earlier = earlier.select(row_key().alias("earlier"), F.col("text").alias("original")).dropDuplicates(["earlier"])
+    later = join_documents(labelled, pairs.groupBy(ROW_KEY).agg(F.collect_list("earlier").alias("earlier")), "inner")
+    later = later.select(row_key().alias(ROW_KEY), "text", F.explode("earlier").alias("earlier"))
+    paired = measured_join(later, earlier, ["earlier"], [ROW_KEY], "inner").drop("earlier")
+    return map_batches(paired, _compare, "id long, digest long").select(F.struct("id", "digest").alias(ROW_KEY))
 
 
 def _learn_lexicon(originals: DataFrame, clean_weight: float, size: int) -> tuple[pa.Array, np.ndarray]:
@@ -131,9 +152,32 @@ def _learn_lexicon(originals: DataFrame, clean_weight: float, size: int) -> tupl
     return best["term"].combine_chunks().cast(pa.large_string()), weights
 
 
-def _sketches(texts: pa.Array) -> Columns:
+def _shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
+    """The hashes of each text's different shingles, in ascending order."""
     hashes = (shingle_hashes(text, _SHINGLE_WORDS) for text in texts.cast(pa.large_binary()).to_pylist())
-    return [[sorted(set(np.sort(own.view(np.int64))[:_SKETCH_HASHES].tolist())) or [0] for own in hashes]]
+    ordered = (np.sort(own.view(np.int64)) for own in hashes)
+    return (np.append(own[:1], own[1:][own[1:] != own[:-1]]) for own in ordered)
+
+
+def _sketches(texts: pa.Array) -> Columns:
+    """Each text's smallest shingle hashes and its MinHash bands, which a common line hardly fills, and its size."""
+
+    def sketch(own: np.ndarray) -> list[int]:
+        bands = [(factors * own).min(axis=1).sum() for factors in _BAND_FACTORS]
+        return np.append(own[:_SKETCH_HASHES], bands).tolist()
+
+    sets = list(_shingle_sets(texts))
+    return [sketch(own) if len(own) else [0] for own in sets], list(map(len, sets))
+
+
+def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    def is_near(own: np.ndarray, other: np.ndarray) -> bool:
+        shared = len(np.intersect1d(own, other, assume_unique=True))
+        return shared >= MIN_SIMILARITY * (len(own) + len(other) - shared)
+
+    for batch in batches:
+        near = map(is_near, _shingle_sets(batch["text"]), _shingle_sets(batch["original"]))
+        yield batch[ROW_KEY].filter(np.fromiter(near, bool)).flatten()
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:

@@ -11,7 +11,7 @@ from pytest import approx
 from lapsewatch.llm import queries
 from lapsewatch.llm.boosting import CalibratedForest, fit_isotonic
 from lapsewatch.llm.toxic_features import FEATURES, dense_features
-from lapsewatch.llm.toxicity import drop_toxic, fit_toxicity, with_toxicity
+from lapsewatch.llm.toxicity import _originals, drop_toxic, fit_toxicity, with_toxicity
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpus import DOCS, ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.rows import frame
@@ -67,6 +67,15 @@ def test_copies_of_a_toxic_text_do_not_taint_its_other_words(model):
     assert set(INSULTS) <= set(terms) and "harmless" not in terms
 
 
+def test_a_shared_line_makes_no_text_a_copy(spark, either_join):
+    texts = [f"{prose(at, 40)} {prose(999, 30)}" for at in range(60)] + [prose(998, 200), ""]
+    copies = [texts[7], texts[60] + " and more", " "]
+    rows = [(at, text, 1) for at, text in enumerate(texts + copies)]
+    labelled = frame(spark, f"{DOCS}, toxic int", *rows, rows[0], (99, texts[60], 0))
+    expected = [(0, 2), (0, 2), *((at, 1) for at in range(1, len(texts))), (99, 1)]
+    assert_same_rows(_originals(labelled).select("doc_id", "copies"), expected)
+
+
 def test_several_forms_in_one_text_teach_their_stem_but_repeats_do_not(spark):
     family = "grumpfish grumpfest grumpfing grumpfer " + "lonesome LONESOME lonesome, l0nesome " * 5
     docs = documents(spark, [f"{prose(0, 30)} {family}", *(prose(at, 30) for at in range(1, 20))])
