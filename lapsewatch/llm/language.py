@@ -12,8 +12,9 @@ on in the state in which the one before it ends, so the phrases are exactly thos
 from __future__ import annotations
 
 import math
+import random
 from collections.abc import Collection, Mapping
-from functools import cached_property
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +40,12 @@ _BITS_PER_NAT = 16.0
 _LENGTH_BITS = 8
 # Parses that start in different places almost always fall into step within this many symbols.
 _RUN_UP = 48
+# The two ends of a text can each cut a phrase, which would tell against short texts.
+_END_PHRASES = 2
+# How far a text may lie from a language's own passages towards shuffled ones. Mixes of learned languages get half way.
+_LEEWAY_TO_NOISE = 0.75
+# A text may always take this many times the bits of a language's own passages, however little its reference knows.
+_MIN_LEEWAY = 1.25
 
 
 def fit_languages(labelled: DataFrame, passages: int = 400) -> LanguageModel:
@@ -87,11 +94,15 @@ def with_language(docs: DataFrame, model: LanguageModel, names: tuple[str, str]
 def keep_identified(
     docs: DataFrame, model: LanguageModel, min_score: float = 0.3, languages: Collection[str] | None = None
 ) -> DataFrame:
-    """The rows, unchanged, that reach ``min_score`` in one of ``languages``, by default in any that was learned."""
+    """The rows, unchanged, that reach ``min_score`` in one of ``languages``, by default in any that was learned.
+
+    Some language wins even for a text in none of them, so it must also be within :meth:`LanguageModel.bit_limits`.
+    """
     lang, score = unused_name("lang_pred", docs), unused_name("score", docs)
     wanted = F.col(lang).isin(list(model.languages if languages is None else languages))
     accepted = wanted & (F.col(lang) != UNDETERMINED) & (F.col(score) >= min_score)
-    return with_language(docs, model, (lang, score)).where(accepted).drop(lang, score)
+    judged = with_text_columns(docs, partial(model, bit_limits=model.bit_limits()), f"{lang} string, {score} double")
+    return judged.where(accepted).drop(lang, score)
 
 
 class LanguageModel:
@@ -101,7 +112,7 @@ class LanguageModel:
         self.references = dict(sorted(references.items()))
         self.languages = list(self.references)
 
-    def __call__(self, texts: pa.Array) -> Columns:
+    def __call__(self, texts: pa.Array, bit_limits: np.ndarray | None = None) -> Columns:
         texts = texts.to_pylist()
         langs, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
         readable = [at for at, text in enumerate(texts) if _LETTER.search(text)]
@@ -114,8 +125,22 @@ class LanguageModel:
             phrase_length = np.array([len(text) for text in symbols]) / phrases[best, np.arange(len(best))]
             langs[readable] = np.array(self.languages, object)[best]
             scores[readable] = probability * np.clip(phrase_length - 1, 0, 1)
+            if bit_limits is not None:
+                spent = bits.min(axis=0) * (1 - _END_PHRASES / phrases[best, np.arange(len(best))])
+                is_foreign = spent > bit_limits[best] * [len(text) for text in symbols]
+                foreign = np.array(readable)[is_foreign]
+                langs[foreign], scores[foreign] = UNDETERMINED, 0
         return langs, scores
 
+    def bit_limits(self) -> np.ndarray:
+        """The most bits per symbol that a text of each language takes.
+
+        Every fourth passage of a reference is parsed by the others, as it is and with its characters shuffled. The
+        limit lies between the upper end of the first range and the middle of the second. A reference of a single
+        passage sets none.
+        """
+        return np.array([_bit_limit(reference) for reference in self.references.values()])
+
     def count_phrases(self, symbols: list[bytes]) -> np.ndarray:
         """The phrases that each language (rows) needs for each text (columns)."""
         strips = np.array([math.ceil(len(text) / STRIP) for text in symbols])
@@ -131,6 +156,22 @@ class LanguageModel:
         return [_Parser(symbols_of(text)) for text in self.references.values()]
 
 
+def _bit_limit(reference: str) -> float:
+    passages = [reference[at : at + PASSAGE_CHARS] for at in range(0, len(reference), PASSAGE_CHARS)]
+    if len(passages) < 2:
+        return math.inf
+    others = LanguageModel({"others": "".join(text for at, text in enumerate(passages) if at % 4)})
+
+    def bits_per_symbol(texts: list[str]) -> np.ndarray:
+        symbols = list(map(symbols_of, texts))
+        return others.count_phrases(symbols)[0] * others._parsers[0].phrase_bits / list(map(len, symbols))
+
+    chance = random.Random(0)
+    own = np.quantile(bits_per_symbol(passages[::4]), 0.9)
+    shuffled = np.median(bits_per_symbol(["".join(chance.sample(text, len(text))) for text in passages[::4]]))
+    return max(own + _LEEWAY_TO_NOISE * (shuffled - own), _MIN_LEEWAY * own)
+
+
 def symbols_of(text: str) -> bytes:
     return b" %b " % b" ".join(text.lower().encode().translate(_FOLD).split())
 

@@ -75,6 +75,20 @@ def test_whole_texts_decide_and_odd_ones_are_undetermined(spark, model):
     assert_same_rows(keep_identified(docs, model, languages=["hard"]), docs.where("doc_id = 2"))
 
 
+def test_unlearned_languages_in_latin_script_go_and_short_clean_texts_stay(spark, data_dir):
+    # Finnish and Indonesian sentences and random letters, all made up for the test.
+    foreign = [
+        "Aamulla kävelin järven rantaan ja katselin kuinka aurinko nousi hitaasti metsän takaa.",
+        "Pada pagi hari saya berjalan ke pasar untuk membeli sayuran dan buah segar.",
+        prose(1, 60, tuple("abcdefghijklmnopqrstuvwxyz")),
+    ]
+    sample = queries.read_table(spark, data_dir, "documents")
+    clean = sample.join(queries.read_table(spark, data_dir, "labels"), "doc_id").where("quality = 1 AND n_chars > 500")
+    short = [" ".join(row.text.split()[:words]) for row in clean.collect() for words in (4, 12)]
+    docs = documents(spark, foreign + short)
+    assert_same_rows(keep_identified(docs, queries.language_model(sample)), docs.where(f"doc_id >= {len(foreign)}"))
+
+
 def test_ties_go_to_the_first_language(spark):
     twins = LanguageModel({"b": "same words", "a": "same words"})
     assert rows_of(with_language(documents(spark, ["same"]), twins).drop("text")) == [(0, "a", 0.5)]
