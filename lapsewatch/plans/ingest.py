@@ -32,10 +32,12 @@ def load_sessions(warehouse: Warehouse, sessions: DataFrame, load_name: str) ->
 
 
 def quarantine_sessions(warehouse: Warehouse, sessions: DataFrame) -> Table:
-    """Sort every session into the partition ``clean`` or ``quarantined``, in one scan and without a shuffle."""
+    """Put every session into the partition ``clean`` or ``quarantined``: a scan for each, and no shuffle or sort."""
     checked = Table(warehouse.folder / "checked_sessions", CHECKED_SESSIONS, partition_by="verdict")
     verdict = F.when(F.size("problems") == 0, CLEAN).otherwise(QUARANTINED)
-    checked.replace(with_problems(sessions).withColumn("verdict", verdict), partitions=[CLEAN, QUARANTINED])
+    # Exploding a list of one changes no row, but keeps Spark from repeating the checks in each verdict's filter.
+    examined = with_problems(sessions).withColumn("problems", F.explode(F.array("problems")))
+    checked.replace(examined.withColumn("verdict", verdict), partitions=[CLEAN, QUARANTINED])
     return checked
 
 

@@ -35,7 +35,8 @@ def with_problems(sessions: DataFrame) -> DataFrame:
         "negative_events": F.expr("coalesce(totals.hits, 0) < coalesce(totals.page_views, 0)"),
         "no_hostname": F.array_max("hits.page.hostname").isNull(),
     }
-    problems = F.array_compact(F.array(*(F.when(found, name) for name, found in checks.items())))
+    # Spark generates no code for array_compact, so a filter on it would first copy each session with all its hits.
+    problems = F.array_remove(F.array(*(F.when(found, name).otherwise("") for name, found in checks.items())), "")
     return sessions.withColumn("_day", compact_day(F.col("session_date"))).withColumn("problems", problems).drop("_day")
 
 

@@ -29,7 +29,7 @@ _FINISHED = "_finished"
 # What a write does to the earlier rows: replace all, replace the partitions it holds, or keep them.
 _REPLACE, _PATCH, _APPEND = "replace", "patch", "append"
 
-# Up to this many partitions, every task writes its own files for each instead of shuffling the rows first.
+# Up to this many named partitions are written in a pass each, instead of shuffling and sorting the rows first.
 _FEW_PARTITIONS = 2
 
 # What grows by many small writes is rewritten in one piece after this many.
@@ -92,7 +92,11 @@ class Table:
             raise AlreadyWrittenError(f"{self.folder.path} is finished and will not be overwritten")
 
     def replace(self, rows: DataFrame, label: str = "", partitions: Sequence = ()) -> None:
-        """Make ``rows`` the whole table. Naming their ``partitions``, if those are few, saves a shuffle."""
+        """Make ``rows`` the whole table.
+
+        Naming their ``partitions``, if those are few, saves a shuffle and a sort. Here and in every other write
+        that names few partitions, ``rows`` is computed for each of them and has to come out the same each time.
+        """
         self._write(rows, _REPLACE, label, partitions=partitions)
 
     def clear(self) -> None:
@@ -179,14 +183,26 @@ class Table:
         """Write the files, and return the partitions that got some."""
         rows = self._conform(rows)
         layout = [self.partition_by] if self.partition_by else []
-        if layout and not 0 < len(partitions) <= _FEW_PARTITIONS:
-            # Gathers a partition's rows into few files, but splits a big one over many tasks.
-            rows = rows.hint("rebalance", F.col(self.partition_by))
-        if self.sort_by:
-            rows = rows.sortWithinPartitions(*layout, self.sort_by)
-        rows.write.format(self.file_format).partitionBy(layout).save(target.path)
+        for at, part in enumerate(self._split(rows, partitions) if layout else [rows]):
+            if self.sort_by:
+                part = part.sortWithinPartitions(*layout, self.sort_by)
+            part.write.format(self.file_format).partitionBy(layout).save(target.path, mode="append" if at else "error")
         return list(map(_value_in, target.names(f"{self.partition_by}=*"))) if layout else [""]
 
+    def _split(self, rows: DataFrame, partitions: Sequence) -> Iterator[DataFrame]:
+        """The rows of each named partition, if those are few, and then all other rows.
+
+        A task sorts its whole rows by the partition column before it writes them, and one that scans a large file
+        spills them all to disk. So the column is either a constant, or a shuffle bounds what each task gets.
+        """
+        column = F.col(self.partition_by)
+        for value in partitions if len(partitions) <= _FEW_PARTITIONS else ():
+            constant = F.lit(value).try_cast(self.schema[self.partition_by].dataType)
+            yield rows.where(column.eqNullSafe(constant)).withColumn(self.partition_by, constant)
+            rows = rows.where(~column.eqNullSafe(constant))
+        # Gathers a partition's rows into few files, but splits a big one over many tasks.
+        yield rows.hint("rebalance", column)
+
     def _finish(self, state: _State) -> None:
         (self.folder / _FINISHED).write_json(f"{state.number}.json", asdict(state))
 

@@ -1,6 +1,7 @@
 """Stored tables, and the jobs whose point is what they leave in them."""
 
 import json
+import uuid
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -16,7 +17,7 @@ from lapsewatch.plans.site_models import score_per_site, site_models_table, trai
 from lapsewatch.plans.sliding import SlidingTotals
 from lapsewatch.queries import publishing_sql, serving_sql
 from lapsewatch.queries.defaults import PREDICTION_WINDOW, SITE
-from lapsewatch.session import new_workspace, shared_folder
+from lapsewatch.session import new_workspace, shared_folder, stored
 from lapsewatch.sources.avro import Landing, extract_dataset
 from lapsewatch.sources.files import Folder
 from lapsewatch.sources.inputs import read_input
@@ -27,7 +28,7 @@ from lapsewatch.windows import Capture
 from tests.awkward import at, june
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.crashes import Crash, crash_when, run_through_crashes
-from tests.rows import frame
+from tests.rows import frame, session, session_log
 
 
 @pytest.fixture
@@ -45,6 +46,31 @@ def by_day(warehouse):
     return Table(warehouse.folder / "by_day", DATED_SCORES, ["prediction_date", "client_id"], "prediction_date")
 
 
+@pytest.fixture
+def bytes_moved(spark):
+    """What an action shuffles and spills if a sort has room for only 100 rows."""
+
+    def measure(action) -> int:
+        context, tag = spark.sparkContext, uuid.uuid4().hex
+        context.addJobTag(tag)
+        try:
+            action()
+        finally:
+            context.removeJobTag(tag)
+        scheduler = context._jsc.sc()
+        scheduler.listenerBus().waitUntilEmpty()
+        jobs = map(context.statusTracker().getJobInfo, scheduler.statusTracker().getJobIdsForTag(tag))
+        stages = [scheduler.statusStore().lastStageAttempt(stage) for job in jobs for stage in job.stageIds]
+        assert stages
+        return sum(stage.shuffleWriteBytes() + stage.diskBytesSpilled() for stage in stages)
+
+    setting = "spark.shuffle.spill.numElementsForceSpillThreshold"
+    settings = spark._jvm.org.apache.spark.SparkEnv.get().conf()
+    settings.set(setting, "100")
+    yield measure
+    settings.remove(setting)
+
+
 def test_upsert_replaces_and_adds_and_keeps(spark, latest):
     assert rows_of(latest.read()) == [] and not latest.exists()
     latest.upsert(frame(spark, SCORES, ("a", 0.1), ("b", 0.2)))
@@ -151,6 +177,32 @@ def test_every_session_is_either_clean_or_quarantined(warehouse, awkward):
     assert_same_rows(verdicts, [("clean", False), ("quarantined", True)])
 
 
+@pytest.mark.parametrize("faulty", [0, 300, 1000])
+def test_quarantining_neither_spills_nor_shuffles_however_many_are_faulty(spark, warehouse, bytes_moved, faulty):
+    log = session_log(spark, *(session(None if number < faulty else str(number), june(1)) for number in range(1000)))
+    sessions, written = stored(log.coalesce(1)), []
+    assert bytes_moved(lambda: written.append(quarantine_sessions(warehouse, sessions))) == 0
+    (checked,) = written
+    expected = {verdict: rows for verdict, rows in [("clean", 1000 - faulty), ("quarantined", faulty)] if rows}
+    assert {verdict: checked.read([verdict]).count() for verdict in checked.pieces()} == expected
+    assert_same_rows(checked.read().drop("problems", "verdict"), sessions)
+
+
+def test_rewriting_one_day_neither_spills_nor_shuffles(spark, by_day, bytes_moved):
+    scores = [(june(1), str(number), 0.5) for number in range(1000)]
+    by_day.replace(frame(spark, DATED_SCORES, *scores))
+    assert bytes_moved(lambda: by_day.compact([june(1)])) == 0
+    assert_same_rows(by_day.read(), scores)
+
+
+@pytest.mark.parametrize("named", [[june(1)], [june(1), june(9)], [june(2), "2024-06-02"]])
+def test_every_row_is_written_once_whichever_partitions_are_named(spark, by_day, named):
+    scores = [(june(1), "a", 0.1), (june(2), "a", 0.2), (june(2), "b", None), (june(3), "a", 0.3)]
+    by_day.replace(frame(spark, DATED_SCORES, *scores), partitions=named)
+    assert_same_rows(by_day.read(), scores)
+    assert by_day.pieces() == {str(june(day)): 1 for day in (1, 2, 3)}
+
+
 def test_deliveries_survive_the_landing_folder_and_ingest_once(warehouse, awkward, awkward_dir):
     landing = Landing(warehouse.folder / "landing")
     ingest_landing(warehouse, landing)
