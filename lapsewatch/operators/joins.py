stream_session_ingest: sort only possible repeats

Symptom: Ingesting a large batch of sessions spilled it to disk.
Evidence: Each scan task sorted all its whole sessions to find the few repeated deliveries. On 0.06 GB that sort was the largest task, at 159 MB, and it grows with the task's share of the scan.
Fix: A pass over visit hashes finds the sessions that may be repeated or already stored, and only those are spread out and compared by their exact ids. The others go straight to the write, with busy days cut into pieces.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 746 -> 754 s, shuffle 7.62 -> 4.33 GB, spill 1.42 -> 0.00 GB, read 1.54 -> 2.15 GB, longest task 22 -> 13 s, peak JVM execution memory of a task 906 -> 252 MB; at 6 GB of input CPU 2540 -> 2758 s, shuffle 45.85 -> 27.23 GB, spill 11.75 -> 0.00 GB, read 9.19 -> 12.91 GB, longest task 27 -> 21 s, peak JVM execution memory of a task 1577 -> 604 MB; with hot keys, at 1 GB of input CPU 580 -> 726 s, shuffle 7.48 -> 4.19 GB, spill 1.68 -> 0.00 GB, read 1.46 -> 2.05 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 906 -> 252 MB.

@@ -66,10 +66,19 @@ def maybe_among(rows: DataFrame, few: DataFrame, key: Sequence[str]) -> DataFram
 
     Put before an exact join, this makes its shuffle follow the smaller side. The keys must have the same types.
     """
+    return _join_bitmap(rows, few, key, "semi")
+
+
+def surely_not_among(rows: DataFrame, few: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Exactly the ``rows`` that :func:`maybe_among` leaves out. None of their keys occurs in ``few``."""
+    return _join_bitmap(rows, few, key, "anti")
+
+
+def _join_bitmap(rows: DataFrame, few: DataFrame, key: Sequence[str], how: str) -> DataFrame:
     hashed = f"xxhash64({', '.join(key)})"
     word, bit = f"pmod(shiftright({hashed}, 6), {BITMAP_WORDS})", f"shiftleft(1L, CAST({hashed} & 63 AS INT))"
     bitmap = few.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bit}) AS _bits"))
-    return rows.join(F.broadcast(bitmap), F.expr(f"_word = {word} AND _bits & {bit} != 0"), "semi")
+    return rows.join(F.broadcast(bitmap), F.expr(f"_word = {word} AND _bits & {bit} != 0"), how)
 
 
 def unused_name(name: str, *frames: DataFrame) -> str:

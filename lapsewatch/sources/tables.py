@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -62,6 +62,11 @@ class Table:
     sort_by: str | None = None
     newest_by: Sequence[str] = ()
     file_format: str = "parquet"
+    rebalance: bool = True
+
+    def without_rebalance(self) -> Table:
+        """The same table, for rows that a shuffle has already spread evenly: each task writes those it holds."""
+        return replace(self, rebalance=False)
 
     def exists(self) -> bool:
         """Whether any write has finished."""
@@ -201,7 +206,7 @@ class Table:
             yield rows.where(column.eqNullSafe(constant)).withColumn(self.partition_by, constant)
             rows = rows.where(~column.eqNullSafe(constant))
         # Gathers a partition's rows into few files, but splits a big one over many tasks.
-        yield rows.hint("rebalance", column)
+        yield rows.hint("rebalance", column) if self.rebalance else rows
 
     def _finish(self, state: _State) -> None:
         (self.folder / _FINISHED).write_json(f"{state.number}.json", asdict(state))

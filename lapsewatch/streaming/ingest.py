@@ -2,6 +2,7 @@
 
 import uuid
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from lapsewatch.columns import CAPTURE_DAY, RISK_BUCKETS, TOTALS
 from lapsewatch.functions.risk import known_score
 from lapsewatch.operators.captures import capture_totals, of_mode
-from lapsewatch.operators.joins import maybe_among
+from lapsewatch.operators.joins import GroupValues, maybe_among, surely_not_among
 from lapsewatch.operators.keyed import newest_per_key
 from lapsewatch.operators.statistics import risk_counts
 from lapsewatch.session import checkpoint, together
@@ -22,6 +23,16 @@ CAPTURE_TOTALS = record(
     record(run_mode=TEXT, client_id=TEXT, capture_count=LONG, newest_capture=DATE), each(TOTALS, DOUBLE)
 )
 
+# A task sorts the sessions that it writes, so a day that brings more than this many is written in pieces.
+SESSIONS_PER_PIECE = 200_000
+
+
+class _Census(NamedTuple):
+    """A batch's ``days``, each with its ``pieces`` and kinds of rows, and the hashes of its ``repeated`` visits."""
+
+    days: GroupValues
+    repeated: DataFrame
+
 
 class SessionIngest(StreamJob):
     """Adds arriving sessions to the daily shards, keeping the first delivery of each visit.
@@ -29,6 +40,9 @@ class SessionIngest(StreamJob):
     The shards themselves remember which visits are stored, loaded ones too; streaming state would have to hold
     every visit ever seen. A batch scans three columns of the days it touches, and shuffles only those stored
     visits that it may hold again.
+
+    Sessions are bulky, so repeats are first looked for among hashes. Only the sessions that may be one are sorted
+    and compared, by their exact ids; all others go straight to the write.
     """
 
     _VISIT = ("visit_id", "client_id", "shard_day")
@@ -37,18 +51,56 @@ class SessionIngest(StreamJob):
         super().__init__(warehouse, "session_ingest")
 
     def store(self, batch: DataFrame, batch_id: BatchId) -> None:
-        self.warehouse.sessions.append(self.unseen(batch), *batch_id)
-
-    def unseen(self, batch: DataFrame) -> DataFrame:
+        census = self._census(batch)
+        rows = census.days.attach(self.unseen(batch, census), "left")
+        # Spark cannot split what one task sends to one partition, and all that a task scans may be of one day.
+        piece = F.pmod(F.xxhash64(*self._VISIT, "visit_start"), "pieces")
+        pieces = rows.withColumn("piece", piece).hint("rebalance", "shard_day", "piece")
+        self.warehouse.sessions.without_rebalance().append(pieces, *batch_id)
+
+    def unseen(self, batch: DataFrame, census: _Census | None = None) -> DataFrame:
         """The rows to store. One without a visit id is a visit of its own, and is compared with nothing."""
-        shards, numbered = self.warehouse.sessions, batch.where("visit_id IS NOT NULL")
-        delivery = F.row_number().over(Window.partitionBy(*self._VISIT).orderBy("exported_at"))
+        days, repeated = census or self._census(batch)
+        numbered = self._with_hash(batch.where("visit_id IS NOT NULL"))
+        stored = self._stored_visits(numbered, days.where("has_numbered").frame)
+        doubtful = repeated.union(stored.select("visit_hash"))
+        first = self._first_deliveries(maybe_among(numbered, doubtful, ["visit_hash"]), stored)
+        new = surely_not_among(numbered, doubtful, ["visit_hash"]).union(first).drop("visit_hash")
+        return new.union(batch.where("visit_id IS NULL")) if days.where("has_unnumbered").count() else new
+
+    def _with_hash(self, sessions: DataFrame) -> DataFrame:
+        return sessions.withColumn("visit_hash", F.when(F.isnotnull("visit_id"), F.xxhash64(*self._VISIT)))
+
+    def _census(self, batch: DataFrame) -> _Census:
+        """Takes a single pass, because Spark reads all columns of a streamed batch in each."""
+        visits = self._with_hash(batch).groupBy("shard_day", "visit_hash").count()
+        kind = F.expr("visit_hash IS NOT NULL AS numbered"), F.expr("IF(count > 1, visit_hash, NULL) AS repeated")
+        counts = checkpoint(visits.groupBy("shard_day", *kind).agg(F.sum("count").alias("sessions")))
+        days = counts.groupBy("shard_day").agg(
+            F.expr(f"ceil(sum(sessions) / {SESSIONS_PER_PIECE}) AS pieces"),
+            F.expr("any(numbered) AS has_numbered"),
+            F.expr("any(NOT numbered) AS has_unnumbered"),
+        )
+        return _Census(GroupValues.of(days, ["shard_day"]), counts.selectExpr("repeated AS visit_hash").dropna())
+
+    def _stored_visits(self, numbered: DataFrame, days: DataFrame) -> DataFrame:
+        """The ids and hashes of the stored visits whose hash occurs in ``numbered``."""
+        shards = self.warehouse.sessions
+        if not shards.exists():
+            return numbered.select(*self._VISIT, "visit_hash").limit(0)
+        stored = self._with_hash(shards.read(shards.partitions_of(days)).select(*self._VISIT))
+        arrived = checkpoint(numbered.select("visit_hash").distinct())
+        return checkpoint(maybe_among(stored, arrived, ["visit_hash"]).join(arrived, "visit_hash", "semi"))
+
+    def _first_deliveries(self, sessions: DataFrame, stored: DataFrame) -> DataFrame:
+        """The earliest of the ``sessions`` of each visit that is not ``stored``."""
+        both = sessions.unionByName(stored.withColumn("is_stored", F.lit(True)), allowMissingColumns=True)
+        # If a whole export comes twice, these are all rows of a scan, which is too much for its task to sort.
+        both = both.hint("rebalance", "visit_hash")
+        delivery = F.row_number().over(Window.partitionBy(*self._VISIT).orderBy(F.desc("is_stored"), "exported_at"))
         # Spark applies this limit in every task before the shuffle, so a much-repeated visit does not pile up.
-        new = numbered.withColumn("delivery", delivery).where("delivery = 1").drop("delivery")
-        if shards.exists():
-            stored = maybe_among(shards.read(shards.partitions_of(numbered)), numbered, self._VISIT)
-            new = new.join(stored, [new[name].eqNullSafe(stored[name]) for name in self._VISIT], "left_anti")
-        return new.union(batch.where("visit_id IS NULL"))
+        first = both.withColumn("delivery", delivery).where("delivery = 1")
+        return first.where("is_stored IS NULL").select(sessions.columns)
 
 
 class DeliveryIngest(StreamJob):
