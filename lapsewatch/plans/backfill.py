backfill_daily_predictions: store scores without shuffling them

Symptom: A backfill shuffled far more than its rollup of the session log needs.
Evidence: On 0.06 GB, 27 of the 50 MB shuffled only regrouped 1.1 million finished scores by day, although they were already spread evenly by client.
Fix: For up to 32 days, each task writes its scores straight into the history with one open file per day, so they are not sorted either. The open files share a fixed buffer. Longer backfills are written as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 312 -> 324 s, shuffle 0.54 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 377 -> 377 MB; at 6 GB of input CPU 968 -> 886 s, shuffle 3.24 -> 1.46 GB, spill 2.14 -> 2.14 GB, read 0.76 -> 0.76 GB, longest task 30 -> 22 s, peak JVM execution memory of a task 1577 -> 1577 MB; with hot keys, at 1 GB of input CPU 270 -> 341 s, shuffle 0.48 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 377 -> 377 MB.

@@ -63,9 +63,10 @@ def backfill_scores(
     counts = run_days.join(risk_counts(scores, ["prediction_date"]), "prediction_date", "left").fillna(0)
     times = constant_array(next_run_times(warehouse, days), "long")
     scored_at = F.timestamp_micros(F.get(times, F.datediff("prediction_date", F.lit(days.first))))
+    # The scores are already spread by client, and a client has at most one a day, however many sessions it has.
     together(
         warehouse.spark,
-        lambda: warehouse.history.upsert(scores.withColumn("scored_at", scored_at), partitions=days.days()),
+        lambda: warehouse.history.upsert_spread(scores.withColumn("scored_at", scored_at), days.days()),
         lambda: warehouse.statistics.upsert(counts.withColumn("scored_at", scored_at)),
     )
     return scores

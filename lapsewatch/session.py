@@ -8,8 +8,9 @@ import shutil
 import tempfile
 import threading
 import zipfile
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 
 import pyarrow as pa
@@ -25,6 +26,9 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 LIBRARY_ARCHIVE = "lapsewatch.zip"
 _SHIPPING = threading.Lock()
 
+# What the Parquet files that a task has open side by side may buffer together.
+OPEN_FILES_BYTES = 64 * 2**20
+
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -89,6 +93,27 @@ def stored(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def open_files(spark: SparkSession, count: int) -> Iterator[None]:
+    """Meanwhile, a task of this session writes to ``count`` partitions side by side instead of sorting by them.
+
+    Parquet buffers a row group for each open file and cannot spill it, so the row groups shrink to share one limit.
+    """
+    # Spark goes back to sorting as soon as it reaches its limit of files.
+    settings = {"spark.sql.maxConcurrentOutputFileWriters": count + 1, "parquet.block.size": OPEN_FILES_BYTES // count}
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def ship_library(spark: SparkSession) -> None:
     """Make this package importable in the Python workers of executors on which it is not installed."""
     context, package = spark.sparkContext, Path(__file__).parent

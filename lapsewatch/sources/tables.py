@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from lapsewatch.errors import AlreadyWrittenError
 from lapsewatch.operators import keyed
-from lapsewatch.session import local_frame
+from lapsewatch.session import local_frame, open_files
 from lapsewatch.sources.files import Folder
 from lapsewatch.sources.schemas import LONG, record
 
@@ -32,6 +32,9 @@ _REPLACE, _PATCH, _APPEND = "replace", "patch", "append"
 # Up to this many named partitions are written in a pass each, instead of shuffling and sorting the rows first.
 _FEW_PARTITIONS = 2
 
+# A task writes to at most this many partitions side by side. More would leave each file only tiny row groups.
+MAX_OPEN_FILES = 32
+
 # What grows by many small writes is rewritten in one piece after this many.
 COMPACT_AFTER = 24
 
@@ -141,6 +144,17 @@ class Table:
             merged = keyed.upsert(self.read(partitions), rows, self.key, newest_by)
             self.replace_partitions(merged, partitions)
 
+    def upsert_spread(self, rows: DataFrame, partitions: Sequence) -> None:
+        """:meth:`upsert` rows that a shuffle has already spread evenly, one per key, into their named ``partitions``.
+
+        Unless those are many, the rows are neither shuffled again nor sorted: each task writes a file for each.
+        """
+        if 0 < len(partitions) <= MAX_OPEN_FILES:
+            with open_files(rows.sparkSession, len(partitions)):
+                self.without_rebalance().upsert(rows, partitions=partitions)
+        else:
+            self.upsert(rows, partitions=partitions)
+
     def compact(self, partitions: Iterable) -> None:
         """Rewrite partitions that many appends have built up."""
         present = sorted(self._state().live.keys() & set(map(str, partitions)))
